@@ -39,6 +39,11 @@ def for_ranking(value: Column | str) -> Column:
     return F.round(value, 9)
 
 
+def for_display(coefficient: Column | str) -> Column:
+    """A coefficient at three decimal places, with halves to even."""
+    return F.bround(coefficient, 3)
+
+
 def two_sided_p_value(z_score: Column) -> Column:
     """The chance that a standard normal lies further from 0 than ``z_score``, which must not be null."""
     erfc = F.java_method(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), F.abs(z_score) / math.sqrt(2))

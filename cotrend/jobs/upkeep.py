@@ -13,10 +13,12 @@ LOADED_TABLES = {
 }
 
 
-def reset_tables(warehouse: Warehouse, *names: str) -> None:
-    """Empty the named tables, or all four of the weekly job. Their marks fall back to the start date."""
-    for name in names or CORE_TABLES:
+def reset_tables(warehouse: Warehouse, *names: str) -> list[str]:
+    """Empty the named tables, or all four of the weekly job, and list them. Their marks go with their rows."""
+    chosen = list(names or CORE_TABLES)
+    for name in chosen:
         warehouse.table(name).reset()
+    return chosen
 
 
 def quarantine_rows(warehouse: Warehouse, name: str, strict: bool = False) -> Outcome:

@@ -51,9 +51,9 @@ def parse_pages(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
 
     - ``copies``, ``failed``: how often the page landed, and whether the request failed.
     - ``blocks``: each review block's ``text``, and the ``review_date`` of the label just before it.
-    - ``labels``: the text of all date labels.
-    - ``lines``: the lines with content of all blocks run together.
-    - ``label_dates``, ``dates``: the dates after the featured labels, label by label and in one list.
+    - ``labels``, ``listed_labels``: the text of all date labels, and of those after the featured ones.
+    - ``text``, ``lines``: all blocks run together, and the lines of that text that have content.
+    - ``label_dates``, ``dates``: the dates in the listed labels, label by label and in one list.
 
     Pages are parsed where they are read, so only the extracted text is shuffled to drop the copies.
     """
@@ -71,18 +71,14 @@ def parse_pages(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
         label = F.when((element["selector"] == 0) & (before["selector"] == 1), before["text"])
         return element.withField("review_date", F.get(dates_in_text(label, layout.date_forms), 0))
 
-    labels = _of_selector(elements, 1)["text"]
-    listed_labels = F.slice(labels, layout.featured_labels + 1, F.size(elements))
-    parsed = distinct.select(
-        *PAGE,
-        "copies",
-        "failed",
-        _of_selector(F.transform(elements, with_label_date), 0).alias("blocks"),
-        labels.alias("labels"),
-        content_lines(F.array_join(_of_selector(elements, 0)["text"], "")).alias("lines"),
-        F.transform(listed_labels, lambda label: dates_in_text(label, layout.date_forms)).alias("label_dates"),
+    return (
+        distinct.withColumn("blocks", _of_selector(F.transform(elements, with_label_date), 0))
+        .withColumns({"labels": _of_selector(elements, 1)["text"], "text": F.array_join(_of_selector(elements, 0)["text"], "")})
+        .withColumn("listed_labels", F.slice("labels", layout.featured_labels + 1, F.size(elements)))
+        .withColumn("label_dates", F.transform("listed_labels", lambda label: dates_in_text(label, layout.date_forms)))
+        .withColumns({"lines": content_lines(F.col("text")), "dates": F.flatten("label_dates")})
+        .drop("elements")
     )
-    return parsed.withColumn("dates", F.flatten("label_dates"))
 
 
 def review_lines(parsed: DataFrame) -> DataFrame:

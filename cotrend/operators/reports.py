@@ -2,24 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotrend.functions.dates import iso_text
+from cotrend.functions.stats import for_display
 from cotrend.operators.correlation import by_week
 from cotrend.operators.reviews import FLAGGED, PRODUCT
 from cotrend.operators.weekly import CASES
 
 
-def _newest_first(keys: Sequence[str], day: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(F.desc(day))
-
-
-def latest_rows(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """The rows of each series' latest ``day``, ties included. Older rows are dropped before the shuffle."""
-    return rows.withColumn("_rank", F.rank().over(_newest_first(keys, day))).where("_rank = 1").drop("_rank")
-
-
 def weekly_series(table: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Both weekly curves of each series, numbered from the oldest week."""
     return table.select(*keys, "week", F.row_number().over(by_week(keys)).alias("position"), FLAGGED, CASES)
@@ -27,13 +19,13 @@ def weekly_series(table: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
 
 def current_correlation(table: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """The coefficient of each series' latest week, to three places with halves to even."""
-    latest = latest_rows(table, keys, "week")
-    return latest.select(*keys, "week", F.bround("correlation_coeff", 3).alias("correlation_coeff"))
+    latest = F.max_by("correlation_coeff", "week")
+    return table.groupBy(*keys).agg(F.max("week").alias("week"), for_display(latest).alias("correlation_coeff"))
 
 
 def correlation_history(table: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Each series' coefficients with the week as text, numbered from the newest week."""
-    position = F.row_number().over(_newest_first(keys, "week"))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("week")))
     numbered = table.select(*keys, "week", position.alias("position"), "correlation_coeff")
     return numbered.withColumn("week", iso_text(F.col("week")))
 

@@ -17,7 +17,7 @@ WITH entries AS (
            unnest(json_extract(dates, '$.*')) AS value, generate_subscripts(json_keys(dates), 1) AS place
     FROM (SELECT *, CASE WHEN verdict = 'ok' THEN json_extract(body, '$.All.dates') END AS dates FROM ({PAYLOAD_VERDICTS}))
 )
-SELECT payload_id, area_id, fetched_at, {strict_date('key')} AS obs_date,
+SELECT payload_id, area_id, fetched_at, key, {strict_date('key')} AS obs_date,
        CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT') THEN try_cast(value AS BIGINT) END AS number_of_cases
 FROM entries QUALIFY place = max(place) OVER (PARTITION BY payload_id, key)
 """

@@ -7,16 +7,13 @@ from cotrend.jobs.reviews import load_reviews, merge_reviews
 from cotrend.operators import pages, pairing
 from cotrend.operators.marks import stored_marks
 from cotrend.operators.reviews import PRODUCT
+from cotrend.plans.shared import parsed_pages
 from cotrend.sources.inputs import Inputs
 from cotrend.sources.warehouse import Warehouse
 
 ADS_AND_ARTICLES = {"div.ad": ("div", "ad"), "article": ("article", None)}
 
 
-def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.parse_pages(Inputs(spark, data_dir).read_for_parsing("review_pages"))
-
-
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed crawls into the review table, and return the reviews that were appended."""
     inputs = Inputs(spark, data_dir)
@@ -33,38 +30,38 @@ def merge_crawled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review lines of every page, without blank lines and media placeholders."""
-    return pages.review_lines(parsed_pages(spark, data_dir))
+    return pages.review_lines(parsed_pages(Inputs(spark, data_dir)))
 
 
 def page_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review dates of every page, without those of its featured reviews."""
-    return pages.review_dates(parsed_pages(spark, data_dir))
+    return pages.review_dates(parsed_pages(Inputs(spark, data_dir)))
 
 
 def crawl_page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages of each crawl are needed to get back to the product's last loaded date."""
     marks = stored_marks(Inputs(spark, data_dir).read("reviews"), PRODUCT, "review_date")
-    return pairing.page_cutoff(pairing.number_pages(parsed_pages(spark, data_dir)), marks)
+    return pairing.page_cutoff(pairing.number_pages(parsed_pages(Inputs(spark, data_dir))), marks)
 
 
 def pair_reviews_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's n-th date with its n-th review line, as the incremental load pairs them."""
-    return pairing.pair_by_position(pairing.number_pages(parsed_pages(spark, data_dir)))
+    return pairing.pair_by_position(pairing.number_pages(parsed_pages(Inputs(spark, data_dir))))
 
 
 def pair_reviews_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with the date of its own label, which media-only and multi-line reviews cannot shift."""
-    return pairing.pair_by_block(parsed_pages(spark, data_dir))
+    return pairing.pair_by_block(parsed_pages(Inputs(spark, data_dir)))
 
 
 def pairing_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far pairing by position distorts each crawl's daily counts, against pairing by block."""
-    return pairing.pairing_drift(parsed_pages(spark, data_dir))
+    return pairing.pairing_drift(parsed_pages(Inputs(spark, data_dir)))
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's missing, failed, empty and uneven pages, to check before it may move a mark."""
-    return pages.crawl_health(parsed_pages(spark, data_dir))
+    return pages.crawl_health(parsed_pages(Inputs(spark, data_dir)))
 
 
 def html_class_text(spark: SparkSession, data_dir: str) -> DataFrame:

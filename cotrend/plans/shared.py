@@ -1,12 +1,17 @@
-"""The weekly series from which many queries start."""
+"""The intermediate results from which many queries start."""
 
 from pyspark.sql import DataFrame
 
 from cotrend.operators import weekly
+from cotrend.operators.pages import parse_pages
 from cotrend.operators.reviews import flag_reviews
 from cotrend.sources.inputs import Inputs
 
 
+def parsed_pages(inputs: Inputs) -> DataFrame:
+    return parse_pages(inputs.read_for_parsing("review_pages"))
+
+
 def flagged_reviews(inputs: Inputs) -> DataFrame:
     return flag_reviews(inputs.read("reviews"))
 

@@ -36,7 +36,8 @@ TABLES = {
     "rejected_daily_cases": (f"{SCHEMAS['daily_cases']}, reason string", ()),
     "rejected_reviews": (f"{SCHEMAS['reviews']}, reason string", ()),
     "rejected_payloads": (f"{SCHEMAS['case_payloads']}, verdict string", ("payload_id",)),
-    "scored_reviews": ("product_id bigint, review_date date, review string, probability double", ()),
+    "complaint_model": ("term string, weight double", ()),
+    "scored_reviews": ("product_id bigint, review_date date, review string, probability double, predicted boolean", ()),
     "classified_correlation": (
         "area_id bigint, week date, num_negative_reviews bigint, num_complaints bigint,"
         " number_of_cases_weekly bigint, correlation_coeff double",

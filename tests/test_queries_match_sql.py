@@ -7,8 +7,12 @@ from cotrend.plans import (
     cases_sql,
     correlations,
     correlations_sql,
+    load_steps,
+    load_steps_sql,
     reviews,
     reviews_sql,
+    series_steps,
+    series_steps_sql,
     shared_sql,
     streams,
     streams_sql,
@@ -69,6 +73,37 @@ STATEMENTS = {
     streams.stream_daily_keyword_counts: streams_sql.STREAM_DAILY_KEYWORD_COUNTS,
     streams.stream_daily_new_cases: streams_sql.STREAM_DAILY_NEW_CASES,
     streams.stream_weekly_correlation: shared_sql.WEEKLY_CORRELATION,
+    load_steps.json_path: load_steps_sql.JSON_PATH,
+    load_steps.map_to_rows: load_steps_sql.MAP_TO_ROWS,
+    load_steps.json_payload_scan: load_steps_sql.JSON_PAYLOAD_SCAN,
+    load_steps.run_date_guard: load_steps_sql.RUN_DATE_GUARD,
+    load_steps.strip_text: load_steps_sql.STRIP_TEXT,
+    load_steps.remove_emoji: load_steps_sql.REMOVE_EMOJI,
+    load_steps.drop_blank_text: reviews_sql.NON_BLANK_REVIEWS,
+    load_steps.create_table_if_absent: load_steps_sql.CREATED_TABLE_SIZES,
+    load_steps.drop_table: load_steps_sql.TABLE_SIZES_AFTER_DROP,
+    load_steps.append_table: load_steps_sql.RESTATED_CASE_TABLE,
+    series_steps.parse_date: series_steps_sql.PARSE_DATE,
+    series_steps.format_date: series_steps_sql.FORMAT_DATE,
+    series_steps.shift_date: series_steps_sql.SHIFT_DATE,
+    series_steps.max_date: series_steps_sql.MAX_DATE,
+    series_steps.batch_row_count: series_steps_sql.BATCH_ROW_COUNT,
+    series_steps.filter_after_mark: series_steps_sql.FILTER_AFTER_MARK,
+    series_steps.latest_rows: series_steps_sql.LATEST_ROWS,
+    series_steps.keyword_flag: series_steps_sql.KEYWORD_FLAG,
+    series_steps.filter_flagged: series_steps_sql.FILTER_FLAGGED,
+    series_steps.daily_count: series_steps_sql.DAILY_COUNT,
+    series_steps.daily_flagged_count: series_steps_sql.DAILY_FLAGGED_COUNT,
+    series_steps.left_join_counts: series_steps_sql.LEFT_JOIN_COUNTS,
+    series_steps.project_rename: series_steps_sql.PROJECT_RENAME,
+    series_steps.sort_by_date: series_steps_sql.SORT_BY_DATE,
+    series_steps.right_join_series: series_steps_sql.RIGHT_JOIN_SERIES,
+    series_steps.fill_zero: series_steps_sql.FILL_ZERO,
+    series_steps.weekly_sum: series_steps_sql.WEEKLY_SUM,
+    series_steps.weekly_gap_fill: series_steps_sql.WEEKLY_GAP_FILL,
+    series_steps.pearson_corr: series_steps_sql.PEARSON_CORR,
+    series_steps.expanding_corr: shared_sql.WEEKLY_CORRELATION,
+    series_steps.round_coefficient: series_steps_sql.ROUND_COEFFICIENT,
 }
 
 # These two return differences of case totals in the millions, rather than coefficients.
