@@ -12,7 +12,6 @@ from cotrend.functions.stats import pearson
 from cotrend.functions.text import contains_any, fingerprint
 from cotrend.operators.columns import computed_once, dated_after
 from cotrend.operators.reviews import sum_by
-from cotrend.operators.skew import salted_join
 from cotrend.operators.weekly import CASES, align, area_calendars, pool_by_area
 
 # Up to this many keywords become literals of the plan. More are matched by a join.
@@ -30,20 +29,21 @@ def _match_inline(reviews: DataFrame, keywords: list[tuple[str, str]]) -> DataFr
 
 
 def _match_by_join(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Cut each distinct review into its substrings of the keywords' lengths, and join those to the keywords."""
+    """Cut each distinct review into its substrings of the keywords' lengths, and join those to the keywords.
+
+    A review offers each substring once among many others, so even the commonest is a small share of the join.
+    """
     review = ["product_id", "review_date", "digest", "num_reviews"]
     lengths = keywords.select(F.collect_set(F.length("keyword"))).scalar()
+    substrings = F.regexp_extract_all("text", F.expr("'(?s)(?=(.{' || length || '}))'"), 1)
     pieces = (
         reviews.groupBy("product_id", "review_date", "text")
         .agg(F.count("*").alias("num_reviews"))
-        .withColumns({"digest": fingerprint(F.col("text")), "lengths": lengths, "chars": F.split("text", "")})
+        .withColumns({"digest": fingerprint(F.col("text")), "lengths": lengths})
         .withColumn("length", F.explode("lengths"))
-        .where("length <= size(chars)")
-        .withColumn("first", F.explode(F.expr("sequence(1, size(chars) - length + 1)")))
-        .selectExpr(*review, "array_join(slice(chars, first, length), '') AS keyword")
+        .select(*review, F.explode(F.array_distinct(substrings)).alias("keyword"))
     )
-    hits = salted_join(pieces, keywords, ["keyword"], review)
-    return hits.select(*review, "topic").distinct().select("product_id", "review_date", "topic", "num_reviews")
+    return pieces.join(keywords, "keyword").select(*review, "topic").distinct().drop("digest")
 
 
 def topic_matches(

@@ -92,3 +92,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, tolerance: fl
     columns = [(name, DUCKDB_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_rows(result, cursor.fetchall(), tolerance)
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file below ``folder`` with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
