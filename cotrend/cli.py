@@ -94,8 +94,9 @@ class Commands:
         return upkeep.reset_tables(self.warehouse, *filter(None, [self.args.table]))
 
     def compact(self):
-        """Rewrite a table as a single batch."""
-        return {"written": self.warehouse.table(self.args.table).compact()}
+        """Rewrite a table as a single batch, and list the folders that it no longer needs."""
+        table = self.warehouse.table(self.args.table)
+        return {"written": table.compact(), "superseded": table.superseded()}
 
     def publish(self):
         """Copy a table to the database that the spark.cotrend.jdbc.* settings name."""
@@ -153,7 +154,8 @@ def build_parser() -> argparse.ArgumentParser:
     sql = command("sql", "warehouse", "output")
     sql.add_argument("text", help="the statement, with markers such as :mark")
     sql.add_argument("--parameter", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])
-    command("query", "inputs", "output").add_argument("name", help="module and function, such as correlations.lagged_correlation")
+    query = command("query", "inputs", "output")
+    query.add_argument("name", help="module and function, such as correlations.lagged_correlation")
     return parser
 
 

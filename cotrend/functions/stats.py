@@ -19,17 +19,17 @@ def _coefficient(covariance: Column, variance_x: Column, variance_y: Column) ->
     return F.when(scale > 0, F.greatest(F.least(F.try_divide(covariance, scale), F.lit(1.0)), F.lit(-1.0)))
 
 
-def pearson(x: Column, y: Column) -> Column:
+def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: Pearson's coefficient over the rows that have both values.
 
     Spark's ``corr`` fails on a constant column in ANSI mode. Merging partial variances can also
     leave such a column a tiny positive one, so constancy is decided from the extremes.
     """
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    x, y = F.nvl2(y, x, F.lit(None)), F.nvl2(x, y, F.lit(None))
     return F.when(varies(x) & varies(y), _coefficient(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
 
 
-def pearson_over(x: Column, y: Column, frame: WindowSpec) -> Column:
+def pearson_over(x: Column | str, y: Column | str, frame: WindowSpec) -> Column:
     """Pearson's coefficient over a window frame, where a constant column's variance is exactly 0."""
     return _coefficient(F.regr_sxy(y, x).over(frame), F.regr_sxx(y, x).over(frame), F.regr_syy(y, x).over(frame))
 

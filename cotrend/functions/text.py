@@ -68,7 +68,7 @@ def words(text: Column) -> Column:
 def word_pairs(tokens: Column) -> Column:
     """Every two consecutive tokens, joined by a space."""
     count = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, count), F.slice(tokens, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+    return F.zip_with(F.slice(tokens, 1, count), F.slice(tokens, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def denies_scent(text: Column) -> Column:

@@ -1,8 +1,10 @@
 """The weekly correlation table, and the scheduled job that leads up to it."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cotrend.jobs.reviews import count_reviews, load_reviews
 from cotrend.operators.cases import AREA
 from cotrend.operators.correlation import weekly_correlation
 from cotrend.operators.restatement import refresh_actions
-from cotrend.operators.reviews import PRODUCT
+from cotrend.operators.reviews import PRODUCT, flag_reviews
 from cotrend.sources.folders import materialize
 from cotrend.sources.inputs import Inputs
 from cotrend.sources.tables import Table
@@ -35,11 +37,27 @@ def store_weekly(
     Every coefficient depends on all earlier weeks, so the rows are derived from the full daily
     history, and only those that changed are written.
     """
-    tally = Tally(cases, invalid_date=strict_date(F.col("obs_date")).isNull(), null_total=F.col("number_of_cases").isNull())
+    invalid_date = strict_date(F.col("obs_date")).isNull()
+    tally = Tally(cases, invalid_date=invalid_date, null_total=F.col("number_of_cases").isNull())
     rows = weekly_correlation(counts, tally.rows, products, start, keys, area_keys)
     return tally.outcome("weekly_correlation", table.create().sync(rows))
 
 
+def correlate_reviews(
+    table: Table,
+    reviews: DataFrame,
+    cases: DataFrame,
+    products: DataFrame | None,
+    pattern: str = SCENT_PATTERN,
+    start: date = START_DATE,
+    keys: Sequence[str] = PRODUCT,
+) -> Outcome:
+    """``store_weekly`` straight from review rows, also reporting those without a valid date."""
+    tally = Tally(reviews, invalid_review_date=strict_date(F.col("review_date")).isNull())
+    stored = store_weekly(table, flag_reviews(tally.rows, pattern, start), cases, products, start, keys)
+    return Outcome(stored.written, stored.set_aside | tally.outcome("weekly_correlation", stored.written).set_aside)
+
+
 def refresh_weekly(
     table: Table, counts: DataFrame, cases: DataFrame, products: DataFrame, start: date = START_DATE
 ) -> DataFrame:
@@ -56,15 +74,16 @@ def run_weekly(
     """Load new cases and reviews, count the reviews and update the weekly table. Returns each table's outcome.
 
     Each step is one all-or-nothing write and starts from what is stored, so a run that was stopped
-    is simply started again.
+    is simply started again. Cases and reviews do not depend on each other and load side by side.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     warehouse.create_tables(inputs, *CORE_TABLES)
-    outcomes = {
-        "daily_cases": load_cases(warehouse, inputs.read_for_parsing("case_payloads"), start),
-        "reviews": load_reviews(warehouse, inputs.read_for_parsing("review_pages"), start),
-        "daily_counts": count_reviews(warehouse, pattern, start),
-    }
+    with ThreadPoolExecutor(1) as beside:
+        payloads = inputs.read_for_parsing("case_payloads")
+        loading = beside.submit(inheritable_thread_target(spark)(load_cases), warehouse, payloads, start)
+        new_reviews = load_reviews(warehouse, inputs.read_for_parsing("review_pages"), start)
+        new_counts = count_reviews(warehouse, pattern, start)
+        new_cases = loading.result()
     counts, cases = warehouse.table("daily_counts").read(), warehouse.table("daily_cases").read()
-    weekly = store_weekly(warehouse.table("weekly_correlation"), counts, cases, inputs.read("products"), start)
-    return {**outcomes, "weekly_correlation": weekly}
+    new_weeks = store_weekly(warehouse.table("weekly_correlation"), counts, cases, inputs.read("products"), start)
+    return dict(zip(CORE_TABLES, (new_cases, new_reviews, new_counts, new_weeks)))

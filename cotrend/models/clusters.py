@@ -50,7 +50,9 @@ def _best_start(curves: DataFrame, clusters: int, sample_size: int) -> np.ndarra
     """The best centres that the trials find on a sample of the distinct curves, weighted by their copies."""
     shape = F.transform("curve", lambda value: F.floor(value * 1e7 + 0.5))
     draw = F.xxhash64("id") / 2.0**64 + 0.5
-    distinct = curves.groupBy(shape).agg(F.min(draw).alias("draw"), F.count("*").alias("copies"), F.min("curve").alias("curve"))
+    distinct = curves.groupBy(shape).agg(
+        F.min(draw).alias("draw"), F.count("*").alias("copies"), F.min("curve").alias("curve")
+    )
     sample = distinct.select("draw", "copies", "curve").orderBy("draw").limit(sample_size)
 
     def compete(rows: pa.Table) -> pa.Table:
@@ -63,7 +65,8 @@ def _best_start(curves: DataFrame, clusters: int, sample_size: int) -> np.ndarra
         costs = [weights @ _gaps(points, centres) for centres in trials]
         return pa.table({"cost": [round(min(costs), 9)], "centres": [trials[np.argmin(costs)].tolist()]})
 
-    tasks = sample.withColumn("task", F.explode(F.sequence(F.lit(1), F.lit(TRIAL_TASKS)))).repartition(TRIAL_TASKS, "task")
+    task = F.explode(F.sequence(F.lit(1), F.lit(TRIAL_TASKS)))
+    tasks = sample.withColumn("task", task).repartition(TRIAL_TASKS, "task")
     results = tasks.groupBy("task").applyInArrow(compete, "cost double, centres array<array<double>>")
     best = results.orderBy("cost", "centres").first()
     return best and np.array(best["centres"])
@@ -88,7 +91,8 @@ def _cluster_totals(curves: DataFrame, centres: np.ndarray, previous: np.ndarray
                 }
             )
 
-    parts = curves.mapInArrow(add_up, "cluster bigint, size bigint, gained bigint, smallest bigint, total array<double>")
+    schema = "cluster bigint, size bigint, gained bigint, smallest bigint, total array<double>"
+    parts = curves.mapInArrow(add_up, schema)
     weeks = parts.select("*", F.posexplode("total").alias("week", "value")).groupBy("cluster", "week")
     totals = weeks.agg(F.sum("size"), F.sum("gained"), F.min("smallest"), F.sum("value") / F.sum("size"))
     return sorted(totals.collect())

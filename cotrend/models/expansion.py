@@ -44,7 +44,7 @@ def word_profiles(reviews: DataFrame) -> DataFrame:
     """One row per word and slot that it fills more often than chance, with its ``weight`` and the word's ``uses``."""
     counts = materialize(_slot_counts(reviews))
     per_word = counts.groupBy("word").agg(F.expr("sum(count) DIV 2 AS uses")).where(F.col("uses") >= MIN_USES)
-    per_slot = counts.where("telling").groupBy("slot").agg(F.sum("count").alias("fills")).where(F.col("fills") >= MIN_USES)
+    per_slot = counts.where("telling").groupBy("slot").agg(F.sum("count").alias("fills")).where(f"fills >= {MIN_USES}")
     all_uses = counts.select(F.sum("count") / 2).scalar()
     joined = salted_join(materialize(salted_join(counts, per_word, ["word"], ["slot"])), per_slot, ["slot"], ["word"])
     # The last factor discounts slots seen only once or twice, whose mutual information is mostly noise.
@@ -55,7 +55,8 @@ def word_profiles(reviews: DataFrame) -> DataFrame:
 def _lookalikes(profiles: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each word that passes as a misspelling or a synonym of a keyword, with that ``similarity``."""
     sizes = profiles.groupBy("word", "side", "uses").agg(F.expr("sum(weight * weight) AS squares"))
-    seed_slots = profiles.selectExpr("word AS keyword", "slot", "weight AS seed_weight").join(keywords, "keyword", "left_semi")
+    seed_slots = profiles.selectExpr("word AS keyword", "slot", "weight AS seed_weight")
+    seed_slots = seed_slots.join(keywords, "keyword", "left_semi")
     seed_sizes = sizes.toDF("keyword", "side", "seed_uses", "seed_squares").join(keywords, "keyword", "left_semi")
     compared = (
         salted_join(profiles, seed_slots, ["slot"], ["word"])
@@ -69,11 +70,13 @@ def _lookalikes(profiles: DataFrame, keywords: DataFrame) -> DataFrame:
             F.expr("max(shared_squares / squares) AS fit"),
         )
     )
-    misspelt = (F.levenshtein("word", "keyword", 1) == 1) & F.expr("uses < seed_uses") & (F.col("fit") >= MIN_MISSPELLING_FIT)
+    one_edit = F.levenshtein("word", "keyword", 1) == 1
+    misspelt = one_edit & F.expr("uses < seed_uses") & (F.col("fit") >= MIN_MISSPELLING_FIT)
     synonymous = (F.col("uses") >= MIN_SYNONYM_USES) & (F.col("cosine") >= MIN_SYNONYM_SIMILARITY)
     similarity = F.round(F.when(misspelt, F.col("fit")).otherwise(F.col("cosine")), 6)
     kind = F.when(misspelt, "misspelling").otherwise("synonym")
-    return compared.where(misspelt | synonymous).select("word", "uses", "keyword", kind.alias("kind"), similarity.alias("similarity"))
+    passed = compared.where(misspelt | synonymous)
+    return passed.select("word", "uses", "keyword", kind.alias("kind"), similarity.alias("similarity"))
 
 
 def suggest_keywords(reviews: DataFrame, topic_keywords: DataFrame) -> DataFrame:
@@ -86,10 +89,13 @@ def suggest_keywords(reviews: DataFrame, topic_keywords: DataFrame) -> DataFrame
     claims = _lookalikes(materialize(word_profiles(reviews)), keywords).join(keywords, "keyword")
     share = F.sum("similarity") / F.sum(F.sum("similarity")).over(Window.partitionBy("word"))
     best = F.max(F.struct("similarity", "kind", "keyword"))
-    clear = claims.groupBy("topic", "word", "uses").agg(share.alias("share"), best.alias("best")).where(F.col("share") >= MIN_TOPIC_SHARE)
+    by_topic = claims.groupBy("topic", "word", "uses").agg(share.alias("share"), best.alias("best"))
+    clear = by_topic.where(F.col("share") >= MIN_TOPIC_SHARE)
     listed = keywords.toDF("listed_topic", "listed")
     new = clear.join(listed, F.expr("word = listed"), "left_anti")
     new = new.join(listed, F.expr("topic = listed_topic AND contains(word, listed)"), "left_anti")
     by_evidence = Window.partitionBy("topic").orderBy((F.col("best.similarity") * F.log1p("uses")).desc(), "word")
     position = F.row_number().over(by_evidence).alias("position")
-    return new.select("topic", position, F.col("word").alias("suggestion"), "best.kind", "best.keyword", "best.similarity", "uses")
+    return new.select(
+        "topic", position, F.col("word").alias("suggestion"), "best.kind", "best.keyword", "best.similarity", "uses"
+    )

@@ -33,6 +33,13 @@ def _sample(curves: DataFrame, count: int) -> np.ndarray:
     return np.array([row["curve"] for row in curves.orderBy(F.xxhash64("id")).limit(count).collect()])
 
 
+def _pivots(candidates: DataFrame, total: int) -> np.ndarray:
+    """A sample without repeated curves. Each pivot then lies in its own cell, so no cell is empty."""
+    sample = _sample(candidates, min(2 * math.isqrt(total), MAX_PIVOTS))
+    first_twin = np.concatenate([(part @ sample.T > 1 - 1e-9).argmax(axis=1) for part in np.array_split(sample, 16)])
+    return sample[first_twin == np.arange(len(sample))]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(first, CURVES_PER_BLOCK) for first in range(0, batch.num_rows, CURVES_PER_BLOCK))
@@ -74,7 +81,8 @@ def _best_in_tile(tile: pa.Table) -> pa.Table:
     if is_query.all():
         return pa.table({"id": ids[:0], "match": ids[:0], "score": np.zeros(0)})
     scores = curves[is_query] @ curves[~is_query].T
-    return pa.table({"id": ids[is_query], "match": ids[~is_query][scores.argmax(axis=1)], "score": scores.max(axis=1).clip(-1, 1)})
+    matches = ids[~is_query][scores.argmax(axis=1)]
+    return pa.table({"id": ids[is_query], "match": matches, "score": scores.max(axis=1).clip(-1, 1)})
 
 
 def best_matches(
@@ -89,7 +97,7 @@ def best_matches(
     if not len(audited) or not total:
         return queries.limit(0).selectExpr("id", "id AS match", "0d AS correlation_coeff")
 
-    pivots = queries.sparkSession.sparkContext.broadcast(_sample(candidates, min(2 * math.isqrt(total), MAX_PIVOTS)))
+    pivots = queries.sparkSession.sparkContext.broadcast(_pivots(candidates, total))
     candidates = _with_cells(candidates, pivots, 1)
     width = _cells_needed(audited, candidates, pivots.value, tolerance)
     log.info("Searching %d of %d cells", width, len(pivots.value))

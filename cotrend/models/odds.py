@@ -30,7 +30,8 @@ def fit_logistic(x: np.ndarray, outcome: np.ndarray, weight: np.ndarray) -> tupl
     fitted = np.zeros(2)
     for _ in range(MAX_STEPS):
         chance = (1 + np.tanh(fitted @ design / 2)) / 2
-        step = np.linalg.solve(design * (weight * chance * (1 - chance)) @ design.T, design @ (weight * (outcome - chance)))
+        curvature = design * (weight * chance * (1 - chance)) @ design.T
+        step = np.linalg.solve(curvature, design @ (weight * (outcome - chance)))
         tolerated = loss(fitted) * (1 + 1e-12)
         while loss(fitted + step) > tolerated:
             step /= 2
@@ -77,7 +78,10 @@ def complaint_odds(counts: DataFrame, incidence: DataFrame, products: DataFrame)
         .where("count > 0")
     )
     bins = observed.groupBy("category", "outcome", F.floor(F.col("x") * BINS_PER_UNIT).alias("bin")).agg(
-        F.sum("count").alias("count"), F.min("x").alias("low"), F.max("x").alias("high"), F.expr("sum(x * count) AS total")
+        F.sum("count").alias("count"),
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
+        F.expr("sum(x * count) AS total"),
     )
     schema = "category string, observations bigint, flagged bigint, intercept double, slope double"
     return bins.groupBy("category").applyInArrow(_fit_category, schema)

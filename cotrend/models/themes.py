@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from cotrend.defaults import START_DATE
 from cotrend.functions.text import words
-from cotrend.operators.columns import dated_after
+from cotrend.operators.columns import computed_once, dated_after
 from cotrend.operators.correlation import expanding
 from cotrend.operators.weekly import CASES, align, area_calendars, pool_by_area
 from cotrend.sources.folders import materialize
 
+CLAUSE_ENDS = ".!?,;:()\n"
 VOCABULARY_SIZE = 1_024
 MIN_THEME_WORDS = 3
 LABEL_WORDS = 8
@@ -27,19 +28,18 @@ LABEL_WORDS = 8
 MIN_WORD_SHARE = 1e-4
 
 
-def _content_words(texts: DataFrame, text: str) -> DataFrame:
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=stop_words, caseSensitive=True)
-    return remover.transform(texts.withColumn("all_words", words(F.col(text))))
-
-
 def _close_pairs(reviews: DataFrame) -> DataFrame:
     """How often two different content words of one clause have at most one other between them."""
-    clauses = _content_words(reviews.select(F.explode(F.split("review", r"[.!?,;:()\n]+")).alias("clause")), "clause")
-    pairs = clauses.select("words", F.posexplode("words").alias("place", "word")).selectExpr(
-        "word", "explode(array(get(words, place + 1), get(words, place + 2))) AS other"
+    tokens = F.regexp_extract_all(F.lower("review"), F.lit(rf"\p{{L}}++|[{CLAUSE_ENDS}]"), 0)
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    kept = computed_once(reviews, tokens=F.filter(tokens, lambda token: ~token.isin(stop_words)))
+    triples = (
+        kept.select("tokens", F.posexplode("tokens").alias("place", "word"))
+        .selectExpr("word", "get(tokens, place + 1) AS second", "get(tokens, place + 2) AS third")
+        .where(~F.col("word").isin(*CLAUSE_ENDS) & ~F.col("second").isin(*CLAUSE_ENDS))
     )
-    return pairs.where("word != other").groupBy("word", "other").count()
+    pairs = triples.select("word", F.explode(F.array("second", "third")).alias("other"))
+    return pairs.where(~F.col("other").isin(*CLAUSE_ENDS) & F.expr("word != other")).groupBy("word", "other").count()
 
 
 def communities(weights: np.ndarray, resolution: float) -> np.ndarray:
@@ -93,8 +93,10 @@ def track_themes(
     listed = reviews.sparkSession.range(1).select(F.posexplode(numbers).alias("theme_id", "words"))
     vocabulary = F.broadcast(listed.select("theme_id", F.explode("words").alias("word")))
     dated = dated_after(reviews.where("review IS NOT NULL"), "review_date", start)
-    used = _content_words(dated, "review").select("product_id", "review_date", F.explode("words").alias("word"))
-    mentions = pool_by_area(used.join(vocabulary, "word").withColumn("mentions", F.lit(1)), products, ["mentions"], ["theme_id"])
+    used = dated.select("product_id", "review_date", F.explode(words(F.col("review"))).alias("word"))
+    days = used.join(vocabulary, "word").groupBy("product_id", "review_date", "theme_id")
+    daily = days.agg(F.count("*").alias("mentions"))
+    mentions = pool_by_area(daily, products, ["mentions"], ["theme_id"])
 
     series = ["area_id", "theme_id"]
     names = F.lit([" ".join(theme[:LABEL_WORDS]) for theme in themes]).cast("array<string>")
@@ -102,5 +104,11 @@ def track_themes(
     share = F.try_divide("mentions", F.sum("mentions").over(Window.partitionBy("area_id", "week")))
     shares = align(calendar, mentions, series, ["mentions"]).withColumn("theme_share", share)
     return expanding(shares, series, x="theme_share").select(
-        *series, F.get(names, "theme_id").alias("top_words"), "week", "mentions", "theme_share", CASES, "correlation_coeff"
+        *series,
+        F.get(names, "theme_id").alias("top_words"),
+        "week",
+        "mentions",
+        "theme_share",
+        CASES,
+        "correlation_coeff",
     )

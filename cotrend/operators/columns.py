@@ -9,13 +9,16 @@ from cotrend.functions.dates import strict_date
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+    """Add or replace costly columns so that each is evaluated once per row.
 
     A filter on an ordinary projected column is pushed below it with a copy of its expression for
     every use. Nothing is pushed through a generator, so the columns come out of a one-row generator.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
+    if not columns.keys() & rows.columns:
+        return rows.select("*", F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(values))).select(*dict.fromkeys([*rows.columns, *columns]))
 
 
 def dated_after(rows: DataFrame, day: str, start: date) -> DataFrame:

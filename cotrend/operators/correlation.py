@@ -31,7 +31,7 @@ def earlier_weeks(keys: Sequence[str]) -> WindowSpec:
 
 def expanding(weekly: DataFrame, keys: Sequence[str] = PRODUCT, x: str = FLAGGED, y: str = CASES) -> DataFrame:
     """Add ``correlation_coeff``, Pearson's coefficient over all strictly earlier weeks, in one pass."""
-    return weekly.withColumn("correlation_coeff", pearson_over(F.col(x), F.col(y), earlier_weeks(keys)))
+    return weekly.withColumn("correlation_coeff", pearson_over(x, y, earlier_weeks(keys)))
 
 
 def weekly_correlation(
@@ -52,11 +52,11 @@ def rolling(
 ) -> DataFrame:
     """For each span, ``coeff_<span>w`` over exactly that many weeks before the week."""
     history = F.row_number().over(by_week(keys)) - 1
-    coefficients = [
-        F.when(history >= span, pearson_over(F.col(x), F.col(y), by_week(keys).rowsBetween(-span, -1))).alias(f"coeff_{span}w")
+    coefficients = {
+        f"coeff_{span}w": F.when(history >= span, pearson_over(x, y, by_week(keys).rowsBetween(-span, -1)))
         for span in spans
-    ]
-    return weekly.select(*keys, "week", *coefficients)
+    }
+    return weekly.withColumns(coefficients).select(*keys, "week", *coefficients)
 
 
 def overall(weekly: DataFrame, keys: Sequence[str] = PRODUCT, x: str = FLAGGED, y: str = CASES) -> DataFrame:
@@ -66,7 +66,7 @@ def overall(weekly: DataFrame, keys: Sequence[str] = PRODUCT, x: str = FLAGGED,
         F.count("*").cast("int").alias("weeks"),
         F.sum(x).alias("flagged_reviews"),
         F.sum(y).alias("cases"),
-        pearson(F.col(x), F.col(y)).alias("correlation_coeff"),
+        pearson(x, y).alias("correlation_coeff"),
         slope.alias("slope"),
         (F.avg(y) - slope * F.avg(x)).alias("intercept"),
     )
@@ -92,9 +92,10 @@ def lagged(
         weekly.select(*keys, x, shifted.alias("shifted"))
         .select(*keys, x, F.posexplode("shifted").alias("place", "later"))
         .groupBy(*keys, (F.col("place") - max_lag).alias("lag_weeks"))
-        .agg(F.count("later").cast("int").alias("pairs"), pearson(F.col(x), F.col("later")).alias("correlation_coeff"))
+        .agg(F.count("later").cast("int").alias("pairs"), pearson(x, "later").alias("correlation_coeff"))
     )
-    best_first = Window.partitionBy(*keys).orderBy(for_ranking("correlation_coeff").desc(), F.abs("lag_weeks"), "lag_weeks")
+    preference = [for_ranking("correlation_coeff").desc(), F.abs("lag_weeks"), "lag_weeks"]
+    best_first = Window.partitionBy(*keys).orderBy(*preference)
     return fits.withColumn("is_best", F.col("correlation_coeff").isNotNull() & (F.row_number().over(best_first) == 1))
 
 
@@ -127,12 +128,15 @@ def by_ranks(weekly: DataFrame, keys: Sequence[str] = PRODUCT, x: str = FLAGGED,
     series = (
         weekly.withColumns({"x_rank": mean_rank(x), "y_rank": mean_rank(y)})
         .groupBy(*keys)
-        .agg(pearson(F.col("x_rank"), F.col("y_rank")).alias("spearman"), F.collect_list(F.struct(x, y)).alias("points"))
+        .agg(pearson("x_rank", "y_rank").alias("spearman"), F.collect_list(F.struct(x, y)).alias("points"))
     )
-    return series.select(*keys, F.size("points").alias("weeks"), "spearman", kendall(f"points.{x}", f"points.{y}").alias("kendall"))
+    tau = kendall(f"points.{x}", f"points.{y}")
+    return series.select(*keys, F.size("points").alias("weeks"), "spearman", tau.alias("kendall"))
 
 
-def adjusted(weekly: DataFrame, keys: Sequence[str], x: str = FLAGGED, y: str = CASES, z: str = ALL_REVIEWS) -> DataFrame:
+def adjusted(
+    weekly: DataFrame, keys: Sequence[str], x: str = FLAGGED, y: str = CASES, z: str = ALL_REVIEWS
+) -> DataFrame:
     """The plain coefficient, beside three that take out a shared trend or the volume ``z``.
 
     They correlate week-to-week changes, x as a share of z, and x given z (the partial correlation).
@@ -141,7 +145,7 @@ def adjusted(weekly: DataFrame, keys: Sequence[str], x: str = FLAGGED, y: str =
     changes = weekly.withColumns({"dx": x - F.lag(x).over(by_week(keys)), "dy": y - F.lag(y).over(by_week(keys))})
     fits = changes.groupBy(*keys).agg(
         pearson(x, y).alias("plain_coeff"),
-        pearson(F.col("dx"), F.col("dy")).alias("change_coeff"),
+        pearson("dx", "dy").alias("change_coeff"),
         pearson(F.try_divide(x, z), y).alias("share_coeff"),
         pearson(x, z).alias("xz"),
         pearson(y, z).alias("yz"),
@@ -163,8 +167,8 @@ def strongest_break(
     splits = weekly.select(
         *keys,
         F.col("week").alias("break_week"),
-        pearson_over(F.col(x), F.col(y), earlier_weeks(keys)).alias("coeff_before"),
-        pearson_over(F.col(x), F.col(y), onward).alias("coeff_after"),
+        pearson_over(x, y, earlier_weeks(keys)).alias("coeff_before"),
+        pearson_over(x, y, onward).alias("coeff_after"),
         F.count("*").over(earlier_weeks(keys)).alias("before"),
         F.count("*").over(onward).alias("after"),
     )

@@ -45,7 +45,8 @@ def admit_in_order(offers: DataFrame, keys: Sequence[str], day: str, arrival: Se
     it. So any number of loads is replayed with one aggregate and one window over a series' days.
     """
     values = [name for name in offers.columns if name not in (*keys, day, *arrival)]
-    first = offers.groupBy(*keys, day).agg(F.min(F.struct(*arrival, *values)).alias("first")).select(*keys, day, "first.*")
+    earliest = F.min(F.struct(*arrival, *values)).alias("earliest")
+    first = offers.groupBy(*keys, day).agg(earliest).select(*keys, day, "earliest.*")
     this_day_on = Window.partitionBy(*keys).orderBy(F.desc(day)).rowsBetween(Window.unboundedPreceding, 0)
     arrived = F.struct(*arrival)
     return first.withColumn("in_time", arrived == F.min(arrived).over(this_day_on)).where("in_time").drop("in_time")

@@ -32,7 +32,7 @@ def _tiles(weeks: DataFrame, areas: DataFrame, areas_per_block: int) -> GroupedD
     members = (
         curves.join(salted_join(placed, sizes, ["province_id"], ["area_id"]), "area_id")
         .selectExpr("*", "pmod(xxhash64(area_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("* EXCEPT (blocks, other)", "least(block, other) AS row_block", "greatest(block, other) AS column_block")
+        .selectExpr("*", "least(block, other) AS row_block", "greatest(block, other) AS column_block")
     )
     tile = ["province_id", "row_block", "column_block"]
     return members.repartition(shuffle_partitions(weeks), *tile).groupBy(*tile)
@@ -110,6 +110,7 @@ def comovement_groups(
 
     links = _tiles(weeks, areas, areas_per_block).applyInArrow(link, "node bigint, parent bigint")
     roots = smallest_reachable(links).withColumnRenamed("node", "area_id")
-    grouped = materialize(areas.join(roots, "area_id", "left").selectExpr("area_id", "coalesce(parent, area_id) AS group_id"))
+    rooted = areas.join(roots, "area_id", "left")
+    grouped = materialize(rooted.selectExpr("area_id", "coalesce(parent, area_id) AS group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return salted_join(grouped, sizes, ["group_id"], ["area_id"]).select("area_id", "group_id", "group_size")

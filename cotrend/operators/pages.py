@@ -43,7 +43,8 @@ def selected_texts(pages: DataFrame, keys: Sequence[str], selectors: Mapping[str
         F.struct(F.lit(name).alias("selector"), _of_selector(F.col("elements"), index)["text"].alias("texts"))
         for index, name in enumerate(selectors)
     ]
-    return numbered_items(found.select(*keys, F.inline(F.array(*by_selector))), [*keys, "selector"], "texts", "element_no", "text")
+    texts = found.select(*keys, F.inline(F.array(*by_selector)))
+    return numbered_items(texts, [*keys, "selector"], "texts", "element_no", "text")
 
 
 def parse_pages(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
@@ -73,7 +74,8 @@ def parse_pages(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
 
     return (
         distinct.withColumn("blocks", _of_selector(F.transform(elements, with_label_date), 0))
-        .withColumns({"labels": _of_selector(elements, 1)["text"], "text": F.array_join(_of_selector(elements, 0)["text"], "")})
+        .withColumn("text", F.array_join(_of_selector(elements, 0)["text"], ""))
+        .withColumn("labels", _of_selector(elements, 1)["text"])
         .withColumn("listed_labels", F.slice("labels", layout.featured_labels + 1, F.size(elements)))
         .withColumn("label_dates", F.transform("listed_labels", lambda label: dates_in_text(label, layout.date_forms)))
         .withColumns({"lines": content_lines(F.col("text")), "dates": F.flatten("label_dates")})
@@ -92,7 +94,8 @@ def review_dates(parsed: DataFrame) -> DataFrame:
     first_label = F.col("label_count") - F.size("label_dates") + 1
 
     def with_label_no(days: Column, place: Column) -> Column:
-        return F.transform(days, lambda day: F.struct((first_label + place).alias("label_no"), day.alias("review_date")))
+        label_no = (first_label + place).alias("label_no")
+        return F.transform(days, lambda day: F.struct(label_no, day.alias("review_date")))
 
     found = F.flatten(F.transform("label_dates", with_label_no))
     return numbered_items(parsed, PAGE, found, "date_no", "found").select(*PAGE, "date_no", "found.*")

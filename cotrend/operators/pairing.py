@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cotrend.defaults import SCENT_PATTERN, START_DATE
@@ -13,9 +13,36 @@ from cotrend.operators.pages import CRAWL, PAGE, numbered_items
 from cotrend.operators.skew import salted_join
 from cotrend.sources.folders import materialize
 
+PAIR = (*CRAWL, "pair_no")
+CHUNK = (*CRAWL, "chunk")
 PAGES_PER_CHUNK = 4_096
 
 
+def _in_chunk_so_far() -> WindowSpec:
+    return Window.partitionBy(*CHUNK).orderBy("page_no").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _with_earlier_chunks(pages: DataFrame) -> DataFrame:
+    """Add what the crawl's earlier chunks hand on: their lines, surplus, cut dates and oldest last date."""
+    zero = F.lit(0)
+    if not pages.where("chunk != 0").count():
+        nothing = dict.fromkeys(["carried_lines", "carried_surplus", "carried_cut"], zero)
+        return pages.withColumns({**nothing, "carried_date": F.lit(None).cast("date")})
+    earlier = Window.partitionBy(*CRAWL).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        pages.withColumn("surplus", F.sum("gain").over(_in_chunk_so_far()))
+        .groupBy(*CHUNK)
+        .agg(
+            F.max("surplus").alias("peak"),
+            F.coalesce(F.sum(F.sum("line_count")).over(earlier), zero).alias("carried_lines"),
+            F.coalesce(F.sum(F.sum("gain")).over(earlier), zero).alias("carried_surplus"),
+            F.min(F.min("last_date")).over(earlier).alias("carried_date"),
+        )
+        .withColumn("carried_cut", F.greatest(F.max(F.expr("carried_surplus + peak")).over(earlier), zero))
+    )
+    return pages.join(carried, list(CHUNK))
+
+
 def number_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) -> DataFrame:
     """Place every page in its crawl's list of lines and list of dates.
 
@@ -25,53 +52,38 @@ def number_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) -> D
     - ``reached``: how far back the crawl had got before the page, starting from the crawl's own
       day. The page is needed exactly if this day is after the product's mark.
 
-    With ``surplus`` the running number of dates minus lines, the dates cut so far equal the highest
-    surplus so far, or 0. That takes windows, but no loop. The windows run over chunks of pages, and
+    Call the running number of dates minus lines the surplus. The dates cut so far equal the highest
+    surplus so far, or 0, which takes windows but no loop. The windows run over chunks of pages, and
     one summary per chunk carries the totals forward, so even a huge crawl is spread over many tasks.
     """
-    pages = computed_once(parsed.select(*PAGE, "lines", "dates"), lines=F.col("lines"), dates=F.col("dates"))
-    pages = materialize(
-        pages.selectExpr(
-            "*",
-            f"floor(page_no / {pages_per_chunk}) AS chunk",
-            "size(lines) AS line_count",
-            "size(dates) - size(lines) AS gain",
-            "try_element_at(dates, -1) AS last_date",
-        )
-    )
-    chunk = [*CRAWL, "chunk"]
-    so_far = Window.partitionBy(*chunk).orderBy("page_no").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_chunks = Window.partitionBy(*CRAWL).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0)
-
-    carried = (
-        pages.withColumn("surplus", F.sum("gain").over(so_far))
-        .groupBy(*chunk)
-        .agg(
-            F.max("surplus").alias("peak"),
-            F.coalesce(F.sum(F.sum("line_count")).over(earlier_chunks), zero).alias("carried_lines"),
-            F.coalesce(F.sum(F.sum("gain")).over(earlier_chunks), zero).alias("carried_surplus"),
-            F.min(F.min("last_date")).over(earlier_chunks).alias("carried_date"),
-        )
-        .withColumn("carried_cut", F.greatest(F.max(F.expr("carried_surplus + peak")).over(earlier_chunks), zero))
+    pages = computed_once(parsed, lines=F.col("lines"), dates=F.col("dates")).selectExpr(
+        *PAGE,
+        "lines",
+        "dates",
+        f"floor(page_no / {pages_per_chunk}) AS chunk",
+        "size(lines) AS line_count",
+        "size(dates) - size(lines) AS gain",
+        "try_element_at(dates, -1) AS last_date",
     )
+    so_far = _in_chunk_so_far()
+    oldest_before = F.min("last_date").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    cut_before = F.greatest("carried_cut", F.max("surplus_before").over(so_far))
     return (
-        pages.join(carried, chunk)
+        _with_earlier_chunks(materialize(pages))
         .withColumns(
             {
                 "lines_before": F.sum("line_count").over(so_far) + F.expr("carried_lines - line_count"),
                 "surplus_before": F.sum("gain").over(so_far) + F.expr("carried_surplus - gain"),
-                "reached": F.least(F.to_date("crawled_at"), "carried_date", F.min("last_date").over(earlier)),
+                "reached": F.least(F.to_date("crawled_at"), "carried_date", oldest_before),
             }
         )
-        .withColumn("waiting", F.greatest("carried_cut", F.max("surplus_before").over(so_far)) - F.col("surplus_before"))
+        .withColumn("undated_lines", cut_before - F.col("surplus_before"))
         .selectExpr(
             *PAGE,
             "lines",
             "lines_before",
-            "slice(dates, 1, int(least(waiting + line_count, size(dates)))) AS kept_dates",
-            "lines_before - waiting AS dates_before",
+            "slice(dates, 1, int(least(undated_lines + line_count, size(dates)))) AS kept_dates",
+            "lines_before - undated_lines AS dates_before",
             "last_date",
             "reached",
         )
@@ -87,13 +99,15 @@ def crawl_lines(numbered: DataFrame) -> DataFrame:
 def crawl_dates(numbered: DataFrame, *carried: str) -> DataFrame:
     """All kept dates of each crawl as one list, numbered like ``crawl_lines``."""
     dates = numbered_items(numbered, [*PAGE, "dates_before", *carried], "kept_dates", "date_no", "review_date")
-    return dates.selectExpr(*CRAWL, "dates_before + date_no AS pair_no", "review_date", "page_no AS date_page", *carried)
+    return dates.selectExpr(
+        *CRAWL, "dates_before + date_no AS pair_no", "review_date", "page_no AS date_page", *carried
+    )
 
 
-def pair_by_position(numbered: DataFrame, *carried: str) -> DataFrame:
+def pair_by_position(numbered: DataFrame) -> DataFrame:
     """Pair each crawl's n-th kept date with its n-th line. Lines left over at the end are lost."""
-    pairs = crawl_dates(numbered, *carried).join(crawl_lines(numbered), [*CRAWL, "pair_no"])
-    return pairs.select(*CRAWL, "pair_no", "review_date", "review", "line_page", "date_page", *carried)
+    pairs = crawl_dates(numbered).join(crawl_lines(numbered), list(PAIR))
+    return pairs.select(*PAIR, "review_date", "review", "line_page", "date_page")
 
 
 def pair_by_block(parsed: DataFrame) -> DataFrame:
@@ -142,9 +156,12 @@ def new_review_rows(parsed: DataFrame, marks: DataFrame, start: date = START_DAT
     numbered = materialize(number_pages(parsed))
     moving = salted_join(numbered, _mark_moves(numbered, marks, start), ["product_id"], PAGE)
     marked = moving.withColumn("mark", mark_on_arrival(F.col("mark"), F.col("moves"), F.col("crawled_at")))
-    pairs = pair_by_position(marked.where("reached > mark"), "mark").where("review_date > mark")
-    return pairs.select(
-        "product_id", "review_date", remove_emoji(F.col("review")).alias("review"), F.col("crawled_at").alias("loaded_at")
+    new_dates = crawl_dates(marked.where("reached > mark"), "mark").where("review_date > mark")
+    return new_dates.join(crawl_lines(numbered), list(PAIR)).select(
+        "product_id",
+        "review_date",
+        remove_emoji(F.col("review")).alias("review"),
+        F.col("crawled_at").alias("loaded_at"),
     )
 
 

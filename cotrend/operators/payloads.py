@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotrend.defaults import START_DATE
@@ -52,7 +52,11 @@ def offered_days(checked: DataFrame) -> DataFrame:
 
 def summarize_payloads(checked: DataFrame) -> DataFrame:
     """Replace ``entries`` by their number, and add the count, span and last total of the usable ones."""
-    days = F.transform("entries", lambda entry: F.struct(strict_date(entry["key"]).alias("day"), entry["value"].alias("total")))
+
+    def typed(entry: Column) -> Column:
+        return F.struct(strict_date(entry["key"]).alias("day"), entry["value"].alias("total"))
+
+    days = F.transform("entries", typed)
     usable = F.filter(days, lambda entry: entry["day"].isNotNull() & entry["total"].isNotNull())
     summary = {
         "entries": F.array_size("entries").cast("bigint"),
@@ -76,7 +80,8 @@ def new_case_rows(checked: DataFrame) -> DataFrame:
 
 def newest_histories(checked: DataFrame, start: date = START_DATE) -> DataFrame:
     """The days after ``start`` of each area's newest usable response, even if that one is empty."""
-    newest = checked.where("verdict = 'ok'").groupBy("area_id").agg(F.max(F.struct(*ARRIVAL, "entries")).alias("newest"))
+    usable = checked.where("verdict = 'ok'")
+    newest = usable.groupBy("area_id").agg(F.max(F.struct(*ARRIVAL, "entries")).alias("newest"))
     return _as_case_rows(offered_days(newest.select("area_id", "newest.*", F.lit(start).alias("mark"))))
 
 

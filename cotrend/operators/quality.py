@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotrend.defaults import START_DATE
-from cotrend.functions.dates import required_date, strict_date
+from cotrend.functions.dates import required_date, strict_date, week_of
 from cotrend.functions.text import fingerprint
 from cotrend.operators.cases import valid_totals
-from cotrend.operators.columns import computed_once
+from cotrend.operators.columns import computed_once, dated_after
 from cotrend.operators.reviews import COUNTS
 from cotrend.operators.skew import salted_join
 
@@ -69,13 +69,20 @@ def review_load_profile(reviews: DataFrame, start: date = START_DATE) -> DataFra
     """
     day = ["product_id", "day"]
     rows = reviews.select(
-        "product_id", strict_date(F.col("review_date")).alias("day"), fingerprint(F.col("review")).alias("text"), "loaded_at"
+        "product_id",
+        strict_date(F.col("review_date")).alias("day"),
+        fingerprint(F.col("review")).alias("text"),
+        "loaded_at",
     )
     texts = (
         rows.groupBy(*day, "text", "loaded_at")
         .count()
         .groupBy(*day, "text")
-        .agg(F.sum("count").alias("rows"), F.min("loaded_at").alias("load"), F.min_by("count", "loaded_at").alias("at_first"))
+        .agg(
+            F.sum("count").alias("rows"),
+            F.min("loaded_at").alias("load"),
+            F.min_by("count", "loaded_at").alias("at_first"),
+        )
     )
     loads = texts.groupBy(*day, "load").agg(
         F.expr("sum(if(text IS NULL, rows, 0)) AS textless"),
@@ -112,15 +119,16 @@ def lost_days(counts: DataFrame, cases: DataFrame, products: DataFrame, start: d
     A product's days and its area's days meet as one row each, and only the lost ones are unfolded.
     """
     reported = valid_totals(cases, start).groupBy("area_id").agg(F.collect_set("obs_date").alias("reported"))
-    placed = products.where("area_id IS NOT NULL").select("product_id", "area_id")
-    listed = salted_join(placed, reported, ["area_id"], ["product_id"], "left").unionByName(
-        products.where("area_id IS NULL").select("product_id"), allowMissingColumns=True
+    listed = products.select("product_id", "area_id", F.lit(True).alias("listed"))
+    listed = salted_join(listed, reported, ["area_id"], ["product_id"], "left")
+    lost = (
+        counts.groupBy("product_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("review_date", F.struct(*COUNTS)))).alias("counts"))
+        .join(listed, "product_id", "left")
+        .withColumns({"first": F.array_min("reported"), "last": F.array_max("reported")})
+        .withColumn("review_date", F.explode(F.array_except(F.map_keys("counts"), F.coalesce("reported", F.array()))))
+        .withColumn("of_day", F.expr("counts[review_date]"))
     )
-    by_day = F.map_from_entries(F.collect_list(F.struct("review_date", F.struct(*COUNTS)))).alias("counts")
-    series = counts.groupBy("product_id").agg(by_day).join(listed.withColumn("listed", F.lit(True)), "product_id", "left")
-    lost = series.selectExpr(
-        "product_id", "counts", "listed", "area_id", "reported", "array_min(reported) AS first", "array_max(reported) AS last"
-    ).withColumn("review_date", F.explode(F.array_except(F.map_keys("counts"), F.coalesce("reported", F.array()))))
     reason = (
         F.when(F.col("listed").isNull(), "unlisted_product")
         .when(F.col("area_id").isNull(), "no_area")
@@ -129,5 +137,19 @@ def lost_days(counts: DataFrame, cases: DataFrame, products: DataFrame, start: d
         .when(F.col("review_date") > F.col("last"), "after_series")
         .otherwise("gap")
     )
-    of_day = F.col("counts")[F.col("review_date")]
-    return lost.select("product_id", "review_date", *[of_day[name].alias(name) for name in COUNTS], reason.alias("reason"))
+    return lost.select("product_id", "review_date", "of_day.*", reason.alias("reason"))
+
+
+def load_delays(stored: DataFrame, day: str, start: date = START_DATE) -> DataFrame:
+    """How many rows were loaded so many calendar weeks after their ``day``, and the share loaded by then.
+
+    It is given per quarter of the day, since the latest quarters cannot show long delays yet.
+    """
+    delay = (F.datediff(week_of(F.to_date("loaded_at")), week_of(day)) / 7).cast("int")
+    quarter, rows = Window.partitionBy("quarter"), F.sum("stored_rows")
+    return (
+        dated_after(stored, day, start)
+        .groupBy(F.trunc(day, "quarter").alias("quarter"), delay.alias("delay_weeks"))
+        .agg(F.count("*").alias("stored_rows"))
+        .withColumn("share_loaded", rows.over(quarter.orderBy("delay_weeks")) / rows.over(quarter))
+    )

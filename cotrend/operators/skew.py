@@ -1,11 +1,13 @@
 """Joins and running aggregates that stay balanced when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLOT = 10_000
+ROWS_PER_SLOT = 128
 MAX_SALTED_KEYS = 4_096
 
 
@@ -14,6 +16,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,
@@ -24,19 +30,26 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join of ``many``, where a key may be hot, to ``few``, where none is.
 
-    A hot key's rows are dealt to several slots by a hash of ``spread_by``, and only its partners in
-    ``few`` are copied to each slot. The broadcast list holds at most ``MAX_SALTED_KEYS`` keys, the
+    The join is a plain one if ``many`` is tiny, or ``few`` within Spark's broadcast limit. Otherwise a
+    hot key's rows are dealt to several slots by a hash of ``spread_by``, and only its partners in
+    ``few`` are copied to each slot. The list of hot keys holds at most the ``MAX_SALTED_KEYS``
     heaviest. Any other key is too small a share of the rows to matter, and joins unsalted. Spark's
     own skew handling is no substitute: it does not apply next to an aggregate or a window.
 
     The key columns of ``many`` are read twice, so it should be a scan or a materialized frame.
     """
     keys = list(keys)
+    broadcast_limit = many.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _estimated_bytes(many) <= broadcast_limit / 4 or _estimated_bytes(few) <= broadcast_limit:
+        return many.join(few, keys, how)
     slots = F.least(F.ceil(F.count("*") / rows_per_slot), F.lit(4 * shuffle_partitions(many)))
     hot = many.groupBy(*keys).agg(slots.alias("_slots")).where("_slots > 1")
     hot = F.broadcast(hot.orderBy(F.desc("_slots"), *keys).limit(MAX_SALTED_KEYS))
-    slot_count = F.coalesce("_slots", F.lit(1))
-    dealt = many.join(hot, keys, "left").withColumn("_slot", F.pmod(F.xxhash64(*spread_by), slot_count))
+    slot_count, spread = F.coalesce("_slots", F.lit(1)), F.xxhash64(*spread_by)
+    # Rows with a null key have no partner to meet, so they may go anywhere.
+    keyless = reduce(or_, [F.col(key).isNull() for key in keys])
+    slot = F.when(keyless, spread).otherwise(F.pmod(spread, slot_count))
+    dealt = many.join(hot, keys, "left").withColumn("_slot", slot)
     copied = few.join(hot, keys, "left").withColumn("_slot", F.explode(F.sequence(F.lit(0), slot_count - 1)))
     return dealt.drop("_slots").join(copied.drop("_slots"), [*keys, "_slot"], how).drop("_slot")
 

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.functions.stats import for_ranking
-from cotrend.functions.text import mentions, word_pairs, words
+from cotrend.functions.text import mentions, words
 from cotrend.operators.columns import computed_once, dated_after
-from cotrend.operators.skew import salted_join, top_per_group
-from cotrend.operators.weekly import CASES, by_weekday, on_reported_days
+from cotrend.operators.skew import top_per_group
+from cotrend.operators.weekly import CASES, reviews_in_weeks
 
 
 def keyword_forms(reviews: DataFrame, pattern: str = SCENT_PATTERN) -> DataFrame:
     """The whole words that trigger the keyword flag, and how many reviews owe their flag to each alone."""
     flagged = reviews.where(mentions(F.col("review"), pattern))
     forms = F.sort_array(F.filter(words(F.col("review")), lambda word: mentions(word, pattern)))
-    found = computed_once(flagged, forms=forms).select("product_id", "forms", F.posexplode("forms").alias("place", "form"))
+    form = F.posexplode("forms").alias("place", "form")
+    found = computed_once(flagged, forms=forms).select("product_id", "forms", form)
     first_use = ~F.col("form").eqNullSafe(F.get("forms", F.col("place") - 1))
     only_form = F.element_at("forms", 1) == F.element_at("forms", -1)
     uses = found.select("form", "product_id", first_use.alias("first_use"), only_form.alias("only_form"))
@@ -38,9 +39,9 @@ def frequent_phrases(
     is sized to miscount by less than a quarter of ``support``, and only sketches are shuffled.
     """
     flagged = dated_after(reviews.where(mentions(F.col("review"), pattern)), "review_date", start)
-    phrases = computed_once(flagged, words=words(F.col("review"))).select(
-        F.trunc("review_date", "quarter").alias("quarter"), F.explode(word_pairs(F.col("words"))).alias("phrase")
-    )
+    split = computed_once(flagged, words=words(F.col("review")), quarter=F.trunc("review_date", "quarter"))
+    later_words = split.select("quarter", "words", F.posexplode("words").alias("place", "word")).where("place > 0")
+    phrases = later_words.selectExpr("quarter", "words[place - 1] || ' ' || word AS phrase")
     top = F.expr(f"approx_top_k(phrase, {round(2 / support)}, {round(16 / support)})")
     return (
         phrases.groupBy("quarter")
@@ -71,18 +72,11 @@ def best_tracking_terms(
         F.count("*").over(area).alias("weeks"),
         F.try_divide(F.col(CASES) - F.avg(CASES).over(area), F.stddev_pop(CASES).over(area)).alias("z_score"),
     ).where("z_score IS NOT NULL")
-    placed = salted_join(
-        reviews.select("product_id", "review_date", "review"),
-        products.where("area_id IS NOT NULL").select("product_id", "area_id"),
-        ["product_id"],
-        ["review_date", "review"],
-    )
-    term = F.explode(F.array_distinct(words(F.col("review")))).alias("term")
-    uses = dated_after(placed, "review_date", start).select("area_id", "review_date", term, F.lit(1).alias("uses"))
     terms = (
-        by_weekday(uses, ["area_id", "term"], ["uses"])
-        .join(cases, ["area_id", "week"])
-        .withColumn("uses", on_reported_days("uses"))
+        reviews_in_weeks(reviews, cases, products, start)
+        .withColumn("term", F.explode(F.array_distinct(words(F.col("review")))))
+        .groupBy("area_id", "term", "weeks", "week", "z_score")
+        .agg(F.count("*").alias("uses"))
         .groupBy("area_id", "term", "weeks")
         .agg(
             F.sum("uses").alias("num_reviews"),

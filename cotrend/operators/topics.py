@@ -65,14 +65,17 @@ def weekly_topic_counts(matches: DataFrame) -> DataFrame:
     return sum_by(matches, ["product_id", "topic", week_of("review_date").alias("week")], ["num_reviews"])
 
 
-def topic_correlations(matches: DataFrame, topic_keywords: DataFrame, weeks: DataFrame, products: DataFrame) -> DataFrame:
+def topic_correlations(
+    matches: DataFrame, topic_keywords: DataFrame, weeks: DataFrame, products: DataFrame
+) -> DataFrame:
     """For every area and topic, the matching reviews and their weekly correlation with new cases."""
     series = ["area_id", "topic"]
     # The result has a row per area and topic. Topics join in hashed bundles, so no task needs them all.
     bundle = F.pmod(F.hash("topic"), F.lit(TOPIC_BUNDLES)).alias("bundle")
     topics = topic_keywords.select("topic", bundle).distinct()
-    areas = area_calendars(weeks, products).withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(TOPIC_BUNDLES - 1))))
-    weekly = align(areas.join(topics, "bundle"), pool_by_area(matches, products, ["num_reviews"], ["topic"]), series, ["num_reviews"])
+    every_bundle = F.explode(F.sequence(F.lit(0), F.lit(TOPIC_BUNDLES - 1)))
+    calendar = area_calendars(weeks, products).withColumn("bundle", every_bundle).join(topics, "bundle")
+    weekly = align(calendar, pool_by_area(matches, products, ["num_reviews"], ["topic"]), series, ["num_reviews"])
     return weekly.groupBy(*series).agg(
-        F.sum("num_reviews").alias("num_reviews"), pearson(F.col("num_reviews"), F.col(CASES)).alias("correlation_coeff")
+        F.sum("num_reviews").alias("num_reviews"), pearson("num_reviews", CASES).alias("correlation_coeff")
     )

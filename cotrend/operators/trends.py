@@ -73,7 +73,8 @@ def spikes(
         }
     )
     flagged = F.col(FLAGGED)
-    is_spike = (F.col("age") >= 7 * lookback) & (flagged >= min_flagged) & (flagged * lookback > F.col("recent") * factor)
+    jumps = (flagged >= min_flagged) & (flagged * lookback > F.col("recent") * factor)
+    is_spike = (F.col("age") >= 7 * lookback) & jumps
     return judged.where(is_spike).select(*keys, "week", FLAGGED, (F.col("recent") / lookback).alias("baseline"))
 
 

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotrend.functions.stats import NEARLY_ONE, pearson, two_sided_p_value
+from cotrend.functions.stats import NEARLY_ONE, for_ranking, pearson, two_sided_p_value
 from cotrend.operators.reviews import FLAGGED, PRODUCT
-from cotrend.operators.skew import running_overall, salted_join
+from cotrend.operators.skew import running_overall, salted_join, top_per_group
 from cotrend.operators.weekly import CASES
 from cotrend.sources.folders import materialize
 
@@ -86,7 +86,7 @@ def bootstrap_interval(
         return pa.array(bounds, pa.list_(pa.float64()))
 
     series = weekly.groupBy(*keys).agg(
-        pearson(F.col(x), F.col(y)).alias("correlation_coeff"),
+        pearson(x, y).alias("correlation_coeff"),
         F.sort_array(F.collect_list(F.struct("week", x, y))).alias("points"),
     )
     return (
@@ -94,3 +94,26 @@ def bootstrap_interval(
         .withColumn("bounds", interval(f"points.{x}", f"points.{y}", F.xxhash64(*keys, F.lit(block))))
         .selectExpr(*keys, "correlation_coeff", "bounds[0] AS ci_low", "bounds[1] AS ci_high")
     )
+
+
+def most_influential_week(
+    weekly: DataFrame, keys: Sequence[str] = PRODUCT, x: str = FLAGGED, y: str = CASES
+) -> DataFrame:
+    """The week of each series without which its coefficient would change most, and ``coeff_without`` it.
+
+    Each week's terms are taken out of the series' sums. These are exact integers, since subtracting
+    one huge week from a floating-point sum would leave only noise.
+    """
+    a, b = (F.col(name).cast("decimal(19, 0)") for name in (x, y))
+    terms = {"n": F.lit(1), "a": a, "b": b, "aa": a * a, "ab": a * b, "bb": b * b}
+    sums = {name: F.sum(term).over(Window.partitionBy(*keys)) for name, term in terms.items()}
+    coefficient = F.expr("try_divide(double(n * ab - a * b), sqrt(double(n * aa - a * a) * double(n * bb - b * b)))")
+    tried = (
+        weekly.withColumns(sums)
+        .withColumn("correlation_coeff", coefficient)
+        .withColumns({name: F.col(name) - term for name, term in terms.items()})
+        .select(*keys, "week", "correlation_coeff", coefficient.alias("coeff_without"))
+        .where("coeff_without IS NOT NULL")
+    )
+    change = for_ranking(F.expr("abs(coeff_without - correlation_coeff)"))
+    return top_per_group(tried, keys, [change.desc(), "week"], 1).drop("position")

@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotrend.defaults import START_DATE
+from cotrend.defaults import START_DATE, UNKNOWN
 from cotrend.functions.dates import week_of
 from cotrend.operators.cases import AREA, valid_totals
+from cotrend.operators.columns import computed_once, dated_after
 from cotrend.operators.reviews import COUNTS, FLAGGED, PRODUCT, sum_by
 from cotrend.operators.skew import salted_join, shuffle_partitions
 
@@ -89,7 +90,11 @@ def weekday_columns(measures: Sequence[str]) -> list[str]:
 
 def weekday_sums(measures: Sequence[str]) -> list[Column]:
     """Sums each measure by the weekday of ``review_date``, into ``<measure>_0`` to ``<measure>_6``."""
-    return [F.expr(f"sum(if(weekday(review_date) = {day}, {name}, 0)) AS {name}_{day}") for name in measures for day in WEEKDAYS]
+    return [
+        F.expr(f"sum(if(weekday(review_date) = {day}, {name}, 0)) AS {name}_{day}")
+        for name in measures
+        for day in WEEKDAYS
+    ]
 
 
 def by_weekday(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -112,7 +117,8 @@ def product_calendars(
     weeks: DataFrame, products: DataFrame, keys: Sequence[str] = PRODUCT, area_keys: Sequence[str] = AREA
 ) -> DataFrame:
     """The calendar of its area for each product that has one."""
-    return salted_join(products.select(*keys, *area_keys), calendars(weeks, area_keys), area_keys, keys)
+    members = products.select(*dict.fromkeys([*keys, *area_keys]))
+    return salted_join(members, calendars(weeks, area_keys), area_keys, keys)
 
 
 def align(calendar: DataFrame, weekdays: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -125,7 +131,7 @@ def align(calendar: DataFrame, weekdays: DataFrame, keys: Sequence[str], measure
     entries = F.collect_list(F.struct("week", F.struct(*weekday_columns(measures))))
     width = shuffle_partitions(calendar)
     counts = weekdays.repartition(width, *keys).groupBy(*keys).agg(F.map_from_entries(entries).alias("counts"))
-    series = calendar.select(*keys, "weeks").repartition(width, *keys).join(counts, keys, "left")
+    series = calendar.select(*keys, "weeks").repartition(width, *keys).join(counts.hint("merge"), keys, "left")
     weeks = series.select(*keys, "counts", F.inline("weeks")).withColumn("days", F.expr("counts[week]"))
     return weeks.select(*keys, "week", *[on_reported_days(f"days.{name}").alias(name) for name in measures], CASES)
 
@@ -152,6 +158,19 @@ def product_weeks(
     return align(calendar, by_weekday(counts.where(F.col(FLAGGED) > 0), keys, [FLAGGED]), keys, [FLAGGED])
 
 
+def reviews_in_weeks(reviews: DataFrame, weeks: DataFrame, products: DataFrame, start: date = START_DATE) -> DataFrame:
+    """Each ``review`` text that counts towards a week of its product's area, with that row of ``weeks``.
+
+    This suits work that multiplies rows, such as splitting text into words: it can follow the join.
+    """
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", F.struct(*weeks.columns)))).alias("by_week")
+    lookups = salted_join(products.select(*PRODUCT, *AREA), weeks.groupBy(*AREA).agg(by_week), AREA, PRODUCT)
+    placed = salted_join(reviews.select(*PRODUCT, "review_date", "review"), lookups, PRODUCT, ["review_date", "review"])
+    dated = dated_after(placed.where("review IS NOT NULL"), "review_date", start)
+    found = computed_once(dated, found=F.col("by_week")[week_of("review_date")])
+    return found.where("getbit(found.reported_days, weekday(review_date)) = 1").select("review", "found.*")
+
+
 def area_calendars(weeks: DataFrame, products: DataFrame) -> DataFrame:
     """The calendars of the areas that have a product."""
     return calendars(weeks).join(products.select("area_id").distinct(), "area_id")
@@ -166,3 +185,12 @@ def pool_by_area(counts: DataFrame, products: DataFrame, measures: Sequence[str]
 def area_weeks(counts: DataFrame, weeks: DataFrame, products: DataFrame, measures: Sequence[str] = COUNTS) -> DataFrame:
     """The review counts of all of an area's products beside its ``case_weeks``."""
     return align(area_calendars(weeks, products), pool_by_area(counts, products, measures), AREA, measures)
+
+
+def category_weeks(counts: DataFrame, weeks: DataFrame, products: DataFrame) -> DataFrame:
+    """The flagged reviews of an area's products of each category beside its ``case_weeks``."""
+    series = [*AREA, "category"]
+    listed = products.fillna({"category": UNKNOWN})
+    per_product = by_weekday(counts.where(F.col(FLAGGED) > 0), PRODUCT, [FLAGGED]).join(listed, list(PRODUCT))
+    pooled = sum_by(per_product, [*series, "week"], weekday_columns([FLAGGED]))
+    return align(product_calendars(weeks, listed.select(*series).distinct(), series), pooled, series, [FLAGGED])

@@ -15,7 +15,8 @@ PAYLOAD_ENTRIES = f"""
 WITH entries AS (
     SELECT payload_id, area_id, fetched_at, unnest(json_keys(dates)) AS key,
            unnest(json_extract(dates, '$.*')) AS value, generate_subscripts(json_keys(dates), 1) AS place
-    FROM (SELECT *, CASE WHEN verdict = 'ok' THEN json_extract(body, '$.All.dates') END AS dates FROM ({PAYLOAD_VERDICTS}))
+    FROM (SELECT *, CASE WHEN verdict = 'ok' THEN json_extract(body, '$.All.dates') END AS dates
+           FROM ({PAYLOAD_VERDICTS}))
 )
 SELECT payload_id, area_id, fetched_at, key, {strict_date('key')} AS obs_date,
        CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT') THEN try_cast(value AS BIGINT) END AS number_of_cases
@@ -41,7 +42,8 @@ WITH stored AS (SELECT area_id, max(obs_date) AS mark FROM ({TYPED_CASES}) GROUP
 offered AS (SELECT payload_id, max(obs_date) AS last_date FROM ({USABLE_ENTRIES}) GROUP BY ALL)
 SELECT payload_id, area_id, greatest({START}, mark, max(last_date) OVER earlier) AS mark_before
 FROM case_payloads LEFT JOIN stored USING (area_id) LEFT JOIN offered USING (payload_id)
-WINDOW earlier AS (PARTITION BY area_id ORDER BY fetched_at, payload_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (PARTITION BY area_id
+                   ORDER BY fetched_at, payload_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
 INGEST_CASE_SERIES = f"""
@@ -71,7 +73,8 @@ WITH offered AS (
     QUALIFY row_number() OVER (PARTITION BY area_id, obs_date ORDER BY fetched_at DESC, payload_id DESC) = 1
 ), stored AS (SELECT area_id, obs_date, number_of_cases AS previous_cases FROM ({DAILY_NEW_CASES}))
 SELECT area_id, obs_date, coalesce(offer, previous_cases) AS number_of_cases, previous_cases,
-       CASE WHEN previous_cases IS NULL THEN 'insert' WHEN offer <> previous_cases THEN 'update' ELSE 'keep' END AS action
+       CASE WHEN previous_cases IS NULL THEN 'insert' WHEN offer <> previous_cases THEN 'update'
+            ELSE 'keep' END AS action
 FROM stored FULL JOIN offered USING (area_id, obs_date)
 """
 
@@ -102,7 +105,8 @@ WITH reported AS ({DAILY_NEW_CASES}), grid AS (
     FROM grid g ASOF JOIN reported a ON a.area_id = g.area_id AND a.obs_date <= g.obs_date
                 ASOF JOIN reported b ON b.area_id = g.area_id AND b.obs_date >= g.obs_date
 ), steps AS (
-    SELECT *, coalesce(total_cases - lag(total_cases) OVER (PARTITION BY area_id ORDER BY obs_date), 0) AS new_cases FROM filled
+    SELECT *, coalesce(total_cases - lag(total_cases) OVER (PARTITION BY area_id ORDER BY obs_date), 0) AS new_cases
+    FROM filled
 )
 SELECT *, CASE WHEN row_number() OVER last_seven > 7 THEN avg(new_cases) OVER last_seven END AS mean_7d
 FROM steps WINDOW last_seven AS (PARTITION BY area_id ORDER BY obs_date ROWS 6 PRECEDING)
@@ -124,7 +128,9 @@ FROM stored LEFT JOIN ({DAILY_NEW_CASES}) USING (area_id) LEFT JOIN copies USING
 """
 
 AREA_PAIR_CORRELATION = f"""
-WITH placed AS (SELECT area_id, province_id, week, number_of_cases_weekly AS cases FROM ({CASE_WEEKS}) JOIN areas USING (area_id))
+WITH placed AS (
+    SELECT area_id, province_id, week, number_of_cases_weekly AS cases FROM ({CASE_WEEKS}) JOIN areas USING (area_id)
+)
 SELECT a.area_id AS area_a, b.area_id AS area_b, province_id, count(*)::INT AS weeks,
        {pearson('a.cases', 'b.cases')} AS correlation_coeff
 FROM placed a JOIN placed b USING (province_id, week) WHERE a.area_id < b.area_id GROUP BY ALL HAVING count(*) >= 26
@@ -138,5 +144,6 @@ WITH RECURSIVE links AS (
     SELECT area_id, area_id AS reached FROM areas
     UNION SELECT area_id, target FROM reach JOIN links ON source = reached
 )
-SELECT area_id, min(reached) AS group_id, count(*) OVER (PARTITION BY min(reached)) AS group_size FROM reach GROUP BY area_id
+SELECT area_id, min(reached) AS group_id, count(*) OVER (PARTITION BY min(reached)) AS group_size
+FROM reach GROUP BY area_id
 """

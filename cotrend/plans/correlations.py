@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotrend.operators import correlation, trends, uncertainty
-from cotrend.operators.cases import AREA
-from cotrend.plans.shared import area_weeks, product_weeks
+from cotrend.operators import correlation, neighbours, trends, uncertainty, weekly
+from cotrend.operators.cases import AREA, daily_totals, repair_falling_totals
+from cotrend.operators.reviews import COUNTS, daily_denials, sum_by
+from cotrend.plans.shared import area_weeks, case_weeks, flagged_reviews, product_weeks
 from cotrend.sources.folders import materialize
 from cotrend.sources.inputs import Inputs
 from cotrend.sources.warehouse import Warehouse
@@ -71,3 +72,48 @@ def case_nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     backtest = materialize(trends.nowcast_backtest(area_weeks(inputs)))
     Warehouse.scratch(inputs).table("nowcast_errors").replace(trends.nowcast_errors(backtest))
     return backtest
+
+
+def nowcast_error_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's mean absolute error of the nowcast and of its baseline: where the reviews earn their keep."""
+    return trends.nowcast_errors(trends.nowcast_backtest(area_weeks(Inputs(spark, data_dir))))
+
+
+def most_influential_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one week on which each product's coefficient depends most, which often points at a data error."""
+    return uncertainty.most_influential_week(product_weeks(Inputs(spark, data_dir)))
+
+
+def category_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link in each area by product category: a control that it is absent for unscented products."""
+    inputs = Inputs(spark, data_dir)
+    weeks = weekly.category_weeks(flagged_reviews(inputs), case_weeks(inputs), inputs.read("products"))
+    return correlation.overall(weeks, [*AREA, "category"])
+
+
+def denial_weekly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's weekly correlation from only the reviews that deny a scent, which needs no labelled data."""
+    inputs = Inputs(spark, data_dir)
+    denials = daily_denials(inputs.read("reviews"))
+    weeks = weekly.area_weeks(denials, case_weeks(inputs), inputs.read("products"), ["num_denials"])
+    return correlation.expanding(weeks, AREA, x="num_denials")
+
+
+def repaired_weekly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's weekly correlation once falling totals are repaired, so that no week has negative cases."""
+    inputs = Inputs(spark, data_dir)
+    repaired = repair_falling_totals(daily_totals(inputs.read("daily_cases")))
+    totals = repaired.selectExpr(
+        *AREA, "obs_date", "floor(repaired_total + 0.5) AS number_of_cases", "obs_date AS loaded_at"
+    )
+    weeks = weekly.area_weeks(flagged_reviews(inputs), weekly.case_weeks(totals), inputs.read("products"))
+    return correlation.expanding(weeks, AREA)
+
+
+def pooled_group_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly correlation of each group of co-moving areas, whose sparse review series are pooled."""
+    inputs = Inputs(spark, data_dir)
+    weeks = materialize(case_weeks(inputs))
+    groups = neighbours.comovement_groups(weeks, inputs.read("areas"))
+    members = weekly.area_weeks(flagged_reviews(inputs), weeks, inputs.read("products")).join(groups, "area_id")
+    return correlation.expanding(sum_by(members, ["group_id", "week"], [*COUNTS, weekly.CASES]), ["group_id"])

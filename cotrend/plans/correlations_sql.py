@@ -1,27 +1,34 @@
 """DuckDB SQL for the results of ``plans.correlations``."""
 
-from cotrend.plans.shared_sql import AREA_WEEKLY_CORRELATION, WEEKLY_CORRELATION, pearson
+from cotrend.plans.cases_sql import AREA_COMOVEMENT_GROUPS
+from cotrend.plans.reviews_sql import NEGATION_AWARE_COUNTS
+from cotrend.plans.shared_sql import AREA_WEEKLY_CORRELATION, EARLIER_WEEKS, WEEKLY_CORRELATION, on_case_days, pearson
 
-PRODUCT_SERIES = f"SELECT product_id, week, num_no_scent_reviews AS x, number_of_cases_weekly AS y FROM ({WEEKLY_CORRELATION})"
+PRODUCT_SERIES = f"""
+SELECT product_id, week, num_no_scent_reviews AS x, number_of_cases_weekly AS y FROM ({WEEKLY_CORRELATION})
+"""
 
 AREA_SERIES = f"""
 SELECT area_id, week, num_no_scent_reviews AS x, number_of_cases_weekly AS y, num_negative_reviews AS z
 FROM ({AREA_WEEKLY_CORRELATION})
 """
 
-OVERALL_CORRELATION = f"""
-SELECT product_id, count(*)::INT AS weeks, sum(x)::BIGINT AS flagged_reviews, sum(y)::BIGINT AS cases,
-       {pearson('x', 'y')} AS correlation_coeff,
-       CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
-       CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
-FROM ({PRODUCT_SERIES}) GROUP BY ALL
+OVERALL_FIT = f"""
+count(*)::INT AS weeks, sum(x)::BIGINT AS flagged_reviews, sum(y)::BIGINT AS cases,
+{pearson('x', 'y')} AS correlation_coeff,
+CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
 """
 
+OVERALL_CORRELATION = f"SELECT product_id, {OVERALL_FIT} FROM ({PRODUCT_SERIES}) GROUP BY ALL"
+
 TOP_CORRELATED_PRODUCTS = f"""
 SELECT coalesce(category, 'unknown') AS category, (row_number() OVER best_first)::INT AS position,
        product_id, flagged_reviews, correlation_coeff
-FROM ({OVERALL_CORRELATION}) JOIN products p USING (product_id) WHERE correlation_coeff IS NOT NULL AND flagged_reviews >= 20
-WINDOW best_first AS (PARTITION BY coalesce(p.category, 'unknown') ORDER BY round(correlation_coeff, 9) DESC, product_id)
+FROM ({OVERALL_CORRELATION}) JOIN products p USING (product_id)
+WHERE correlation_coeff IS NOT NULL AND flagged_reviews >= 20
+WINDOW best_first AS (PARTITION BY coalesce(p.category, 'unknown')
+                      ORDER BY round(correlation_coeff, 9) DESC, product_id)
 QUALIFY position <= 10
 """
 
@@ -38,13 +45,15 @@ LAGGED_CORRELATION = f"""
 WITH points AS ({PRODUCT_SERIES}),
 lags AS (SELECT product_id, unnest(range(-8, 9))::INT AS lag_weeks FROM points GROUP BY product_id),
 fits AS (
-    SELECT product_id, (b.week - a.week) // 7 AS lag_weeks, count(*) AS pairs, {pearson('a.x', 'b.y')} AS correlation_coeff
+    SELECT product_id, (b.week - a.week) // 7 AS lag_weeks, count(*) AS pairs,
+           {pearson('a.x', 'b.y')} AS correlation_coeff
     FROM points a JOIN points b USING (product_id) WHERE abs(b.week - a.week) <= 56 GROUP BY ALL
 )
 SELECT product_id, lags.lag_weeks, coalesce(pairs, 0)::INT AS pairs, correlation_coeff,
        correlation_coeff IS NOT NULL AND row_number() OVER best_first = 1 AS is_best
 FROM lags LEFT JOIN fits USING (product_id, lag_weeks)
-WINDOW best_first AS (PARTITION BY product_id ORDER BY round(correlation_coeff, 9) DESC NULLS LAST, abs(lag_weeks), lag_weeks)
+WINDOW best_first AS (PARTITION BY product_id
+                      ORDER BY round(correlation_coeff, 9) DESC NULLS LAST, abs(lag_weeks), lag_weeks)
 """
 
 RANK_CORRELATION = f"""
@@ -78,7 +87,8 @@ WITH points AS (
     FROM ({AREA_SERIES}) WINDOW by_week AS (PARTITION BY area_id ORDER BY week)
 ), fits AS (
     SELECT area_id, {pearson('x', 'y')} AS plain_coeff, {pearson('dx', 'dy')} AS change_coeff,
-           {pearson('x / z', 'y', 'FILTER (z > 0)')} AS share_coeff, {pearson('x', 'z')} AS xz, {pearson('y', 'z')} AS yz
+           {pearson('x / z', 'y', 'FILTER (z > 0)')} AS share_coeff,
+           {pearson('x', 'z')} AS xz, {pearson('y', 'z')} AS yz
     FROM points GROUP BY ALL
 )
 SELECT * EXCLUDE (xz, yz), CASE WHEN 1 - xz ^ 2 >= 1e-9 AND 1 - yz ^ 2 >= 1e-9
@@ -102,7 +112,8 @@ WITH examples AS (
     SELECT area_id, week, y, lag(y) OVER (PARTITION BY area_id ORDER BY week) AS u, x AS v
     FROM ({AREA_SERIES}) QUALIFY u IS NOT NULL
 ), sums AS (
-    SELECT area_id, t.week, t.y AS actual, count(*) AS n, avg(e.y) AS mean_y, t.u - avg(e.u) AS du, t.v - avg(e.v) AS dv,
+    SELECT area_id, t.week, t.y AS actual, count(*) AS n, avg(e.y) AS mean_y,
+           t.u - avg(e.u) AS du, t.v - avg(e.v) AS dv,
            n * sum(e.u * e.u) - sum(e.u) * sum(e.u) AS uu, n * sum(e.v * e.v) - sum(e.v) * sum(e.v) AS vv,
            n * sum(e.u * e.v) - sum(e.u) * sum(e.v) AS uv,
            n * sum(e.u * e.y) - sum(e.u) * sum(e.y) AS uy, n * sum(e.v * e.y) - sum(e.v) * sum(e.y) AS vy
@@ -113,3 +124,47 @@ SELECT area_id, week, actual, CASE WHEN uu > 0 THEN mean_y + uy / uu * du END AS
             THEN mean_y + ((uy * vv - vy * uv) * du + (vy * uu - uy * uv) * dv) / (uu * vv - uv * uv) END AS nowcast
 FROM sums WHERE n >= 20
 """
+
+NOWCAST_ERROR_BY_AREA = f"""
+SELECT area_id, count(*) AS weeks,
+       avg(abs(baseline - actual)) AS baseline_error, avg(abs(nowcast - actual)) AS nowcast_error
+FROM ({CASE_NOWCAST_BACKTEST}) GROUP BY ALL
+"""
+
+MOST_INFLUENTIAL_WEEK = f"""
+WITH points AS ({PRODUCT_SERIES}), tried AS (
+    SELECT product_id, s.week, {pearson('p.x', 'p.y')} AS correlation_coeff,
+           {pearson('p.x', 'p.y', 'FILTER (p.week <> s.week)')} AS coeff_without
+    FROM points s JOIN points p USING (product_id) GROUP BY ALL
+)
+SELECT * FROM tried WHERE coeff_without IS NOT NULL
+WINDOW by_change AS (PARTITION BY product_id ORDER BY round(abs(coeff_without - correlation_coeff), 9) DESC, week)
+QUALIFY row_number() OVER by_change = 1
+"""
+
+CATEGORY_CORRELATION = f"""
+WITH points AS (
+    SELECT area_id, coalesce(category, 'unknown') AS category, week, sum(x) AS x, y
+    FROM ({PRODUCT_SERIES}) JOIN products USING (product_id) GROUP BY ALL
+)
+SELECT area_id, category, {OVERALL_FIT} FROM points GROUP BY ALL
+"""
+
+DENIAL_WEEKLY_CORRELATION = f"""
+WITH series AS (
+    SELECT area_id, week, coalesce(sum(num_denials), 0)::BIGINT AS num_denials, number_of_cases_weekly
+    FROM ({AREA_WEEKLY_CORRELATION}) LEFT JOIN ({on_case_days(NEGATION_AWARE_COUNTS)}) USING (area_id, week)
+    GROUP BY ALL
+)
+SELECT *, {pearson('num_denials', 'number_of_cases_weekly', 'OVER earlier')} AS correlation_coeff
+FROM series WINDOW earlier AS (PARTITION BY area_id {EARLIER_WEEKS})
+"""
+
+POOLED_GROUP_CORRELATION = f"""
+WITH series AS (
+    SELECT group_id, week, sum(COLUMNS('^num'))::BIGINT
+    FROM ({AREA_WEEKLY_CORRELATION}) JOIN ({AREA_COMOVEMENT_GROUPS}) USING (area_id) GROUP BY ALL
+)
+SELECT *, {pearson('num_no_scent_reviews', 'number_of_cases_weekly', 'OVER earlier')} AS correlation_coeff
+FROM series WINDOW earlier AS (PARTITION BY group_id {EARLIER_WEEKS})
+"""

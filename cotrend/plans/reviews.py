@@ -1,7 +1,10 @@
 """Queries on the stored reviews: counts, words, topics and trends."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.jobs.reviews import count_new_days, count_reviews
 from cotrend.operators import quality, reviews, terms, topics, trends
 from cotrend.plans.shared import case_weeks, flagged_reviews
@@ -9,10 +12,12 @@ from cotrend.sources.inputs import Inputs
 from cotrend.sources.warehouse import Warehouse
 
 
-def daily_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_keyword_counts(
+    spark: SparkSession, data_dir: str, pattern: str = SCENT_PATTERN, start: date = START_DATE
+) -> DataFrame:
     """Store and return each product's daily counts of all reviews and of those that mention a scent."""
     warehouse = Warehouse.scratch(Inputs(spark, data_dir), "reviews")
-    count_reviews(warehouse)
+    count_reviews(warehouse, pattern, start)
     return warehouse.table("daily_counts").read()
 
 

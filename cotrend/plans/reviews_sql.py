@@ -89,8 +89,10 @@ WITH rules AS (SELECT unnest(['scent', 'smell', 'fragrance', 'any_keyword', 'den
                                      ELSE contains(lower(review), rule) END AS flagged
     FROM rules LEFT JOIN labelled_reviews ON review IS NOT NULL
 )
-SELECT rule, count(*) FILTER (flagged AND no_scent) AS true_pos, count(*) FILTER (flagged AND NOT no_scent) AS false_pos,
-       count(*) FILTER (NOT flagged AND no_scent) AS false_neg, count(*) FILTER (NOT flagged AND NOT no_scent) AS true_neg,
+SELECT rule, count(*) FILTER (flagged AND no_scent) AS true_pos,
+       count(*) FILTER (flagged AND NOT no_scent) AS false_pos,
+       count(*) FILTER (NOT flagged AND no_scent) AS false_neg,
+       count(*) FILTER (NOT flagged AND NOT no_scent) AS true_neg,
        true_pos / nullif(true_pos + false_pos, 0) AS precision, true_pos / nullif(true_pos + false_neg, 0) AS recall
 FROM judged GROUP BY rule
 """
@@ -101,7 +103,8 @@ WITH found AS (
            list_filter({WORDS}, lambda word: regexp_matches(word, 'scent|smell|fragrance')) AS forms
     FROM reviews
 )
-SELECT form, count(*) AS occurrences, count(DISTINCT review_no) AS num_reviews, count(DISTINCT product_id) AS num_products,
+SELECT form, count(*) AS occurrences, count(DISTINCT review_no) AS num_reviews,
+       count(DISTINCT product_id) AS num_products,
        count(DISTINCT review_no) FILTER (list_unique(forms) = 1) AS sole_trigger
 FROM (SELECT *, unnest(forms) AS form FROM found) GROUP BY form
 """
@@ -136,7 +139,8 @@ scored AS (
     SELECT area_id, term, num_reviews, {pearson('coalesce(uses, 0)', 'number_of_cases_weekly')} AS correlation_coeff
     FROM common JOIN area_weeks USING (area_id) LEFT JOIN counted USING (area_id, week, term) GROUP BY ALL
 )
-SELECT area_id, (row_number() OVER (PARTITION BY area_id ORDER BY round(correlation_coeff, 9) DESC, term))::INT AS position,
+SELECT area_id,
+       (row_number() OVER (PARTITION BY area_id ORDER BY round(correlation_coeff, 9) DESC, term))::INT AS position,
        term, num_reviews, correlation_coeff
 FROM scored WHERE correlation_coeff IS NOT NULL QUALIFY position <= 10
 """
@@ -172,7 +176,8 @@ WITH weeks AS (
 )
 SELECT w.week, (sum(flagged) FILTER (e.week = w.week))::BIGINT AS flagged_reviews,
        count(*) FILTER (e.week = w.week) AS products_week,
-       count(DISTINCT product_id) FILTER (w.week - e.week <= 21) AS products_4w, count(DISTINCT product_id) AS products_to_date
+       count(DISTINCT product_id) FILTER (w.week - e.week <= 21) AS products_4w,
+       count(DISTINCT product_id) AS products_to_date
 FROM (SELECT DISTINCT week FROM weeks) w JOIN weeks e ON e.week <= w.week GROUP BY w.week
 """
 

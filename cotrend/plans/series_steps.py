@@ -34,24 +34,28 @@ def format_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dated case row, the first of the seven days that end on it. Its ``week`` is the Monday among them."""
     cases = dated_after(Inputs(spark, data_dir).read("daily_cases"), "obs_date", START_DATE)
-    return cases.select(*AREA, "obs_date", F.date_sub("obs_date", 6).alias("span_start"), week_of("obs_date").alias("week"))
+    span_start = F.date_sub("obs_date", 6).alias("span_start")
+    return cases.select(*AREA, "obs_date", span_start, week_of("obs_date").alias("week"))
 
 
 def max_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid date that each load of the two loaded tables brought."""
     inputs = Inputs(spark, data_dir)
-    return by_table({name: stored_marks(inputs.read(name), ["loaded_at"], day) for name, (_, day, _) in LOADED_TABLES.items()})
+    return by_table(
+        {name: stored_marks(inputs.read(name), ["loaded_at"], day) for name, (_, day, _) in LOADED_TABLES.items()}
+    )
 
 
 def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each load of the two loaded tables stored."""
     inputs = Inputs(spark, data_dir)
-    return by_table({name: inputs.read(name).groupBy("loaded_at").agg(F.count("*").alias("stored_rows")) for name in LOADED_TABLES})
+    rows = F.count("*").alias("stored_rows")
+    return by_table({name: inputs.read(name).groupBy("loaded_at").agg(rows) for name in LOADED_TABLES})
 
 
 def filter_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews dated strictly after the start date."""
-    return dated_after(Inputs(spark, data_dir).read("reviews"), "review_date", START_DATE).select(*PRODUCT_DAY, "review")
+    return dated_after(Inputs(spark, data_dir).read("reviews"), "review_date", START_DATE).drop("loaded_at")
 
 
 def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored review with whether it mentions a scent; null if it has no text."""
-    return Inputs(spark, data_dir).read("reviews").select(*PRODUCT_DAY, "review", mentions(F.col("review")).alias("flagged"))
+    return Inputs(spark, data_dir).read("reviews").drop("loaded_at").withColumn("flagged", mentions(F.col("review")))
 
 
 def filter_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +131,7 @@ def weekly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pearson_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's coefficient of flagged reviews and new cases over all its weeks."""
-    coefficient = pearson(F.col(FLAGGED), F.col(CASES)).alias("correlation_coeff")
+    coefficient = pearson(FLAGGED, CASES).alias("correlation_coeff")
     return area_weeks(Inputs(spark, data_dir)).groupBy(*AREA).agg(coefficient)
 
 

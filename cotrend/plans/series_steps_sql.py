@@ -38,11 +38,17 @@ FILTER_FLAGGED = f"SELECT product_id, review_date, review FROM reviews WHERE {IS
 
 DAILY_COUNT = f"SELECT * EXCLUDE (num_no_scent_reviews) FROM ({DAILY_KEYWORD_COUNTS})"
 
-DAILY_FLAGGED_COUNT = f"SELECT * EXCLUDE (num_negative_reviews) FROM ({DAILY_KEYWORD_COUNTS}) WHERE num_no_scent_reviews > 0"
+DAILY_FLAGGED_COUNT = f"""
+SELECT * EXCLUDE (num_negative_reviews) FROM ({DAILY_KEYWORD_COUNTS}) WHERE num_no_scent_reviews > 0
+"""
 
-LEFT_JOIN_COUNTS = f"SELECT * REPLACE (nullif(num_no_scent_reviews, 0) AS num_no_scent_reviews) FROM ({DAILY_KEYWORD_COUNTS})"
+LEFT_JOIN_COUNTS = f"""
+SELECT * REPLACE (nullif(num_no_scent_reviews, 0) AS num_no_scent_reviews) FROM ({DAILY_KEYWORD_COUNTS})
+"""
 
-PROJECT_RENAME = f"SELECT product_id AS series_id, review_date AS date, num_no_scent_reviews AS value FROM ({DAILY_KEYWORD_COUNTS})"
+PROJECT_RENAME = f"""
+SELECT product_id AS series_id, review_date AS date, num_no_scent_reviews AS value FROM ({DAILY_KEYWORD_COUNTS})
+"""
 
 SORT_BY_DATE = f"SELECT * FROM ({DAILY_KEYWORD_COUNTS}) ORDER BY review_date DESC, product_id"
 
@@ -55,16 +61,20 @@ RIGHT JOIN ({DAILY_NEW_CASES}) c ON c.area_id = p.area_id AND obs_date = review_
 FILL_ZERO = f"SELECT * REPLACE (coalesce(num_no_scent_reviews, 0) AS num_no_scent_reviews) FROM ({RIGHT_JOIN_SERIES})"
 
 WEEKLY_SUM = f"""
-SELECT product_id, {monday('review_date')} AS week, sum(COLUMNS('num_'))::BIGINT FROM ({DAILY_KEYWORD_COUNTS}) GROUP BY ALL
+SELECT product_id, {monday('review_date')} AS week, sum(COLUMNS('num_'))::BIGINT
+FROM ({DAILY_KEYWORD_COUNTS}) GROUP BY ALL
 """
 
 WEEKLY_GAP_FILL = f"""
 WITH sums AS ({WEEKLY_SUM}), grid AS (
-    SELECT product_id, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week FROM sums GROUP BY product_id
+    SELECT product_id, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week
+    FROM sums GROUP BY product_id
 )
 SELECT product_id, week, coalesce(COLUMNS('num_'), 0) FROM grid LEFT JOIN sums USING (product_id, week)
 """
 
 PEARSON_CORR = f"SELECT area_id, {pearson('x', 'y')} AS correlation_coeff FROM ({AREA_SERIES}) GROUP BY ALL"
 
-ROUND_COEFFICIENT = f"SELECT product_id, week, round_even(correlation_coeff, 3) AS correlation_coeff FROM ({WEEKLY_CORRELATION})"
+ROUND_COEFFICIENT = f"""
+SELECT product_id, week, round_even(correlation_coeff, 3) AS correlation_coeff FROM ({WEEKLY_CORRELATION})
+"""

@@ -7,7 +7,8 @@ EARLIER_WEEKS = "ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def strict_date(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001' THEN try_cast({text} AS DATE) END"
+    well_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END"
 
 
 def monday(day: str) -> str:
@@ -15,7 +16,8 @@ def monday(day: str) -> str:
 
 
 def pearson(x: str, y: str, over: str = "") -> str:
-    return f"CASE WHEN min({x}) {over} < max({x}) {over} AND min({y}) {over} < max({y}) {over} THEN corr({x}, {y}) {over} END"
+    both_vary = f"min({x}) {over} < max({x}) {over} AND min({y}) {over} < max({y}) {over}"
+    return f"CASE WHEN {both_vary} THEN corr({x}, {y}) {over} END"
 
 
 TYPED_REVIEWS = f"SELECT * REPLACE ({strict_date('review_date')} AS review_date) FROM reviews"
@@ -44,7 +46,8 @@ WITH sums AS (
     SELECT area_id, {monday('obs_date')} AS week, sum(new_cases) AS cases, count(*) AS days
     FROM ({DAILY_NEW_CASES}) GROUP BY ALL
 ), grid AS (
-    SELECT area_id, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week FROM sums GROUP BY area_id
+    SELECT area_id, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week
+    FROM sums GROUP BY area_id
 )
 SELECT area_id, week, coalesce(cases, 0)::BIGINT AS number_of_cases_weekly, coalesce(days, 0)::INT AS days_reported
 FROM grid LEFT JOIN sums USING (area_id, week) WHERE week > {START}
@@ -62,7 +65,8 @@ def on_case_days(dated_rows: str) -> str:
 
 WEEKLY_CORRELATION = f"""
 WITH series AS (
-    SELECT product_id, week, coalesce(sum(num_no_scent_reviews), 0)::BIGINT AS num_no_scent_reviews, number_of_cases_weekly
+    SELECT product_id, week, coalesce(sum(num_no_scent_reviews), 0)::BIGINT AS num_no_scent_reviews,
+           number_of_cases_weekly
     FROM products JOIN ({CASE_WEEKS}) USING (area_id)
     LEFT JOIN ({on_case_days(DAILY_KEYWORD_COUNTS)}) USING (product_id, week) GROUP BY ALL
 )

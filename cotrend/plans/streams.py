@@ -16,14 +16,14 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
 def stream_ingest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty case table, filled from responses as they land."""
     inputs, warehouse = _open(spark, data_dir)
-    loads.stream_cases(warehouse, inputs.stream("case_payloads"))
+    loads.stream_cases(warehouse, inputs.stream_for_parsing("case_payloads"))
     return warehouse.table("daily_cases").read().withColumn("obs_date", F.to_date("obs_date"))
 
 
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty review table, filled from crawls as they land."""
     inputs, warehouse = _open(spark, data_dir)
-    loads.stream_reviews(warehouse, inputs.stream("review_pages"))
+    loads.stream_reviews(warehouse, inputs.stream_for_parsing("review_pages"))
     return warehouse.table("reviews").read().withColumn("review_date", F.to_date("review_date"))
 
 

@@ -24,7 +24,9 @@ WITH offers AS (
     FROM ({TYPED_CASES}) WHERE obs_date > {START} AND number_of_cases IS NOT NULL GROUP BY ALL
 ), reach AS (SELECT area_id, loaded_at, max(obs_date) AS last_date FROM offers GROUP BY ALL)
 SELECT area_id, obs_date, number_of_cases,
-       coalesce(number_of_cases - lag(number_of_cases) OVER (PARTITION BY area_id ORDER BY obs_date), 0) AS new_cases, loaded_at
+       coalesce(number_of_cases - lag(number_of_cases) OVER (PARTITION BY area_id ORDER BY obs_date), 0) AS new_cases,
+       loaded_at
 FROM offers o
-WHERE NOT EXISTS (SELECT 1 FROM reach r WHERE r.area_id = o.area_id AND r.loaded_at < o.loaded_at AND r.last_date >= o.obs_date)
+WHERE NOT EXISTS (
+    SELECT 1 FROM reach r WHERE r.area_id = o.area_id AND r.loaded_at < o.loaded_at AND r.last_date >= o.obs_date)
 """

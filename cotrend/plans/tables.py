@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cotrend.defaults import START_DATE
 from cotrend.jobs.upkeep import LOADED_TABLES, quarantine_rows
 from cotrend.operators.marks import mark_report
+from cotrend.operators.quality import load_delays
 from cotrend.sources.inputs import Inputs
 from cotrend.sources.warehouse import Warehouse
 
@@ -17,7 +18,8 @@ SERIES_LISTS = {"daily_cases": "areas", "reviews": "products"}
 
 def by_table(parts: dict[str, DataFrame]) -> DataFrame:
     """Stack frames of one shape, each under its ``table_name``."""
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in parts.items()])
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in parts.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 def read_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +47,11 @@ def quarantine_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_after_mark_sql(spark: SparkSession, data_dir: str, mark: str = START_DATE.isoformat()) -> DataFrame:
     """The reviews whose date text sorts after ``mark``, fetched by SQL with the mark as a named parameter."""
     warehouse = Warehouse.scratch(Inputs(spark, data_dir), *LOADED_TABLES)
-    return warehouse.sql("SELECT product_id, review_date, review FROM reviews WHERE review_date > :mark", {"mark": mark})
+    query = "SELECT product_id, review_date, review FROM reviews WHERE review_date > :mark"
+    return warehouse.sql(query, {"mark": mark})
+
+
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks rows take to be loaded, which says for how long a weekly figure is provisional."""
+    inputs = Inputs(spark, data_dir)
+    return by_table({name: load_delays(inputs.read(name), day) for name, (_, day, _) in LOADED_TABLES.items()})

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``plans.tables``."""
 
-from cotrend.plans.shared_sql import START, strict_date
+from cotrend.plans.shared_sql import START, monday, strict_date
 
 STORED_ROWS = """
 SELECT 'daily_cases' AS table_name, area_id AS series_id, obs_date AS raw_date, loaded_at,
@@ -13,7 +13,8 @@ READ_MARKS = f"""
 WITH listed AS (
     SELECT 'daily_cases' AS table_name, area_id AS series_id FROM areas UNION SELECT 'reviews', product_id FROM products
 ), marks AS (
-    SELECT table_name, series_id, greatest(max({strict_date('raw_date')}), {START}) AS mark, count(loaded_at) AS stored_rows
+    SELECT table_name, series_id, greatest(max({strict_date('raw_date')}), {START}) AS mark,
+           count(loaded_at) AS stored_rows
     FROM ({STORED_ROWS}) FULL JOIN listed USING (table_name, series_id) GROUP BY ALL
 )
 SELECT *, (max(mark) OVER (PARTITION BY table_name) - mark)::INT AS days_behind FROM marks
@@ -27,3 +28,13 @@ FROM ({STORED_ROWS}) WHERE reason IS NOT NULL
 """
 
 REVIEWS_AFTER_MARK = "SELECT product_id, review_date, review FROM reviews WHERE review_date > '2020-01-01'"
+
+LOAD_DELAY_PROFILE = f"""
+WITH delays AS (
+    SELECT table_name, date_trunc('quarter', day)::DATE AS quarter,
+           (({monday('loaded_at')} - {monday('day')}) // 7)::INT AS delay_weeks, count(*) AS stored_rows
+    FROM (SELECT *, {strict_date('raw_date')} AS day FROM ({STORED_ROWS})) WHERE day > {START} GROUP BY ALL
+)
+SELECT *, sum(stored_rows) OVER (whole ORDER BY delay_weeks) / sum(stored_rows) OVER whole AS share_loaded
+FROM delays WINDOW whole AS (PARTITION BY table_name, quarter)
+"""

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotrend.jobs.weekly import refresh_weekly, run_weekly, store_weekly
+from cotrend.defaults import START_DATE
+from cotrend.jobs.weekly import correlate_reviews, refresh_weekly, run_weekly, store_weekly
 from cotrend.operators import correlation, reports, restatement
 from cotrend.operators.reviews import flag_reviews
-from cotrend.plans.shared import flagged_reviews, product_weeks
+from cotrend.plans.shared import product_weeks
 from cotrend.sources.database import Database
 from cotrend.sources.inputs import Inputs
 from cotrend.sources.warehouse import Warehouse
@@ -16,11 +17,11 @@ LAST_REFRESH = date(2022, 2, 1)
 QUARTER_STARTS = tuple(date(2020 + quarter // 4, 1 + 3 * (quarter % 4), 1) for quarter in range(1, 9))
 
 
-def weekly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_correlation(spark: SparkSession, data_dir: str, start: date = START_DATE) -> DataFrame:
     """Store and return each product's weekly flagged reviews, new cases, and their correlation so far."""
     inputs = Inputs(spark, data_dir)
     table = Warehouse.scratch(inputs).table("weekly_correlation")
-    store_weekly(table, flagged_reviews(inputs), inputs.read("daily_cases"), inputs.read("products"))
+    correlate_reviews(table, inputs.read("reviews"), inputs.read("daily_cases"), inputs.read("products"), start=start)
     return table.read()
 
 
@@ -44,7 +45,8 @@ def refresh_weekly_correlation(spark: SparkSession, data_dir: str, last_refresh:
 def correlation_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline coefficient as it stood at the start of each quarter, beside its value today."""
     inputs = Inputs(spark, data_dir)
-    return restatement.as_known(inputs.read("reviews"), inputs.read("daily_cases"), inputs.read("products"), QUARTER_STARTS)
+    reviews, cases, products = (inputs.read(name) for name in ("reviews", "daily_cases", "products"))
+    return restatement.as_known(reviews, cases, products, QUARTER_STARTS)
 
 
 def weekly_table_via_database(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ WITH compared AS (
     FROM ({WEEKLY_CORRELATION}) f LEFT JOIN {weekly_correlation_before(LAST_REFRESH)} s USING (product_id, week)
 )
 SELECT * EXCLUDE (change),
-       coalesce(change, if(count(change) OVER (PARTITION BY product_id {EARLIER_WEEKS}) > 0, 'recompute', 'keep')) AS action
-FROM compared
+       coalesce(change, if(count(change) OVER earlier > 0, 'recompute', 'keep')) AS action
+FROM compared WINDOW earlier AS (PARTITION BY product_id {EARLIER_WEEKS})
 """
 
 CORRELATION_AS_KNOWN = f"""

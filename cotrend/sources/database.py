@@ -30,7 +30,9 @@ class Database:
         that one, so a cluster must name a real database.
         """
         settings = spark.conf.getAll.items()
-        options = {name.removeprefix(SETTING_PREFIX): value for name, value in settings if name.startswith(SETTING_PREFIX)}
+        options = {
+            name.removeprefix(SETTING_PREFIX): value for name, value in settings if name.startswith(SETTING_PREFIX)
+        }
         if "url" not in options:
             if not runs_locally(spark):
                 raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
@@ -44,11 +46,14 @@ class Database:
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """A whole table, read over several connections that each take a range of the column ``split_by``."""
-        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(split_by)
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        quoted = dialect.quoteIdentifier(split_by)
         low, high = self.query(f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}").first()
         reader = self.spark.read.format("jdbc").options(**{"fetchsize": 10_000, **self.options}, dbtable=table)
         if low is not None:
-            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+            reader = reader.options(
+                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
+            )
         return reader.load()
 
     def publish(self, rows: DataFrame, table: str) -> int:

@@ -12,13 +12,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made = set()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The folder's path with its file system, which holds from any working directory."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -27,8 +31,8 @@ class Folder:
         return [item.getPath().getName() for item in self._files.listStatus(self._at(""))] if self.has("") else []
 
     def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        return self._files.getContentSummary(self._at(name)).getLength()
+        """The bytes in a file, or in all files below a subfolder; 0 if it is absent."""
+        return self._files.getContentSummary(self._at(name)).getLength() if self.has(name) else 0
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

@@ -1,7 +1,5 @@
 """The input tables and landed files, always read with an explicit schema."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,23 +37,29 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        small = Folder(self.spark, self.folder).size(f"{name}.parquet") < cores * SMALL_BYTES_PER_CORE
+        return rows.repartition(cores) if small else rows
+
     def read_for_parsing(self, name: str) -> DataFrame:
         """Read a table whose rows are costly to process, using every core even if it is small.
 
         A large table is not shuffled: its scan has enough tasks already.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        small = Folder(self.spark, self.folder).size(f"{name}.parquet") < cores * SMALL_BYTES_PER_CORE
-        return self.read(name).repartition(cores) if small else self.read(name)
+        return self._on_all_cores(name, self.read(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, oldest first."""
+        """The table's files as a stream, oldest first. The table need not exist yet."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream rejects the path of a single file, but takes a glob that matches one.
-        folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.folder)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def stream_for_parsing(self, name: str) -> DataFrame:
+        """``read_for_parsing`` as a stream."""
+        return self._on_all_cores(name, self.stream(name))
 
 
 def _landed_files(spark: SparkSession, folder: str, suffix: str, series: str, moment: str) -> DataFrame:

@@ -4,7 +4,7 @@ A plain Parquet append can be cut off halfway, which would move marks past rows
 and a plain overwrite destroys the rows that it may still be reading. So each write goes to a new
 folder, ``<table>/batch=<n>``, and counts only once Spark has put ``_SUCCESS`` there. A note in the
 folder says whether the batch adds to the earlier ones or supersedes them. Superseded folders are
-left for the storage's retention rules. A table takes one writer at a time.
+listed but never removed here. A table takes one writer at a time.
 """
 
 import json
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 NOTE = "_note.json"
 
+# Every upsert makes reads a little dearer, so a table with this many batches is compacted before the next.
+MAX_BATCHES = 32
+
 
 class Table:
     """A folder of Parquet batches with a fixed schema. ``key`` identifies a row for upserts."""
@@ -109,7 +112,7 @@ class Table:
     def create(self, history: str | None = None) -> "Table":
         """Create the table if it is absent. It starts with the Parquet data at ``history``, read in place."""
         if not self.exists():
-            self._write("create", None, history=history)
+            self._write("create", None, history=history and Folder(self.spark, history).absolute())
         return self
 
     def drop(self) -> None:
@@ -131,6 +134,8 @@ class Table:
 
     def upsert(self, rows: DataFrame, **note) -> int:
         """Add ``rows``, one per key, in place of any stored rows with their keys. Only they are written."""
+        if len(self.batches()) >= MAX_BATCHES:
+            self.compact()
         return self._write("append" if self.is_blank() else "upsert", rows, **note)
 
     def merge(self, rows: DataFrame) -> int:
@@ -151,4 +156,11 @@ class Table:
 
     def compact(self) -> int:
         """Rewrite the table as one batch, which speeds up reads and ends its reliance on ``history``."""
-        return self.replace(self.read())
+        newest = self.create().batches()[-1]
+        kept = {name: value for name, value in newest.items() if name not in ("batch", "mode", "history")}
+        return self.replace(self.read(), **kept)
+
+    def superseded(self) -> list[str]:
+        """The folders of rows that no longer count, which may be removed once no reader uses them."""
+        notes = list(self._newest_first())[len(self.batches()) :]
+        return [f"{self.folder.path}/batch={note['batch']}" for note in notes if note["mode"] not in ("create", "drop")]

@@ -73,9 +73,11 @@ def stream_weekly(
     def store(_: Warehouse, changed: DataFrame) -> Outcome:
         if not stored.upsert(changed):
             return Outcome(0)
-        touched = products if table.is_blank() else _touched_products(stored.read_batches(stored.batches()[-1:]), products)
+        written = stored.read_batches(stored.batches()[-1:])
+        touched = products if table.is_blank() else _touched_products(written, products)
         current = stored.read()
-        calendar = weekly.product_calendars(weekly.weeks_from_edges(current.where("area_id IS NOT NULL"), start), touched)
+        weeks = weekly.weeks_from_edges(current.where("area_id IS NOT NULL"), start)
+        calendar = weekly.product_calendars(weeks, touched)
         rows = weekly.align(calendar, current.where("product_id IS NOT NULL"), PRODUCT, [FLAGGED])
         return Outcome(table.merge(expanding(rows)))
 

@@ -8,7 +8,11 @@ from cotrend.sources.warehouse import Warehouse
 
 
 def run_available(
-    stream: DataFrame, warehouse: Warehouse, table: str, store: Callable[[Warehouse, DataFrame], object], mode: str = "append"
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    store: Callable[[Warehouse, DataFrame], object],
+    mode: str = "append",
 ) -> list:
     """Hand each new batch of ``stream`` to ``store``, stop when none is left, and return its results.
 

@@ -12,14 +12,25 @@ LABEL = '<span class="a-size-base a-color-secondary review-date">'
 FIRST_DAY = date(2019, 12, 26)
 DAYS = 800
 
-BAD_DATES = [None, "", "NaT", "2020-02-30", "2020-3-05", " 2020-03-05", "2020-03-05\n", "2020-03-05T00:00", "0000-01-01", "03/05/2020"]
+BAD_DATES = [
+    None,
+    "",
+    "NaT",
+    "2020-02-30",
+    "2020-3-05",
+    " 2020-03-05",
+    "2020-03-05\n",
+    "2020-03-05T00:00",
+    "0000-01-01",
+    "03/05/2020",
+]
 
 TEXTS = [
     None,
     "",
-    "  \t",
+    " \u00a0\t",
     "The media could not be loaded.",
-    "\x1f The media could not be loaded.　",
+    "\x1f The media could not be loaded.\u3000",
     "No SCENT at all",
     "no. Smell is fine",
     "Can’t really even smell it!",
@@ -31,7 +42,7 @@ TEXTS = [
     "\U0001d41ano scent",
     "scentless's wax \U0001f621 ",
     "\U0001f44e",
-    "香り ok \U0001f922‍",
+    "香り ok \U0001f922\u200d",
     "CONTREFAÇON for $5, 8 oz. and late",
     "ozs of broken glass, refund my money",
     "two\nlines of soot",
@@ -55,7 +66,19 @@ ODD_BODIES = [
     "{'All': {'dates': {'2022-03-30': 1}}}",
 ]
 
-ODD_VALUES = ["null", '"7"', '" 7"', '"\\u0037"', "7.0", "7e1", "true", "[7]", '{"a": 1, "a": 2}', "9223372036854775808", "-3"]
+ODD_VALUES = [
+    "null",
+    '"7"',
+    '" 7"',
+    '"\\u0037"',
+    "7.0",
+    "7e1",
+    "true",
+    "[7]",
+    '{"a": 1, "a": 2}',
+    "9223372036854775808",
+    "-3",
+]
 
 
 def label(day: date) -> str:
@@ -71,7 +94,8 @@ def review_page(reviews: list[tuple[date | None, str | None]]) -> str:
 def _stored(rng: random.Random, day: date) -> tuple[str | None, datetime]:
     """A day as it might be stored, and the weekly run that stored it."""
     run = day + timedelta(7 - day.weekday() + 7 * rng.choice([0] * 8 + [1, 15]))
-    return rng.choice(BAD_DATES) if rng.random() < 0.05 else day.isoformat(), datetime.combine(run, time(rng.choice([0, 20])))
+    written = rng.choice(BAD_DATES) if rng.random() < 0.05 else day.isoformat()
+    return written, datetime.combine(run, time(rng.choice([0, 20])))
 
 
 def _reviews(rng: random.Random) -> list[tuple]:
@@ -103,10 +127,13 @@ def _case_payloads(rng: random.Random) -> list[tuple]:
     bodies = list(ODD_BODIES)
     for _ in range(60):
         newest = rng.choice([date(2020, 1, 4), date(2022, 2, 20)]) + timedelta(rng.randrange(20))
-        keys = [(newest - timedelta(rng.randrange(15))).isoformat() for _ in range(12)] + ["latest", "2022-02-30", "2022-4-01"]
+        keys = [(newest - timedelta(rng.randrange(15))).isoformat() for _ in range(12)]
+        keys += ["latest", "2022-02-30", "2022-4-01"]
         values = ODD_VALUES * rng.randrange(2) + [str(rng.randrange(3)) for _ in range(15)]
         entries = ",\n".join(f'"{key}" : {rng.choice(values)}' for key in rng.sample(keys, rng.randrange(len(keys))))
-        bodies.append(f'{{"North": {{"dates": {{"2022-04-01": 1}}}}, "All": {{"note": "a\\":", "dates": {{{entries}}}}}}}\n')
+        bodies.append(
+            f'{{"North": {{"dates": {{"2022-04-01": 1}}}}, "All": {{"note": "a\\":", "dates": {{{entries}}}}}}}\n'
+        )
     ids = rng.sample(range(1000), len(bodies))
     statuses = [200] * len(ODD_BODIES) + rng.choices([200, 399, 400, None], [12, 1, 1, 1], k=60)
     return [
@@ -122,7 +149,8 @@ def _untidy_card(rng: random.Random, day: date) -> str:
     blocks = [
         "",
         f"{BLOCK}{text}</div>",
-        f"{BLOCK}<b>{text}<br>&amp &lt;3 &nosuch; a < b\n<div>inner&#10;part</div><script>'</div>'</script>&nbsp;\n</div>",
+        f"{BLOCK}<b>{text}<br>&amp &lt;3 &nosuch; a < b\n<div>inner&#10;part</div>"
+        "<script>'</div>'</script>&nbsp;\n</div>",
         f"<DIV title='a > b' CLASS='a-row a-spacing-small review-data'>{text}\n{BLOCK}nested\n</div></DIV>",
         f'<div class="a-row a-spacing-small review-data reply">{text}\n</div>',
     ]
@@ -139,17 +167,34 @@ def _review_pages(rng: random.Random) -> list[tuple]:
                 days = [day := day - timedelta(rng.choice([0, 0, 1, 1, 2, -1])) for _ in range(rng.randrange(5))]
                 html = review_page([]) * (rng.random() < 0.9) + "".join(_untidy_card(rng, day) for day in days)
                 html = rng.choice([html] * 12 + [None, f"{html}{BLOCK}cut off &am"])
-                rows += [(product, crawled_at, page_no, rng.choice([200] * 8 + [503, None]), html)] * rng.choice([1, 1, 1, 3])
+                status = rng.choice([200] * 8 + [503, None])
+                rows += [(product, crawled_at, page_no, status, html)] * rng.choice([1, 1, 1, 3])
     return rows
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
-    categories = {1: "candle", 2: "candle", 3: None, 4: "unknown", 5: "Candle", 6: "soap", 7: "soap", 8: "all", 9: "lamp", 10: "lamp"}
+    categories = {
+        1: "candle",
+        2: "candle",
+        3: None,
+        4: "unknown",
+        5: "Candle",
+        6: "soap",
+        7: "soap",
+        8: "all",
+        9: "lamp",
+        10: "lamp",
+    }
     product_areas = {1: 1, 2: 1, 3: 2, 4: 3, 5: None, 6: 6, 7: 5, 8: 4, 9: 7, 10: 77}
     provinces = {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: None, 8: 1, 9: 1}
     populations = {1: 50_000, 2: 10**9, 3: 800, 4: 1_000, 5: None, 6: 0, 7: 10, 8: -1, 9: 7}
-    topics = {"scent": ["SCENT", "smell", "smell"], "price": ["$", "refund", "oz."], "fake": ["contrefaçon", "late"], "none": [""]}
+    topics = {
+        "scent": ["SCENT", "smell", "smell"],
+        "price": ["$", "refund", "oz."],
+        "fake": ["contrefaçon", "late"],
+        "none": [""],
+    }
     pages = [
         None,
         "<p>nothing",
@@ -165,7 +210,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "products": [(product, None, category, product_areas[product]) for product, category in categories.items()],
         "areas": [(area, None, province, populations[area]) for area, province in provinces.items()],
         "labelled_reviews": [
-            (label_id, None, rng.choice([None, date(2021, 6, 30), date(2021, 7, 1)]), rng.choice(TEXTS), rng.choice([None, True, False]))
+            (
+                label_id,
+                None,
+                rng.choice([None, date(2021, 6, 30), date(2021, 7, 1)]),
+                rng.choice(TEXTS),
+                rng.choice([None, True, False]),
+            )
             for label_id in range(200)
         ],
         "topic_keywords": [(topic, keyword) for topic, keywords in topics.items() for keyword in keywords],

@@ -100,7 +100,9 @@ def read_page(number: int, status: int | None, html: str | None) -> Page:
 def read_crawls(data_dir: str) -> dict[tuple[int, datetime], list[Page]]:
     """The distinct pages of each crawl in page order, with the crawls in time order."""
     crawls = defaultdict(dict)
-    for product, crawled_at, number, status, html in sorted(input_rows(data_dir, "review_pages"), key=lambda row: row[:3]):
+    for product, crawled_at, number, status, html in sorted(
+        input_rows(data_dir, "review_pages"), key=lambda row: row[:3]
+    ):
         crawls[product, crawled_at].setdefault(number, read_page(number, status, html)).copies += 1
     return {crawl: list(pages.values()) for crawl, pages in crawls.items()}
 

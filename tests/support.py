@@ -72,7 +72,9 @@ def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, result.collect() if isinstance(result, DataFrame) else result), key=order)
 
 
-def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """Both hold the same rows equally often, in any order."""
 
     def same(a, b) -> bool:

@@ -12,7 +12,8 @@ from tests.support import assert_matches_sql
 @pytest.fixture
 def cotrend(spark, capsys, awkward_dir, tmp_path):
     """Run a command line, in which {inputs}, {warehouse} and {output} stand for those options."""
-    options = {name: f"--{name} {tmp_path / name}" for name in ("warehouse", "output")} | {"inputs": f"--inputs {awkward_dir}"}
+    folders = {"inputs": awkward_dir, "warehouse": tmp_path / "warehouse", "output": tmp_path / "output"}
+    options = {name: f"--{name} {folder}" for name, folder in folders.items()}
 
     def run(line: str, *more: str) -> str:
         execute(spark, build_parser().parse_args([*line.format(**options).split(), *more]))
@@ -24,9 +25,12 @@ def cotrend(spark, capsys, awkward_dir, tmp_path):
 def test_run_then_report_query_publish_and_reset(cotrend):
     written = json.loads(cotrend("run {inputs} {warehouse} --start 2021-01-01"))["weekly_correlation"]["written"]
     assert "correlation_coeff" in cotrend("report current {warehouse}")
-    count = ("sql {warehouse} --parameter mark 2021-01-01", "SELECT count(*) FROM weekly_correlation WHERE week > :mark")
+    count = (
+        "sql {warehouse} --parameter mark 2021-01-01",
+        "SELECT count(*) FROM weekly_correlation WHERE week > :mark",
+    )
     assert f" {written}|" in cotrend(*count)
-    assert json.loads(cotrend("compact weekly_correlation {warehouse}")) == {"written": written}
+    assert json.loads(cotrend("compact weekly_correlation {warehouse}"))["written"] == written
     assert json.loads(cotrend("publish {warehouse}")) == {"written": written}
     assert json.loads(cotrend("reset weekly_correlation {warehouse}")) == ["weekly_correlation"]
     assert " 0|" in cotrend(*count)

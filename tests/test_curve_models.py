@@ -26,7 +26,9 @@ def standardized(curves: dict) -> dict:
 def grid_curves(data_dir: str) -> tuple[dict, dict]:
     """The standardized curves of the areas, and of the products with at least 20 flagged reviews."""
     new_cases = [(area, when, new) for area, when, _, new, _ in sql_rows(data_dir, shared_sql.DAILY_NEW_CASES)]
-    flagged = [(product, when, count) for product, when, _, count in sql_rows(data_dir, shared_sql.DAILY_KEYWORD_COUNTS)]
+    flagged = [
+        (product, when, count) for product, when, _, count in sql_rows(data_dir, shared_sql.DAILY_KEYWORD_COUNTS)
+    ]
     weeks = max(((when - FIRST_WEEK).days // 7 + 1 for _, when, _ in new_cases), default=0)
     areas, products = {}, {}
     for curves, rows in ((areas, new_cases), (products, flagged)):
@@ -116,16 +118,30 @@ def test_matching_widens_its_search_as_far_as_the_curves_need(spark, smooth):
     assert_good_matches(result.collect(), queries, candidates)
 
 
+def test_every_query_is_matched_when_the_candidates_are_all_alike(spark):
+    queries = standardized(dict(enumerate(np.random.default_rng(3).normal(size=(50, 10)))))
+    candidates = standardized({key: np.arange(10.0) ** 2 * (key + 1) + key for key in range(100)})
+    assert_good_matches(
+        best_matches(unit_frame(spark, queries), unit_frame(spark, candidates)).collect(), queries, candidates
+    )
+
+
 def test_provinces_cut_into_tiles_give_the_same_pairs_and_groups(spark, data_dir):
     inputs = Inputs(spark, data_dir)
     weeks, areas = case_weeks(inputs), inputs.read("areas")
-    assert_matches_sql(neighbours.pair_correlations(weeks, areas, areas_per_block=2), data_dir, cases_sql.AREA_PAIR_CORRELATION)
-    assert_matches_sql(neighbours.comovement_groups(weeks, areas, areas_per_block=2), data_dir, cases_sql.AREA_COMOVEMENT_GROUPS)
+    assert_matches_sql(
+        neighbours.pair_correlations(weeks, areas, areas_per_block=2), data_dir, cases_sql.AREA_PAIR_CORRELATION
+    )
+    assert_matches_sql(
+        neighbours.comovement_groups(weeks, areas, areas_per_block=2), data_dir, cases_sql.AREA_COMOVEMENT_GROUPS
+    )
 
 
 def test_a_huge_week_outside_the_overlap_does_not_blur_a_pair(spark):
     series = {1: [10**15] + [week % 3 for week in range(30)], 2: [None] + [week % 3 * 2 for week in range(30)]}
-    rows = [(area, FIRST_WEEK + timedelta(7 * week), value) for area in series for week, value in enumerate(series[area])]
+    rows = [
+        (area, FIRST_WEEK + timedelta(7 * week), value) for area in series for week, value in enumerate(series[area])
+    ]
     weeks = frame(spark, "area_id bigint, week date, number_of_cases_weekly bigint", rows).dropna()
     areas = frame(spark, "areas", [(1, None, 7, None), (2, None, 7, None)])
     assert_rows(neighbours.pair_correlations(weeks, areas), [(1, 2, 7, 30, 1.0)])

@@ -21,7 +21,17 @@ def check(spark):
 
 
 def test_strict_date(check):
-    malformed = ["2021-02-29", "2021-2-03", "2021-02-03 ", "2021-02-03\n", "2021-02-03T00", "0000-01-01", "２０２１-02-03", "", None]
+    malformed = [
+        "2021-02-29",
+        "2021-2-03",
+        "2021-02-03 ",
+        "2021-02-03\n",
+        "2021-02-03T00",
+        "0000-01-01",
+        "２０２１-02-03",
+        "",
+        None,
+    ]
     check(dates.strict_date, {"2020-02-29": day("2020-02-29"), **dict.fromkeys(malformed)})
 
 
@@ -32,7 +42,11 @@ def test_required_date_fails_on_an_impossible_day(check):
 
 
 def test_iso_text(check):
-    check(dates.iso_text, {moment("2022-02-06T00:00"): "2022-02-06", moment("2022-02-06T23:59"): "2022-02-06"}, "timestamp_ntz")
+    check(
+        dates.iso_text,
+        {moment("2022-02-06T00:00"): "2022-02-06", moment("2022-02-06T23:59"): "2022-02-06"},
+        "timestamp_ntz",
+    )
 
 
 def test_weeks_run_from_monday_to_sunday(check):
@@ -40,7 +54,14 @@ def test_weeks_run_from_monday_to_sunday(check):
 
 
 def test_dates_in_text(check):
-    without_dates = ["none", "on February 30, 2022", "march 5, 2021", "March 5, 20211", "AMarch 5, 2021", "March 5, 0000"]
+    without_dates = [
+        "none",
+        "on February 30, 2022",
+        "march 5, 2021",
+        "March 5, 20211",
+        "AMarch 5, 2021",
+        "March 5, 0000",
+    ]
     found = {
         "Reviewed in Nowhere on February 14, 2022": [day("2022-02-14")],
         "on March 03, 2021, edited (April 5, 2021)": [day("2021-03-03"), day("2021-04-05")],
@@ -54,7 +75,7 @@ def test_dates_in_several_forms(check):
 
 
 def test_strip_text(check):
-    check(text.strip_text, {"\t a \r": "a", "\x1c　a b\x85": "a b", "​a": "​a", " ": "", None: None})
+    check(text.strip_text, {"\t\u00a0a \r": "a", "\x1c\u3000a b\x85": "a b", "\u200ba": "\u200ba", " ": "", None: None})
 
 
 def test_remove_emoji(check):
@@ -65,20 +86,31 @@ def test_remove_emoji(check):
             "\U0001f44e": "",
             "香り ok": " ok",
             "bad \U0001f922": "bad \U0001f922",
-            "\U0001f468‍\U0001f469": "‍",
+            "\U0001f468\u200d\U0001f469": "\u200d",
             "ⓁⓂ\U0001f251\U0001f252": "Ⓛ\U0001f252",
         },
     )
 
 
 def test_mentions(check):
-    check(text.mentions, {"No SCENT": True, "Fluorescent": True, "Smells great": True, "sent": False, "": False, None: None})
+    check(
+        text.mentions,
+        {"No SCENT": True, "Fluorescent": True, "Smells great": True, "sent": False, "": False, None: None},
+    )
     check(lambda review: text.mentions(review, r"\bodou?r|ÉTÉ"), {"ODOR": True, "deodorant": False, "été": True})
 
 
 def test_denies_scent(check):
     denials = ["No scent", "UNSCENTED!", "can’t even really smell it", "not, I think, fragranced", "weak -\nsmell"]
-    others = ["scent? no", "No. Scent is fine", "no one two three scent", "piano scent", "no fluorescent", "unscented's", "no' scent"]
+    others = [
+        "scent? no",
+        "No. Scent is fine",
+        "no one two three scent",
+        "piano scent",
+        "no fluorescent",
+        "unscented's",
+        "no' scent",
+    ]
     check(text.denies_scent, dict.fromkeys(denials, True) | dict.fromkeys(others, False))
 
 
@@ -88,7 +120,20 @@ def test_word_pairs(check):
 
 def test_is_json(check):
     sound = ["{}", " [1, 2]\n", "5", '"text"', "null", '{"a": 1, "a": 2}']
-    broken = ["", "{} {}", "{},{}", '{},"end":1}', "1]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '"a\nb"', "{} // c", None]
+    broken = [
+        "",
+        "{} {}",
+        "{},{}",
+        '{},"end":1}',
+        "1]",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 01}',
+        '{"a": 1,}',
+        '"a\nb"',
+        "{} // c",
+        None,
+    ]
     check(json.is_json, dict.fromkeys(sound, True) | dict.fromkeys(broken, False))
 
 
@@ -113,8 +158,30 @@ def test_elements_of_cut_off_and_unusual_markup(page, texts):
     assert html.find_elements(page, [("p", None)], True) == [(0, found) for found in texts]
 
 
-MARKUP = ["<div>", "<div class=a>", "<DIV id='>' Class=\"a\">", "<div class='a b'>", "</div>", "<p>", "</p>", "<br>", "</b>", "<br/>"]
-CONTENT = ["x", " ", "\n", "&amp;", "&lt ", "&#65;", "1 < 2", "<!-- <p> -->", "<script><p></script>", "<style>p>b{}</style>"]
+MARKUP = [
+    "<div>",
+    "<div class=a>",
+    "<DIV id='>' Class=\"a\">",
+    "<div class='a b'>",
+    "</div>",
+    "<p>",
+    "</p>",
+    "<br>",
+    "</b>",
+    "<br/>",
+]
+CONTENT = [
+    "x",
+    " ",
+    "\n",
+    "&amp;",
+    "&lt ",
+    "&#65;",
+    "1 < 2",
+    "<!-- <p> -->",
+    "<script><p></script>",
+    "<style>p>b{}</style>",
+]
 
 
 @settings(deadline=None, database=None, max_examples=500)

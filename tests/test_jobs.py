@@ -28,7 +28,9 @@ def response(spark, totals: dict[int, int], status: int = 200):
 
 
 def stored_totals(warehouse) -> list[tuple[int, int]]:
-    return sorted((int(row.obs_date[-2:]), row.number_of_cases) for row in warehouse.table("daily_cases").read().collect())
+    return sorted(
+        (int(row.obs_date[-2:]), row.number_of_cases) for row in warehouse.table("daily_cases").read().collect()
+    )
 
 
 def test_case_loads_append_only_days_after_the_mark(spark, warehouse):
@@ -83,7 +85,9 @@ def test_daily_counts_follow_the_review_table_batch_by_batch(warehouse, inputs):
         invalid += outcome.set_aside["invalid_date"]
     assert_matches_sql(counts.read(), inputs.folder, shared_sql.DAILY_KEYWORD_COUNTS)
     assert outcome.written < counts.read().count() / 2
-    assert [(invalid,)] == sql_rows(inputs.folder, f"SELECT count(*) FROM ({shared_sql.TYPED_REVIEWS}) WHERE review_date IS NULL")
+    assert [(invalid,)] == sql_rows(
+        inputs.folder, f"SELECT count(*) FROM ({shared_sql.TYPED_REVIEWS}) WHERE review_date IS NULL"
+    )
     assert reviews.count_reviews(warehouse) == Outcome(0)
 
 
@@ -100,7 +104,10 @@ def test_daily_counts_start_over_when_their_basis_changes(spark, warehouse):
 
 def test_counting_by_marks_resumes_from_the_stored_days(warehouse, inputs):
     stored = inputs.read("reviews")
-    written = [reviews.count_new_days(warehouse, part).written for part in (stored.where(loaded_before(day("2021-01-01"))), stored, stored)]
+    written = [
+        reviews.count_new_days(warehouse, part).written
+        for part in (stored.where(loaded_before(day("2021-01-01"))), stored, stored)
+    ]
     assert written[0] and written[1] and not written[2]
     assert_matches_sql(warehouse.table("counts_by_load").read(), inputs.folder, reviews_sql.INCREMENTAL_KEYWORD_COUNTS)
 
@@ -109,7 +116,9 @@ def test_a_refresh_leaves_the_table_of_a_full_run(warehouse, inputs):
     table, early = warehouse.table("weekly_correlation"), loaded_before(day("2021-09-01"))
     counts, totals, products = flag_reviews(inputs.read("reviews")), inputs.read("daily_cases"), inputs.read("products")
     weekly.store_weekly(table, counts.where(early), totals.where(early), products)
-    actions = [{row.action for row in weekly.refresh_weekly(table, counts, totals, products).collect()} for _ in range(2)]
+    actions = [
+        {row.action for row in weekly.refresh_weekly(table, counts, totals, products).collect()} for _ in range(2)
+    ]
     assert actions == [{"insert", "update", "recompute", "keep"}, {"keep"}]
     assert_matches_sql(table.read(), inputs.folder, shared_sql.WEEKLY_CORRELATION)
 
@@ -151,20 +160,20 @@ def test_a_rerun_in_a_new_session_changes_no_file(spark, finished, inputs):
     assert files_under(warehouse.root) == before
 
 
-def test_a_run_that_is_stopped_at_every_table_ends_like_an_unbroken_one(spark, finished, inputs, warehouse, monkeypatch):
+@pytest.mark.parametrize("name", CORE_TABLES)
+def test_a_run_stopped_while_writing_ends_like_an_unbroken_one(spark, finished, inputs, warehouse, monkeypatch, name):
     write = Table._write
-    for name in CORE_TABLES:
-
-        def stop_halfway(table, mode, rows, name=name, **note):
-            if rows is None or not table.folder.path.endswith(name):
-                return write(table, mode, rows, **note)
-            unfinished = rows.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            unfinished.parquet(f"{table.folder.path}/batch=50")
-            raise InterruptedError
-
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Table, "_write", stop_halfway)
-            weekly.run_weekly(spark, inputs.folder, warehouse.root)
+
+    def stop_halfway(table, mode, rows, **note):
+        if rows is None or not table.folder.path.endswith(name):
+            return write(table, mode, rows, **note)
+        unfinished = rows.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unfinished.parquet(f"{table.folder.path}/batch=2")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_write", stop_halfway)
+        weekly.run_weekly(spark, inputs.folder, warehouse.root)
     weekly.run_weekly(spark, inputs.folder, warehouse.root)
     assert contents(warehouse) == contents(finished[0])
 

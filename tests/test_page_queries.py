@@ -60,7 +60,9 @@ def drift(crawl: list[plain.Page]) -> list[tuple]:
 
 PER_CRAWL = {
     load_steps.union_pages: lambda crawl: numbered((line, page.number) for page in crawl for line in page.lines),
-    load_steps.trim_surplus_dates: lambda crawl: numbered((day, page) for day, *_, page in plain.positional_pairs(crawl)),
+    load_steps.trim_surplus_dates: lambda crawl: numbered(
+        (day, page) for day, *_, page in plain.positional_pairs(crawl)
+    ),
     pages.pair_reviews_by_position: lambda crawl: numbered(plain.positional_pairs(crawl)),
     pages.pair_reviews_by_block: plain.block_pairs,
     pages.pairing_drift_audit: drift,
@@ -70,13 +72,17 @@ PER_CRAWL = {
 
 @pytest.mark.parametrize("query", PER_PAGE, ids=lambda query: query.__name__)
 def test_rows_of_each_page(spark, data_dir, crawls, query):
-    expected = [(*key, page.number, *row) for key, crawl in crawls.items() for page in crawl for row in PER_PAGE[query](page)]
+    expected = [
+        (*key, page.number, *row) for key, crawl in crawls.items() for page in crawl for row in PER_PAGE[query](page)
+    ]
     assert_rows(query(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("query", PER_CRAWL, ids=lambda query: query.__name__)
 def test_rows_of_each_crawl(spark, data_dir, crawls, query):
-    assert_rows(query(spark, data_dir), [(*key, *row) for key, crawl in crawls.items() for row in PER_CRAWL[query](crawl)])
+    assert_rows(
+        query(spark, data_dir), [(*key, *row) for key, crawl in crawls.items() for row in PER_CRAWL[query](crawl)]
+    )
 
 
 @pytest.mark.parametrize("pages_per_chunk", [1, 3])
@@ -88,7 +94,14 @@ def test_numbering_carries_over_between_chunks(spark, awkward_dir, pages_per_chu
 def test_page_cutoff(spark, data_dir, crawls):
     marks = plain.read_marks(data_dir)
     expected = [
-        (product, at, page.number, marks[product], (page.dates or [None])[-1], page in plain.needed_pages(crawl, at, marks[product]))
+        (
+            product,
+            at,
+            page.number,
+            marks[product],
+            (page.dates or [None])[-1],
+            page in plain.needed_pages(crawl, at, marks[product]),
+        )
         for (product, at), crawl in crawls.items()
         for page in crawl
     ]
@@ -106,8 +119,12 @@ def test_stream_ingest_reviews(spark, data_dir, crawls):
 def test_merge_crawled_reviews(spark, data_dir, crawls):
     seen, marks = Counter(), plain.read_marks(data_dir)
     for (product, _), crawl in crawls.items():
-        seen |= Counter((product, day, review) for *_, day, review in plain.block_pairs(crawl) if day and day > START_DATE)
-    stored = Counter((product, plain.strict_day(written), review) for product, written, review, _ in input_rows(data_dir, "reviews"))
+        seen |= Counter(
+            (product, day, review) for *_, day, review in plain.block_pairs(crawl) if day and day > START_DATE
+        )
+    stored = Counter(
+        (product, plain.strict_day(written), review) for product, written, review, _ in input_rows(data_dir, "reviews")
+    )
     expected = [(*review, copies, review[1] <= marks[review[0]]) for review, copies in (seen - stored).items()]
     assert_rows(pages.merge_crawled_reviews(spark, data_dir), expected)
 
@@ -130,6 +147,8 @@ def test_html_class_text(spark, data_dir):
     for page_id, _, html in input_rows(data_dir, "pages"):
         elements = plain.Elements(html, closed_by_parent=True).all
         for name, (tag, css_class) in pages.ADS_AND_ARTICLES.items():
-            texts = [element.text for element in elements if element.tag == tag and css_class in (None, element.css_class)]
+            texts = [
+                element.text for element in elements if element.tag == tag and css_class in (None, element.css_class)
+            ]
             expected += [(page_id, name, *row) for row in numbered(texts)]
     assert_rows(pages.html_class_text(spark, data_dir), expected)

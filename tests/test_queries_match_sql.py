@@ -66,6 +66,12 @@ STATEMENTS = {
     correlations.confounder_adjusted_correlation: correlations_sql.CONFOUNDER_ADJUSTED_CORRELATION,
     correlations.case_wave_complaints: correlations_sql.CASE_WAVE_COMPLAINTS,
     correlations.case_nowcast_backtest: correlations_sql.CASE_NOWCAST_BACKTEST,
+    correlations.nowcast_error_by_area: correlations_sql.NOWCAST_ERROR_BY_AREA,
+    correlations.most_influential_week: correlations_sql.MOST_INFLUENTIAL_WEEK,
+    correlations.category_correlation: correlations_sql.CATEGORY_CORRELATION,
+    correlations.denial_weekly_correlation: correlations_sql.DENIAL_WEEKLY_CORRELATION,
+    correlations.pooled_group_correlation: correlations_sql.POOLED_GROUP_CORRELATION,
+    tables.load_delay_profile: tables_sql.LOAD_DELAY_PROFILE,
     tables.read_marks: tables_sql.READ_MARKS,
     tables.quarantine_stored_rows: tables_sql.QUARANTINE_STORED_ROWS,
     tables.reviews_after_mark_sql: tables_sql.REVIEWS_AFTER_MARK,
@@ -106,8 +112,12 @@ STATEMENTS = {
     series_steps.round_coefficient: series_steps_sql.ROUND_COEFFICIENT,
 }
 
-# These two return differences of case totals in the millions, rather than coefficients.
-TOLERANCES = {cases.interpolate_case_gaps: 1e-6, correlations.case_nowcast_backtest: 1e-4}
+# These return differences of case totals in the millions, rather than coefficients.
+TOLERANCES = {
+    cases.interpolate_case_gaps: 1e-6,
+    correlations.case_nowcast_backtest: 1e-4,
+    correlations.nowcast_error_by_area: 1e-4,
+}
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

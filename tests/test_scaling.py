@@ -64,7 +64,12 @@ def test_the_weekly_plan_prunes_its_scans_and_stays_in_the_jvm(plan):
 
 @pytest.mark.parametrize(
     "query",
-    [series_steps.expanding_corr, correlations.lagged_correlation, correlations.rank_correlation, correlations.correlation_breakpoint],
+    [
+        series_steps.expanding_corr,
+        correlations.lagged_correlation,
+        correlations.rank_correlation,
+        correlations.correlation_breakpoint,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_the_grid_of_products_by_weeks_is_never_shuffled(plan, query):

@@ -89,22 +89,33 @@ def deliver(landing, warehouse, crash_after_writing):
 def test_case_responses(deliver, awkward_dir):
     parts = in_time_order(input_rows(awkward_dir, "case_payloads"), 2)
     table = deliver(loads.stream_cases, "case_payloads", parts, "daily_cases")
-    assert_matches_sql(table.withColumn("obs_date", table.obs_date.cast("date")), awkward_dir, streams_sql.STREAM_INGEST_CASES)
+    assert_matches_sql(
+        table.withColumn("obs_date", table.obs_date.cast("date")), awkward_dir, streams_sql.STREAM_INGEST_CASES
+    )
 
 
 def test_crawls(deliver, awkward_dir):
-    table = deliver(loads.stream_reviews, "review_pages", in_time_order(input_rows(awkward_dir, "review_pages"), 1), "reviews")
+    table = deliver(
+        loads.stream_reviews, "review_pages", in_time_order(input_rows(awkward_dir, "review_pages"), 1), "reviews"
+    )
     expected = plain_pages.loaded_reviews(plain_pages.read_crawls(awkward_dir), plain_pages.read_marks(None))
     assert_rows(table, [(product, str(when), *rest) for product, when, *rest in expected])
 
 
 def test_running_totals(deliver, awkward_dir):
-    table = deliver(loads.stream_new_cases, "daily_cases", in_time_order(input_rows(awkward_dir, "daily_cases"), 3), "live_new_cases")
+    table = deliver(
+        loads.stream_new_cases,
+        "daily_cases",
+        in_time_order(input_rows(awkward_dir, "daily_cases"), 3),
+        "live_new_cases",
+    )
     assert_matches_sql(table, awkward_dir, streams_sql.STREAM_DAILY_NEW_CASES)
 
 
 def test_daily_counts_and_their_reset(deliver, landing, warehouse, awkward_dir):
-    table = deliver(aggregates.stream_daily_counts, "reviews", in_any_order(input_rows(awkward_dir, "reviews")), "live_daily_counts")
+    table = deliver(
+        aggregates.stream_daily_counts, "reviews", in_any_order(input_rows(awkward_dir, "reviews")), "live_daily_counts"
+    )
     assert_matches_sql(table, awkward_dir, streams_sql.STREAM_DAILY_KEYWORD_COUNTS)
     warehouse.table("live_daily_counts").reset()
     aggregates.stream_daily_counts(warehouse, landing.stream("reviews"))

@@ -37,7 +37,9 @@ def test_classifier_beats_the_keyword_flag_without_seeing_held_out_verdicts(spar
     labelled = Inputs(spark, sample_dir).read("labelled_reviews")
     report = train_model(warehouse, labelled)
     assert report["model"] >= 0.9 and report["model"] > report["keyword_flag"]
-    assert saved_model(warehouse) == ComplaintModel.train(labelled.where(labelled.review_date < HOLDOUT_START).repartition(3))
+    assert saved_model(warehouse) == ComplaintModel.train(
+        labelled.where(labelled.review_date < HOLDOUT_START).repartition(3)
+    )
 
 
 def test_scoring_needs_a_trained_model(warehouse):
@@ -60,10 +62,16 @@ def test_classified_weeks_count_the_predictions(spark, data_dir):
 
 
 def test_planted_themes_are_recovered(spark):
-    planted = [{"wick", "flame", "soot", "smoke"}, {"parcel", "courier", "late", "van"}, {"scent", "weak", "faint", "odour"}]
+    planted = [
+        {"wick", "flame", "soot", "smoke"},
+        {"parcel", "courier", "late", "van"},
+        {"scent", "weak", "faint", "odour"},
+    ]
     rng = random.Random(5)
     sentences = [[" the ".join(rng.sample(sorted(theme), 3)) for theme in rng.sample(planted, 2)] for _ in range(300)]
-    reviews = frame(spark, "review string", [(". ".join(pair).upper(),) for pair in sentences] + [(None,), ("",), ("?!",)])
+    reviews = frame(
+        spark, "review string", [(". ".join(pair).upper(),) for pair in sentences] + [(None,), ("",), ("?!",)]
+    )
     assert sorted(map(sorted, discover_themes(reviews))) == sorted(map(sorted, planted))
 
 
@@ -91,8 +99,11 @@ def test_planted_synonyms_and_misspellings_are_suggested(spark):
     damage = ["broken"] * 60 + ["cracked"] * 60 + ["smashed"] * 60 + ["unbroken"] * 60 + ["brokn"] * 3
     texts = [rng.choice(["the jar arrived {} in its box", "its lid was {} on arrival"]).format(word) for word in damage]
     texts += ["ask my broker about shares"] * 30 + ["we waited for weeks"] * 100 + [None, ""]
-    keywords = frame(spark, "topic_keywords", [("damage", "Broken"), ("damage", "cracked"), ("price", "$"), ("other", "")])
-    result = suggest_keywords(frame(spark, "review string", zip(texts)), keywords).select("topic", "position", "suggestion", "kind")
+    keywords = frame(
+        spark, "topic_keywords", [("damage", "Broken"), ("damage", "cracked"), ("price", "$"), ("other", "")]
+    )
+    suggestions = suggest_keywords(frame(spark, "review string", zip(texts)), keywords)
+    result = suggestions.select("topic", "position", "suggestion", "kind")
     assert_rows(result, [("damage", 1, "smashed", "synonym"), ("damage", 2, "brokn", "misspelling")])
 
 
@@ -104,5 +115,7 @@ def test_suggestions_are_new_to_their_topic(spark, data_dir):
 
 
 def test_suggestions_on_the_sample(spark, sample_dir):
-    suggested = {(row.topic, row.suggestion, row.kind) for row in models.learned_keyword_expansion(spark, sample_dir).collect()}
+    suggested = {
+        (row.topic, row.suggestion, row.kind) for row in models.learned_keyword_expansion(spark, sample_dir).collect()
+    }
     assert {("scent", "sent", "misspelling"), ("damage", "scuffed", "synonym")} <= suggested

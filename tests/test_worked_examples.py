@@ -73,7 +73,9 @@ def test_a_constant_opening_gives_null_rather_than_an_error(spark):
 
 
 def parsed(spark, *pages: str, layout: PageLayout = PageLayout()):
-    return parse_pages(frame(spark, "review_pages", [(1, LOADED, number, 200, html) for number, html in enumerate(pages, 1)]), layout)
+    return parse_pages(
+        frame(spark, "review_pages", [(1, LOADED, number, 200, html) for number, html in enumerate(pages, 1)]), layout
+    )
 
 
 def test_a_media_only_review_shifts_dates_by_position_but_not_by_block(spark):
@@ -86,9 +88,19 @@ def test_a_media_only_review_shifts_dates_by_position_but_not_by_block(spark):
 
 def test_surplus_lines_take_dates_from_later_pages(spark):
     d = {number: day("2022-03-20") - timedelta(number) for number in range(1, 8)}
-    cards = [[(d[1], "a"), (d[2], "b"), (d[3], None)], [(d[4], "c"), (None, "e")], [(d[5], "f"), (d[6], None), (d[7], None)]]
+    cards = [
+        [(d[1], "a"), (d[2], "b"), (d[3], None)],
+        [(d[4], "c"), (None, "e")],
+        [(d[5], "f"), (d[6], None), (d[7], None)],
+    ]
     pairs = pairing.pair_by_position(pairing.number_pages(parsed(spark, *map(review_page, cards))))
-    expected = [(1, d[1], "a", 1, 1), (2, d[2], "b", 1, 1), (3, d[4], "c", 2, 2), (4, d[5], "e", 2, 3), (5, d[6], "f", 3, 3)]
+    expected = [
+        (1, d[1], "a", 1, 1),
+        (2, d[2], "b", 1, 1),
+        (3, d[4], "c", 2, 2),
+        (4, d[5], "e", 2, 3),
+        (5, d[6], "f", 3, 3),
+    ]
     assert_rows(pairs.drop("product_id", "crawled_at"), expected)
 
 
