@@ -31,18 +31,40 @@ def _gaps(curves: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.square(curves - centres[_nearest(curves, centres)]).sum(axis=1)
 
 
+def _move_one(curves: np.ndarray, weights: np.ndarray, labels: np.ndarray, means: np.ndarray) -> bool:
+    """Relabel the one curve whose move lowers the cost most, if there is one (Hartigan's rule).
+
+    It allows for the shift of both means, and so frees a curve that holds a small cluster's mean near itself.
+    """
+    sizes, every = np.bincount(labels, weights), np.arange(len(curves))
+    gaps = np.vecdot(curves, curves)[:, None] - 2 * curves @ means.T + np.vecdot(means, means)
+    left_behind = sizes[labels] - weights
+    saved = gaps[every, labels] * sizes[labels] / np.where(left_behind > 0.5, left_behind, np.inf)
+    gains = weights[:, None] * (saved[:, None] - gaps * sizes / (sizes + weights[:, None]))
+    gains[every, labels] = 0
+    curve, cluster = np.unravel_index(gains.argmax(), gains.shape)
+    if gains[curve, cluster] > 1e-12:
+        labels[curve] = cluster
+    return gains[curve, cluster] > 1e-12
+
+
 def _trial(curves: np.ndarray, weights: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
     """The centres of one k-means++ run. Each of them is the nearest for at least one curve."""
     centres = curves[[rng.choice(len(curves), p=weights / weights.sum())]]
     while len(centres) < min(clusters, len(curves)):
         pull = weights * _gaps(curves, centres)
         centres = np.vstack([centres, curves[rng.choice(len(curves), p=pull / pull.sum())]])
+    labels = _nearest(curves, centres)
     for _ in range(MAX_PASSES):
-        members = (_nearest(curves, centres) == np.arange(len(centres))[:, None]) * weights
+        members = (labels == np.arange(len(centres))[:, None]) * weights
         means = members @ curves / members.sum(axis=1, keepdims=True)
-        if np.array_equal(means, centres) or len(set(_nearest(curves, means))) < len(means):
+        nearest = _nearest(curves, means)
+        if len(np.unique(nearest)) < len(means):
             break
         centres = means
+        if np.array_equal(nearest, labels) and not _move_one(curves, weights, nearest, means):
+            break
+        labels = nearest
     return centres
 
 

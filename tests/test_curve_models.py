@@ -67,8 +67,12 @@ def ward_cost(points: np.ndarray) -> float:
     """The cost of the six clusters that greedy merging finds, an independent rival to k-means."""
     labels = np.arange(len(points))
     while len(set(labels)) > 6:
-        merges = [np.where(labels == a, b, labels) for a, b in itertools.combinations(set(labels), 2)]
-        labels = min(merges, key=lambda merged: split_cost(points, merged))
+        names, sizes = np.unique(labels, return_counts=True)
+        means = np.array([points[labels == name].mean(axis=0) for name in names])
+        added = np.square(means[:, None] - means).sum(axis=2) / (1 / sizes[:, None] + 1 / sizes)
+        np.fill_diagonal(added, np.inf)
+        kept, merged = np.unravel_index(added.argmin(), added.shape)
+        labels[labels == names[merged]] = names[kept]
     return split_cost(points, labels)
 
 
@@ -79,6 +83,14 @@ def test_area_clusters(spark, data_dir):
     assert_rows(models.area_curve_clusters(spark, data_dir), result)
 
 
+def test_few_spiky_curves_are_split_as_well_as_by_greedy_merging(spark):
+    rng = np.random.default_rng(8)
+    points = np.sin(np.arange(110) / 6) + rng.normal(size=(30, 110)) * rng.choice([0.3, 1, 5], size=(30, 1))
+    curves = standardized(dict(enumerate(points)))
+    cost = checked_cost(cluster_curves(unit_frame(spark, curves)).collect(), curves)
+    assert cost <= ward_cost(np.array(list(curves.values()))) + 1e-9
+
+
 def test_clusters_are_refined_beyond_the_sample(spark):
     rng = np.random.default_rng(1)
     shapes, labels = rng.normal(size=(6, 20)), rng.integers(6, size=600)
