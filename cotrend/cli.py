@@ -2,21 +2,24 @@
 
 import argparse
 import importlib
+import inspect
 import json
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotrend import plans
 from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.jobs import cases, complaints, reviews, upkeep, weekly
 from cotrend.operators import reports
 from cotrend.session import local_session, submitted_session
 from cotrend.sources.database import Database
 from cotrend.sources.inputs import Inputs
-from cotrend.sources.warehouse import TABLES, Warehouse
+from cotrend.sources.warehouse import LOADED_TABLES, TABLES, Warehouse
 from cotrend.streaming import aggregates, loads
 
 REPORTS = {
@@ -28,6 +31,19 @@ REPORTS = {
 STREAMS = ("cases", "reviews", "new-cases", "daily-counts", "weekly")
 
 
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of ``cotrend.plans`` that takes a ``data_dir``."""
+    modules = [
+        importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    }
+
+
 class Commands:
     """One method per command. Each returns rows to show or write, or a summary to print as JSON."""
 
@@ -42,6 +58,11 @@ class Commands:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
+    def _with_history(self, *names: str) -> Warehouse:
+        """The warehouse, after creating any of the named tables that is absent from the input table of its name."""
+        self.warehouse.create_tables(self.inputs, *names)
+        return self.warehouse
+
     def run(self):
         """Load new cases and reviews, count the reviews and update the weekly table."""
         return weekly.run_weekly(self.spark, self.args.inputs, self.args.warehouse, self.args.start, self.args.pattern)
@@ -51,9 +72,9 @@ class Commands:
         warehouse, source, start, pattern = self.warehouse, self.inputs.stream, self.args.start, self.args.pattern
         match self.args.name:
             case "cases":
-                return loads.stream_cases(warehouse, source("case_payloads"), start)
+                return loads.stream_cases(self._with_history("daily_cases"), source("case_payloads"), start)
             case "reviews":
-                return loads.stream_reviews(warehouse, source("review_pages"), start)
+                return loads.stream_reviews(self._with_history("reviews"), source("review_pages"), start)
             case "new-cases":
                 return loads.stream_new_cases(warehouse, source("daily_cases"), start)
             case "daily-counts":
@@ -71,15 +92,17 @@ class Commands:
 
     def revise(self):
         """Merge revised and late totals into the case table."""
-        return cases.apply_revisions(self.warehouse, self.inputs.read_for_parsing("case_payloads"), self.args.start)
+        payloads = self.inputs.read_for_parsing("case_payloads")
+        return cases.apply_revisions(self._with_history("daily_cases"), payloads, self.args.start)
 
     def merge(self):
         """Add the crawled reviews that the review table lacks, late ones included."""
-        return reviews.merge_reviews(self.warehouse, self.inputs.read_for_parsing("review_pages"), self.args.start)
+        pages = self.inputs.read_for_parsing("review_pages")
+        return reviews.merge_reviews(self._with_history("reviews"), pages, self.args.start)
 
     def quarantine(self):
         """Split the stored cases and reviews into typed and rejected rows."""
-        return {name: upkeep.quarantine_rows(self.warehouse, name, self.args.strict) for name in upkeep.LOADED_TABLES}
+        return {name: upkeep.quarantine_rows(self.warehouse, name, self.args.strict) for name in LOADED_TABLES}
 
     def train(self):
         """Train the complaint model on readers' verdicts, and save it."""
@@ -87,7 +110,8 @@ class Commands:
 
     def classify(self):
         """Score the stored reviews with the saved model, and correlate its complaints with cases."""
-        return complaints.correlate_complaints(self.warehouse, self.inputs.read("products"), self.args.start)
+        products = self.inputs.read("products")
+        return complaints.correlate_complaints(self._with_history(*LOADED_TABLES), products, self.args.start)
 
     def reset(self):
         """Empty one table, or all four of the weekly job, so that history loads again."""
@@ -112,9 +136,8 @@ class Commands:
         return self.warehouse.sql(self.args.text, dict(self.args.parameter))
 
     def query(self):
-        """Run a query of cotrend.plans on the input tables."""
-        module, _, function = self.args.name.rpartition(".")
-        return getattr(importlib.import_module(f"cotrend.plans.{module}"), function)(self.spark, self.args.inputs)
+        """Run a named query on the input tables."""
+        return named_queries()[self.args.name](self.spark, self.args.inputs)
 
 
 OPTIONS = {
@@ -155,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("text", help="the statement, with markers such as :mark")
     sql.add_argument("--parameter", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])
     query = command("query", "inputs", "output")
-    query.add_argument("name", help="module and function, such as correlations.lagged_correlation")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
     return parser
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.functions.dates import strict_date
 from cotrend.jobs.outcome import Outcome, Tally
+from cotrend.jobs.progress import Backlog, current_marks
 from cotrend.operators.marks import stored_marks
 from cotrend.operators.pages import PageLayout, parse_pages
 from cotrend.operators.pairing import missing_reviews, new_review_rows
@@ -20,8 +21,7 @@ def load_reviews(
     warehouse: Warehouse, pages: DataFrame, start: date = START_DATE, layout: PageLayout = PageLayout()
 ) -> Outcome:
     """Append the cleaned reviews dated after each product's mark, pairing dates and text by position."""
-    table = warehouse.table("reviews").create()
-    marks = stored_marks(table.read(), PRODUCT, "review_date")
+    table, marks = warehouse.table("reviews").create(), current_marks(warehouse, "reviews")
     return Outcome(table.append(new_review_rows(parse_pages(pages, layout), marks, start)))
 
 
@@ -41,22 +41,18 @@ def count_reviews(warehouse: Warehouse, pattern: str = SCENT_PATTERN, start: dat
     The counts note which review batches they cover, so a run reads only the newer ones. Everything
     is counted afresh if the review table was reset or rewritten, or if the settings changed.
     """
-    reviews, table = warehouse.table("reviews").create(), warehouse.table("daily_counts").create()
-    batches, last_run = reviews.batches(), table.batches()[-1]
-    basis = {"first_batch": batches[0]["batch"], "pattern": pattern, "start": start.isoformat()}
-    resuming = last_run.get("basis") == basis
-    pending = [batch for batch in batches if not resuming or batch["batch"] > last_run["last_batch"]]
-    if not pending:
+    reviews, table = warehouse.table("reviews"), warehouse.table("daily_counts").create()
+    backlog = Backlog.of(table, reviews, pattern=pattern, start=start.isoformat())
+    if not backlog.batches:
         return Outcome(0)
 
-    tally = Tally(reviews.read_batches(pending), invalid_date=strict_date(F.col("review_date")).isNull())
+    tally = Tally(reviews.read_batches(backlog.batches), invalid_date=strict_date(F.col("review_date")).isNull())
     counts = daily_counts(tally.rows, pattern, start)
-    note = {"basis": basis, "last_batch": pending[-1]["batch"]}
-    if not resuming:
-        return tally.outcome("daily_counts", table.replace(counts, **note))
-    stored = table.read().select(*table.key, F.struct(*COUNTS).alias("stored"))
-    sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in COUNTS}
-    return tally.outcome("daily_counts", table.upsert(counts.join(stored, table.key, "left").withColumns(sums), **note))
+    if not backlog.resuming:
+        return tally.outcome("daily_counts", table.replace(counts, **backlog.note))
+    both = counts.join(table.read().select(*table.key, F.struct(*COUNTS).alias("stored")), table.key, "left")
+    sums = both.withColumns({name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in COUNTS})
+    return tally.outcome("daily_counts", table.upsert(sums, **backlog.note))
 
 
 def count_new_days(

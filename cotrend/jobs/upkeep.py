@@ -4,13 +4,7 @@ from pyspark.sql import functions as F
 
 from cotrend.jobs.outcome import Outcome, Tally
 from cotrend.operators.quality import REASONS, screen_rows
-from cotrend.sources.warehouse import CORE_TABLES, Warehouse
-
-# The series key, date and value column of the tables that keep their dates as text.
-LOADED_TABLES = {
-    "daily_cases": ("area_id", "obs_date", "number_of_cases"),
-    "reviews": ("product_id", "review_date", "review"),
-}
+from cotrend.sources.warehouse import CORE_TABLES, LOADED_TABLES, Warehouse
 
 
 def reset_tables(warehouse: Warehouse, *names: str) -> list[str]:

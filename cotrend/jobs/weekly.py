@@ -77,13 +77,15 @@ def run_weekly(
     is simply started again. Cases and reviews do not depend on each other and load side by side.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    # Opening the inputs first keeps a wrong folder from creating tables without their history.
+    payloads, pages = inputs.read_for_parsing("case_payloads"), inputs.read_for_parsing("review_pages")
+    products = inputs.read("products")
     warehouse.create_tables(inputs, *CORE_TABLES)
     with ThreadPoolExecutor(1) as beside:
-        payloads = inputs.read_for_parsing("case_payloads")
         loading = beside.submit(inheritable_thread_target(spark)(load_cases), warehouse, payloads, start)
-        new_reviews = load_reviews(warehouse, inputs.read_for_parsing("review_pages"), start)
+        new_reviews = load_reviews(warehouse, pages, start)
         new_counts = count_reviews(warehouse, pattern, start)
         new_cases = loading.result()
     counts, cases = warehouse.table("daily_counts").read(), warehouse.table("daily_cases").read()
-    new_weeks = store_weekly(warehouse.table("weekly_correlation"), counts, cases, inputs.read("products"), start)
+    new_weeks = store_weekly(warehouse.table("weekly_correlation"), counts, cases, products, start)
     return dict(zip(CORE_TABLES, (new_cases, new_reviews, new_counts, new_weeks)))

@@ -57,8 +57,6 @@ class ComplaintModel:
     def from_rows(cls, rows: DataFrame) -> "ComplaintModel":
         """The model that ``to_rows`` gave."""
         weights = dict(rows.limit(MAX_TERMS + 1).collect())
-        if None not in weights:
-            raise ValueError("No complaint model has been trained yet")
         return cls(weights.pop(None), weights)
 
     def to_rows(self, spark: SparkSession) -> DataFrame:

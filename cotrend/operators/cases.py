@@ -100,3 +100,10 @@ def repair_falling_totals(totals: DataFrame, keys: Sequence[str] = AREA) -> Data
         "fitted[place] AS repaired_total",
         "fitted[place] - fitted[greatest(place - 1, 0)] AS repaired_new_cases",
     )
+
+
+def repaired_cases(cases: DataFrame, start: date = START_DATE) -> DataFrame:
+    """Rows like those of the case table, one per day, with the repaired totals as whole numbers."""
+    return repair_falling_totals(daily_totals(cases, start)).selectExpr(
+        *AREA, "obs_date", "floor(repaired_total + 0.5) AS number_of_cases", "CAST(NULL AS timestamp_ntz) AS loaded_at"
+    )

@@ -1,6 +1,6 @@
 """Giving the reviews on parsed pages their dates, by position or by page structure."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -192,17 +192,19 @@ def missing_reviews(parsed: DataFrame, stored: DataFrame, start: date = START_DA
     ``late`` marks reviews that a load by marks would miss. Stored text is shuffled as a fingerprint.
     """
     review = ["product_id", "review_date", "review"]
+    per_crawl = pair_by_block(parsed).where(F.col("review_date") > start).groupBy(*review, "crawled_at").count()
+    seen = materialize(
+        per_crawl.groupBy(*review).agg(F.max("count").alias("seen"), F.max("crawled_at").alias("loaded_at"))
+    )
+    oldest = seen.agg(F.min("review_date")).first()[0] or date.max
+    # Older stored rows can neither equal a crawled review nor make one late, so the scan skips them.
+    recent = dated_after(stored, "review_date", oldest - timedelta(1))
     digest = fingerprint(F.col("review")).alias("digest")
-    crawled = pair_by_block(parsed).where(F.col("review_date") > start)
-    per_crawl = crawled.groupBy(*review, "crawled_at").count()
-    seen = per_crawl.groupBy(*review).agg(F.max("count").alias("seen"), F.max("crawled_at").alias("loaded_at"))
-    held = dated_after(stored, "review_date", start).groupBy("product_id", "review_date", digest).count()
-    missing = (
-        seen.select("*", digest)
+    held = recent.groupBy("product_id", "review_date", digest).count()
+    return (
+        with_marks(seen, stored_marks(recent, ["product_id"], "review_date"), ["product_id"], review, start)
+        .select("*", digest)
         .join(held, ["product_id", "review_date", "digest"], "left")
-        .selectExpr(*review, "seen - coalesce(count, 0) AS copies_added", "loaded_at")
+        .selectExpr(*review, "seen - coalesce(count, 0) AS copies_added", "review_date <= mark AS late", "loaded_at")
         .where("copies_added > 0")
     )
-    marks = stored_marks(stored, ["product_id"], "review_date")
-    marked = with_marks(materialize(missing), marks, ["product_id"], review, start)
-    return marked.selectExpr(*review, "copies_added", "review_date <= mark AS late", "loaded_at")

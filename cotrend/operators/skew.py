@@ -21,12 +21,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def salted_join(
-    many: DataFrame,
-    few: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    rows_per_slot: int = ROWS_PER_SLOT,
+    many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join of ``many``, where a key may be hot, to ``few``, where none is.
 
@@ -42,7 +37,7 @@ def salted_join(
     broadcast_limit = many.sparkSession._jconf.autoBroadcastJoinThreshold()
     if _estimated_bytes(many) <= broadcast_limit / 4 or _estimated_bytes(few) <= broadcast_limit:
         return many.join(few, keys, how)
-    slots = F.least(F.ceil(F.count("*") / rows_per_slot), F.lit(4 * shuffle_partitions(many)))
+    slots = F.least(F.ceil(F.count("*") / ROWS_PER_SLOT), F.lit(4 * shuffle_partitions(many)))
     hot = many.groupBy(*keys).agg(slots.alias("_slots")).where("_slots > 1")
     hot = F.broadcast(hot.orderBy(F.desc("_slots"), *keys).limit(MAX_SALTED_KEYS))
     slot_count, spread = F.coalesce("_slots", F.lit(1)), F.xxhash64(*spread_by)

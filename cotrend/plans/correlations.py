@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cotrend.operators import correlation, neighbours, trends, uncertainty, weekly
-from cotrend.operators.cases import AREA, daily_totals, repair_falling_totals
+from cotrend.operators.cases import AREA, repaired_cases
 from cotrend.operators.reviews import COUNTS, daily_denials, sum_by
 from cotrend.plans.shared import area_weeks, case_weeks, flagged_reviews, product_weeks
 from cotrend.sources.folders import materialize
@@ -102,11 +102,8 @@ def denial_weekly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_weekly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's weekly correlation once falling totals are repaired, so that no week has negative cases."""
     inputs = Inputs(spark, data_dir)
-    repaired = repair_falling_totals(daily_totals(inputs.read("daily_cases")))
-    totals = repaired.selectExpr(
-        *AREA, "obs_date", "floor(repaired_total + 0.5) AS number_of_cases", "obs_date AS loaded_at"
-    )
-    weeks = weekly.area_weeks(flagged_reviews(inputs), weekly.case_weeks(totals), inputs.read("products"))
+    repaired = weekly.case_weeks(repaired_cases(inputs.read("daily_cases")))
+    weeks = weekly.area_weeks(flagged_reviews(inputs), repaired, inputs.read("products"))
     return correlation.expanding(weeks, AREA)
 
 

@@ -107,13 +107,8 @@ def remove_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_sizes(warehouse: Warehouse) -> DataFrame:
-    tables = {name: warehouse.table(name) for name in CORE_TABLES}
-    return by_table(
-        {
-            name: table.read().agg(F.lit(table.exists()).alias("present"), F.count("*").alias("stored_rows"))
-            for name, table in tables.items()
-        }
-    )
+    present = [name for name in CORE_TABLES if warehouse.table(name).exists()]
+    return by_table({name: warehouse.table(name).read().agg(F.count("*").alias("stored_rows")) for name in present})
 
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +117,7 @@ def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the case table, as before a reload, and return the sizes of all four tables."""
+    """Drop the case table, as before a reload, and return the sizes of the tables that remain."""
     warehouse = Warehouse.scratch(Inputs(spark, data_dir), *CORE_TABLES)
     warehouse.table("daily_cases").drop()
     return _table_sizes(warehouse)

@@ -25,15 +25,12 @@ STRIP_TEXT = f"SELECT product_id, review_date, {STRIPPED} AS review FROM reviews
 REMOVE_EMOJI = f"SELECT product_id, review_date, {WITHOUT_EMOJI} AS review FROM reviews"
 
 CREATED_TABLE_SIZES = """
-SELECT 'daily_cases' AS table_name, true AS present, count(*) AS stored_rows FROM daily_cases
-UNION ALL SELECT 'reviews', true, count(*) FROM reviews
-UNION ALL SELECT unnest(['daily_counts', 'weekly_correlation']), true, 0
+SELECT 'daily_cases' AS table_name, count(*) AS stored_rows FROM daily_cases
+UNION ALL SELECT 'reviews', count(*) FROM reviews
+UNION ALL SELECT unnest(['daily_counts', 'weekly_correlation']), 0
 """
 
-TABLE_SIZES_AFTER_DROP = f"""
-SELECT table_name, table_name <> 'daily_cases' AS present, if(table_name = 'daily_cases', 0, stored_rows) AS stored_rows
-FROM ({CREATED_TABLE_SIZES})
-"""
+TABLE_SIZES_AFTER_DROP = f"SELECT * FROM ({CREATED_TABLE_SIZES}) WHERE table_name <> 'daily_cases'"
 
 RESTATED_CASE_TABLE = f"""
 SELECT * FROM daily_cases UNION ALL SELECT * REPLACE (obs_date::VARCHAR AS obs_date) FROM ({RESET_AND_BACKFILL})

@@ -7,7 +7,6 @@ from cotrend.defaults import START_DATE
 from cotrend.functions.dates import iso_text, strict_date, week_of
 from cotrend.functions.stats import for_display, pearson
 from cotrend.functions.text import mentions
-from cotrend.jobs.upkeep import LOADED_TABLES
 from cotrend.operators.cases import AREA, daily_totals
 from cotrend.operators.columns import dated_after
 from cotrend.operators.correlation import expanding
@@ -17,6 +16,7 @@ from cotrend.operators.weekly import CASES, fill_weeks
 from cotrend.plans.shared import area_weeks, flagged_reviews, product_weeks
 from cotrend.plans.tables import by_table
 from cotrend.sources.inputs import Inputs
+from cotrend.sources.warehouse import LOADED_TABLES
 
 PRODUCT_DAY = [*PRODUCT, "review_date"]
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotrend.defaults import START_DATE
-from cotrend.jobs.upkeep import LOADED_TABLES, quarantine_rows
+from cotrend.jobs.upkeep import quarantine_rows
 from cotrend.operators.marks import mark_report
 from cotrend.operators.quality import load_delays
 from cotrend.sources.inputs import Inputs
-from cotrend.sources.warehouse import Warehouse
+from cotrend.sources.warehouse import LOADED_TABLES, Warehouse
 
 # The input table that lists the series of each loaded table.
 SERIES_LISTS = {"daily_cases": "areas", "reviews": "products"}

@@ -78,6 +78,8 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the frame."""
         notes = self.batches()
+        if not notes:
+            raise FileNotFoundError(f"There is no table at {self.folder.path}")
         rows = self.read_batches(notes)
         upserts = [note for note in notes if note["mode"] == "upsert"]
         if upserts:
@@ -150,15 +152,20 @@ class Table:
         """Make the table equal ``rows``, writing only what changed unless some key has to go."""
         if self.is_blank():
             return self.append(rows)
-        rows = materialize(rows)
-        nothing_to_drop = self.read().join(rows, self.key, "left_anti").isEmpty()
-        return self.merge(rows) if nothing_to_drop else self.replace(rows)
+        key, whole_row = F.struct(*self.key).alias("key"), F.struct(*self.schema.names)
+        stored = self.read().select(key, whole_row.alias("stored"))
+        both = self._conformed(rows).select(key, whole_row.alias("fresh")).join(stored, "key", "full")
+        differences = materialize(both.where("fresh IS DISTINCT FROM stored").drop("stored"))
+        changed = differences.where("fresh IS NOT NULL").select("fresh.*")
+        if differences.where("fresh IS NULL").isEmpty():
+            return self.upsert(changed)
+        return self.replace(stored.join(differences, "key", "left_anti").select("stored.*").unionByName(changed))
 
     def compact(self) -> int:
         """Rewrite the table as one batch, which speeds up reads and ends its reliance on ``history``."""
-        newest = self.create().batches()[-1]
+        rows, newest = self.read(), self.batches()[-1]
         kept = {name: value for name, value in newest.items() if name not in ("batch", "mode", "history")}
-        return self.replace(self.read(), **kept)
+        return self.replace(rows, **kept)
 
     def superseded(self) -> list[str]:
         """The folders of rows that no longer count, which may be removed once no reader uses them."""

@@ -15,6 +15,12 @@ _PRODUCT_DAY = ("product_id", "review_date")
 # The tables of the weekly job, in the order in which it fills them.
 CORE_TABLES = ("daily_cases", "reviews", "daily_counts", "weekly_correlation")
 
+# The series key, date and value column of the tables that keep their dates as text.
+LOADED_TABLES = {
+    "daily_cases": ("area_id", "obs_date", "number_of_cases"),
+    "reviews": ("product_id", "review_date", "review"),
+}
+
 # Each table's schema and, if it has one, its key.
 TABLES = {
     "daily_cases": (SCHEMAS["daily_cases"], ()),
@@ -25,6 +31,8 @@ TABLES = {
         " correlation_coeff double",
         ("product_id", "week"),
     ),
+    "daily_cases_marks": ("area_id bigint, mark date", ("area_id",)),
+    "reviews_marks": ("product_id bigint, mark date", ("product_id",)),
     "counts_by_load": (f"{_COUNTS}, loaded_at timestamp_ntz", _PRODUCT_DAY),
     "case_revisions": (
         "area_id bigint, obs_date date, version int, number_of_cases bigint,"
@@ -71,6 +79,8 @@ class Warehouse:
 
     def create_tables(self, inputs: Inputs, *names: str) -> None:
         """Create the absent ones among the named tables, each from the input table of its name, if any."""
+        if not Folder(self.spark, inputs.folder).has(""):
+            raise FileNotFoundError(f"There is no input folder at {inputs.folder}")
         for name in names:
             self.table(name).create(inputs.path(name) if inputs.has(name) else None)
 

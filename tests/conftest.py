@@ -45,6 +45,17 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(autouse=True)
+def plan_awkward_tables_as_if_large(request):
+    """Without broadcasts the awkward tables take the salted joins, which the sample is too small to need."""
+    parameters = getattr(getattr(request.node, "callspec", None), "params", {})
+    if parameters.get("data_dir") == "awkward":
+        settings = request.getfixturevalue("spark").conf
+        settings.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        request.addfinalizer(lambda: settings.unset("spark.sql.autoBroadcastJoinThreshold"))
+        request.getfixturevalue("monkeypatch").setattr("cotrend.operators.skew.ROWS_PER_SLOT", 1)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cotrend.cli import STREAMS, build_parser, execute
 from cotrend.plans import shared_sql
@@ -41,7 +42,9 @@ def test_corrections_and_the_model(cotrend):
     assert json.loads(cotrend("backfill {inputs} {warehouse}"))["written"]
     assert "action" in cotrend("revise {inputs} {warehouse}")
     assert "copies_added" in cotrend("merge {inputs} {warehouse}")
-    assert json.loads(cotrend("quarantine --strict {warehouse}"))["reviews"]["written"]
+    with pytest.raises(PySparkException, match="Not a yyyy-MM-dd date"):
+        cotrend("quarantine --strict {warehouse}")
+    assert json.loads(cotrend("quarantine {warehouse}"))["reviews"]["written"]
     assert json.loads(cotrend("train {inputs} {warehouse}"))["verdicts"]
     assert json.loads(cotrend("classify {inputs} {warehouse}"))["written"]
 
@@ -51,6 +54,19 @@ def test_streams(cotrend, name):
     assert json.loads(cotrend("stream {inputs} {warehouse}", name))[0]["written"]
 
 
+@pytest.mark.parametrize("line", ["report current", "publish", "compact reviews", "quarantine"])
+def test_a_wrong_warehouse_is_an_error_rather_than_an_empty_table(cotrend, line):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        cotrend(line + " {warehouse}")
+
+
+@pytest.mark.parametrize("line", ["run", "merge", "stream cases"])
+def test_a_wrong_input_folder_creates_no_table(cotrend, tmp_path, line):
+    with pytest.raises((FileNotFoundError, PySparkException), match="mistyped"):
+        cotrend(line + " {warehouse} --inputs", str(tmp_path / "mistyped"))
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_a_query_writes_all_its_rows(spark, cotrend, awkward_dir, tmp_path):
-    cotrend("query cases.daily_new_cases {inputs} {output}")
+    cotrend("query daily_new_cases {inputs} {output}")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "output")), awkward_dir, shared_sql.DAILY_NEW_CASES)

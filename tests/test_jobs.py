@@ -12,8 +12,18 @@ from cotrend.operators.reviews import flag_reviews
 from cotrend.plans import cases_sql, reviews_sql, shared_sql
 from cotrend.sources.inputs import Inputs
 from cotrend.sources.tables import Table
-from cotrend.sources.warehouse import CORE_TABLES, Warehouse
-from tests.support import assert_matches_sql, assert_rows, day, files_under, frame, moment, rows_of, sql_rows
+from cotrend.sources.warehouse import CORE_TABLES, LOADED_TABLES, Warehouse
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    files_under,
+    frame,
+    moment,
+    rows_of,
+    sql_rows,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -41,8 +51,21 @@ def test_case_loads_append_only_days_after_the_mark(spark, warehouse):
     assert stored_totals(warehouse) == [(2, 6), (3, 7), (4, 80)]
 
 
+def test_loads_read_saved_marks_and_only_the_batches_since(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("cotrend.jobs.progress.MARKS_SAVED_EVERY", 2)
+    history = write_inputs(tmp_path / "in", daily_cases=[(1, "2020-01-05", 5, moment("2020-01-06"))])
+    warehouse.create_tables(Inputs(spark, history), "daily_cases")
+    assert cases.load_cases(warehouse, response(spark, {5: 0})) == Outcome(0)
+    # Emptying the history shows that later loads no longer look at it.
+    write_inputs(tmp_path / "in")
+    for newest in range(6, 10):
+        assert cases.load_cases(warehouse, response(spark, dict.fromkeys(range(2, newest + 1), newest))) == Outcome(1)
+    assert_rows(warehouse.table("daily_cases_marks").read(), [(1, day("2020-01-07"))])
+
+
 def test_loads_continue_from_the_marks_of_a_backfill(spark, warehouse, inputs):
     warehouse.create_tables(inputs, "daily_cases", "reviews")
+    assert cases.load_cases(warehouse, response(spark, {3: 70, 4: 80})) == Outcome(0)
     for _ in range(2):
         assert cases.backfill_cases(warehouse, response(spark, {1: 5, 2: 6, 3: 7})) == Outcome(2)
     cases.load_cases(warehouse, response(spark, {3: 70, 4: 80}))
@@ -123,7 +146,7 @@ def test_a_refresh_leaves_the_table_of_a_full_run(warehouse, inputs):
     assert_matches_sql(table.read(), inputs.folder, shared_sql.WEEKLY_CORRELATION)
 
 
-@pytest.mark.parametrize("name", upkeep.LOADED_TABLES)
+@pytest.mark.parametrize("name", LOADED_TABLES)
 def test_passed_and_rejected_rows_make_up_the_input(warehouse, inputs, name):
     warehouse.create_tables(inputs, name)
     with pytest.raises(PySparkException, match="Not a yyyy-MM-dd date"):

@@ -35,7 +35,7 @@ def plan(large, sample_dir, capsys):
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(large, how):
     many = large.range(8_000).selectExpr("CASE WHEN id % 10 < 8 THEN 1 WHEN id % 10 = 8 THEN id % 7 END AS key", "id")
     few = frame(large, "key bigint, name string", [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (99, "e")])
-    joined = salted_join(many, few, ["key"], ["id"], how, rows_per_slot=100)
+    joined = salted_join(many, few, ["key"], ["id"], how)
     assert_rows(joined, many.join(few, "key", how))
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.35 * sum(sizes)

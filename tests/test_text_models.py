@@ -43,7 +43,7 @@ def test_classifier_beats_the_keyword_flag_without_seeing_held_out_verdicts(spar
 
 
 def test_scoring_needs_a_trained_model(warehouse):
-    with pytest.raises(ValueError, match="trained"):
+    with pytest.raises(FileNotFoundError, match="complaint_model"):
         saved_model(warehouse)
 
 
