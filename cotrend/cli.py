@@ -65,7 +65,8 @@ class Commands:
 
     def run(self):
         """Load new cases and reviews, count the reviews and update the weekly table."""
-        return weekly.run_weekly(self.spark, self.args.inputs, self.args.warehouse, self.args.start, self.args.pattern)
+        job = loads.run_weekly_on_new_files if self.args.new_files else weekly.run_weekly
+        return job(self.spark, self.args.inputs, self.args.warehouse, self.args.start, self.args.pattern)
 
     def stream(self):
         """Process the files that landed since this stream last ran, then stop."""
@@ -161,7 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **OPTIONS[option])
         return added
 
-    command("run", "inputs", "warehouse", "start", "pattern")
+    run = command("run", "inputs", "warehouse", "start", "pattern")
+    run.add_argument("--new-files", action="store_true", help="skip the landed files that earlier such runs have read")
     command("stream", "inputs", "warehouse", "start", "pattern").add_argument("name", choices=STREAMS)
     command("validate", "inputs", "warehouse", "output")
     command("backfill", "inputs", "warehouse", "start")

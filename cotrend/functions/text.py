@@ -35,9 +35,12 @@ def content_lines(text: Column) -> Column:
 
 
 def remove_emoji(text: Column, ranges: Sequence[tuple[int, int]] = EMOJI_RANGES) -> Column:
-    """``text`` without the code points in ``ranges``."""
+    """``text`` without the code points in ``ranges``. Plain ASCII, most text, is not searched needlessly."""
     members = "".join(rf"\x{{{low:X}}}-\x{{{high:X}}}" for low, high in ranges)
-    return F.regexp_replace(text, f"[{members}]", "")
+    cleaned = F.regexp_replace(text, f"[{members}]", "")
+    if min(low for low, _ in ranges) < 0x80:
+        return cleaned
+    return F.when(F.length(text) == F.octet_length(text), text).otherwise(cleaned)
 
 
 def fingerprint(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """What a job reports about its run."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +18,9 @@ class Outcome:
     written: int
     set_aside: dict[str, int] = field(default_factory=dict)
 
+    def __add__(self, other: "Outcome") -> "Outcome":
+        return Outcome(self.written + other.written, dict(Counter(self.set_aside) + Counter(other.set_aside)))
+
 
 class Tally:
     """Counts the rows that meet named conditions while a write reads ``rows``, at no extra pass."""

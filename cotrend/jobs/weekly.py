@@ -55,7 +55,7 @@ def correlate_reviews(
     """``store_weekly`` straight from review rows, also reporting those without a valid date."""
     tally = Tally(reviews, invalid_review_date=strict_date(F.col("review_date")).isNull())
     stored = store_weekly(table, flag_reviews(tally.rows, pattern, start), cases, products, start, keys)
-    return Outcome(stored.written, stored.set_aside | tally.outcome("weekly_correlation", stored.written).set_aside)
+    return stored + tally.outcome("weekly_correlation", 0)
 
 
 def refresh_weekly(
@@ -68,6 +68,12 @@ def refresh_weekly(
     return refreshed
 
 
+def update_weekly(warehouse: Warehouse, products: DataFrame, start: date = START_DATE) -> Outcome:
+    """Bring the warehouse's weekly table in line with its daily counts and its case table."""
+    counts, cases = warehouse.table("daily_counts").read(), warehouse.table("daily_cases").read()
+    return store_weekly(warehouse.table("weekly_correlation"), counts, cases, products, start)
+
+
 def run_weekly(
     spark: SparkSession, input_dir: str, output_dir: str, start: date = START_DATE, pattern: str = SCENT_PATTERN
 ) -> dict[str, Outcome]:
@@ -86,6 +92,4 @@ def run_weekly(
         new_reviews = load_reviews(warehouse, pages, start)
         new_counts = count_reviews(warehouse, pattern, start)
         new_cases = loading.result()
-    counts, cases = warehouse.table("daily_counts").read(), warehouse.table("daily_cases").read()
-    new_weeks = store_weekly(warehouse.table("weekly_correlation"), counts, cases, products, start)
-    return dict(zip(CORE_TABLES, (new_cases, new_reviews, new_counts, new_weeks)))
+    return dict(zip(CORE_TABLES, (new_cases, new_reviews, new_counts, update_weekly(warehouse, products, start))))

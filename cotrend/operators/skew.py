@@ -7,13 +7,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cotrend.sources.folders import runs_locally
+
 ROWS_PER_SLOT = 128
 MAX_SALTED_KEYS = 4_096
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's shuffle width. Naming it in ``repartition`` stops Spark from merging partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The width for a shuffle whose few rows stand for much work, and that Spark must therefore not merge.
+
+    It is the session's setting, but on a single machine no more than its cores can make use of.
+    """
+    spark = rows.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, 2 * spark.sparkContext.defaultParallelism) if runs_locally(spark) else width
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -40,7 +47,9 @@ def salted_join(
     slots = F.least(F.ceil(F.count("*") / ROWS_PER_SLOT), F.lit(4 * shuffle_partitions(many)))
     hot = many.groupBy(*keys).agg(slots.alias("_slots")).where("_slots > 1")
     hot = F.broadcast(hot.orderBy(F.desc("_slots"), *keys).limit(MAX_SALTED_KEYS))
-    slot_count, spread = F.coalesce("_slots", F.lit(1)), F.xxhash64(*spread_by)
+    slot_count = F.coalesce("_slots", F.lit(1))
+    # The partition number spreads even identical rows and, unlike a random salt, is the same in a retried task.
+    spread = F.xxhash64(*spread_by, F.spark_partition_id())
     # Rows with a null key have no partner to meet, so they may go anywhere.
     keyless = reduce(or_, [F.col(key).isNull() for key in keys])
     slot = F.when(keyless, spread).otherwise(F.pmod(spread, slot_count))

@@ -165,9 +165,9 @@ def reviews_in_weeks(reviews: DataFrame, weeks: DataFrame, products: DataFrame,
     """
     by_week = F.map_from_entries(F.collect_list(F.struct("week", F.struct(*weeks.columns)))).alias("by_week")
     lookups = salted_join(products.select(*PRODUCT, *AREA), weeks.groupBy(*AREA).agg(by_week), AREA, PRODUCT)
-    placed = salted_join(reviews.select(*PRODUCT, "review_date", "review"), lookups, PRODUCT, ["review_date", "review"])
-    dated = dated_after(placed.where("review IS NOT NULL"), "review_date", start)
-    found = computed_once(dated, found=F.col("by_week")[week_of("review_date")])
+    dated = dated_after(reviews.select(*PRODUCT, "review_date", "review"), "review_date", start)
+    placed = salted_join(dated, lookups, PRODUCT, ["review_date"]).where("review IS NOT NULL")
+    found = computed_once(placed, found=F.col("by_week")[week_of("review_date")])
     return found.where("getbit(found.reported_days, weekday(review_date)) = 1").select("review", "found.*")
 
 

@@ -61,7 +61,7 @@ def filter_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reviews of each product's latest day, the day on which its mark rests."""
     marks = stored_marks(Inputs(spark, data_dir).read("reviews"), PRODUCT, "review_date")
-    marked = with_marks(filter_after_mark(spark, data_dir), marks, PRODUCT, ["review_date", "review"])
+    marked = with_marks(filter_after_mark(spark, data_dir), marks, PRODUCT, ["review_date"])
     return marked.where("review_date = mark").drop("mark")
 
 

@@ -22,10 +22,17 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# The state of a stream that drops no late row grows with the data, and soon outgrows the heap.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+OFF_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def submitted_session() -> SparkSession:
     """The session of a job whose master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName("cotrend").config(map=SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName("cotrend").config(map=SETTINGS).getOrCreate()
+    if not spark.sparkContext.getConf().contains(STATE_STORE_SETTING):
+        spark.conf.set(STATE_STORE_SETTING, OFF_HEAP_STATE_STORE)
+    return spark
 
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:

@@ -7,15 +7,17 @@ nothing, and Spark reduces a hot series' rows before any of them is shuffled.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotrend.defaults import START_DATE
+from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.jobs.cases import load_cases
 from cotrend.jobs.outcome import Outcome
-from cotrend.jobs.reviews import load_reviews
+from cotrend.jobs.reviews import count_reviews, load_reviews
+from cotrend.jobs.weekly import update_weekly
 from cotrend.operators.cases import continue_new_cases
-from cotrend.sources.warehouse import Warehouse
+from cotrend.sources.inputs import Inputs
+from cotrend.sources.warehouse import CORE_TABLES, Warehouse
 from cotrend.streaming.runs import run_available
 
 
@@ -42,3 +44,18 @@ def stream_new_cases(warehouse: Warehouse, cases: DataFrame, start: date = START
         return Outcome(table.append(continue_new_cases(batch, last, start)))
 
     return run_available(cases, warehouse, "live_new_cases", store)
+
+
+def run_weekly_on_new_files(
+    spark: SparkSession, input_dir: str, output_dir: str, start: date = START_DATE, pattern: str = SCENT_PATTERN
+) -> dict[str, Outcome]:
+    """``run_weekly`` for an input folder that keeps its old responses and pages, which are not read again."""
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    products = inputs.read("products")
+    warehouse.create_tables(inputs, *CORE_TABLES)
+    return {
+        "daily_cases": sum(stream_cases(warehouse, inputs.stream_for_parsing("case_payloads"), start), Outcome(0)),
+        "reviews": sum(stream_reviews(warehouse, inputs.stream_for_parsing("review_pages"), start), Outcome(0)),
+        "daily_counts": count_reviews(warehouse, pattern, start),
+        "weekly_correlation": update_weekly(warehouse, products, start),
+    }

@@ -12,9 +12,7 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark():
     # A zone far from UTC exposes any result that depends on the session's time zone.
-    session = local_session(
-        os.cpu_count(), {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Tokyo"}
-    )
+    session = local_session(8, {"spark.sql.session.timeZone": "Asia/Tokyo"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -41,6 +41,14 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(large, how):
     assert max(sizes) < 0.35 * sum(sizes)
 
 
+@pytest.mark.parametrize("key", ["1L", "CAST(NULL AS bigint)"])
+def test_a_salted_join_spreads_identical_rows(large, key):
+    copies = large.range(6_400, numPartitions=64).selectExpr(f"if(id >= 0, {key}, id) AS key", "'same' AS text")
+    joined = salted_join(copies, frame(large, "key bigint, name string", [(1, "a")]), ["key"], ["text"], "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6_400 and len(sizes) <= 8 and max(sizes) < 0.35 * 6_400
+
+
 def test_running_aggregates_carry_over_between_buckets(large):
     values = [5, -2, 7, 0, -9, 3, 3]
     rows = frame(large, "id bigint, value bigint", enumerate(values))

@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cotrend.jobs.outcome import Outcome
+from cotrend.jobs.weekly import run_weekly
 from cotrend.plans import shared_sql, streams_sql
 from cotrend.sources.inputs import SCHEMAS, Inputs
 from cotrend.sources.tables import Table
+from cotrend.sources.warehouse import CORE_TABLES, Warehouse
 from cotrend.streaming import aggregates, loads
 from tests import plain_pages
 from tests.support import arrow_table, assert_matches_sql, assert_rows, input_rows
@@ -122,6 +125,22 @@ def test_daily_counts_and_their_reset(deliver, landing, warehouse, awkward_dir):
     assert_rows(warehouse.table("live_daily_counts").read(), table)
 
 
+def test_weekly_runs_on_new_files_add_up_to_one_run_on_everything(spark, landing, warehouse, awkward_dir):
+    for name in ("reviews", "daily_cases", "products"):
+        landing.land(name, input_rows(awkward_dir, name))
+    payloads = in_time_order(input_rows(awkward_dir, "case_payloads"), 2)
+    pages = in_time_order(input_rows(awkward_dir, "review_pages"), 1)
+    loaded = Outcome(0)
+    for week in range(3):
+        landing.land("case_payloads", payloads[week])
+        landing.land("review_pages", pages[week])
+        loaded += loads.run_weekly_on_new_files(spark, landing.folder, warehouse.root)["daily_cases"]
+    at_once = Warehouse.scratch(landing)
+    assert loaded == run_weekly(spark, awkward_dir, at_once.root)["daily_cases"]
+    for name in CORE_TABLES:
+        assert_rows(warehouse.table(name).read(), at_once.table(name).read())
+
+
 def test_weekly_table_from_two_interleaved_streams(spark, landing, warehouse, crash_after_writing, awkward_dir):
     reviews, cases = (in_any_order(input_rows(awkward_dir, name)) for name in ("reviews", "daily_cases"))
     products = Inputs(spark, awkward_dir).read("products")
