@@ -1,6 +1,6 @@
 """The text of chosen elements in untidy HTML.
 
-Matching nested tags and decoding HTML5 character references are beyond Spark's built-in functions,
+Matching nested tags and decoding HTML5 entities are beyond Spark's built-in functions,
 so this one step runs in Python, on Arrow batches. All further work on the text is done by Spark.
 """
 
@@ -19,6 +19,7 @@ Selector = tuple[str, str | None]
 # Elements that never have a closing tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Markup is, in this order: a script or style with its content, a tag, a comment, a cut-off tag, or a declaration.
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     rf"""<(?: (script|style)(?=[\s/>]){_TAG_BODY} .*? (?:</\1(?=[\s/>])[^>]*+>?|\Z)
@@ -30,6 +31,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
+# Eight digits already exceed every code point, and thousands of them would make decoding fail.
+_OVERLONG_ENTITY = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
+
 
 def _class_of(attributes: str) -> str | None:
     for name, *values in _ATTRIBUTE.findall(attributes):
@@ -40,7 +44,8 @@ def _class_of(attributes: str) -> str | None:
 
 def find_elements(page: str, selectors: Sequence[Selector], closed_by_parent: bool) -> list[tuple[int, str]]:
     """The selector index and text of each matching element of one page, in document order."""
-    pieces = _MARKUP.split(page)
+    # Splitting gives a run of text, then the four groups of the markup that follows it, and so on.
+    pieces = _MARKUP.split(_OVERLONG_ENTITY.sub(r"&#\1", page))
     texts = pieces[::5]
     wanted = {tag for tag, _ in selectors}
     matches, ends = [], {}
@@ -72,8 +77,8 @@ def find_elements(page: str, selectors: Sequence[Selector], closed_by_parent: bo
 def element_texts(html: Column, selectors: Sequence[Selector], closed_by_parent: bool = True) -> Column:
     """An array of ``(selector, text)`` for the matching elements, in document order.
 
-    ``selector`` is the index into ``selectors``. ``text`` is all descendant text with character
-    references decoded; comments, scripts and styles hold none. An element ends at its own closing
+    ``selector`` is the index into ``selectors``. ``text`` is all descendant text with its
+    entities decoded; comments, scripts and styles hold none. An element ends at its own closing
     tag or at the end of the page and, if ``closed_by_parent``, also where an enclosing element closes.
     """
     selectors = [(tag.lower(), css_class) for tag, css_class in selectors]

@@ -102,7 +102,7 @@ def track_themes(
     names = F.lit([" ".join(theme[:LABEL_WORDS]) for theme in themes]).cast("array<string>")
     calendar = area_calendars(weeks, products).select("*", F.posexplode(names).alias("theme_id", "top_words"))
     share = F.try_divide("mentions", F.sum("mentions").over(Window.partitionBy("area_id", "week")))
-    shares = align(calendar, mentions, series, ["mentions"]).withColumn("theme_share", share)
+    shares = align(calendar, mentions, series, ["mentions"]).repartition("area_id").withColumn("theme_share", share)
     return expanding(shares, series, x="theme_share").select(
         *series,
         F.get(names, "theme_id").alias("top_words"),

@@ -109,7 +109,7 @@ FROM marked JOIN calm USING (area_id) WHERE in_wave GROUP BY area_id, run, calm_
 
 CASE_NOWCAST_BACKTEST = f"""
 WITH examples AS (
-    SELECT area_id, week, y, lag(y) OVER (PARTITION BY area_id ORDER BY week) AS u, x AS v
+    SELECT area_id, week, y, lag(y::HUGEINT) OVER (PARTITION BY area_id ORDER BY week) AS u, x::HUGEINT AS v
     FROM ({AREA_SERIES}) QUALIFY u IS NOT NULL
 ), sums AS (
     SELECT area_id, t.week, t.y AS actual, count(*) AS n, avg(e.y) AS mean_y,

@@ -116,6 +116,11 @@ def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_sizes(Warehouse.scratch(Inputs(spark, data_dir), *CORE_TABLES))
 
 
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole review table, as the jobs and SQL see it."""
+    return Warehouse.scratch(Inputs(spark, data_dir), "reviews").table("reviews").read()
+
+
 def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the case table, as before a reload, and return the sizes of the tables that remain."""
     warehouse = Warehouse.scratch(Inputs(spark, data_dir), *CORE_TABLES)

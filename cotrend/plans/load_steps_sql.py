@@ -30,6 +30,8 @@ UNION ALL SELECT 'reviews', count(*) FROM reviews
 UNION ALL SELECT unnest(['daily_counts', 'weekly_correlation']), 0
 """
 
+REVIEW_TABLE = "SELECT * FROM reviews"
+
 TABLE_SIZES_AFTER_DROP = f"SELECT * FROM ({CREATED_TABLE_SIZES}) WHERE table_name <> 'daily_cases'"
 
 RESTATED_CASE_TABLE = f"""

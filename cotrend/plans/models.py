@@ -64,7 +64,7 @@ def area_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_matching_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the area whose cases its complaints follow best, since reviewers may live anywhere."""
+    """For each product, the area whose cases its complaints follow best, since customers may live anywhere."""
     inputs = Inputs(spark, data_dir)
     grid = Grid.of_cases(inputs.read("daily_cases"))
     flagged = flagged_reviews(inputs).where(F.col(FLAGGED) > 0)

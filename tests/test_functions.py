@@ -1,8 +1,8 @@
 """Column expressions on hand-picked inputs. The broken JSON and HTML here is made up for the tests."""
 
+import random
+
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -150,6 +150,7 @@ def test_coefficients_are_shown_with_halves_to_even(check):
         ("<p>a<script>b</p>", ["a"]),
         ("<p>a<!-->b<?x?>c<", ["abc<"]),
         ("<p>&am<b>p;</p>", ["&amp;"]),
+        pytest.param(f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="overlong entities"),
         ("<p/>a<p title=b/>c", ["", "c"]),
         ("<p>a<scripted>b</P >c", ["ab"]),
     ],
@@ -184,10 +185,11 @@ CONTENT = [
 ]
 
 
-@settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(MARKUP + CONTENT), max_size=25).map("".join), st.booleans())
-def test_elements_agree_with_the_standard_parser(page, closed_by_parent):
-    selectors = [("div", "a"), ("p", None)]
-    elements = [((element.tag, element.css_class), element.text) for element in Elements(page, closed_by_parent).all]
-    expected = [(selectors.index(name), found) for name, found in elements if name in selectors]
-    assert html.find_elements(page, selectors, closed_by_parent) == expected
+@pytest.mark.parametrize("closed_by_parent", [True, False])
+def test_elements_of_random_pages_agree_with_the_standard_parser(closed_by_parent):
+    rng, selectors = random.Random(9), [("div", "a"), ("p", None)]
+    for _ in range(5_000):
+        page = "".join(rng.choices(MARKUP + CONTENT, k=rng.randrange(26)))
+        elements = [((found.tag, found.css_class), found.text) for found in Elements(page, closed_by_parent).all]
+        expected = [(selectors.index(name), content) for name, content in elements if name in selectors]
+        assert html.find_elements(page, selectors, closed_by_parent) == expected, page

@@ -87,6 +87,7 @@ STATEMENTS = {
     load_steps.remove_emoji: load_steps_sql.REMOVE_EMOJI,
     load_steps.drop_blank_text: reviews_sql.NON_BLANK_REVIEWS,
     load_steps.create_table_if_absent: load_steps_sql.CREATED_TABLE_SIZES,
+    load_steps.table_scan: load_steps_sql.REVIEW_TABLE,
     load_steps.drop_table: load_steps_sql.TABLE_SIZES_AFTER_DROP,
     load_steps.append_table: load_steps_sql.RESTATED_CASE_TABLE,
     series_steps.parse_date: series_steps_sql.PARSE_DATE,
