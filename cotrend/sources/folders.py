@@ -3,6 +3,10 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,11 +66,11 @@ class Folder:
         self._files.delete(self._at(name), True)
 
     def new_temporary(self) -> str:
-        """Make a subfolder with a unique name, which goes away when the application ends."""
+        """Make a subfolder that goes away when the application ends, and return its unique name."""
         name = f"cotrend-{uuid.uuid4().hex}"
         self.make(name)
         self._files.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+        return name
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -74,22 +78,81 @@ def runs_locally(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def scratch_folder(spark: SparkSession) -> str:
+class _Scratch:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not runs_locally(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).new_temporary()
+
+    def __init__(self, spark: SparkSession):
+        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        if not shared:
+            if not runs_locally(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            shared = tempfile.gettempdir()
+        self._parent = Folder(spark, shared)
+        self._name = self._parent.new_temporary()
+        self._exists = True
+        self.path = f"{self._parent.path}/{self._name}"
+
+    def remove(self) -> None:
+        if self._exists:
+            self._exists = False
+            self._parent.undo(self._name)
+
+
+class ScratchScope:
+    """The frames that were materialized within one ``scratch_scope``."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self._outer = outer
+        self.folders: set[_Scratch] = set()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Let a frame that ``materialize`` returned outlive this scope."""
+        self.folders.remove(_FOLDER_OF[rows])
+        if self._outer:
+            self._outer.folders.add(_FOLDER_OF[rows])
+        return rows
+
+
+_FOLDER_OF: WeakKeyDictionary[DataFrame, _Scratch] = WeakKeyDictionary()
+_SCOPE: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that every executor can reach, and that lasts until the application ends."""
+    return _Scratch(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the scratch space, and read them from there.
 
     This cuts the lineage and survives the loss of executors. Unlike a cache or an RDD checkpoint,
-    each later reader scans only its own columns, and the planner knows the true size.
+    each later reader scans only its own columns, and the planner knows the true size. The files
+    last until ``release``, the end of the enclosing ``scratch_scope``, or the application's end.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _Scratch(rows.sparkSession)
+    if scope := _SCOPE.get():
+        scope.folders.add(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files of frames that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for rows in frames:
+        if rows in _FOLDER_OF:
+            _FOLDER_OF[rows].remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Free all that is materialized within a block, or within a decorated function, when it ends."""
+    scope = ScratchScope(_SCOPE.get())
+    token = _SCOPE.set(scope)
+    try:
+        yield scope
+    finally:
+        _SCOPE.reset(token)
+        for folder in scope.folders:
+            folder.remove()
