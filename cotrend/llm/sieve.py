@@ -1,0 +1,70 @@
+"""Picking documents by id without shuffling the texts of all the others.
+
+A sieve is a blocked Bloom filter held as a table ``(slot, bits)``. It never has more than ``SLOTS``
+rows of 16 bytes, however many keys go in, so it is always safe to broadcast. It lets every key
+through that went in, and some others, which an exact join then removes. An overfull sieve lets
+everything through, which costs time but changes no result.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SLOTS = 1 << 19
+# A hash picks its slot with its lowest bits, and one of the slot's 64 bits with each of these groups of six.
+BIT_SHIFTS = (46, 52, 58)
+
+
+def _slot(hashed: Column) -> Column:
+    return hashed.bitwiseAND(SLOTS - 1)
+
+
+def _bits(hashed: Column) -> Column:
+    bits = F.lit(0).cast("bigint")
+    for shift in BIT_SHIFTS:
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    return bits
+
+
+def sieve_of(rows: DataFrame, hashed: Column) -> DataFrame:
+    """The sieve of a column of 64-bit hashes."""
+    return rows.groupBy(_slot(hashed).alias("slot")).agg(F.bit_or(_bits(hashed)).alias("bits"))
+
+
+class LocalSieve:
+    """A sieve as an array, for hashes that are made inside Python tasks."""
+
+    def __init__(self, sieve: DataFrame):
+        table = sieve.toArrow()
+        self._bits = np.zeros(SLOTS, np.uint64)
+        self._bits[table["slot"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """The indices of the unsigned hashes that may have gone in."""
+        indices = np.arange(len(hashes))
+        bits = self._bits[(hashes & len(self._bits) - 1).view(np.int64)]
+        for shift in BIT_SHIFTS:
+            is_set = (bits >> (hashes >> shift & 63) & 1).astype(bool)
+            indices, hashes, bits = indices[is_set], hashes[is_set], bits[is_set]
+        return indices
+
+
+def sift(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the only column of ``keys``, and those whose key surely is not."""
+    sieve = F.broadcast(sieve_of(keys, F.xxhash64(keys[0])))
+    hashed = F.xxhash64(rows[key])
+    passes = (sieve["slot"] == _slot(hashed)) & (sieve["bits"].bitwiseAND(_bits(hashed)) == _bits(hashed))
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
+def rows_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, a materialized frame of one column. Null equals null."""
+    possible, _ = sift(rows, key, keys)
+    return possible.join(keys, possible[key].eqNullSafe(keys[0]), "left_semi")
+
+
+def rows_outside(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """All rows but ``rows_among``."""
+    possible, others = sift(rows, key, keys)
+    return others.union(possible.join(keys, possible[key].eqNullSafe(keys[0]), "left_anti"))
