@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotrend.operators.skew import salted_join
-from cotrend.sources.folders import materialize
+from cotrend.sources.folders import materialize, release
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -40,5 +40,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     while not _are_stars(links):
-        links = materialize(_attach_smaller(materialize(_attach_larger(links))))
+        for attach in (_attach_larger, _attach_smaller):
+            spent, links = links, materialize(attach(links))
+            release(spent)
     return links
