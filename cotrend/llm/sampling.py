@@ -34,8 +34,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> S
     """Draw whole texts from ``docs`` (id, text) by ``labels`` (id, label), the same ones in every run.
 
     Each label gets an equal share, or all its rows if it has fewer, so rare labels are not crowded
-    out. Labels without an id, a value or a document are ignored, repeated rows are drawn once, and a
-    document with two different labels may be drawn under each.
+    out. Labels without an id, a value or a document are ignored, and copies of a text count once for
+    each label that they have.
     """
     docs, labels = docs.toDF("id", "text"), labels.toDF("id", "label").dropna()
     counts = labels.groupBy("label").count().limit(MAX_LABELS + 1).toArrow()
@@ -47,7 +47,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> S
     counted = labels.join(F.broadcast(labels.sparkSession.createDataFrame(counts)), "label")
     draws = counted.select("id", "label", (uniform * F.col("count")).alias("draw"))
     drawn = draws.where(F.col("draw") < 2 * bound.rows).orderBy("draw").limit(bound.rows)
-    texts = docs.join(F.broadcast(drawn), "id").select("draw", "label", valid_text("text").alias("text")).distinct()
+    copies = docs.join(F.broadcast(drawn), "id").groupBy("label", valid_text("text").alias("text"))
+    texts = copies.agg(F.min("draw").alias("draw")).select("draw", "label", "text")
     texts = materialize(texts).where(F.octet_length("text") <= bound.text_bytes // MIN_TEXTS)
 
     sizes = texts.select("draw", F.octet_length("text")).orderBy("draw").take(bound.rows + 1)

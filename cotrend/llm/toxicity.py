@@ -2,9 +2,8 @@
 
 The log-odds that a text is above a grade are the sum of its features' weights less that grade's
 threshold. All grades share the weights, and the thresholds are ordered. The features are the
-text's distinct words and word stems, hashed into a fixed number of slots; none is dropped. An L1
-penalty leaves most weights at zero, so harmless words do not add up in long texts, and an insult
-counts as much in a long text as in a short one.
+text's distinct words, hashed into a fixed number of slots; none is dropped. Most weights stay at zero
+and none is negative, so harmless words neither add up in a long text nor excuse an insult.
 
 A prediction depends on the text alone, so repeated rows agree and other columns play no part. A
 null text is empty, and an empty text gets the grade probabilities of a text without telling words.
@@ -12,6 +11,7 @@ null text is empty, and an empty text gets the grade probabilities of a text wit
 
 import warnings
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from cotrend.llm.batches import as_lists, offsets_of, over_texts
 from cotrend.llm.quality import sigmoid
 from cotrend.llm.sampling import SampleBound, labelled_sample
-from cotrend.llm.words import Words
+from cotrend.llm.words import Words, mixed
 
 FEATURE_BITS = 24
-STEM_BYTES = 6
-PENALTY = 1.5
+PENALTY = 1.0
+PARTS = 5
+STIFFNESS_ON_PARTS = 0.01
+STIFFNESS_ON_WHOLE_TEXTS = 1.0
 TRAINING_BOUND = SampleBound(rows=8_192, text_bytes=32 << 20)
 
 MAX_PASSES = 200
@@ -38,12 +40,10 @@ SEVERITY = "struct<severity: double, grade: int, probabilities: array<double>>"
 
 def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text number and feature slot, in order; only of the ``wanted`` slots if a mask is given."""
-    words, pairs = Words(texts), []
-    for hashes in (words.hashes(), words.stem_hashes(STEM_BYTES)):
-        slots = (hashes >> 64 - FEATURE_BITS).view(np.int64)
-        chosen = np.arange(len(slots)) if wanted is None else np.flatnonzero(wanted[slots % len(wanted)])
-        pairs.append(words.owners(chosen) << FEATURE_BITS | slots[chosen])
-    pairs = np.sort(np.concatenate(pairs))
+    words = Words(texts)
+    slots = (words.hashes() >> 64 - FEATURE_BITS).view(np.int64)
+    chosen = np.arange(len(slots)) if wanted is None else np.flatnonzero(wanted[slots % len(wanted)])
+    pairs = np.sort(words.owners(chosen) << FEATURE_BITS | slots[chosen])
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << FEATURE_BITS)
 
 
@@ -77,27 +77,28 @@ class SeverityModel:
         return over_texts(self._verdicts, SEVERITY, text)
 
 
-class _Fit:
-    """Coordinate descent on the penalised likelihood, over a working set of features that grows as needed."""
+class _Likelihood:
+    """The likelihood of the ``levels`` of some examples, given the ``sums`` of their weights and the ``cuts``."""
 
-    def __init__(self, features: pa.ListArray, levels: np.ndarray, importance: np.ndarray, penalty: float):
-        self.levels, self.importance, self.penalty = levels, importance, penalty
-        by_slot = np.sort(features.flatten().to_numpy().astype(np.int64) << 32 | pc.list_parent_indices(features).to_numpy())
-        self.slots, uses = np.unique(by_slot >> 32, return_counts=True)
-        self.rows, self.offsets = by_slot & 2**32 - 1, offsets_of(uses)
-        self.weights, self.sums = np.zeros(len(self.slots)), np.zeros(len(levels))
+    def __init__(self, levels: np.ndarray, importance: np.ndarray):
+        self.levels, self.importance, self.sums = levels, importance, np.zeros(len(levels))
         self.mass = np.bincount(levels, importance)
         below = np.cumsum(self.mass)[:-1] / self.mass.sum()
         self.cuts = np.concatenate([[-np.inf], np.log(below / (1 - below)), [np.inf]])
 
-    def _tails(self, rows: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    def _tails(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The modelled chances of a grade below the true one, and of a grade above it."""
         levels, sums = self.levels[rows], self.sums[rows]
         return sigmoid(self.cuts[levels] - sums), sigmoid(sums - self.cuts[levels + 1])
 
-    def _move_thresholds(self) -> float:
+    def derivatives(self, rows: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The slope and the bend of each example's loss in its sum."""
+        below, above = self._tails(rows)
+        return self.importance[rows] * (above - below), self.importance[rows] * (below * (1 - below) + above * (1 - above))
+
+    def move_cuts(self) -> float:
         """Take a Newton step, short enough to keep the order. Returns the steepest slope before it."""
-        below, above = self._tails()
+        below, above = self._tails(slice(None))
         parts = below, above, below * (1 - below), above * (1 - above)
         low, high, low_bend, high_bend = (np.bincount(self.levels, self.importance * part) for part in parts)
         gaps = np.diff(self.cuts)
@@ -109,39 +110,63 @@ class _Fit:
         self.cuts[1:-1] -= step / max(1, np.abs(step).max() / min(1, gaps.min() / 3))
         return np.abs(slopes).max()
 
-    def _move_weight(self, feature: int) -> None:
-        rows = self.rows[self.offsets[feature] : self.offsets[feature + 1]]
-        below, above = self._tails(rows)
-        slope = self.importance[rows] @ (above - below)
-        bend = self.importance[rows] @ (below * (1 - below) + above * (1 - above)) + 1e-9
-        unpenalised = self.weights[feature] - slope / bend
-        best = np.sign(unpenalised) * max(abs(unpenalised) - self.penalty / bend, 0)
-        step = min(max(best - self.weights[feature], -1), 1)
-        self.weights[feature] += step
-        self.sums[rows] += step
-
-    def _violations(self) -> np.ndarray:
-        """How far each feature's slope is from what the penalty allows at the optimum."""
-        below, above = self._tails()
-        slopes = np.add.reduceat((self.importance * (above - below))[self.rows], self.offsets[:-1])
-        return np.where(self.weights == 0, np.abs(slopes) - self.penalty, np.abs(slopes + self.penalty * np.sign(self.weights)))
-
-    def converge(self) -> bool:
-        spread = np.sqrt(np.diff(self.offsets))
-        for _ in range(MAX_PASSES):
-            steepest, violations = self._move_thresholds(), self._violations()
-            if violations.max(initial=steepest) < TOLERANCE:
-                return True
-            active = np.flatnonzero(self.weights)
-            waiting = np.flatnonzero((self.weights == 0) & (violations > 0))
-            promising = waiting[np.argsort(-violations[waiting] / spread[waiting], kind="stable")]
-            working = np.concatenate([promising[: FIRST_FEATURES + len(active) // 2], active])
-            for _ in range(SWEEPS_PER_PASS):
-                for feature in working:
-                    self._move_weight(feature)
-                self._move_thresholds()
-                working = working[self.weights[working] != 0]
-        return False
+
+class _Penalty(NamedTuple):
+    """A weight pays its ``costs`` per unit, and ``stiffness`` times half its squared distance from its ``centres``."""
+
+    costs: np.ndarray
+    centres: np.ndarray
+    stiffness: float
+
+
+def _fit_weights(fit: _Likelihood, rows: np.ndarray, uses: np.ndarray, penalty: _Penalty) -> np.ndarray:
+    """Coordinate descent over a growing set of features. ``rows`` lists the ``uses`` examples of each in turn."""
+    (costs, centres, stiffness), offsets, weights = penalty, offsets_of(uses), np.zeros(len(uses))
+    for _ in range(MAX_PASSES):
+        steepest = fit.move_cuts()
+        slopes = np.add.reduceat(fit.derivatives()[0][rows], offsets[:-1]) + costs + stiffness * (weights - centres)
+        if np.where(weights > 0, np.abs(slopes), -slopes).max(initial=steepest) < TOLERANCE:
+            return weights
+        active, waiting = np.flatnonzero(weights), np.flatnonzero((weights == 0) & (slopes < 0))
+        working = np.append(waiting[np.argsort(costs[waiting], kind="stable")][: FIRST_FEATURES + len(active)], active)
+        for _ in range(SWEEPS_PER_PASS):
+            for feature in working:
+                own = rows[offsets[feature] : offsets[feature + 1]]
+                slope, bend = map(np.sum, fit.derivatives(own))
+                slope += costs[feature] + stiffness * (weights[feature] - centres[feature])
+                step = min(max(-slope / (bend + stiffness), -weights[feature], -1), 1)
+                weights[feature] += step
+                fit.sums[own] += step
+            fit.move_cuts()
+            working = working[weights[working] > 0]
+    warnings.warn(f"The severity model has not converged after {MAX_PASSES} passes", RuntimeWarning, stacklevel=4)
+    return weights
+
+
+def _fitted(features: pa.ListArray, grades: np.ndarray, whole: _Likelihood, penalty: float) -> SeverityModel:
+    """Choose and weigh the features on random parts of the texts, then adjust them and the thresholds on whole texts.
+
+    Insults come in company, so whole texts alone would let a few of them carry all the weight. A part
+    holds few enough that each must earn its own, as with dropout. The choice is an adaptive lasso:
+    a feature is dear if its link to the grades is no stronger than the strongest that chance produces.
+    """
+    owners, slots = pc.list_parent_indices(features).to_numpy(), features.flatten().to_numpy().astype(np.int64)
+    if not len(slots):
+        return SeverityModel(grades, whole.cuts[1:-1], slots, np.empty(0))
+    parts = owners * PARTS + (mixed((owners << FEATURE_BITS | slots).view(np.uint64)) % PARTS).view(np.int64)
+    slots, parts = np.divmod(np.sort(slots << 32 | parts), 1 << 32)
+    slots, uses = np.unique(slots, return_counts=True)
+
+    by_part = _Likelihood(np.repeat(whole.levels, PARTS), np.repeat(whole.importance, PARTS))
+    levels = by_part.levels[parts]
+    evidence = np.add.reduceat(levels - levels.mean(), offsets_of(uses)[:-1]) / np.sqrt(uses * levels.var() + 1e-9)
+    costs = penalty * (2 * np.log(len(uses)) / np.maximum(evidence, 0.1) ** 2) ** 2
+    rough = _fit_weights(by_part, parts, uses, _Penalty(costs, np.zeros(len(uses)), STIFFNESS_ON_PARTS))
+
+    chosen = rough > 0
+    near_rough = _Penalty(np.zeros(chosen.sum()), rough[chosen], STIFFNESS_ON_WHOLE_TEXTS)
+    weights = _fit_weights(whole, parts[np.repeat(chosen, uses)] // PARTS, uses[chosen], near_rough)
+    return SeverityModel(grades, whole.cuts[1:-1], slots[chosen], weights)
 
 
 def fit_severity(
@@ -170,8 +195,5 @@ def fit_severity(
     if len(grades) < 2:
         return SeverityModel(np.resize(grades, 1), np.empty(0), np.empty(0, np.int64), np.empty(0))
     stands_for = np.array([sample.population[grade] for grade in grades]) / drawn
-    fit = _Fit(rows["slots"].combine_chunks(), levels, (stands_for / stands_for.min())[levels], penalty)
-    if not fit.converge():
-        warnings.warn(f"The severity model has not converged after {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
-    used = fit.weights != 0
-    return SeverityModel(grades, fit.cuts[1:-1], fit.slots[used], fit.weights[used])
+    whole = _Likelihood(levels, (stands_for / stands_for.min())[levels])
+    return _fitted(rows["slots"].combine_chunks(), grades, whole, penalty)

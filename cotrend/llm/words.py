@@ -44,16 +44,10 @@ class Words:
         """The number of the text in which each of these words stands."""
         return np.searchsorted(self.offsets, word_numbers, side="right") - 1
 
-    def _packed(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return windows(np.frombuffer(self._spaced, np.uint8), "<u8")[starts] & LOW_BYTES[lengths]
-
     def hashes(self) -> np.ndarray:
         """One hash for each word, the sum of the hashes of its eight-byte parts."""
         parts = (self._lengths + 7) // 8
         word, place = runs(parts)
-        packed = self._packed(self._starts[word] + 8 * place, np.minimum(self._lengths[word] - 8 * place, 8))
+        packed = windows(np.frombuffer(self._spaced, np.uint8), "<u8")[self._starts[word] + 8 * place]
+        packed &= LOW_BYTES[np.minimum(self._lengths[word] - 8 * place, 8)]
         return np.add.reduceat(mixed(packed + place.view(np.uint64) * GOLDEN), offsets_of(parts)[:-1])
-
-    def stem_hashes(self, stem_bytes: int) -> np.ndarray:
-        """One hash for the first bytes of each word, at most eight. For a short word it is the word's hash."""
-        return mixed(self._packed(self._starts, np.minimum(self._lengths, stem_bytes)))
