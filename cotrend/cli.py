@@ -9,17 +9,19 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cotrend import plans
 from cotrend.defaults import SCENT_PATTERN, START_DATE
-from cotrend.jobs import cases, complaints, reviews, upkeep, weekly
+from cotrend.jobs import cases, complaints, delivery, nowcast, reviews, upkeep, weekly
 from cotrend.operators import reports
+from cotrend.operators.weekly import area_weeks, case_weeks
 from cotrend.session import local_session, submitted_session
 from cotrend.sources.database import Database
-from cotrend.sources.inputs import Inputs
-from cotrend.sources.warehouse import LOADED_TABLES, TABLES, Warehouse
+from cotrend.sources.inputs import Inputs, RawFiles
+from cotrend.sources.warehouse import CORE_TABLES, LOADED_TABLES, TABLES, Warehouse
 from cotrend.streaming import aggregates, loads
 
 REPORTS = {
@@ -65,12 +67,15 @@ class Commands:
 
     def run(self):
         """Load new cases and reviews, count the reviews and update the weekly table."""
-        job = loads.run_weekly_on_new_files if self.args.new_files else weekly.run_weekly
-        return job(self.spark, self.args.inputs, self.args.warehouse, self.args.start, self.args.pattern)
+        settings = self.spark, self.args.inputs, self.args.warehouse, self.args.start, self.args.pattern
+        if self.args.new_files:
+            return loads.run_weekly_on_new_files(*settings)
+        return weekly.run_weekly(*settings, raw_files=self.args.raw and RawFiles(self.spark, *self.args.raw))
 
     def stream(self):
         """Process the files that landed since this stream last ran, then stop."""
-        warehouse, source, start, pattern = self.warehouse, self.inputs.stream, self.args.start, self.args.pattern
+        warehouse, start, pattern = self.warehouse, self.args.start, self.args.pattern
+        source = partial(self.inputs.stream, files_per_batch=self.args.files_per_batch)
         match self.args.name:
             case "cases":
                 return loads.stream_cases(self._with_history("daily_cases"), source("case_payloads"), start)
@@ -114,6 +119,17 @@ class Commands:
         products = self.inputs.read("products")
         return complaints.correlate_complaints(self._with_history(*LOADED_TABLES), products, self.args.start)
 
+    def backtest(self):
+        """Test whether flagged reviews improve an estimate of each week's cases, and report each area's errors."""
+        counts, totals = (self.warehouse.table(name).read() for name in ("daily_counts", "daily_cases"))
+        weeks = area_weeks(counts, case_weeks(totals, self.args.start), self.inputs.read("products"))
+        _, errors = nowcast.backtest_nowcast(self.warehouse, weeks)
+        return errors
+
+    def repair(self):
+        """Remove the reviews that were loaded again, and correct the daily counts and the weekly table."""
+        return upkeep.undo_reloads(self.warehouse, self.inputs.read("products"), self.args.start, self.args.pattern)
+
     def reset(self):
         """Empty one table, or all four of the weekly job, so that history loads again."""
         return upkeep.reset_tables(self.warehouse, *filter(None, [self.args.table]))
@@ -128,6 +144,18 @@ class Commands:
         rows = self.warehouse.table(self.args.table).read()
         return {"written": Database.from_settings(self.spark).publish(rows, self.args.table)}
 
+    def send(self):
+        """Send only a table's new and corrected rows to that database."""
+        database = Database.from_settings(self.spark)
+        if self.args.table in LOADED_TABLES:
+            return delivery.send_new_rows(self.warehouse, database, self.args.table)
+        return delivery.send_weekly_changes(self.warehouse, database)
+
+    def export(self):
+        """Write one table, or all four of the weekly job, as plain Parquet, and list its monthly control totals."""
+        paths = delivery.export_tables(self.warehouse, self.args.target, *filter(None, [self.args.table]))
+        return delivery.export_manifest(self.spark, paths)
+
     def report(self):
         """Read one of the dashboard's views of the weekly table."""
         return REPORTS[self.args.name](self.warehouse.table("weekly_correlation").read())
@@ -162,9 +190,14 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **OPTIONS[option])
         return added
 
-    run = command("run", "inputs", "warehouse", "start", "pattern")
+    run = command("run", "inputs", "warehouse", "start", "pattern").add_mutually_exclusive_group()
     run.add_argument("--new-files", action="store_true", help="skip the landed files that earlier such runs have read")
-    command("stream", "inputs", "warehouse", "start", "pattern").add_argument("name", choices=STREAMS)
+    run.add_argument(
+        "--raw", nargs=2, metavar=("RESPONSES", "PAGES"), help="load these folders of .json and .html files"
+    )
+    stream = command("stream", "inputs", "warehouse", "start", "pattern")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     command("validate", "inputs", "warehouse", "output")
     command("backfill", "inputs", "warehouse", "start")
     command("revise", "inputs", "warehouse", "start", "output")
@@ -172,9 +205,16 @@ def build_parser() -> argparse.ArgumentParser:
     command("quarantine", "warehouse").add_argument("--strict", action="store_true", help="fail on a malformed date")
     command("train", "inputs", "warehouse")
     command("classify", "inputs", "warehouse", "start")
+    command("backtest", "inputs", "warehouse", "start", "output")
+    command("repair", "inputs", "warehouse", "start", "pattern")
     command("reset", "warehouse").add_argument("table", nargs="?", choices=TABLES)
     command("compact", "warehouse").add_argument("table", choices=TABLES)
     command("publish", "warehouse").add_argument("table", nargs="?", choices=TABLES, default="weekly_correlation")
+    send = command("send", "warehouse")
+    send.add_argument("table", nargs="?", choices=[*LOADED_TABLES, "weekly_correlation"], default="weekly_correlation")
+    export = command("export", "warehouse", "output")
+    export.add_argument("table", nargs="?", choices=CORE_TABLES)
+    export.add_argument("--target", required=True, help="folder that gets one subfolder for each table")
     command("report", "warehouse", "output").add_argument("name", choices=REPORTS)
     sql = command("sql", "warehouse", "output")
     sql.add_argument("text", help="the statement, with markers such as :mark")

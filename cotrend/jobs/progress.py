@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotrend.operators.marks import stored_marks
+from cotrend.functions.dates import strict_date
 from cotrend.sources.tables import Table
-from cotrend.sources.warehouse import LOADED_TABLES, Warehouse
+from cotrend.sources.warehouse import MARKED_DAYS, Warehouse
 
 # The saved marks are brought up to date once this many batches have been added since.
 MARKS_SAVED_EVERY = 8
@@ -15,12 +15,14 @@ MARKS_SAVED_EVERY = 8
 
 @dataclass(frozen=True)
 class Backlog:
-    """The ``batches`` of a source table that a summary table does not cover yet.
+    """The ``batches`` of a ``source`` table that a summary table does not cover yet.
 
     Unless it is ``resuming``, the summary's rows are void and the batches are all of the source.
-    Writing the summary with ``note`` records, in the same step, that it now covers them.
+    Writing the summary with ``note`` records, in the same step, that it now covers them. A summary
+    of several sources is written with the notes of all.
     """
 
+    source: Table
     batches: list[dict]
     resuming: bool
     note: dict
@@ -28,26 +30,35 @@ class Backlog:
     @classmethod
     def of(cls, summary: Table, source: Table, **settings: str) -> "Backlog":
         """A summary is void if its source was reset or rewritten, or if it was made with other ``settings``."""
-        batches, written = source.create().batches(), summary.batches()
-        basis = {"first_batch": batches[0]["batch"], **settings}
-        resuming = bool(written) and written[-1].get("basis") == basis
-        covered = written[-1]["last_batch"] if resuming else 0
-        note = {"basis": basis, "last_batch": batches[-1]["batch"]}
-        return cls([batch for batch in batches if batch["batch"] > covered], resuming, note)
+        batches, name = source.create().batches(), source.folder.path.rpartition("/")[2]
+        basis, covered = {"first_batch": batches[0]["batch"], **settings}, last_note(summary).get(name, {})
+        resuming = covered.get("basis") == basis
+        new = [batch for batch in batches if not resuming or batch["batch"] > covered["last_batch"]]
+        return cls(source, new, resuming, {name: {"basis": basis, "last_batch": batches[-1]["batch"]}})
+
+    def rows(self) -> DataFrame:
+        return self.source.read_batches(self.batches)
+
+
+def last_note(table: Table) -> dict:
+    """What the table's latest write noted; nothing if the table is absent."""
+    return next(reversed(table.batches()), {})
 
 
 def current_marks(warehouse: Warehouse, name: str) -> DataFrame:
-    """The marks of a loaded table: those saved in ``<name>_marks``, raised by the rows stored since.
+    """The marks of a table that only grows: those saved in ``<name>_marks``, raised by the rows stored since.
 
-    The saved marks only ever summarize rows that are stored, so they too cannot run ahead of them.
+    Any further columns of the saved table come from the row that sets the mark. The saved marks only
+    ever summarize rows that are stored, so they too cannot run ahead of them.
     """
-    key, day, _ = LOADED_TABLES[name]
     table, saved = warehouse.table(name), warehouse.table(f"{name}_marks")
+    key, _, *values = saved.schema.names
     backlog = Backlog.of(saved, table)
-    days = table.read_batches(backlog.batches).select(key, day)
+    days = backlog.rows().select(key, strict_date(F.col(MARKED_DAYS[name]).cast("string")).alias("mark"), *values)
     if backlog.resuming:
-        days = days.unionByName(saved.read().select(key, F.col("mark").cast("string").alias(day)))
-    marks = stored_marks(days, [key], day)
+        days = days.unionByName(saved.read())
+    at_the_mark = [F.max_by(value, "mark").alias(value) for value in values]
+    marks = days.groupBy(key).agg(F.max("mark").alias("mark"), *at_the_mark)
     if table.is_blank() or (backlog.resuming and len(backlog.batches) < MARKS_SAVED_EVERY):
         return marks
     saved.replace(marks, **backlog.note)

@@ -9,20 +9,20 @@ from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.functions.dates import strict_date
 from cotrend.jobs.outcome import Outcome, Tally
 from cotrend.jobs.progress import Backlog, current_marks
-from cotrend.operators.marks import stored_marks
 from cotrend.operators.pages import PageLayout, parse_pages
 from cotrend.operators.pairing import missing_reviews, new_review_rows
-from cotrend.operators.reviews import COUNTS, PRODUCT, daily_counts, new_daily_counts
-from cotrend.sources.folders import materialize
+from cotrend.operators.reviews import COUNTS, daily_counts, new_daily_counts
+from cotrend.sources.folders import materialize, scratch_scope
 from cotrend.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def load_reviews(
-    warehouse: Warehouse, pages: DataFrame, start: date = START_DATE, layout: PageLayout = PageLayout()
+    warehouse: Warehouse, pages: DataFrame, start: date = START_DATE, layout: PageLayout = PageLayout(), **note
 ) -> Outcome:
     """Append the cleaned reviews dated after each product's mark, pairing dates and text by position."""
     table, marks = warehouse.table("reviews").create(), current_marks(warehouse, "reviews")
-    return Outcome(table.append(new_review_rows(parse_pages(pages, layout), marks, start)))
+    return Outcome(table.append(new_review_rows(parse_pages(pages, layout), marks, start), **note))
 
 
 def merge_reviews(
@@ -46,7 +46,7 @@ def count_reviews(warehouse: Warehouse, pattern: str = SCENT_PATTERN, start: dat
     if not backlog.batches:
         return Outcome(0)
 
-    tally = Tally(reviews.read_batches(backlog.batches), invalid_date=strict_date(F.col("review_date")).isNull())
+    tally = Tally(backlog.rows(), invalid_date=strict_date(F.col("review_date")).isNull())
     counts = daily_counts(tally.rows, pattern, start)
     if not backlog.resuming:
         return tally.outcome("daily_counts", table.replace(counts, **backlog.note))
@@ -55,10 +55,14 @@ def count_reviews(warehouse: Warehouse, pattern: str = SCENT_PATTERN, start: dat
     return tally.outcome("daily_counts", table.upsert(sums, **backlog.note))
 
 
-def count_new_days(
-    warehouse: Warehouse, reviews: DataFrame, pattern: str = SCENT_PATTERN, start: date = START_DATE
-) -> Outcome:
-    """Append to ``counts_by_load`` the days after each product's last counted day. Stored days never change."""
+def count_new_days(warehouse: Warehouse, pattern: str = SCENT_PATTERN, start: date = START_DATE) -> Outcome:
+    """Append to ``counts_by_load`` the days after each product's last counted day. Stored days never change.
+
+    A run reads the saved marks, and only the review batches that no earlier run has seen.
+    """
     table = warehouse.table("counts_by_load").create()
-    marks = stored_marks(table.read(), PRODUCT, "review_date")
-    return Outcome(table.append(new_daily_counts(reviews, marks, pattern, start)))
+    backlog = Backlog.of(table, warehouse.table("reviews"))
+    if not backlog.batches:
+        return Outcome(0)
+    new_days = new_daily_counts(backlog.rows(), current_marks(warehouse, "counts_by_load"), pattern, start)
+    return Outcome(table.append(new_days, **backlog.note))

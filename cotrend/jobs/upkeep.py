@@ -1,9 +1,15 @@
-"""Occasional jobs on the stored tables: resetting and screening them."""
+"""Occasional jobs on the stored tables: resetting, screening and repairing them."""
 
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.jobs.outcome import Outcome, Tally
-from cotrend.operators.quality import REASONS, screen_rows
+from cotrend.jobs.weekly import derive_tables
+from cotrend.operators.quality import REASONS, mark_reloads, reloaded_reviews, screen_rows
+from cotrend.sources.folders import materialize, scratch_scope
 from cotrend.sources.warehouse import CORE_TABLES, LOADED_TABLES, Warehouse
 
 
@@ -26,3 +32,20 @@ def quarantine_rows(warehouse: Warehouse, name: str, strict: bool = False) -> Ou
     tally = Tally(rejected, **{reason: F.col("reason") == reason for reason in REASONS})
     warehouse.table(f"rejected_{name}").replace(tally.rows)
     return tally.outcome(name, written)
+
+
+@scratch_scope()
+def undo_reloads(
+    warehouse: Warehouse, products: DataFrame, start: date = START_DATE, pattern: str = SCENT_PATTERN
+) -> dict[str, Outcome]:
+    """Take the reviews that were loaded again out of the review table, and correct the tables derived from it.
+
+    The removed rows are reported as ``reloaded``. The derived tables notice by themselves that the
+    reviews were rewritten, so a repair that was stopped is finished by the next one, or by the next run.
+    """
+    table, outcome = warehouse.table("reviews"), Outcome(0)
+    repeats = materialize(reloaded_reviews(table.read(), start))
+    if not repeats.isEmpty():
+        tally = Tally(mark_reloads(table.read(), repeats), reloaded=F.col("reloaded"))
+        outcome = tally.outcome("reviews", table.replace(tally.rows.where("NOT reloaded")))
+    return {"reviews": outcome, **derive_tables(warehouse, products, start, pattern)}

@@ -32,12 +32,6 @@ def with_marks(
     return salted_join(rows, marks, keys, spread_by, "left").withColumn("mark", F.greatest("mark", F.lit(start)))
 
 
-def days_after_marks(days: DataFrame, marks: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Of one row per series and day, those strictly after the series' mark, if it has one."""
-    marked = days.join(marks, list(keys), "left")
-    return marked.where(F.col("mark").isNull() | (F.col(day) > F.col("mark"))).drop("mark")
-
-
 def admit_in_order(offers: DataFrame, keys: Sequence[str], day: str, arrival: Sequence[str]) -> DataFrame:
     """The offers that loading in ``arrival`` order stores, given one offer per series, day and arrival.
 

@@ -61,6 +61,24 @@ def case_series_profile(cases: DataFrame, start: date = START_DATE) -> DataFrame
     )
 
 
+def reloaded_reviews(reviews: DataFrame, start: date = START_DATE) -> DataFrame:
+    """The product, date, text ``digest`` and ``first_load`` of each dated review that more than one load stored."""
+    dated = reviews.where(F.col("review").isNotNull() & (strict_date(F.col("review_date")) > start))
+    texts = dated.groupBy("product_id", "review_date", fingerprint(F.col("review")).alias("digest"))
+    loads = texts.agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
+    return loads.where("first_load < last_load").drop("last_load")
+
+
+def mark_reloads(reviews: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add whether a row is ``reloaded``, given the ``reloaded_reviews``.
+
+    Copies within a review's first load are not, since different people can write the same.
+    """
+    digested = reviews.withColumn("digest", fingerprint(F.col("review")))
+    marked = salted_join(digested, repeats, ["product_id", "review_date", "digest"], ["loaded_at"], "left")
+    return marked.select(*reviews.columns, F.expr("(loaded_at > first_load) IS TRUE AS reloaded"))
+
+
 def review_load_profile(reviews: DataFrame, start: date = START_DATE) -> DataFrame:
     """Per product, how many stored rows are bad, early, reloaded, repeated, late or timely.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cotrend.defaults import SCENT_PATTERN, SCENT_WORDS, START_DATE
 from cotrend.functions.text import denies_scent, has_content, mentions, remove_emoji, strip_text
 from cotrend.operators.columns import computed_once, dated_after
-from cotrend.operators.marks import admit_in_order, days_after_marks
+from cotrend.operators.marks import admit_in_order, with_marks
 
 PRODUCT = ("product_id",)
 
@@ -54,8 +54,9 @@ def new_daily_counts(
     reviews: DataFrame, marks: DataFrame, pattern: str = SCENT_PATTERN, start: date = START_DATE
 ) -> DataFrame:
     """The days that counting one load after another adds. Each day is counted by a single load."""
-    loads = daily_counts(reviews, pattern, start, keys=[*PRODUCT, "loaded_at"])
-    return days_after_marks(admit_in_order(loads, PRODUCT, "review_date", ["loaded_at"]), marks, PRODUCT, "review_date")
+    after_marks = with_marks(reviews, marks, PRODUCT, ["review_date"], start).where("review_date > string(mark)")
+    loads = daily_counts(after_marks, pattern, start, keys=[*PRODUCT, "loaded_at"])
+    return admit_in_order(loads, PRODUCT, "review_date", ["loaded_at"])
 
 
 def daily_denials(reviews: DataFrame, start: date = START_DATE) -> DataFrame:

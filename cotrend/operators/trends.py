@@ -143,6 +143,7 @@ def nowcast_backtest(weekly: DataFrame, min_examples: int = 20, keys: Sequence[s
 
 
 def nowcast_errors(backtest: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
-    """Each series' mean absolute error for both estimates of ``nowcast_backtest``."""
-    errors = [F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("baseline", "nowcast")]
-    return backtest.groupBy(*keys).agg(F.count("*").alias("weeks"), *errors)
+    """Each series' mean absolute error for both estimates of a backtest, over the ``weeks`` that have both."""
+    actual = F.when(F.expr("baseline IS NOT NULL AND nowcast IS NOT NULL"), F.col("actual"))
+    errors = [F.avg(F.abs(F.col(name) - actual)).alias(f"{name}_error") for name in ("baseline", "nowcast")]
+    return backtest.groupBy(*keys).agg(F.count(actual).alias("weeks"), *errors)

@@ -101,6 +101,7 @@ def most_influential_week(
 ) -> DataFrame:
     """The week of each series without which its coefficient would change most, and ``coeff_without`` it.
 
+    A week without which there would be no coefficient at all comes first, with a null ``coeff_without``.
     Each week's terms are taken out of the series' sums. These are exact integers, since subtracting
     one huge week from a floating-point sum would leave only noise.
     """
@@ -113,7 +114,7 @@ def most_influential_week(
         .withColumn("correlation_coeff", coefficient)
         .withColumns({name: F.col(name) - term for name, term in terms.items()})
         .select(*keys, "week", "correlation_coeff", coefficient.alias("coeff_without"))
-        .where("coeff_without IS NOT NULL")
+        .where("correlation_coeff IS NOT NULL")
     )
     change = for_ranking(F.expr("abs(coeff_without - correlation_coeff)"))
-    return top_per_group(tried, keys, [change.desc(), "week"], 1).drop("position")
+    return top_per_group(tried, keys, [change.desc_nulls_first(), "week"], 1).drop("position")

@@ -121,6 +121,13 @@ def product_calendars(
     return salted_join(members, calendars(weeks, area_keys), area_keys, keys)
 
 
+def touched_products(products: DataFrame, own: DataFrame, areas: DataFrame) -> DataFrame:
+    """The id and area of the products that are among ``own``, or whose area is among ``areas``."""
+    placed = products.select(*PRODUCT, *AREA)
+    by_area = salted_join(placed, areas.select(*AREA).distinct(), AREA, PRODUCT)
+    return placed.join(own.select(*PRODUCT).distinct(), list(PRODUCT)).unionByName(by_area).distinct()
+
+
 def align(calendar: DataFrame, weekdays: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per series and week of its ``calendar``, summing ``by_weekday`` counts over the reported days.
 
@@ -163,11 +170,12 @@ def reviews_in_weeks(reviews: DataFrame, weeks: DataFrame, products: DataFrame,
 
     This suits work that multiplies rows, such as splitting text into words: it can follow the join.
     """
-    by_week = F.map_from_entries(F.collect_list(F.struct("week", F.struct(*weeks.columns)))).alias("by_week")
+    # An area's weeks are unbroken, so a week's place among them follows from its date.
+    by_week = F.sort_array(F.collect_list(F.struct("week", *weeks.drop("week").columns))).alias("by_week")
     lookups = salted_join(products.select(*PRODUCT, *AREA), weeks.groupBy(*AREA).agg(by_week), AREA, PRODUCT)
     dated = dated_after(reviews.select(*PRODUCT, "review_date", "review"), "review_date", start)
     placed = salted_join(dated, lookups, PRODUCT, ["review_date"]).where("review IS NOT NULL")
-    found = computed_once(placed, found=F.col("by_week")[week_of("review_date")])
+    found = computed_once(placed, found=F.expr("get(by_week, int(floor(datediff(review_date, by_week[0].week) / 7)))"))
     return found.where("getbit(found.reported_days, weekday(review_date)) = 1").select("review", "found.*")
 
 

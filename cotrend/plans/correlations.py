@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotrend.jobs.nowcast import backtest_nowcast
 from cotrend.operators import correlation, neighbours, trends, uncertainty, weekly
 from cotrend.operators.cases import AREA, repaired_cases
 from cotrend.operators.reviews import COUNTS, daily_denials, sum_by
@@ -66,17 +67,20 @@ def case_wave_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.case_waves(area_weeks(Inputs(spark, data_dir)))
 
 
+def _backtest(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    return backtest_nowcast(Warehouse.scratch(inputs), area_weeks(inputs))
+
+
 def case_nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether flagged reviews improve an estimate of the week's cases. Each area's errors go to ``nowcast_errors``."""
-    inputs = Inputs(spark, data_dir)
-    backtest = materialize(trends.nowcast_backtest(area_weeks(inputs)))
-    Warehouse.scratch(inputs).table("nowcast_errors").replace(trends.nowcast_errors(backtest))
-    return backtest
+    """Week by week, whether flagged reviews improve an estimate of the cases. ``nowcast_error_by_area`` sums it up."""
+    estimates, _ = _backtest(Inputs(spark, data_dir))
+    return estimates
 
 
 def nowcast_error_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's mean absolute error of the nowcast and of its baseline: where the reviews earn their keep."""
-    return trends.nowcast_errors(trends.nowcast_backtest(area_weeks(Inputs(spark, data_dir))))
+    _, errors = _backtest(Inputs(spark, data_dir))
+    return errors
 
 
 def most_influential_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,8 +126,9 @@ FROM sums WHERE n >= 20
 """
 
 NOWCAST_ERROR_BY_AREA = f"""
-SELECT area_id, count(*) AS weeks,
-       avg(abs(baseline - actual)) AS baseline_error, avg(abs(nowcast - actual)) AS nowcast_error
+SELECT area_id, count(baseline + nowcast) AS weeks,
+       avg(abs(baseline - actual)) FILTER (nowcast IS NOT NULL) AS baseline_error,
+       avg(abs(nowcast - actual)) FILTER (baseline IS NOT NULL) AS nowcast_error
 FROM ({CASE_NOWCAST_BACKTEST}) GROUP BY ALL
 """
 
@@ -137,8 +138,10 @@ WITH points AS ({PRODUCT_SERIES}), tried AS (
            {pearson('p.x', 'p.y', 'FILTER (p.week <> s.week)')} AS coeff_without
     FROM points s JOIN points p USING (product_id) GROUP BY ALL
 )
-SELECT * FROM tried WHERE coeff_without IS NOT NULL
-WINDOW by_change AS (PARTITION BY product_id ORDER BY round(abs(coeff_without - correlation_coeff), 9) DESC, week)
+SELECT * FROM tried WHERE correlation_coeff IS NOT NULL
+WINDOW by_change AS (
+    PARTITION BY product_id ORDER BY round(abs(coeff_without - correlation_coeff), 9) DESC NULLS FIRST, week
+)
 QUALIFY row_number() OVER by_change = 1
 """
 

@@ -1,17 +1,21 @@
 """Queries that build, publish and report on the weekly correlation table."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cotrend.defaults import START_DATE
-from cotrend.jobs.weekly import correlate_reviews, refresh_weekly, run_weekly, store_weekly
+from cotrend.jobs.delivery import export_manifest, export_tables, send_weekly_changes
+from cotrend.jobs.upkeep import undo_reloads
+from cotrend.jobs.weekly import correlate_reviews, derive_tables, refresh_weekly, run_weekly, store_weekly
 from cotrend.operators import correlation, reports, restatement
 from cotrend.operators.reviews import flag_reviews
 from cotrend.plans.shared import product_weeks
 from cotrend.sources.database import Database
+from cotrend.sources.folders import scratch_folder
 from cotrend.sources.inputs import Inputs
-from cotrend.sources.warehouse import Warehouse
+from cotrend.sources.warehouse import CORE_TABLES, Warehouse
 
 LAST_REFRESH = date(2022, 2, 1)
 QUARTER_STARTS = tuple(date(2020 + quarter // 4, 1 + 3 * (quarter % 4), 1) for quarter in range(1, 9))
@@ -56,6 +60,38 @@ def weekly_table_via_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read("weekly_correlation", split_by="product_id")
 
 
+def _before_the_landings(inputs: Inputs) -> Warehouse:
+    """The weekly job's four tables, as they stand without the landed responses and pages."""
+    warehouse = Warehouse.scratch(inputs, *CORE_TABLES)
+    derive_tables(warehouse, inputs.read("products"))
+    return warehouse
+
+
+def send_changes_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new database table with the weekly rows, run the weekly job, send its changes, and read it all back."""
+    warehouse = _before_the_landings(Inputs(spark, data_dir))
+    database, table = Database.from_settings(spark), f"weekly_{uuid.uuid4().hex[:16]}"
+    send_weekly_changes(warehouse, database, table)
+    run_weekly(spark, data_dir, warehouse.root)
+    send_weekly_changes(warehouse, database, table)
+    return database.read(table, split_by="product_id")
+
+
+def export_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the four tables after a second run as plain Parquet, and return the monthly totals of those files."""
+    warehouse = _before_the_landings(Inputs(spark, data_dir))
+    run_weekly(spark, data_dir, warehouse.root)
+    return export_manifest(spark, export_tables(warehouse, scratch_folder(spark)))
+
+
+def undo_review_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the stored tables after reviews were loaded again, and return the review table."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _before_the_landings(inputs)
+    undo_reloads(warehouse, inputs.read("products"))
+    return warehouse.table("reviews").read()
+
+
 def report_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's two curves for each product, oldest week first."""
     return reports.weekly_series(weekly_correlation(spark, data_dir))

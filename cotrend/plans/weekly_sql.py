@@ -50,3 +50,10 @@ SELECT product_id, strftime(w.week, '%Y-%m-%d') AS week,
        (row_number() OVER (PARTITION BY product_id ORDER BY w.week DESC))::INT AS position, correlation_coeff
 FROM ({WEEKLY_CORRELATION}) w
 """
+
+REVIEWS_WITHOUT_RELOADS = """
+SELECT * FROM reviews
+QUALIFY (review IS NOT NULL AND review_date > '2020-01-01' AND length(review_date) = 10
+         AND review_date = strftime(try_cast(review_date AS DATE), '%Y-%m-%d')
+         AND loaded_at > min(loaded_at) OVER (PARTITION BY product_id, review_date, review)) IS NOT TRUE
+"""

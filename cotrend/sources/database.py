@@ -1,17 +1,22 @@
-"""Publishing tables to a relational database over JDBC, and reading them back."""
+"""Sending rows to a relational database over JDBC, and reading them back.
+
+Spark's tasks write to a staging table in parallel. One transaction then moves the rows to their
+table, so its readers see all of a delivery or none of it, and a stopped one is simply repeated.
+"""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotrend.sources.folders import materialize, runs_locally
+from cotrend.sources.folders import materialize, runs_locally, scratch_scope
 
 log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.cotrend.jdbc."
-PUBLISH_ATTEMPTS = 3
+STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -44,11 +49,20 @@ class Database:
         """The result of a query that the database runs, over one connection."""
         return self.spark.read.format("jdbc").options(**self.options, query=sql).load()
 
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
+    def bounds(self, table: str, column: str) -> tuple:
+        """The lowest and the highest value of a column; both null if it has none."""
+        quoted = self._quoted(column)
+        return self.query(f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}").first()
+
     def read(self, table: str, split_by: str) -> DataFrame:
         """A whole table, read over several connections that each take a range of the column ``split_by``."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        quoted = dialect.quoteIdentifier(split_by)
-        low, high = self.query(f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}").first()
+        low, high = self.bounds(table, split_by)
         reader = self.spark.read.format("jdbc").options(**{"fetchsize": 10_000, **self.options}, dbtable=table)
         if low is not None:
             reader = reader.options(
@@ -56,19 +70,67 @@ class Database:
             )
         return reader.load()
 
-    def publish(self, rows: DataFrame, table: str) -> int:
-        """Make ``table`` hold exactly ``rows``, matched by column name. It is created if absent.
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"batchsize": 10_000, **self.options, "numPartitions": self.connections}
+        rows.write.format("jdbc").options(**options, dbtable=table).mode(mode).save()
 
-        Each task commits its own rows, so one that is retried after its commit would store them
-        twice. The stored rows are therefore counted, and published again if the count is off.
-        """
-        rows = materialize(rows)
-        expected = rows.count()
-        options = {"batchsize": 10_000, **self.options, "truncate": True, "numPartitions": self.connections}
-        for _ in range(PUBLISH_ATTEMPTS):
-            rows.write.format("jdbc").options(**options, dbtable=table).mode("overwrite").save()
-            stored = self.query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0]
+    def _transaction(self, *statements: str) -> None:
+        jvm = self.spark._jvm
+        options = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
+        connection = self._dialect().createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _stage(self, rows: DataFrame, expected: int, staging: str) -> None:
+        """Each task commits its own rows, so one that is retried would store them twice. The count shows that."""
+        for _ in range(STAGING_ATTEMPTS):
+            self._save(rows, staging, "overwrite")
+            stored = self.query(f"SELECT COUNT(*) AS stored_rows FROM {staging}").first()[0]
             if stored == expected:
-                return expected
-            log.warning("%s holds %d rows instead of %d", table, stored, expected)
-        raise RuntimeError(f"Could not publish exactly {expected} rows to {table}")
+                return
+            log.warning("%s holds %d rows instead of %d", staging, stored, expected)
+        raise RuntimeError(f"Could not stage exactly {expected} rows in {staging}")
+
+    @scratch_scope()
+    def _deliver(self, rows: DataFrame, table: str, *first: str) -> int:
+        """Run the statements ``first``, in which ``{staging}`` is the table of the new rows, and insert those."""
+        rows = materialize(rows)
+        count, staging = rows.count(), f"staging_{uuid.uuid4().hex[:16]}"
+        columns = ", ".join(map(self._quoted, rows.columns))
+        self.create(table, rows)
+        self.create(staging, rows)
+        try:
+            self._stage(rows, count, staging)
+            insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+            self._transaction(*[statement.format(staging=staging) for statement in first], insert)
+        finally:
+            self._transaction(f"DROP TABLE {staging}")
+        log.info("%s: sent %d rows", table, count)
+        return count
+
+    def create(self, table: str, like: DataFrame) -> None:
+        """Create a table with the columns of ``like``, unless it exists."""
+        self._save(like.limit(0), table, "ignore")
+
+    def append(self, rows: DataFrame, table: str) -> int:
+        """Add ``rows`` to ``table`` by column name, and return their number. The table is created if absent."""
+        return self._deliver(rows, table)
+
+    def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> int:
+        """``append`` in place of the rows that have the same ``key``."""
+        key = [self._quoted(column) for column in key]
+        same_key = " AND ".join(f"{{staging}}.{column} = {table}.{column}" for column in key)
+        index = f"CREATE UNIQUE INDEX {{staging}}_key ON {{staging}} ({', '.join(key)})"
+        delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {{staging}} WHERE {same_key})"
+        return self._deliver(rows, table, index, delete)
+
+    def publish(self, rows: DataFrame, table: str) -> int:
+        """``append`` in place of all rows."""
+        return self._deliver(rows, table, f"DELETE FROM {table}")

@@ -38,6 +38,11 @@ class Folder:
         """The bytes in a file, or in all files below a subfolder; 0 if it is absent."""
         return self._files.getContentSummary(self._at(name)).getLength() if self.has(name) else 0
 
+    def extent(self) -> str:
+        """How many files and bytes lie at the folder's path, which may also be that of a single file."""
+        summary = self._files.getContentSummary(self._at(""))
+        return f"{summary.getFileCount()} files of {summary.getLength()} bytes"
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -53,6 +58,12 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a subfolder a name that is not taken yet."""
+        self._files.mkdirs(self._at(new_name).getParent())
+        if self.has(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Cannot rename {self.path}/{name} to {new_name}")
+
     def make(self, name: str) -> None:
         """Make a subfolder that must not exist yet."""
         if self.has(name):
@@ -139,7 +150,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def release(*frames: DataFrame) -> None:
-    """Free the files of frames that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    """Free the files of frames that ``materialize`` returned and that nothing will read again. Others stay."""
     for rows in frames:
         if rows in _FOLDER_OF:
             _FOLDER_OF[rows].remove()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotrend.sources.folders import Folder, materialize
+from cotrend.sources.folders import Folder, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,8 @@ class Table:
         else:
             rows = self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         if notes and notes[0].get("history"):
+            if (extent := Folder(self.spark, notes[0]["history"]).extent()) != notes[0].get("extent", extent):
+                raise RuntimeError(f"The history {notes[0]['history']} had {notes[0]['extent']} and now has {extent}")
             history = self.spark.read.schema(self.schema).parquet(notes[0]["history"])
             rows = rows.unionByName(history.withColumn("batch", F.lit(notes[0]["batch"])))
         return rows
@@ -103,7 +105,7 @@ class Table:
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder.path}/{batch}", mode="append")
         count = written.get["rows"]
-        if not count and mode != "replace":
+        if not count and not note and mode != "replace":
             self.folder.undo(batch)
         log.info("%s: %s of %d rows", self.folder.path, mode, count)
         return count
@@ -112,9 +114,10 @@ class Table:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
     def create(self, history: str | None = None) -> "Table":
-        """Create the table if it is absent. It starts with the Parquet data at ``history``, read in place."""
+        """Create the table if it is absent. It starts with the Parquet data at ``history``, which must not change."""
         if not self.exists():
-            self._write("create", None, history=history and Folder(self.spark, history).absolute())
+            files = history and Folder(self.spark, history)
+            self._write("create", None, history=files and files.absolute(), extent=files and files.extent())
         return self
 
     def drop(self) -> None:
@@ -140,31 +143,29 @@ class Table:
             self.compact()
         return self._write("append" if self.is_blank() else "upsert", rows, **note)
 
-    def merge(self, rows: DataFrame) -> int:
-        """Upsert those of ``rows`` that the table does not already hold."""
-        if self.is_blank():
-            return self.append(rows)
-        whole_row = F.struct(*self.schema.names)
-        stored = self.read().select(whole_row.alias("stored"))
-        return self.upsert(self._conformed(rows).join(stored, whole_row == F.col("stored"), "left_anti"))
+    @scratch_scope()
+    def sync(self, rows: DataFrame, within: DataFrame | None = None, **note) -> int:
+        """Make the table equal ``rows``, writing only what changed unless some key has to go.
 
-    def sync(self, rows: DataFrame) -> int:
-        """Make the table equal ``rows``, writing only what changed unless some key has to go."""
+        ``within`` confines this to the stored rows that match it in all its columns.
+        """
         if self.is_blank():
-            return self.append(rows)
+            return self.append(rows, **note)
         key, whole_row = F.struct(*self.key).alias("key"), F.struct(*self.schema.names)
-        stored = self.read().select(key, whole_row.alias("stored"))
-        both = self._conformed(rows).select(key, whole_row.alias("fresh")).join(stored, "key", "full")
+        stored = self.read() if within is None else self.read().join(within, within.columns, "left_semi")
+        fresh = self._conformed(rows).select(key, whole_row.alias("fresh"))
+        both = fresh.join(stored.select(key, whole_row.alias("stored")), "key", "full")
         differences = materialize(both.where("fresh IS DISTINCT FROM stored").drop("stored"))
         changed = differences.where("fresh IS NOT NULL").select("fresh.*")
         if differences.where("fresh IS NULL").isEmpty():
-            return self.upsert(changed)
-        return self.replace(stored.join(differences, "key", "left_anti").select("stored.*").unionByName(changed))
+            return self.upsert(changed, **note)
+        untouched = self.read().select("*", key).join(differences, "key", "left_anti").drop("key")
+        return self.replace(untouched.unionByName(changed), **note)
 
     def compact(self) -> int:
         """Rewrite the table as one batch, which speeds up reads and ends its reliance on ``history``."""
         rows, newest = self.read(), self.batches()[-1]
-        kept = {name: value for name, value in newest.items() if name not in ("batch", "mode", "history")}
+        kept = {name: value for name, value in newest.items() if name not in ("batch", "mode", "history", "extent")}
         return self.replace(rows, **kept)
 
     def superseded(self) -> list[str]:

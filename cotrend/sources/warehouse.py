@@ -21,6 +21,14 @@ LOADED_TABLES = {
     "reviews": ("product_id", "review_date", "review"),
 }
 
+# The tables that only grow, each with the column from which its marks follow. These are saved in <name>_marks.
+MARKED_DAYS = {
+    "daily_cases": "obs_date",
+    "reviews": "review_date",
+    "counts_by_load": "review_date",
+    "live_new_cases": "obs_date",
+}
+
 # Each table's schema and, if it has one, its key.
 TABLES = {
     "daily_cases": (SCHEMAS["daily_cases"], ()),
@@ -31,8 +39,11 @@ TABLES = {
         " correlation_coeff double",
         ("product_id", "week"),
     ),
+    "product_areas": ("product_id bigint, area_id bigint", ("product_id",)),
     "daily_cases_marks": ("area_id bigint, mark date", ("area_id",)),
     "reviews_marks": ("product_id bigint, mark date", ("product_id",)),
+    "counts_by_load_marks": ("product_id bigint, mark date", ("product_id",)),
+    "live_new_cases_marks": ("area_id bigint, mark date, number_of_cases bigint", ("area_id",)),
     "counts_by_load": (f"{_COUNTS}, loaded_at timestamp_ntz", _PRODUCT_DAY),
     "case_revisions": (
         "area_id bigint, obs_date date, version int, number_of_cases bigint,"
@@ -44,13 +55,16 @@ TABLES = {
     "rejected_daily_cases": (f"{SCHEMAS['daily_cases']}, reason string", ()),
     "rejected_reviews": (f"{SCHEMAS['reviews']}, reason string", ()),
     "rejected_payloads": (f"{SCHEMAS['case_payloads']}, verdict string", ("payload_id",)),
-    "complaint_model": ("term string, weight double", ()),
+    "complaint_model": ("slot int, weight double", ()),
     "scored_reviews": ("product_id bigint, review_date date, review string, probability double, predicted boolean", ()),
     "classified_correlation": (
         "area_id bigint, week date, num_negative_reviews bigint, num_complaints bigint,"
         " number_of_cases_weekly bigint, correlation_coeff double",
         ("area_id", "week"),
     ),
+    "nowcast_backtest": (
+        "area_id bigint, week date, actual bigint, baseline double, nowcast double", ("area_id", "week")
+    ),
     "nowcast_errors": ("area_id bigint, weeks bigint, baseline_error double, nowcast_error double", ("area_id",)),
     "live_daily_counts": (f"{_COUNTS}, last_loaded_at timestamp_ntz", _PRODUCT_DAY),
     "live_new_cases": (

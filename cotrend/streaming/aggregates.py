@@ -16,8 +16,7 @@ from cotrend.jobs.outcome import Outcome
 from cotrend.operators import weekly
 from cotrend.operators.correlation import expanding
 from cotrend.operators.reviews import COUNTS, FLAGGED, PRODUCT, flag_reviews
-from cotrend.operators.skew import salted_join
-from cotrend.sources.folders import materialize
+from cotrend.sources.folders import materialize, scratch_scope
 from cotrend.sources.tables import Table
 from cotrend.sources.warehouse import Warehouse
 from cotrend.streaming.runs import run_available
@@ -45,13 +44,6 @@ def _week_summaries(reviews: DataFrame, cases: DataFrame, pattern: str, start: d
     return rows.groupBy("product_id", "area_id", "week").agg(*weekly.weekday_sums([FLAGGED]), *weekly.edge_aggregates())
 
 
-def _touched_products(changed: DataFrame, products: DataFrame) -> DataFrame:
-    """The products whose own summaries changed, or those of their area."""
-    placed = products.where("area_id IS NOT NULL").select("product_id", "area_id")
-    by_area = salted_join(placed, changed.select("area_id").distinct(), ["area_id"], PRODUCT)
-    return materialize(placed.join(changed, "product_id", "left_semi").unionByName(by_area).distinct())
-
-
 def stream_weekly(
     warehouse: Warehouse,
     reviews: DataFrame,
@@ -70,15 +62,19 @@ def stream_weekly(
     path = f"{warehouse.root}/_streams/week_summaries-{table.generation()}"
     stored = Table(warehouse.spark, path, summaries.schema.simpleString(), ["product_id", "area_id", "week"]).create()
 
+    @scratch_scope()
     def store(_: Warehouse, changed: DataFrame) -> Outcome:
         if not stored.upsert(changed):
             return Outcome(0)
-        written = stored.read_batches(stored.batches()[-1:])
-        touched = products if table.is_blank() else _touched_products(written, products)
-        current = stored.read()
-        weeks = weekly.weeks_from_edges(current.where("area_id IS NOT NULL"), start)
-        calendar = weekly.product_calendars(weeks, touched)
-        rows = weekly.align(calendar, current.where("product_id IS NOT NULL"), PRODUCT, [FLAGGED])
-        return Outcome(table.merge(expanding(rows)))
+        edges, counts = (stored.read().where(F.col(key).isNotNull()) for key in ("area_id", "product_id"))
+        touched = products
+        if not table.is_blank():
+            written = stored.read_batches(stored.batches()[-1:])
+            touched = materialize(weekly.touched_products(products, written, written))
+            edges = edges.join(touched.select("area_id").distinct(), "area_id", "left_semi")
+            counts = counts.join(touched, "product_id", "left_semi")
+        calendar = weekly.product_calendars(weekly.weeks_from_edges(edges, start), touched)
+        rows = expanding(weekly.align(calendar, counts, PRODUCT, [FLAGGED]))
+        return Outcome(table.sync(rows, within=touched.select(*PRODUCT)))
 
     return run_available(summaries, warehouse, "weekly_correlation", store, "update")

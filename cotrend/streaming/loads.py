@@ -8,11 +8,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.jobs.cases import load_cases
 from cotrend.jobs.outcome import Outcome
+from cotrend.jobs.progress import current_marks
 from cotrend.jobs.reviews import count_reviews, load_reviews
 from cotrend.jobs.weekly import update_weekly
 from cotrend.operators.cases import continue_new_cases
@@ -38,10 +38,8 @@ def stream_new_cases(warehouse: Warehouse, cases: DataFrame, start: date = START
     """Append each newly reported day, with its increase, to ``live_new_cases`` exactly once."""
 
     def store(batch_warehouse: Warehouse, batch: DataFrame) -> Outcome:
-        table = batch_warehouse.table("live_new_cases")
-        last = table.read().groupBy("area_id")
-        last = last.agg(F.max("obs_date").alias("mark"), F.max_by("number_of_cases", "obs_date").alias("last_total"))
-        return Outcome(table.append(continue_new_cases(batch, last, start)))
+        last = current_marks(batch_warehouse, "live_new_cases").withColumnRenamed("number_of_cases", "last_total")
+        return Outcome(batch_warehouse.table("live_new_cases").append(continue_new_cases(batch, last, start)))
 
     return run_available(cases, warehouse, "live_new_cases", store)
 

@@ -23,7 +23,7 @@ def cotrend(spark, capsys, awkward_dir, tmp_path):
     return run
 
 
-def test_run_then_report_query_publish_and_reset(cotrend):
+def test_run_then_report_query_publish_and_reset(cotrend, tmp_path):
     written = json.loads(cotrend("run {inputs} {warehouse} --start 2021-01-01"))["weekly_correlation"]["written"]
     assert "correlation_coeff" in cotrend("report current {warehouse}")
     count = (
@@ -33,6 +33,9 @@ def test_run_then_report_query_publish_and_reset(cotrend):
     assert f" {written}|" in cotrend(*count)
     assert json.loads(cotrend("compact weekly_correlation {warehouse}"))["written"] == written
     assert json.loads(cotrend("publish {warehouse}")) == {"written": written}
+    assert json.loads(cotrend("send daily_cases {warehouse}"))["written"]
+    assert "control_total" in cotrend("export reviews {warehouse} --target", str(tmp_path / "export"))
+    assert "nowcast_error" in cotrend("backtest {inputs} {warehouse}")
     assert json.loads(cotrend("reset weekly_correlation {warehouse}")) == ["weekly_correlation"]
     assert " 0|" in cotrend(*count)
 

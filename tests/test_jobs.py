@@ -1,12 +1,14 @@
 """Jobs over several runs: resuming, repeating, stopping and resetting."""
 
 import json
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
 
 from cotrend.jobs import cases, reviews, upkeep, weekly
 from cotrend.jobs.outcome import Outcome
+from cotrend.operators.correlation import weekly_correlation
 from cotrend.operators.restatement import loaded_before
 from cotrend.operators.reviews import flag_reviews
 from cotrend.plans import cases_sql, reviews_sql, shared_sql
@@ -19,6 +21,7 @@ from tests.support import (
     day,
     files_under,
     frame,
+    input_rows,
     moment,
     rows_of,
     sql_rows,
@@ -127,10 +130,10 @@ def test_daily_counts_start_over_when_their_basis_changes(spark, warehouse):
 
 def test_counting_by_marks_resumes_from_the_stored_days(warehouse, inputs):
     stored = inputs.read("reviews")
-    written = [
-        reviews.count_new_days(warehouse, part).written
-        for part in (stored.where(loaded_before(day("2021-01-01"))), stored, stored)
-    ]
+    table, early, written = warehouse.table("reviews").create(), loaded_before(day("2021-01-01")), []
+    for part in (stored.where(early), stored.where(~early), stored):
+        table.append(part)
+        written.append(reviews.count_new_days(warehouse).written)
     assert written[0] and written[1] and not written[2]
     assert_matches_sql(warehouse.table("counts_by_load").read(), inputs.folder, reviews_sql.INCREMENTAL_KEYWORD_COUNTS)
 
@@ -183,6 +186,61 @@ def test_a_rerun_in_a_new_session_changes_no_file(spark, finished, inputs):
     assert files_under(warehouse.root) == before
 
 
+@pytest.fixture
+def copy(finished, warehouse) -> Warehouse:
+    """A copy of the finished warehouse, for tests that change it."""
+    shutil.copytree(finished[0].root, warehouse.root)
+    return warehouse
+
+
+def test_a_rerun_without_new_input_parses_and_derives_nothing(spark, finished, inputs, monkeypatch):
+    for step in ("load_cases", "load_reviews", "store_weekly"):
+        monkeypatch.setattr(weekly, step, lambda *_, **__: pytest.fail("Nothing is new"))
+    assert list(weekly.run_weekly(spark, inputs.folder, finished[0].root).values()) == [Outcome(0)] * 4
+
+
+def test_only_touched_products_are_derived_again(spark, copy, inputs, monkeypatch):
+    products, table = inputs.read("products"), copy.table("weekly_correlation")
+    area_of = dict(products.select("product_id", "area_id").collect())
+    product, week = table.read().select("product_id", "week").orderBy("product_id", "week").collect()[30]
+    area, later = area_of[product], moment("2023-01-09")
+    derived, store = [], weekly.store_weekly
+
+    def record(table, counts, totals, touched, *more, **options):
+        derived.append({row.product_id for row in touched.collect()})
+        return store(table, counts, totals, touched, *more, **options)
+
+    monkeypatch.setattr(weekly, "store_weekly", record)
+    copy.table("reviews").append(frame(spark, "reviews", [(product, str(week), "no scent", later)]))
+    weekly.derive_tables(copy, products)
+    copy.table("daily_cases").append(frame(spark, "daily_cases", [(area, "2023-01-02", 10**6, later)]))
+    weekly.derive_tables(copy, products)
+    moved = products.selectExpr("product_id", f"if(product_id = {product}, NULL, area_id) AS area_id")
+    weekly.derive_tables(copy, moved)
+
+    assert derived == [{product}, {key for key in area_of if area_of[key] == area}, {product}]
+    counts, totals = copy.table("daily_counts").read(), copy.table("daily_cases").read()
+    assert_rows(table.read(), weekly_correlation(counts, totals, moved))
+
+
+def test_a_stopped_repair_is_finished_by_the_next(warehouse, inputs, tmp_path, monkeypatch):
+    warehouse.create_tables(inputs, *CORE_TABLES)
+    products = inputs.read("products")
+    weekly.derive_tables(warehouse, products)
+    with monkeypatch.context() as patch:
+        patch.setattr(upkeep, "derive_tables", lambda *_: {})
+        removed = upkeep.undo_reloads(warehouse, products)["reviews"].set_aside["reloaded"]
+    assert [(removed,)] == sql_rows(
+        inputs.folder, f"SELECT sum(reloaded_rows) FROM ({reviews_sql.REVIEW_LOAD_QUALITY})"
+    )
+    assert upkeep.undo_reloads(warehouse, products)["reviews"] == Outcome(0)
+
+    others = {name: input_rows(inputs.folder, name) for name in ("daily_cases", "products")}
+    repaired = write_inputs(tmp_path / "repaired", reviews=rows_of(warehouse.table("reviews").read()), **others)
+    assert_matches_sql(warehouse.table("daily_counts").read(), repaired, shared_sql.DAILY_KEYWORD_COUNTS)
+    assert_matches_sql(warehouse.table("weekly_correlation").read(), repaired, shared_sql.WEEKLY_CORRELATION)
+
+
 @pytest.mark.parametrize("name", CORE_TABLES)
 def test_a_run_stopped_while_writing_ends_like_an_unbroken_one(spark, finished, inputs, warehouse, monkeypatch, name):
     write = Table._write

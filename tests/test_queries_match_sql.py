@@ -53,6 +53,7 @@ STATEMENTS = {
     weekly.weekly_table_via_database: shared_sql.WEEKLY_CORRELATION,
     weekly.refresh_weekly_correlation: weekly_sql.REFRESH_WEEKLY_CORRELATION,
     weekly.correlation_as_known: weekly_sql.CORRELATION_AS_KNOWN,
+    weekly.undo_review_reloads: weekly_sql.REVIEWS_WITHOUT_RELOADS,
     weekly.report_weekly_series: weekly_sql.REPORT_WEEKLY_SERIES,
     weekly.report_current_correlation: weekly_sql.REPORT_CURRENT_CORRELATION,
     weekly.report_correlation_history: weekly_sql.REPORT_CORRELATION_HISTORY,
