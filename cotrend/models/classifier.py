@@ -1,13 +1,16 @@
 """Which reviews really complain of a missing scent, learned from readers' verdicts.
 
-The model is a sparse logistic regression on words and word pairs, fitted by Spark ML. Only the terms
-that earn a weight are kept, so it is a small readable table and scores with plain column expressions.
+The model is a sparse logistic regression on words and word pairs, fitted by Spark ML. Every term is
+hashed into one of a fixed number of slots, so none is dropped and the model's size is bounded.
 """
 
-import json
+import warnings
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -16,61 +19,77 @@ from pyspark.sql import functions as F
 
 from cotrend.functions.text import mentions, word_pairs, words
 from cotrend.operators.columns import computed_once
-from cotrend.sources.folders import materialize
+from cotrend.sources.folders import materialize, scratch_scope
 
 # Verdicts on earlier reviews train the model; the others are held out to judge it.
 HOLDOUT_START = date(2021, 7, 1)
 
-# The vocabulary is this many of the commonest terms, which bounds the size of the model.
-MAX_TERMS = 2**16
+SLOTS = 2**20
+MAX_ITERATIONS = 100
+TOLERANCE = 1e-2
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
+def _with_slots(reviews: DataFrame) -> DataFrame:
+    """The reviews that have text, with the distinct ``slots`` of their terms."""
     split = computed_once(reviews.where("review IS NOT NULL"), words=words(F.col("review")))
-    return split.withColumn("terms", F.concat("words", word_pairs(F.col("words"))))
+    slots = F.transform(F.concat("words", word_pairs(F.col("words"))), lambda term: F.pmod(F.hash(term), SLOTS))
+    return split.withColumn("slots", F.array_distinct(slots))
 
 
 @dataclass(frozen=True)
 class ComplaintModel:
-    """The log-odds of a complaint are the intercept plus the weights of the distinct terms of a review."""
+    """The log-odds of a complaint are the intercept plus the weights of the slots of a review's terms."""
 
     intercept: float
-    weights: dict[str, float]
+    weights: dict[int, float]
 
     @classmethod
+    @scratch_scope()
     def train(cls, labelled: DataFrame, before: date = HOLDOUT_START, penalty: float = 0.01) -> "ComplaintModel":
-        """Fit the model to the verdicts on reviews dated before ``before``."""
-        judged = labelled.where(F.col("review_date") < before).where("no_scent IS NOT NULL")
-        examples = _with_terms(judged).selectExpr("terms", "double(no_scent) AS label")
-        # One blank example of each verdict acts as a prior, so that there is a model even without any verdicts.
-        prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("array('') AS terms", "double(id) AS label")
+        """Fit the model to the verdicts on reviews dated before ``before``. A fit that stops early raises a warning."""
+        judged = labelled.where(F.col("review_date") < before).select("review", "no_scent").dropna()
+        # The same text with each verdict acts as a prior, so that there is a model even without any verdicts.
+        prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("'a'", "boolean(id)")
+        examples = _with_slots(judged.union(prior)).selectExpr(
+            "cast(slots AS array<string>)", "double(no_scent) AS label"
+        )
+        # The vectorizer has room for all slots. It only spares the optimizer those that no review fills.
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=2, binary=True),
-            LogisticRegression(regParam=penalty, elasticNetParam=0.8, maxIter=15),
+            CountVectorizer(inputCol="slots", outputCol="features", vocabSize=SLOTS),
+            LogisticRegression(regParam=penalty, elasticNetParam=0.8, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
         ]
-        vectorizer, regression = Pipeline(stages=stages).fit(materialize(examples.unionByName(prior))).stages
+        vectorizer, regression = Pipeline(stages=stages).fit(materialize(examples)).stages
+        if regression.summary.totalIterations >= MAX_ITERATIONS:
+            warnings.warn(
+                f"The complaint model has not converged in {MAX_ITERATIONS} steps", RuntimeWarning, stacklevel=2
+            )
         fitted = zip(vectorizer.vocabulary, regression.coefficients.toArray().tolist())
         # Sums over tasks differ in their last bits from run to run; six places keep reruns identical.
-        return cls(round(regression.intercept, 6), {term: round(weight, 6) for term, weight in fitted if weight})
+        return cls(round(regression.intercept, 6), {int(slot): round(weight, 6) for slot, weight in fitted if weight})
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "ComplaintModel":
         """The model that ``to_rows`` gave."""
-        weights = dict(rows.limit(MAX_TERMS + 1).collect())
+        weights = dict(rows.collect())
         return cls(weights.pop(None), weights)
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
-        """One ``(term, weight)`` row per term, and one without a term for the intercept."""
-        entries = [{"term": term, "weight": weight} for term, weight in [(None, self.intercept), *self.weights.items()]]
-        rows = F.from_json(F.lit(json.dumps(entries)), "array<struct<term: string, weight: double>>")
-        return spark.range(1, numPartitions=1).select(F.inline(rows))
+        """One ``(slot, weight)`` row per slot that has a weight, and one without a slot for the intercept."""
+        slots = pa.array([None, *self.weights], pa.int32())
+        return spark.createDataFrame(pa.table({"slot": slots, "weight": [self.intercept, *self.weights.values()]}))
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """The reviews that have text, with the ``probability`` of a complaint and whether one is ``predicted``."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
-        known = F.array_distinct(F.filter("terms", lambda term: term.isin(*self.weights)))
-        log_odds = F.aggregate(known, F.lit(self.intercept), lambda total, term: total + weights[term])
-        scored = computed_once(_with_terms(reviews), probability=1 / (1 + F.exp(-log_odds)))
+        weights = np.zeros(SLOTS)
+        weights[list(self.weights)] = list(self.weights.values())
+
+        @F.arrow_udf("double")
+        def weigh(slots: pa.Array) -> pa.Array:
+            sums = np.bincount(pc.list_parent_indices(slots), weights[slots.flatten().to_numpy()], len(slots))
+            return pa.array(sums, pa.float64())
+
+        log_odds = self.intercept + weigh("slots")
+        scored = _with_slots(reviews).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
         return scored.select(*reviews.columns, "probability", (F.col("probability") >= 0.5).alias("predicted"))
 
 

@@ -1,10 +1,15 @@
-"""K-means over unit curves.
+"""K-means over unit curves, seeded from all of them by k-means|| (Bahmani et al., 2012).
 
-One run of k-means often settles far from the best split, so many short runs compete on a bounded
-sample, and only the winner is refined on all curves. Every choice is seeded by the data, so reruns agree.
+A few passes draw curves by their squared distance from those drawn before, so a rare shape is found
+however many common ones surround it. Every curve is then summed into the cell of its nearest draw.
+One run of k-means often settles far from the best split, so many short runs compete on these few
+hundred cell means, and the winner is refined on all curves. Every choice is seeded by the data, so
+reruns agree.
 """
 
+import warnings
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +19,14 @@ from pyspark.sql import functions as F
 from cotrend.models.curves import as_arrays, as_matrix
 from cotrend.sources.folders import materialize
 
-SAMPLE_SIZE = 2_048
-TRIAL_TASKS = 8
-TRIALS_PER_TASK = 16
+SEEDING_PASSES = 4
+DRAWS_PER_PASS = 96
+TRIALS = 128
 MAX_PASSES = 100
 
+# Curves within this squared distance are the same but for rounding.
+SAME_CURVE = 1e-14
+
 # Refinement stops once no more than this share of the curves would change cluster.
 UNSETTLED_SHARE = 0.01
 
@@ -68,30 +76,38 @@ def _trial(curves: np.ndarray, weights: np.ndarray, clusters: int, rng: np.rando
     return centres
 
 
-def _best_start(curves: DataFrame, clusters: int, sample_size: int) -> np.ndarray | None:
-    """The best centres that the trials find on a sample of the distinct curves, weighted by their copies."""
-    shape = F.transform("curve", lambda value: F.floor(value * 1e7 + 0.5))
-    draw = F.xxhash64("id") / 2.0**64 + 0.5
-    distinct = curves.groupBy(shape).agg(
-        F.min(draw).alias("draw"), F.count("*").alias("copies"), F.min("curve").alias("curve")
-    )
-    sample = distinct.select("draw", "copies", "curve").orderBy("draw").limit(sample_size)
-
-    def compete(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
-        points, copies = as_matrix(rows["curve"]), rows["copies"].to_numpy()
-        drawn_share = rows["draw"][-1].as_py() if len(points) == sample_size else 1.0
-        weights = copies / (1 - (1 - drawn_share) ** copies)
-        rng = np.random.default_rng(rows["task"][0].as_py())
-        trials = [_trial(points, weights, clusters, rng) for _ in range(TRIALS_PER_TASK)]
-        costs = [weights @ _gaps(points, centres) for centres in trials]
-        return pa.table({"cost": [round(min(costs), 9)], "centres": [trials[np.argmin(costs)].tolist()]})
-
-    task = F.explode(F.sequence(F.lit(1), F.lit(TRIAL_TASKS)))
-    tasks = sample.withColumn("task", task).repartition(TRIAL_TASKS, "task")
-    results = tasks.groupBy("task").applyInArrow(compete, "cost double, centres array<array<double>>")
-    best = results.orderBy("cost", "centres").first()
-    return best and np.array(best["centres"])
+def _draw(curves: DataFrame, known: list[np.ndarray], seed: int, draws: int) -> list[np.ndarray]:
+    """Draw curves without replacement, with chances in proportion to their squared distance from the ``known``."""
+    centres = np.array(known)
+
+    @F.arrow_udf("double")
+    def gap(column: pa.Array) -> pa.Array:
+        return pa.array(_gaps(as_matrix(column), centres))
+
+    weighed = curves.withColumn("gap", gap("curve") if known else F.lit(1.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 12) + 0.5) / 2.0**52
+    wait = F.when(F.col("gap") > SAME_CURVE, -F.log(uniform) / F.col("gap"))
+    first = weighed.orderBy(wait.asc_nulls_last(), "id").limit(draws).collect()
+    return [np.array(row.curve) for row in first if row.gap > SAME_CURVE]
+
+
+def _best_start(curves: DataFrame, clusters: int, draws: int) -> np.ndarray | None:
+    """The best centres that the trials find for the means of the cells, weighted by their sizes."""
+    known = []
+    for passes in count(1):
+        drawn = _draw(curves, known, passes, draws)
+        for curve in drawn:
+            if not known or np.square(known - curve).sum(axis=1).min() > SAME_CURVE:
+                known.append(curve)
+        if len(drawn) < draws or (passes >= SEEDING_PASSES and len(known) >= clusters):
+            break
+    if not known:
+        return None
+    _, _, sizes, _, _, values = map(np.array, zip(*_cluster_totals(curves, np.array(known), np.array(known))))
+    means, weights = values.reshape(-1, len(known[0])), sizes[:: len(known[0])].astype(float)
+    rng = np.random.default_rng(0)
+    trials = [_trial(means, weights, clusters, rng) for _ in range(TRIALS)]
+    return min(trials, key=lambda centres: round(weights @ _gaps(means, centres), 9))
 
 
 def _cluster_totals(curves: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list:
@@ -120,32 +136,38 @@ def _cluster_totals(curves: DataFrame, centres: np.ndarray, previous: np.ndarray
     return sorted(totals.collect())
 
 
-def cluster_curves(curves: DataFrame, clusters: int = 6, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def cluster_curves(
+    curves: DataFrame, weeks: int | None = None, clusters: int = 6, draws_per_pass: int = DRAWS_PER_PASS
+) -> DataFrame:
     """Each unit curve's ``cluster_id``, the smallest id in its cluster, and its ``distance`` from the cluster's mean.
 
-    The distance is the squared Euclidean one between curves scaled to standard deviation 1.
+    The distance is the squared Euclidean one between curves of that many ``weeks``, by default one for
+    each coordinate, scaled to standard deviation 1. Clusters that have not settled raise a warning.
     """
     curves = materialize(curves)
-    centres = _best_start(curves, clusters, sample_size)
+    centres = _best_start(curves, clusters, draws_per_pass)
     if centres is None:
         return curves.selectExpr("id", "id AS cluster_id", "0d AS distance")
 
-    weeks = centres.shape[1]
-    proposed = centres
+    length = centres.shape[1]
+    proposed, settled = centres, False
     for passes in range(MAX_PASSES):
         _, _, sizes, gained, smallest, values = map(np.array, zip(*_cluster_totals(curves, proposed, centres)))
-        if values.size < centres.size or (passes and gained.sum() <= UNSETTLED_SHARE * sizes.sum()):
+        settled = passes > 0 and gained.sum() <= UNSETTLED_SHARE * sizes.sum()
+        if settled or (passes and values.size < centres.size):
             break
-        centres, names, means = proposed, smallest[::weeks], values.reshape(centres.shape)
-        if np.allclose(means, centres, rtol=0, atol=1e-12):
+        centres, names, means = proposed, smallest[::length], values.reshape(centres.shape)
+        if settled := np.allclose(means, centres, rtol=0, atol=1e-12):
             break
         proposed = means
+    if not settled:
+        warnings.warn(f"The clusters have not settled after {passes + 1} passes", RuntimeWarning, stacklevel=2)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = as_matrix(batch["curve"])
             nearest = _nearest(points, centres)
-            distances = weeks * np.square(points - means[nearest]).sum(axis=1)
+            distances = (weeks or length) * np.square(points - means[nearest]).sum(axis=1)
             yield pa.record_batch({"id": batch["id"], "cluster_id": names[nearest], "distance": distances})
 
     return curves.mapInArrow(assign, "id bigint, cluster_id bigint, distance double")

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from cotrend.defaults import START_DATE
 from cotrend.operators.cases import valid_totals
+from cotrend.sources.folders import materialize
+
+MATRIX_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,51 @@ class Grid:
         last_day = valid_totals(cases, start).agg(F.max("obs_date")).first()[0] or start
         return cls(first_week, max((last_day - first_week).days // 7 + 1, 1))
 
+    def series(self, weekly: DataFrame, key: str, measure: str) -> DataFrame:
+        """Each series' ``id``, the ``places`` and ``values`` of its weeks that are not 0, and their ``total``."""
+        place = F.floor(F.datediff("week", F.lit(self.first_week)) / 7)
+        points = weekly.select(F.col(key).alias("id"), place.alias("places"), F.col(measure).alias("values"))
+        series = points.where(F.col("places").between(0, self.weeks - 1) & (F.col("values") != 0)).groupBy("id")
+        gathered = series.agg(
+            F.collect_list(F.struct("places", "values")).alias("points"), F.sum("values").alias("total")
+        )
+        return gathered.select("id", "points.places", "points.values", "total")
+
+    def unit_curves(self, *sets: DataFrame) -> list[DataFrame]:
+        """For each set of ``series``, the ``id`` and ``curve`` of those that vary, scaled to mean 0 and length 1.
+
+        The dot product of two curves is their Pearson coefficient over the whole grid. The weeks in
+        which every series is 0 share one coordinate, weighted so that no product or distance changes.
+        A stray date in the far future therefore adds one coordinate, not thousands of years of them.
+        """
+        sets = [materialize(series) for series in sets]
+        places = reduce(DataFrame.union, sets).select(F.explode("places")).distinct()
+        busy, weeks = np.sort(places.toArrow()[0].to_numpy()), self.weeks
+        spans = np.append(np.ones(len(busy)), weeks - len(busy))
+
+        def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_blocks(batches, len(spans)):
+                curves = np.zeros((batch.num_rows, len(spans)))
+                rows = np.repeat(np.arange(batch.num_rows), batch["places"].value_lengths())
+                curves[rows, np.searchsorted(busy, batch["places"].flatten())] = batch["values"].flatten()
+                varying = np.ptp(curves[:, spans > 0], axis=1) > 0
+                curves = (curves[varying] - curves[varying].sum(axis=1, keepdims=True) / weeks) * np.sqrt(spans)
+                curves /= np.linalg.norm(curves, axis=1, keepdims=True)
+                yield pa.record_batch({"id": batch["id"].filter(varying), "curve": as_arrays(curves)})
+
+        return [series.mapInArrow(scale, "id bigint, curve array<double>") for series in sets]
+
+
+def rows_per_matrix(columns: int) -> int:
+    return max(MATRIX_BYTES // (8 * columns), 1)
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that a matrix with that many columns for each row fits into ``MATRIX_BYTES``."""
+    rows = rows_per_matrix(columns)
+    for batch in batches:
+        yield from (batch.slice(first, rows) for first in range(0, batch.num_rows, rows))
+
 
 def as_matrix(curves: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with one row each."""
@@ -37,29 +86,3 @@ def as_matrix(curves: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def as_arrays(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
-def unit_curves(weekly: DataFrame, key: str, measure: str, grid: Grid, min_total: int | None = None) -> DataFrame:
-    """Each series' ``id`` and ``curve``, scaled to mean 0 and length 1.
-
-    The dot product of two such curves is their Pearson coefficient. Weeks without a row count as 0.
-    Series that are constant on the grid, or sum to less than ``min_total`` there, are left out.
-    """
-    place = F.floor(F.datediff("week", F.lit(grid.first_week)) / 7)
-    points = weekly.select(F.col(key).alias("id"), place.alias("place"), F.col(measure).alias("value"))
-    series = points.where(F.col("place").between(0, grid.weeks - 1)).groupBy("id")
-    series = series.agg(F.collect_list(F.struct("place", "value")).alias("points"), F.sum("value").alias("total"))
-    if min_total is not None:
-        series = series.where(F.col("total") >= min_total)
-
-    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            curves = np.zeros((batch.num_rows, grid.weeks))
-            rows = np.repeat(np.arange(batch.num_rows), batch["place"].value_lengths())
-            curves[rows, batch["place"].flatten()] = batch["value"].flatten()
-            varying = np.ptp(curves, axis=1) > 0
-            curves = curves[varying] - curves[varying].mean(axis=1, keepdims=True)
-            curves /= np.linalg.norm(curves, axis=1, keepdims=True)
-            yield pa.record_batch({"id": batch["id"].filter(varying), "curve": as_arrays(curves)})
-
-    return series.select("id", "points.place", "points.value").mapInArrow(scale, "id bigint, curve array<double>")

@@ -2,17 +2,21 @@
 
 A word is described by the slots that it fills, the two words before it and the two after it, each
 weighted by positive pointwise mutual information. Words are compared with the keywords only,
-through the slots that they share, and never with each other.
+through the slots that they share, and never with each other. A keyword of several words, or a sign
+such as $, fills slots like any word.
 """
 
-from pyspark.sql import DataFrame, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotrend.operators.columns import computed_once
 from cotrend.operators.skew import salted_join
-from cotrend.sources.folders import materialize
+from cotrend.sources.folders import materialize, scratch_scope
+
+log = logging.getLogger(__name__)
 
-MIN_USES = 2
 MIN_SYNONYM_USES = 20
 
 # A synonym needs this cosine on both of its sides.
@@ -25,26 +29,48 @@ MIN_MISSPELLING_FIT = 0.5
 MIN_TOPIC_SHARE = 2 / 3
 
 
-def _slot_counts(reviews: DataFrame) -> DataFrame:
-    """How often each word fills each slot. All numbers count as one neighbour, and no slot spans two sentences."""
-    text = F.regexp_replace(F.concat(F.lit("."), F.lower("review"), F.lit(".")), "[.!?]+", "..")
-    tokens = F.regexp_extract_all(F.regexp_replace(text, "[0-9]+", "0"), F.lit(r"\p{L}++|[0.]"), 0)
+def _tokens(text: Column) -> Column:
+    """Words and signs. All numbers are the token 0, and two full stops stand at each end of a sentence."""
+    text = F.regexp_replace(F.concat(F.lit("."), F.lower(text), F.lit(".")), "[.!?]+", "..")
+    return F.regexp_extract_all(F.regexp_replace(text, "[0-9]+", "0"), F.lit(r"\p{L}++|[0.%\p{Sc}]"), 0)
+
+
+def _listed_keywords(topic_keywords: DataFrame) -> DataFrame:
+    """Each topic's keywords, with the ``form`` that they take among the tokens of a review."""
+    keywords = topic_keywords.where("keyword != ''").select("topic", F.lower("keyword").alias("keyword")).distinct()
+    return keywords.withColumn("form", F.array_join(F.array_remove(_tokens(F.col("keyword")), "."), " "))
+
+
+def _slot_counts(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
+    """How often each word, and each keyword of several words, fills each slot. No slot spans two sentences."""
+    parts = F.split("form", " ")
+    phrases = keywords.select(parts[0].alias("word"), "form", F.size(parts).alias("length"))
+    phrases = phrases.where("length > 1").distinct()
+    longest = phrases.agg(F.max("length")).first()[0] or 1
+    split = computed_once(reviews, tokens=_tokens(F.col("review")))
+    places = split.select("tokens", F.posexplode("tokens").alias("place", "word"))
+    uses = places.where("word NOT IN ('0', '.')").selectExpr(
+        "word", f"slice(tokens, place - 1, {longest + 4}) AS around"
+    )
+    phrase_starts = salted_join(uses, phrases, ["word"], ["around"])
+    phrase_uses = phrase_starts.where("array_join(slice(around, 3, length), ' ') = form")
+    sides = "stack(2, -1, around[1], around[0], 1, around[length + 2], around[length + 3]) AS (side, near, far)"
     return (
-        computed_once(reviews, tokens=tokens)
-        .select("tokens", F.posexplode("tokens").alias("place", "word"))
-        .where("word NOT IN ('0', '.')")
-        .withColumn("side", F.explode(F.lit([-1, 1])))
-        .groupBy("word", "side", F.expr("tokens[place + side] AS near"), F.expr("tokens[place + 2 * side] AS far"))
+        uses.withColumn("length", F.lit(1))
+        .union(phrase_uses.select("form", "around", "length"))
+        .selectExpr("word", sides)
+        .groupBy("word", "side", "near", "far")
         .count()
         .selectExpr("word", "side", "concat_ws(' ', side, near, far) AS slot", "near != '.' AS telling", "count")
     )
 
 
-def word_profiles(reviews: DataFrame) -> DataFrame:
+def word_profiles(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
     """One row per word and slot that it fills more often than chance, with its ``weight`` and the word's ``uses``."""
-    counts = materialize(_slot_counts(reviews))
-    per_word = counts.groupBy("word").agg(F.expr("sum(count) DIV 2 AS uses")).where(F.col("uses") >= MIN_USES)
-    per_slot = counts.where("telling").groupBy("slot").agg(F.sum("count").alias("fills")).where(f"fills >= {MIN_USES}")
+    counts = materialize(_slot_counts(reviews, keywords))
+    per_word = counts.groupBy("word").agg(F.expr("sum(count) DIV 2 AS uses"))
+    # A slot that is filled only once cannot be shared.
+    per_slot = counts.where("telling").groupBy("slot").agg(F.sum("count").alias("fills")).where("fills > 1")
     all_uses = counts.select(F.sum("count") / 2).scalar()
     joined = salted_join(materialize(salted_join(counts, per_word, ["word"], ["slot"])), per_slot, ["slot"], ["word"])
     # The last factor discounts slots seen only once or twice, whose mutual information is mostly noise.
@@ -52,6 +78,14 @@ def word_profiles(reviews: DataFrame) -> DataFrame:
     return joined.select("word", "uses", "side", "slot", weight.alias("weight")).where("weight > 0")
 
 
+def _report_unused(keywords: DataFrame, profiles: DataFrame) -> None:
+    unused = keywords.join(profiles.selectExpr("word AS form").distinct(), "form", "left_anti")
+    for topic, keyword in unused.select("topic", "keyword").toLocalIterator():
+        log.warning(
+            "%s: the keyword %r suggests nothing, since no review uses it whole among other words", topic, keyword
+        )
+
+
 def _lookalikes(profiles: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each word that passes as a misspelling or a synonym of a keyword, with that ``similarity``."""
     sizes = profiles.groupBy("word", "side", "uses").agg(F.expr("sum(weight * weight) AS squares"))
@@ -83,16 +117,20 @@ def suggest_keywords(reviews: DataFrame, topic_keywords: DataFrame) -> DataFrame
     """Words that a topic's keywords do not catch yet but probably should, best first by ``position``.
 
     ``kind`` is 'misspelling' for a rarer word that is one edit from ``keyword`` and used in its place,
-    and 'synonym' for a word that is used much like it. Keywords of several words seed no suggestions.
+    and 'synonym' for a word that is used much like it. A keyword that the reviews never use is logged.
     """
-    keywords = topic_keywords.where("keyword != ''").select("topic", F.lower("keyword").alias("keyword")).distinct()
-    claims = _lookalikes(materialize(word_profiles(reviews)), keywords).join(keywords, "keyword")
+    keywords = _listed_keywords(topic_keywords)
+    with scratch_scope() as scope:
+        profiles = scope.keep(materialize(word_profiles(reviews, keywords)))
+    _report_unused(keywords, profiles)
+    alike = _lookalikes(profiles, keywords.selectExpr("form AS keyword")).withColumnRenamed("keyword", "form")
+    claims = alike.where(F.col("word").rlike(r"^\p{L}+$")).join(keywords, "form")
     share = F.sum("similarity") / F.sum(F.sum("similarity")).over(Window.partitionBy("word"))
     best = F.max(F.struct("similarity", "kind", "keyword"))
     by_topic = claims.groupBy("topic", "word", "uses").agg(share.alias("share"), best.alias("best"))
     clear = by_topic.where(F.col("share") >= MIN_TOPIC_SHARE)
-    listed = keywords.toDF("listed_topic", "listed")
-    new = clear.join(listed, F.expr("word = listed"), "left_anti")
+    listed = keywords.toDF("listed_topic", "listed", "listed_form")
+    new = clear.join(listed, F.expr("word = listed_form"), "left_anti")
     new = new.join(listed, F.expr("topic = listed_topic AND contains(word, listed)"), "left_anti")
     by_evidence = Window.partitionBy("topic").orderBy((F.col("best.similarity") * F.log1p("uses")).desc(), "word")
     position = F.row_number().over(by_evidence).alias("position")

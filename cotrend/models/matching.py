@@ -1,78 +1,93 @@
-"""For each curve, the best-correlated curve of another set, without comparing all pairs.
+"""For each curve, a curve of another set that correlates with it almost as well as any.
 
-The candidates are dealt into cells around a sample of pivot curves, and a query searches only the
-cells of its nearest pivots. How many cells that takes is measured rather than fixed: a bounded
-sample of queries is searched exactly, and the search widens until it serves nearly all of them.
+The candidates are dealt into cells around some of their own, the pivots. A cell's radius bounds how
+well any of its members can correlate with a query. Each query starts from its best pivot, and
+searches only the cells whose bound beats that by more than the tolerance. So the tolerance holds
+for every query, and no query's answer depends on the others.
+
+Neighbouring cells are packed into blocks, and a query travels once to each block that it needs.
 """
 
-import logging
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotrend.models.curves import as_arrays, as_matrix
+from cotrend.models.curves import as_matrix, in_blocks, rows_per_matrix
 from cotrend.operators.skew import shuffle_partitions
 from cotrend.sources.folders import materialize
 
-log = logging.getLogger(__name__)
-
-MAX_PIVOTS = 16_384
-AUDITED_QUERIES = 256
 CURVES_PER_BLOCK = 2_048
 
-# If this share of the audited queries is served, fewer than 90% of all being served is all but impossible.
-AUDIT_PASS_SHARE = 0.99
-
-
-def _sample(curves: DataFrame, count: int) -> np.ndarray:
-    return np.array([row["curve"] for row in curves.orderBy(F.xxhash64("id")).limit(count).collect()])
 
+@dataclass(frozen=True)
+class CellIndex:
+    """The pivots, which fit into one matrix of bounded size, and a few figures for the cell of each.
 
-def _pivots(candidates: DataFrame, total: int) -> np.ndarray:
-    """A sample without repeated curves. Each pivot then lies in its own cell, so no cell is empty."""
-    sample = _sample(candidates, min(2 * math.isqrt(total), MAX_PIVOTS))
-    first_twin = np.concatenate([(part @ sample.T > 1 - 1e-9).argmax(axis=1) for part in np.array_split(sample, 16)])
-    return sample[first_twin == np.arange(len(sample))]
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(first, CURVES_PER_BLOCK) for first in range(0, batch.num_rows, CURVES_PER_BLOCK))
-
+    The members of a cell take ``sizes`` consecutive seats from ``first_seats`` on, and each run of
+    ``block_size`` seats is a block.
+    """
 
-def _with_cells(curves: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
-    """Add ``cells``, the numbers of each curve's ``count`` nearest pivots."""
+    pivot_ids: np.ndarray
+    pivots: np.ndarray
+    radii: np.ndarray
+    first_seats: np.ndarray
+    sizes: np.ndarray
+    block_size: int
+
+    def plan(self, queries: DataFrame, tolerance: float) -> DataFrame:
+        """Add each query's best pivot as ``match``, their ``score``, and the ``blocks`` that could beat it."""
+        first_blocks = self.first_seats // self.block_size
+        last_blocks = (self.first_seats + self.sizes - 1) // self.block_size
+        block_count = last_blocks.max() + 1
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_blocks(batches, max(*self.pivots.shape, block_count)):
+                scores = (as_matrix(batch["curve"]) @ self.pivots.T).clip(-1, 1)
+                bounds = np.cos(np.maximum(np.arccos(scores) - self.radii, 0))
+                promising = bounds > scores.max(axis=1, keepdims=True) + tolerance
+                needed = np.zeros((block_count, batch.num_rows), bool)
+                for first, last, by_query in zip(first_blocks, last_blocks, promising.T):
+                    needed[first : last + 1] |= by_query
+                offsets = pa.array([0, *np.cumsum(needed.sum(axis=0))], pa.int32())
+                blocks = pa.ListArray.from_arrays(offsets, np.nonzero(needed.T)[1])
+                added = self.pivot_ids[scores.argmax(axis=1)], scores.max(axis=1), blocks
+                yield pa.record_batch([*batch.columns, *added], ["id", "curve", "match", "score", "blocks"])
+
+        return queries.mapInArrow(
+            choose, "id bigint, curve array<double>, match bigint, score double, blocks array<bigint>"
+        )
+
+
+def index_curves(candidates: DataFrame, curves_per_block: int = CURVES_PER_BLOCK) -> tuple[CellIndex, DataFrame]:
+    """The index of a materialized, non-empty set of unit curves, and every curve with its ``block``."""
+    total, length = candidates.agg(F.count("*"), F.max(F.size("curve"))).first()
+    drawn = candidates.orderBy(F.xxhash64("id")).limit(min(2 * math.isqrt(total), rows_per_matrix(length))).toArrow()
+    pivots = as_matrix(drawn["curve"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            scores = as_matrix(block["curve"]) @ pivots.value.T
-            yield block.append_column("cells", as_arrays(np.argpartition(scores, -count, axis=1)[:, -count:]))
-
-    return materialize(curves.mapInArrow(place, "id bigint, curve array<double>, cells array<bigint>"))
-
-
-def _cells_needed(audited: np.ndarray, candidates: DataFrame, pivots: np.ndarray, tolerance: float) -> int:
-    """The fewest cells, in powers of two, that bring nearly all audited queries within ``tolerance`` of their best."""
-    widths = 2 ** np.arange(math.ceil(math.log2(len(pivots))) + 1)
-    cell_ranks = np.argsort(np.argsort(-audited @ pivots.T, axis=1), axis=1).astype(np.int16)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(widths), len(audited)), -np.inf)
-        for block in _blocks(batches):
-            scores, ranks = audited @ as_matrix(block["curve"]).T, cell_ranks[:, as_matrix(block["cells"])[:, 0]]
-            best = np.maximum(best, [scores.max(axis=1, where=ranks < width, initial=-np.inf) for width in widths])
-        level, query = np.indices(best.shape).reshape(2, -1)
-        yield pa.record_batch({"query": query, "width": widths[level], "score": best.ravel()})
-
-    found = candidates.mapInArrow(search, "query bigint, width bigint, score double").groupBy("query", "width")
-    served = F.max("score") >= F.max(F.max("score")).over(Window.partitionBy("query")) - tolerance
-    shares = found.agg(served.cast("int").alias("served")).groupBy("width").avg("served").collect()
-    return min(len(pivots), *[width for width, share in shares if share >= AUDIT_PASS_SHARE])
+        for batch in in_blocks(batches, max(pivots.shape)):
+            scores = as_matrix(batch["curve"]) @ pivots.T
+            added = scores.argmax(axis=1), np.arccos(scores.max(axis=1).clip(-1, 1))
+            yield pa.record_batch([*batch.columns, *added], ["id", "curve", "cell", "angle"])
+
+    placed = materialize(candidates.mapInArrow(place, "id bigint, curve array<double>, cell bigint, angle double"))
+    summary = placed.groupBy("cell").agg(F.count("*"), F.max("angle")).toArrow().sort_by("cell")
+    landmarks = pivots[: math.isqrt(len(pivots))]
+    by_landmark = np.argsort((pivots[summary["cell"]] @ landmarks.T).argmax(axis=1), kind="stable")
+    cells, sizes, radii = (column.to_numpy()[by_landmark] for column in summary.columns)
+    block_size, first_seats = min(curves_per_block, rows_per_matrix(length)), np.cumsum(sizes) - sizes
+    index = CellIndex(drawn["id"].to_numpy()[cells], pivots[cells], radii, first_seats, sizes, block_size)
+
+    seating = candidates.sparkSession.createDataFrame(
+        pa.table({"cell": cells, "first_seat": first_seats, "size": sizes})
+    )
+    block = F.expr(f"(first_seat + pmod(xxhash64(id), size)) DIV {block_size}")
+    return index, placed.join(F.broadcast(seating), "cell").select("id", "curve", block.alias("block"))
 
 
 def _best_in_tile(tile: pa.Table) -> pa.Table:
@@ -90,33 +105,22 @@ def best_matches(
 ) -> DataFrame:
     """For each of the unit curves ``queries``, a ``match`` among ``candidates`` and their true ``correlation_coeff``.
 
-    For nearly all queries the coefficient is within ``tolerance`` of the best that any candidate gives.
+    The coefficient is within ``tolerance`` of the best that any candidate gives.
     """
-    queries, candidates = materialize(queries), materialize(candidates)
-    audited, total = _sample(queries, AUDITED_QUERIES), candidates.count()
-    if not len(audited) or not total:
-        return queries.limit(0).selectExpr("id", "id AS match", "0d AS correlation_coeff")
-
-    pivots = queries.sparkSession.sparkContext.broadcast(_pivots(candidates, total))
-    candidates = _with_cells(candidates, pivots, 1)
-    width = _cells_needed(audited, candidates, pivots.value, tolerance)
-    log.info("Searching %d of %d cells", width, len(pivots.value))
-
-    queries = _with_cells(queries, pivots, width)
-    members = queries.withColumn("is_query", F.lit(True)).unionByName(candidates.withColumn("is_query", F.lit(False)))
-    members = members.select("id", "curve", "is_query", F.explode("cells").alias("cell"))
-    # A crowded cell is cut into blocks on both sides. There are at most MAX_PIVOTS cells to broadcast.
-    sizes = members.groupBy("cell").agg(
-        F.ceil(F.count_if("is_query") / curves_per_block).alias("query_blocks"),
-        F.ceil(F.count_if(~F.col("is_query")) / curves_per_block).alias("candidate_blocks"),
-    )
-    tiles = (
-        members.join(F.broadcast(sizes.where("query_blocks > 0 AND candidate_blocks > 0")), "cell")
-        .withColumn("own", F.expr("pmod(xxhash64(id), if(is_query, query_blocks, candidate_blocks))"))
-        .withColumn("other", F.explode(F.expr("sequence(0, if(is_query, candidate_blocks, query_blocks) - 1)")))
-        .selectExpr("id", "curve", "is_query", "if(is_query, array(cell, own, other), array(cell, other, own)) AS tile")
-        .repartition(shuffle_partitions(members), "tile")
-    )
-    found = tiles.groupBy("tile").applyInArrow(_best_in_tile, "id bigint, match bigint, score double")
-    best = found.groupBy("id").agg(F.max(F.struct("score", "match")).alias("best"))
+    candidates = materialize(candidates)
+    if candidates.isEmpty():
+        return candidates.selectExpr("id", "id AS match", "0d AS correlation_coeff")
+    index, seated = index_curves(candidates, curves_per_block)
+    planned = materialize(index.plan(queries, tolerance))
+
+    # A block with many visitors meets them in several tiles.
+    visits = planned.select("id", "curve", F.explode("blocks").alias("block"))
+    crowds = visits.groupBy("block").agg(F.ceil(F.count("*") / index.block_size).alias("tiles"))
+    members = visits.withColumn("is_query", F.lit(True)).union(seated.withColumn("is_query", F.lit(False)))
+    tile = F.explode(F.expr("if(is_query, array(pmod(xxhash64(id), tiles)), sequence(0, tiles - 1))"))
+    tiles = members.join(crowds, "block").withColumn("tile", tile)
+    tiles = tiles.repartition(shuffle_partitions(members), "block", "tile")
+    found = tiles.groupBy("block", "tile").applyInArrow(_best_in_tile, "id bigint, match bigint, score double")
+    offers = found.union(planned.select(*found.columns))
+    best = offers.groupBy("id").agg(F.max(F.struct("score", "match")).alias("best"))
     return best.select("id", "best.match", F.col("best.score").alias("correlation_coeff"))

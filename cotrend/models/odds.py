@@ -11,6 +11,7 @@ from cotrend.operators.reviews import ALL_REVIEWS, FLAGGED, sum_by
 
 BINS_PER_UNIT = 2**14
 MAX_STEPS = 200
+LOG_INCIDENCE = "log1p(greatest(cases_per_100k, 0))"
 
 
 def fit_logistic(x: np.ndarray, outcome: np.ndarray, weight: np.ndarray) -> tuple[float, float] | tuple[None, None]:
@@ -36,9 +37,9 @@ def fit_logistic(x: np.ndarray, outcome: np.ndarray, weight: np.ndarray) -> tupl
         while loss(fitted + step) > tolerated:
             step /= 2
         fitted += step
-        if np.abs(step).max() < 1e-9:
-            break
-    return fitted[0] - fitted[1] * centre, fitted[1]
+        if np.abs(step).max() < 1e-9 * max(1, np.abs(fitted).max()):
+            return fitted[0] - fitted[1] * centre, fitted[1]
+    raise ArithmeticError(f"The logistic fit has not converged after {MAX_STEPS} steps")
 
 
 def _fit_category(bins: pa.Table) -> pa.Table:
@@ -58,6 +59,12 @@ def _fit_category(bins: pa.Table) -> pa.Table:
     )
 
 
+def listed_weeks(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """The weekly counts of each listed product, with its area and its category."""
+    listed = products.select("product_id", "area_id", F.coalesce("category", F.lit(UNKNOWN)).alias("category"))
+    return sum_by(counts, ["product_id", week_of("review_date").alias("week")]).join(listed, "product_id")
+
+
 def complaint_odds(counts: DataFrame, incidence: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the log-odds of a flagged review as a line in ``ln(1 + cases_per_100k)`` of its area and week.
 
@@ -65,14 +72,12 @@ def complaint_odds(counts: DataFrame, incidence: DataFrame, products: DataFrame)
     a logarithm and stays below 56, which bounds the bins that one task fits, however large the
     category. The error from binning is of the order of the squared bin width, 4e-9.
     """
-    listed = products.select("product_id", "area_id", F.coalesce("category", F.lit(UNKNOWN)).alias("category"))
-    weeks = sum_by(counts, ["product_id", week_of("review_date").alias("week")]).join(listed, "product_id")
     observed = (
-        sum_by(weeks, ["category", "area_id", "week"])
+        sum_by(listed_weeks(counts, products), ["category", "area_id", "week"])
         .join(incidence.where("cases_per_100k IS NOT NULL"), ["area_id", "week"])
         .selectExpr(
             "category",
-            "log1p(greatest(cases_per_100k, 0)) AS x",
+            f"{LOG_INCIDENCE} AS x",
             f"stack(2, true, {FLAGGED}, false, {ALL_REVIEWS} - {FLAGGED}) AS (outcome, count)",
         )
         .where("count > 0")

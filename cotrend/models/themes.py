@@ -1,13 +1,12 @@
 """Complaint themes found without keywords: communities of words that keep each other's company.
 
-Spark counts how often words stand close together in all reviews. What remains is a graph over a
-vocabulary of fixed size, which is split by modularity (Blondel et al., 2008). On texts as short as
-reviews this gives far more coherent themes than a topic model of whole documents.
+Spark counts how often words stand close together in all reviews, and splits that graph by
+modularity. Every word takes part, and the graph stays in DataFrames throughout. On texts as short
+as reviews this gives far more coherent themes than a topic model of whole documents.
 """
 
 from datetime import date
 
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,17 +14,18 @@ from pyspark.sql import functions as F
 from cotrend.defaults import START_DATE
 from cotrend.functions.text import words
 from cotrend.operators.columns import computed_once, dated_after
+from cotrend.operators.communities import communities
 from cotrend.operators.correlation import expanding
-from cotrend.operators.weekly import CASES, align, area_calendars, pool_by_area
-from cotrend.sources.folders import materialize
+from cotrend.operators.skew import salted_join, top_per_group
+from cotrend.operators.weekly import CASES, align, pool_by_area, product_calendars
+from cotrend.sources.folders import materialize, scratch_scope
 
 CLAUSE_ENDS = ".!?,;:()\n"
-VOCABULARY_SIZE = 1_024
-MIN_THEME_WORDS = 3
 LABEL_WORDS = 8
 
-# A word must take part in this share of all close pairs, which keeps out typos and rare names.
-MIN_WORD_SHARE = 1e-4
+# A theme has several words and recurs, unlike a fixed phrase or the rare words of a single review.
+MIN_THEME_WORDS = 3
+MIN_PAIRS_PER_WORD = 8
 
 
 def _close_pairs(reviews: DataFrame) -> DataFrame:
@@ -42,73 +42,39 @@ def _close_pairs(reviews: DataFrame) -> DataFrame:
     return pairs.where(~F.col("other").isin(*CLAUSE_ENDS) & F.expr("word != other")).groupBy("word", "other").count()
 
 
-def communities(weights: np.ndarray, resolution: float) -> np.ndarray:
-    """A community number for each node of a symmetric graph. A higher ``resolution`` gives smaller ones."""
-    shares = weights / weights.sum()
-    gains = shares - resolution * np.outer(shares.sum(axis=0), shares.sum(axis=0))
-    labels = np.arange(len(gains))
-    while True:
-        np.fill_diagonal(gains, 0)
-        groups, moved = np.arange(len(gains)), True
-        while moved:
-            moved = False
-            for node, row in enumerate(gains):
-                pull = np.bincount(groups, row, len(groups))
-                if pull.max() > pull[groups[node]] + 1e-12:
-                    groups[node], moved = pull.argmax(), True
-        names, groups = np.unique(groups, return_inverse=True)
-        if len(names) == len(gains):
-            return labels
-        membership = np.eye(len(names))[groups]
-        labels, gains = groups[labels], membership.T @ gains @ membership
-
+def discover_themes(reviews: DataFrame, resolution: float = 2.0) -> DataFrame:
+    """Each ``word`` of a theme, with the theme's commonest word as ``theme_id`` and its ``top_words``.
 
-def discover_themes(reviews: DataFrame, resolution: float = 2.0) -> list[list[str]]:
-    """The words of each theme, commonest first. No word is in two themes."""
-    pairs = materialize(_close_pairs(reviews))
-    degrees = pairs.select(F.explode(F.array("word", "other")).alias("word"), "count").groupBy("word").sum("count")
-    common = degrees.orderBy(F.desc("sum(count)"), "word").limit(VOCABULARY_SIZE).collect()
-    floor = MIN_WORD_SHARE * sum(degree for _, degree in common)
-    vocabulary = [word for word, degree in common if degree >= floor]
-    place = {word: number for number, word in enumerate(vocabulary)}
-
-    weights = np.zeros((len(vocabulary), len(vocabulary)))
-    for word, other, count in pairs.where(F.col("word").isin(vocabulary) & F.col("other").isin(vocabulary)).collect():
-        weights[place[word], place[other]] = count
-    if not weights.any():
-        return []
-    labels = communities(weights + weights.T, resolution)
-    themes = [[vocabulary[number] for number in np.flatnonzero(labels == label)] for label in dict.fromkeys(labels)]
-    return [theme for theme in themes if len(theme) >= MIN_THEME_WORDS]
+    No word is in two themes. A higher ``resolution`` gives smaller themes.
+    """
+    with scratch_scope() as scope:
+        members = communities(_close_pairs(reviews), resolution)
+        recurs = (F.count("*") >= MIN_THEME_WORDS) & (F.avg("degree") >= MIN_PAIRS_PER_WORD)
+        themes = members.groupBy("community").agg(recurs.alias("recurs")).where("recurs")
+        leading = top_per_group(members, ["community"], [F.desc("degree"), "node"], LABEL_WORDS).groupBy("community")
+        labels = leading.agg(F.sort_array(F.collect_list(F.struct("position", "node")))["node"].alias("label"))
+        labelled = salted_join(members, labels.join(themes, "community", "left_semi"), ["community"], ["node"])
+        named = labelled.selectExpr("node AS word", "label[0] AS theme_id", "array_join(label, ' ') AS top_words")
+        return scope.keep(materialize(named))
 
 
 def track_themes(
-    themes: list[list[str]], reviews: DataFrame, weeks: DataFrame, products: DataFrame, start: date = START_DATE
+    themes: DataFrame, reviews: DataFrame, weeks: DataFrame, products: DataFrame, start: date = START_DATE
 ) -> DataFrame:
     """Per area, theme and week, the theme's share of all theme words used, and its correlation with cases so far.
 
-    Weeks in which an area's reviews use no theme word have no share and are left out of the coefficient.
+    An area has rows for the themes that its reviews ever use. Weeks in which they use no theme word
+    have no share and are left out of the coefficient.
     """
-    numbers = F.lit(themes).cast("array<array<string>>")
-    listed = reviews.sparkSession.range(1).select(F.posexplode(numbers).alias("theme_id", "words"))
-    vocabulary = F.broadcast(listed.select("theme_id", F.explode("words").alias("word")))
+    theme = ["theme_id", "top_words"]
     dated = dated_after(reviews.where("review IS NOT NULL"), "review_date", start)
     used = dated.select("product_id", "review_date", F.explode(words(F.col("review"))).alias("word"))
-    days = used.join(vocabulary, "word").groupBy("product_id", "review_date", "theme_id")
-    daily = days.agg(F.count("*").alias("mentions"))
-    mentions = pool_by_area(daily, products, ["mentions"], ["theme_id"])
+    days = salted_join(used, themes, ["word"], ["product_id"]).groupBy("product_id", "review_date", *theme)
+    mentions = materialize(pool_by_area(days.agg(F.count("*").alias("mentions")), products, ["mentions"], theme))
 
-    series = ["area_id", "theme_id"]
-    names = F.lit([" ".join(theme[:LABEL_WORDS]) for theme in themes]).cast("array<string>")
-    calendar = area_calendars(weeks, products).select("*", F.posexplode(names).alias("theme_id", "top_words"))
+    series = ["area_id", *theme]
+    calendar = product_calendars(weeks, mentions.select(*series).distinct(), series)
     share = F.try_divide("mentions", F.sum("mentions").over(Window.partitionBy("area_id", "week")))
-    shares = align(calendar, mentions, series, ["mentions"]).repartition("area_id").withColumn("theme_share", share)
-    return expanding(shares, series, x="theme_share").select(
-        *series,
-        F.get(names, "theme_id").alias("top_words"),
-        "week",
-        "mentions",
-        "theme_share",
-        CASES,
-        "correlation_coeff",
-    )
+    shares = align(calendar, mentions, series, ["mentions"]).withColumn("theme_share", share)
+    columns = *series, "week", "mentions", "theme_share", CASES, "correlation_coeff"
+    return expanding(shares, series, x="theme_share").select(*columns)

@@ -51,6 +51,34 @@ def frequent_phrases(
     )
 
 
+def standardized_weeks(weeks: DataFrame) -> DataFrame:
+    """``case_weeks`` with the area's number of ``weeks`` and the ``z_score`` of the cases, null if constant."""
+    area = Window.partitionBy("area_id")
+    return weeks.select(
+        "area_id",
+        "week",
+        "reported_days",
+        F.count("*").over(area).alias("weeks"),
+        F.try_divide(F.col(CASES) - F.avg(CASES).over(area), F.stddev_pop(CASES).over(area)).alias("z_score"),
+    )
+
+
+def correlate_uses(weekly: DataFrame, key: str) -> DataFrame:
+    """Per area and ``key``, the sum of the ``uses`` in some of its ``standardized_weeks``, and their coefficient.
+
+    Weeks without a use add nothing to the sums that the coefficient is built from, so they need no row.
+    """
+    sums = weekly.groupBy("area_id", key, "weeks").agg(
+        F.sum("uses").alias("num_reviews"),
+        F.expr("sum(uses * z_score) AS products"),
+        F.expr("sum(double(uses) * uses) AS squares"),
+        F.expr("max(uses) AS most"),
+    )
+    coefficient = F.expr("greatest(-1, least(1, products / sqrt(weeks * squares - double(num_reviews) * num_reviews)))")
+    both_vary = F.expr("products IS NOT NULL AND most * weeks > num_reviews")
+    return sums.select("area_id", key, "num_reviews", F.when(both_vary, coefficient).alias("correlation_coeff"))
+
+
 def best_tracking_terms(
     reviews: DataFrame,
     weeks: DataFrame,
@@ -59,34 +87,13 @@ def best_tracking_terms(
     min_reviews: int = 20,
     start: date = START_DATE,
 ) -> DataFrame:
-    """Per area, the words whose weekly number of reviews correlates best with its ``case_weeks``.
-
-    Weeks without a word add nothing to the sums that its coefficient is built from, so the grid of
-    words by weeks is never filled in.
-    """
-    area = Window.partitionBy("area_id")
-    cases = weeks.select(
-        "area_id",
-        "week",
-        "reported_days",
-        F.count("*").over(area).alias("weeks"),
-        F.try_divide(F.col(CASES) - F.avg(CASES).over(area), F.stddev_pop(CASES).over(area)).alias("z_score"),
-    ).where("z_score IS NOT NULL")
-    terms = (
-        reviews_in_weeks(reviews, cases, products, start)
+    """Per area, the words whose weekly number of reviews correlates best with its ``case_weeks``."""
+    uses = (
+        reviews_in_weeks(reviews, standardized_weeks(weeks).where("z_score IS NOT NULL"), products, start)
         .withColumn("term", F.explode(F.array_distinct(words(F.col("review")))))
         .groupBy("area_id", "term", "weeks", "week", "z_score")
         .agg(F.count("*").alias("uses"))
-        .groupBy("area_id", "term", "weeks")
-        .agg(
-            F.sum("uses").alias("num_reviews"),
-            F.expr("sum(uses * z_score) AS products"),
-            F.expr("sum(double(uses) * uses) AS squares"),
-            F.expr("max(uses) AS most"),
-        )
-        .where((F.col("num_reviews") >= min_reviews) & F.expr("most * weeks > num_reviews"))
     )
-    coefficient = F.expr("greatest(-1, least(1, products / sqrt(weeks * squares - double(num_reviews) * num_reviews)))")
-    scored = terms.withColumn("correlation_coeff", coefficient)
+    scored = correlate_uses(uses, "term").where(F.col("num_reviews") >= min_reviews).dropna()
     top = top_per_group(scored, ["area_id"], [for_ranking("correlation_coeff").desc(), "term"], count)
     return top.select("area_id", "position", "term", "num_reviews", "correlation_coeff")

@@ -1,63 +1,73 @@
 """Matching reviews against a whole table of keyword topics."""
 
+import math
 from collections import defaultdict
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotrend.defaults import START_DATE
 from cotrend.functions.dates import week_of
-from cotrend.functions.stats import pearson
-from cotrend.functions.text import contains_any, fingerprint
-from cotrend.operators.columns import computed_once, dated_after
+from cotrend.operators.columns import dated_after
 from cotrend.operators.reviews import sum_by
-from cotrend.operators.weekly import CASES, align, area_calendars, pool_by_area
+from cotrend.operators.skew import salted_join
+from cotrend.operators.terms import correlate_uses, standardized_weeks
+from cotrend.operators.weekly import on_reported_days, pool_by_area
+from cotrend.sources.folders import materialize, release
 
-# Up to this many keywords become literals of the plan. More are matched by a join.
-MAX_INLINE_KEYWORDS = 256
-TOPIC_BUNDLES = 16
+# One matcher is built from about this many bytes of keyword rows.
+SHARD_BYTES = 2 << 20
+TOPICS_PER_BUNDLE = 1_024
 
 
-def _match_inline(reviews: DataFrame, keywords: list[tuple[str, str]]) -> DataFrame:
-    by_topic = defaultdict(list)
-    for topic, keyword in sorted(keywords):
-        by_topic[topic].append(keyword)
-    hits = [F.when(contains_any(F.col("text"), literals), topic) for topic, literals in by_topic.items()]
-    topics = F.explode(F.array(*hits).cast("array<string>")).alias("topic")
-    return reviews.select("product_id", "review_date", topics, F.lit(1).alias("num_reviews")).where("topic IS NOT NULL")
+def _keyword_shards(keywords: DataFrame) -> Iterator[list]:
+    """All ``(topic, keyword)`` rows, fetched a bounded share at a time."""
+    size = keywords.agg(F.sum(F.octet_length(F.concat(*keywords.columns)))).first()[0] or 0
+    shards = math.ceil(size / SHARD_BYTES)
+    for shard in range(shards):
+        if rows := keywords.where(F.pmod(F.xxhash64(*keywords.columns), shards) == shard).collect():
+            yield rows
 
 
-def _match_by_join(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Cut each distinct review into its substrings of the keywords' lengths, and join those to the keywords.
+def _topics_in(text: Column, shard: list) -> Column:
+    """The topics whose keywords occur in a text, found in one pass over it by an Aho-Corasick automaton."""
+    topics_of, matcher = defaultdict(list), ahocorasick.Automaton()
+    for topic, keyword in shard:
+        topics_of[keyword].append(topic)
+    for keyword, topics in topics_of.items():
+        matcher.add_word(keyword, topics)
+    matcher.make_automaton()
 
-    A review offers each substring once among many others, so even the commonest is a small share of the join.
-    """
-    review = ["product_id", "review_date", "digest", "num_reviews"]
-    lengths = keywords.select(F.collect_set(F.length("keyword"))).scalar()
-    substrings = F.regexp_extract_all("text", F.expr("'(?s)(?=(.{' || length || '}))'"), 1)
-    pieces = (
-        reviews.groupBy("product_id", "review_date", "text")
-        .agg(F.count("*").alias("num_reviews"))
-        .withColumns({"digest": fingerprint(F.col("text")), "lengths": lengths})
-        .withColumn("length", F.explode("lengths"))
-        .select(*review, F.explode(F.array_distinct(substrings)).alias("keyword"))
-    )
-    return pieces.join(keywords, "keyword").select(*review, "topic").distinct().drop("digest")
+    @F.arrow_udf("array<string>")
+    def find(texts: pa.Array) -> pa.Array:
+        found = [{topic for _, topics in matcher.iter(each) for topic in topics} for each in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
 
+    return find(text)
 
-def topic_matches(
-    reviews: DataFrame, topic_keywords: DataFrame, start: date = START_DATE, max_inline: int = MAX_INLINE_KEYWORDS
-) -> DataFrame:
+
+def topic_matches(reviews: DataFrame, topic_keywords: DataFrame, start: date = START_DATE) -> DataFrame:
     """Rows of ``(product_id, review_date, topic, num_reviews)`` that count each review once per matching topic.
 
-    A review matches a topic if it contains one of its keywords literally, ignoring letter case.
+    A review matches a topic if it contains one of its keywords literally, ignoring letter case. The
+    texts are read once for each shard of keywords, and never shuffled.
     """
     keywords = topic_keywords.where("keyword != ''").select("topic", F.lower("keyword").alias("keyword")).distinct()
     dated = dated_after(reviews.where("review IS NOT NULL"), "review_date", start)
-    lowered = computed_once(dated, text=F.lower("review"))
-    listed = keywords.limit(max_inline + 1).collect()
-    return _match_inline(lowered, listed) if len(listed) <= max_inline else _match_by_join(lowered, keywords)
+    text, no_topics = F.make_valid_utf8(F.lower("review")), F.array().cast("array<string>")
+    stored = matched = dated.select("product_id", "review_date", text.alias("text"), no_topics.alias("topics"))
+    for number, shard in enumerate(_keyword_shards(keywords)):
+        if number:
+            spent, stored = stored, materialize(matched)
+            release(spent)
+        matched = stored.withColumn("topics", F.array_union("topics", _topics_in(F.col("text"), shard)))
+    return matched.select(
+        "product_id", "review_date", F.explode("topics").alias("topic"), F.lit(1).alias("num_reviews")
+    )
 
 
 def weekly_topic_counts(matches: DataFrame) -> DataFrame:
@@ -65,17 +75,25 @@ def weekly_topic_counts(matches: DataFrame) -> DataFrame:
     return sum_by(matches, ["product_id", "topic", week_of("review_date").alias("week")], ["num_reviews"])
 
 
+def _with_every_topic(areas: DataFrame, topic_keywords: DataFrame) -> DataFrame:
+    """Each area's id beside each topic's name. The names travel in bundles of bounded size."""
+    topics = topic_keywords.select("topic").distinct()
+    count = topics.count() // TOPICS_PER_BUNDLE + 1
+    bundle = F.pmod(F.hash("topic"), count).alias("bundle")
+    bundles = topics.groupBy(bundle).agg(F.collect_list("topic").alias("topics"))
+    orders = areas.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return salted_join(orders, bundles, ["bundle"], ["area_id"]).select("area_id", F.explode("topics").alias("topic"))
+
+
 def topic_correlations(
     matches: DataFrame, topic_keywords: DataFrame, weeks: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """For every area and topic, the matching reviews and their weekly correlation with new cases."""
-    series = ["area_id", "topic"]
-    # The result has a row per area and topic. Topics join in hashed bundles, so no task needs them all.
-    bundle = F.pmod(F.hash("topic"), F.lit(TOPIC_BUNDLES)).alias("bundle")
-    topics = topic_keywords.select("topic", bundle).distinct()
-    every_bundle = F.explode(F.sequence(F.lit(0), F.lit(TOPIC_BUNDLES - 1)))
-    calendar = area_calendars(weeks, products).withColumn("bundle", every_bundle).join(topics, "bundle")
-    weekly = align(calendar, pool_by_area(matches, products, ["num_reviews"], ["topic"]), series, ["num_reviews"])
-    return weekly.groupBy(*series).agg(
-        F.sum("num_reviews").alias("num_reviews"), pearson("num_reviews", CASES).alias("correlation_coeff")
-    )
+    """For every area and topic, the matching reviews and their weekly correlation with new cases.
+
+    Only the weeks in which a topic is matched are summed. The pairs without any are added last.
+    """
+    cases = materialize(standardized_weeks(weeks))
+    pooled = pool_by_area(matches, products, ["num_reviews"], ["topic"]).join(cases, ["area_id", "week"])
+    matched = correlate_uses(pooled.withColumn("uses", on_reported_days("num_reviews")), "topic")
+    areas = cases.select("area_id").intersect(products.select("area_id").distinct())
+    return _with_every_topic(areas, topic_keywords).join(matched, ["area_id", "topic"], "left").fillna(0, "num_reviews")

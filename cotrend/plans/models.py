@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cotrend.functions.dates import week_of
 from cotrend.jobs.complaints import correlate_complaints, saved_model, train_model
-from cotrend.models import classifier, clusters, expansion, matching, odds, themes
-from cotrend.models.curves import Grid, unit_curves
+from cotrend.models import classifier, clusters, expansion, matching, odds, panel, themes
+from cotrend.models.curves import Grid
 from cotrend.operators.reviews import FLAGGED, sum_by
 from cotrend.operators.weekly import CASES, case_incidence
 from cotrend.plans.shared import case_weeks, flagged_reviews
@@ -56,11 +56,19 @@ def complaint_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.complaint_odds(flagged_reviews(inputs), incidence, inputs.read("products"))
 
 
+def panel_case_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each category, whether local cases raise scent complaints beyond what product and week explain."""
+    inputs = Inputs(spark, data_dir)
+    incidence = case_incidence(case_weeks(inputs), inputs.read("areas"))
+    return panel.case_effects(flagged_reviews(inputs), incidence, inputs.read("products"))
+
+
 def area_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six clusters of areas by the shape of their weekly case curves, to compare like with like."""
     inputs = Inputs(spark, data_dir)
-    curves = unit_curves(case_weeks(inputs), "area_id", CASES, Grid.of_cases(inputs.read("daily_cases")))
-    return clusters.cluster_curves(curves).withColumnRenamed("id", "area_id")
+    grid = Grid.of_cases(inputs.read("daily_cases"))
+    [curves] = grid.unit_curves(grid.series(case_weeks(inputs), "area_id", CASES))
+    return clusters.cluster_curves(curves, grid.weeks).withColumnRenamed("id", "area_id")
 
 
 def approx_best_matching_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +77,6 @@ def approx_best_matching_area(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = Grid.of_cases(inputs.read("daily_cases"))
     flagged = flagged_reviews(inputs).where(F.col(FLAGGED) > 0)
     complaints = sum_by(flagged, ["product_id", week_of("review_date").alias("week")], [FLAGGED])
-    products = unit_curves(complaints, "product_id", FLAGGED, grid, min_total=MIN_FLAGGED_REVIEWS)
-    matches = matching.best_matches(products, unit_curves(case_weeks(inputs), "area_id", CASES, grid))
+    products = grid.series(complaints, "product_id", FLAGGED).where(F.col("total") >= MIN_FLAGGED_REVIEWS)
+    matches = matching.best_matches(*grid.unit_curves(products, grid.series(case_weeks(inputs), "area_id", CASES)))
     return matches.withColumnsRenamed({"id": "product_id", "match": "area_id"})

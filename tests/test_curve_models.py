@@ -7,8 +7,10 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from cotrend.models import clusters
 from cotrend.models.clusters import cluster_curves
-from cotrend.models.matching import best_matches
+from cotrend.models.curves import Grid
+from cotrend.models.matching import best_matches, index_curves
 from cotrend.operators import neighbours
 from cotrend.operators.components import smallest_reachable
 from cotrend.plans import cases_sql, models, shared_sql
@@ -91,16 +93,44 @@ def test_few_spiky_curves_are_split_as_well_as_by_greedy_merging(spark):
     assert cost <= ward_cost(np.array(list(curves.values()))) + 1e-9
 
 
-def test_clusters_are_refined_beyond_the_sample(spark):
+def test_clusters_are_refined_beyond_their_seeds(spark):
     rng = np.random.default_rng(1)
     shapes, labels = rng.normal(size=(6, 20)), rng.integers(6, size=600)
     points = shapes[labels] + rng.normal(size=(600, 20))
     points[:200], labels[:200] = points[0], labels[0]
     curves = standardized(dict(enumerate(points)))
-    result = cluster_curves(unit_frame(spark, curves), sample_size=60).collect()
+    result = cluster_curves(unit_frame(spark, curves), draws_per_pass=15).collect()
     assert checked_cost(result, curves) <= 1.1 * split_cost(np.array(list(curves.values())), labels)
 
 
+@pytest.mark.parametrize("first_id", [0, 100_000, 7_000_003])
+def test_a_rare_shape_gets_its_own_cluster_whatever_the_ids(spark, first_id):
+    rng = np.random.default_rng(9)
+    labels = np.append(np.arange(30_000) % 5, [5] * 6)
+    points = rng.normal(size=(6, 30))[labels] + rng.normal(scale=0.01, size=(len(labels), 30))
+    curves = standardized(dict(enumerate(points, first_id)))
+    distances = cluster_curves(unit_frame(spark, curves)).toArrow()["distance"].to_numpy()
+    assert distances.sum() == pytest.approx(split_cost(np.array(list(curves.values())), labels))
+
+
+def test_clusters_that_have_not_settled_say_so(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    curves = standardized(dict(enumerate(np.random.default_rng(1).normal(size=(200, 8)))))
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        cluster_curves(unit_frame(spark, curves), draws_per_pass=2)
+
+
+def test_a_far_future_week_adds_one_coordinate_and_changes_no_coefficient(spark):
+    weeks = 400_000
+    dense = np.zeros((2, weeks))
+    dense[0, [0, 1, weeks - 1]], dense[1, [1, 2]] = (3, 5, 2), (4, -1)
+    rows = [(key, FIRST_WEEK + timedelta(7 * week), int(dense[key, week])) for key, week in np.argwhere(dense).tolist()]
+    grid = Grid(FIRST_WEEK, weeks)
+    [curves] = grid.unit_curves(grid.series(frame(spark, "key bigint, week date, value bigint", rows), "key", "value"))
+    one, other = (np.array(row.curve) for row in curves.collect())
+    assert len(one) == 5 and one @ other == pytest.approx(np.corrcoef(dense)[0, 1], abs=1e-12)
+
+
 def test_scaled_copies_of_a_curve_share_a_cluster(spark):
     curves = standardized({key: np.array([0.0, 1, 7 if key % 2 else 2]) * (key + 1) for key in range(9)})
     assert_rows(cluster_curves(unit_frame(spark, curves)), [(key, key % 2, 0.0) for key in range(9)])
@@ -112,7 +142,7 @@ def assert_good_matches(result: list, queries: dict, candidates: dict) -> None:
     for query, match, coefficient in result:
         assert coefficient == pytest.approx(np.mean(queries[query] * candidates[match]), abs=1e-9)
         close += coefficient >= (all_candidates * queries[query]).mean(axis=1).max() - 0.05
-    assert close >= 0.9 * len(result)
+    assert close == len(result)
 
 
 def test_best_matching_areas(spark, data_dir):
@@ -130,6 +160,14 @@ def test_matching_widens_its_search_as_far_as_the_curves_need(spark, smooth):
     assert_good_matches(result.collect(), queries, candidates)
 
 
+def test_a_query_visits_only_the_blocks_near_it(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(20, 40))[np.arange(4_200) % 20] + rng.normal(scale=0.3, size=(4_200, 40))
+    queries, candidates = (unit_frame(spark, standardized(dict(enumerate(side)))) for side in np.split(points, [200]))
+    index, _ = index_curves(candidates, curves_per_block=100)
+    assert index.plan(queries, 0.05).selectExpr("avg(size(blocks))").first()[0] < 0.2 * 40
+
+
 def test_every_query_is_matched_when_the_candidates_are_all_alike(spark):
     queries = standardized(dict(enumerate(np.random.default_rng(3).normal(size=(50, 10)))))
     candidates = standardized({key: np.arange(10.0) ** 2 * (key + 1) + key for key in range(100)})

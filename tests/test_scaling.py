@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cotrend.operators import topics
 from cotrend.operators.skew import running_overall, salted_join
 from cotrend.plans import correlations, load_steps, pages, reviews, reviews_sql, series_steps
-from cotrend.sources.inputs import Inputs
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, input_rows
 
 
 @pytest.fixture(scope="module")
@@ -57,10 +56,22 @@ def test_running_aggregates_carry_over_between_buckets(large):
         assert_rows(result, [(place, value, plain(values[: place + 1])) for place, value in enumerate(values)])
 
 
-def test_a_keyword_table_too_large_to_inline_is_matched_by_join(large, data_dir):
-    inputs = Inputs(large, data_dir)
-    matches = topics.topic_matches(inputs.read("reviews"), inputs.read("topic_keywords"), max_inline=0)
-    assert_matches_sql(topics.weekly_topic_counts(matches), data_dir, reviews_sql.TOPIC_WEEKLY_COUNTS)
+def test_keywords_in_several_shards_count_a_review_once_for_each_topic(large, data_dir, monkeypatch):
+    monkeypatch.setattr(topics, "SHARD_BYTES", 200 if len(input_rows(data_dir, "topic_keywords")) > 30 else 40)
+    monkeypatch.setattr(topics, "TOPICS_PER_BUNDLE", 2)
+    assert_matches_sql(reviews.topic_weekly_counts(large, data_dir), data_dir, reviews_sql.TOPIC_WEEKLY_COUNTS)
+    assert_matches_sql(reviews.topic_correlation(large, data_dir), data_dir, reviews_sql.TOPIC_CORRELATION)
+
+
+def test_thousands_of_keywords_are_matched_without_shuffling_any_text(large):
+    keywords = [(f"topic {number % 700}", f"#{number}{'.' * (number % 9)}") for number in range(5_000)]
+    texts = [f"Lot #{37 * number}... or #{number}." for number in range(200)]
+    rows = frame(large, "reviews", [(number, "2021-03-01", text, None) for number, text in enumerate(texts)])
+    matches = topics.topic_matches(rows, frame(large, "topic_keywords", keywords)).select("product_id", "topic")
+    assert_rows(
+        matches, {(number, topic) for number, text in enumerate(texts) for topic, word in keywords if word in text}
+    )
+    assert "Exchange" not in matches._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_weekly_plan_prunes_its_scans_and_stays_in_the_jvm(plan):

@@ -1,19 +1,22 @@
 """The models of review text, judged on held-out verdicts and on planted structure."""
 
+import itertools
 import random
 import statistics
+import string
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
 from cotrend.jobs.complaints import saved_model, train_model
+from cotrend.models import classifier
 from cotrend.models.classifier import HOLDOUT_START, ComplaintModel
 from cotrend.models.expansion import suggest_keywords
 from cotrend.models.themes import discover_themes
 from cotrend.plans import models, reviews_sql, shared_sql
 from cotrend.sources.inputs import Inputs
-from tests.support import assert_rows, frame, input_rows, sql_rows
+from tests.support import assert_rows, day, frame, input_rows, sql_rows
 
 
 def coefficient(xs: list, ys: list) -> float | None:
@@ -21,6 +24,20 @@ def coefficient(xs: list, ys: list) -> float | None:
     return statistics.correlation(*zip(*pairs)) if pairs and all(len(set(side)) > 1 for side in zip(*pairs)) else None
 
 
+def invented_words(count: int) -> list[str]:
+    return [
+        "zq" + "".join(letters)
+        for letters in itertools.islice(itertools.product(string.ascii_lowercase, repeat=4), count)
+    ]
+
+
+def theme_words(reviews) -> list[list[str]]:
+    themes = defaultdict(list)
+    for row in discover_themes(reviews).collect():
+        themes[row.theme_id].append(row.word)
+    return sorted(map(sorted, themes.values()))
+
+
 def test_classifier_scores_every_held_out_text(spark, data_dir):
     held_out = {
         label_id: review
@@ -42,6 +59,24 @@ def test_classifier_beats_the_keyword_flag_without_seeing_held_out_verdicts(spar
     )
 
 
+def test_a_rare_decisive_term_is_learned_among_very_many_commoner_ones(spark):
+    # 80,000 made-up words and word pairs say nothing, and each is in more reviews than the one word that does.
+    words = invented_words(40_000)
+    noise = [(" ".join(words[start::10]), verdict) for start in range(10) for verdict in (True, False) * 6]
+    examples = noise + [("pongless", True)] * 8 + [("fine", False)] * 8
+    model = ComplaintModel.train(
+        frame(spark, "labelled_reviews", [(1, 1, day("2020-05-05"), *row) for row in examples])
+    )
+    scores = dict(model.score(frame(spark, "review string", [("pongless",), ("unheard",)])).drop("predicted").collect())
+    assert scores["pongless"] > 0.85 and scores["unheard"] < 0.6
+
+
+def test_a_classifier_that_stops_early_says_so(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_ITERATIONS", 2)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        ComplaintModel.train(Inputs(spark, sample_dir).read("labelled_reviews"))
+
+
 def test_scoring_needs_a_trained_model(warehouse):
     with pytest.raises(FileNotFoundError, match="complaint_model"):
         saved_model(warehouse)
@@ -72,7 +107,14 @@ def test_planted_themes_are_recovered(spark):
     reviews = frame(
         spark, "review string", [(". ".join(pair).upper(),) for pair in sentences] + [(None,), ("",), ("?!",)]
     )
-    assert sorted(map(sorted, discover_themes(reviews))) == sorted(map(sorted, planted))
+    assert theme_words(reviews) == sorted(map(sorted, planted))
+
+
+def test_hundreds_of_themes_are_recovered_however_rare(spark):
+    words, rng = invented_words(1_200), random.Random(7)
+    planted = [words[start : start + 4] for start in range(0, 1_200, 4)]
+    texts = [" ".join(rng.sample(theme, 3)) for rank, theme in enumerate(planted, 1) for _ in range(20 + 3_000 // rank)]
+    assert theme_words(frame(spark, "review string", zip(texts))) == planted
 
 
 def test_theme_shares_add_up_and_are_correlated_with_earlier_weeks(spark, data_dir):
@@ -107,6 +149,36 @@ def test_planted_synonyms_and_misspellings_are_suggested(spark):
     assert_rows(result, [("damage", 1, "smashed", "synonym"), ("damage", 2, "brokn", "misspelling")])
 
 
+def test_phrases_and_signs_suggest_words_too_and_unused_keywords_are_named(spark, caplog):
+    # The misspelling is made up, and is used only once.
+    texts = [f"i rang the {name} for two hours" for name in ["help desk", "hotline"] * 30 + ["helpdesk"]]
+    texts += [f"it cost me 30 {name} in all" for name in ["$", "bucks"] * 30] + ["we waited for weeks"] * 100
+    keywords = frame(spark, "topic_keywords", [("service", "Help-Desk"), ("price", "$"), ("recall", "safety notice")])
+    result = suggest_keywords(
+        frame(spark, "review string", zip(texts)), keywords
+    ).select("keyword", "suggestion", "kind")
+    assert_rows(
+        result,
+        [("help-desk", "hotline", "synonym"), ("help-desk", "helpdesk", "misspelling"), ("$", "bucks", "synonym")],
+    )
+    assert [record.args for record in caplog.records if "expansion" in record.name] == [("recall", "safety notice")]
+
+
+def test_held_out_synonyms_come_back(spark, sample_dir):
+    """Of the two sets of interchangeable keywords, only one word each stays listed."""
+    inputs = Inputs(spark, sample_dir)
+    hidden = {
+        "scent": ["smell", "fragrance"], "damage": ["cracked", "shattered", "chipped", "dented", "leak", "scuffed"]
+    }
+    keywords = inputs.read("topic_keywords")
+    suggested = suggest_keywords(
+        inputs.read("reviews"), keywords.where(~keywords.keyword.isin(sum(hidden.values(), [])))
+    )
+    synonyms = suggested.where("kind = 'synonym'").collect()
+    hits = [word for row in synonyms for word in hidden.get(row.topic, []) if word in row.suggestion]
+    assert len(set(hits)) / 8 >= 0.85 and len(hits) / len(synonyms) >= 0.7, synonyms
+
+
 def test_suggestions_are_new_to_their_topic(spark, data_dir):
     keywords = [(topic, keyword.lower()) for topic, keyword in input_rows(data_dir, "topic_keywords") if keyword]
     for row in models.learned_keyword_expansion(spark, data_dir).collect():
