@@ -5,7 +5,7 @@ so this one step runs in Python, on Arrow batches. All further work on the text
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from html import unescape
 
@@ -42,19 +42,18 @@ def _class_of(attributes: str) -> str | None:
     return None
 
 
-def find_elements(page: str, selectors: Sequence[Selector], closed_by_parent: bool) -> list[tuple[int, str]]:
+def find_elements(page: str, selectors: Sequence[Selector]) -> list[tuple[int, str]]:
     """The selector index and text of each matching element of one page, in document order."""
     # Splitting gives a run of text, then the four groups of the markup that follows it, and so on.
     pieces = _MARKUP.split(_OVERLONG_ENTITY.sub(r"&#\1", page))
     texts = pieces[::5]
     wanted = {tag for tag, _ in selectors}
     matches, ends = [], {}
-    stacks, unclosed = defaultdict(list), Counter()
+    stack, unclosed = [], Counter()
     for place, (closing, tag, attributes) in enumerate(zip(pieces[2::5], pieces[3::5], pieces[4::5]), 1):
-        tag = tag and tag.lower()
-        if not tag or not (closed_by_parent or tag in wanted):
+        if not tag:
             continue
-        stack = stacks[None if closed_by_parent else tag]
+        tag = tag.lower()
         if closing:
             while unclosed[tag]:
                 inner, opened_at = stack.pop()
@@ -74,18 +73,18 @@ def find_elements(page: str, selectors: Sequence[Selector], closed_by_parent: bo
     return [(index, "".join(map(unescape, texts[place : ends.get(place)]))) for index, place in matches]
 
 
-def element_texts(html: Column, selectors: Sequence[Selector], closed_by_parent: bool = True) -> Column:
+def element_texts(html: Column, selectors: Sequence[Selector]) -> Column:
     """An array of ``(selector, text)`` for the matching elements, in document order.
 
     ``selector`` is the index into ``selectors``. ``text`` is all descendant text with its
     entities decoded; comments, scripts and styles hold none. An element ends at its own closing
-    tag or at the end of the page and, if ``closed_by_parent``, also where an enclosing element closes.
+    tag, where an enclosing element closes, or else at the end of the page.
     """
     selectors = [(tag.lower(), css_class) for tag, css_class in selectors]
 
     @F.arrow_udf("array<struct<selector: int, text: string>>")
     def extract(pages: pa.Array) -> pa.Array:
-        found = [find_elements(page.as_py() or "", selectors, closed_by_parent) for page in pages]
+        found = [find_elements(page.as_py() or "", selectors) for page in pages]
         return pa.array(found, pa.list_(pa.struct([("selector", pa.int32()), ("text", pa.string())])))
 
     return extract(html)

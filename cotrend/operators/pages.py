@@ -59,7 +59,7 @@ def parse_pages(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
     Pages are parsed where they are read, so only the extracted text is shuffled to drop the copies.
     """
     failed = F.col("html").isNull() | F.col("http_status").isNull() | (F.col("http_status") >= 400)
-    extracted = element_texts(F.col("html"), [layout.block, layout.label], closed_by_parent=False)
+    extracted = element_texts(F.col("html"), [layout.block, layout.label])
     distinct = (
         pages.select(*PAGE, failed.alias("failed"), extracted.alias("elements"))
         .groupBy(*PAGE)

@@ -21,9 +21,9 @@ class Element:
 class Elements(HTMLParser):
     """All elements of a page in document order, each with its descendant text."""
 
-    def __init__(self, html: str | None, closed_by_parent: bool):
+    def __init__(self, html: str | None):
         super().__init__()
-        self.closed_by_parent, self.all, self.open = closed_by_parent, [], []
+        self.all, self.open = [], []
         self.feed(html or "")
         self.close()
 
@@ -35,7 +35,7 @@ class Elements(HTMLParser):
     def handle_endtag(self, tag):
         places = [place for place, element in enumerate(self.open) if element.tag == tag]
         if places:
-            del self.open[places[-1] : None if self.closed_by_parent else places[-1] + 1]
+            del self.open[places[-1] :]
 
     def handle_data(self, data):
         if not self.cdata_elem:
@@ -87,7 +87,7 @@ class Page:
 
 def read_page(number: int, status: int | None, html: str | None) -> Page:
     page, own_label = Page(number, html is None or status is None or status >= 400), ""
-    for element in Elements(html, closed_by_parent=False).all:
+    for element in Elements(html).all:
         if (element.tag, element.css_class) == DATE_LABEL:
             own_label = element.text
             page.labels.append(element.text)

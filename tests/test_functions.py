@@ -185,11 +185,10 @@ CONTENT = [
 ]
 
 
-@pytest.mark.parametrize("closed_by_parent", [True, False])
-def test_elements_of_random_pages_agree_with_the_standard_parser(closed_by_parent):
+def test_elements_of_random_pages_agree_with_the_standard_parser():
     rng, selectors = random.Random(9), [("div", "a"), ("p", None)]
     for _ in range(5_000):
         page = "".join(rng.choices(MARKUP + CONTENT, k=rng.randrange(26)))
-        elements = [((found.tag, found.css_class), found.text) for found in Elements(page, closed_by_parent).all]
+        elements = [((found.tag, found.css_class), found.text) for found in Elements(page).all]
         expected = [(selectors.index(name), content) for name, content in elements if name in selectors]
-        assert html.find_elements(page, selectors, closed_by_parent) == expected, page
+        assert html.find_elements(page, selectors) == expected, page

@@ -145,7 +145,7 @@ def test_weekly_job_equals_the_weekly_table_of_the_enlarged_inputs(spark, data_d
 def test_html_class_text(spark, data_dir):
     expected = []
     for page_id, _, html in input_rows(data_dir, "pages"):
-        elements = plain.Elements(html, closed_by_parent=True).all
+        elements = plain.Elements(html).all
         for name, (tag, css_class) in pages.ADS_AND_ARTICLES.items():
             texts = [
                 element.text for element in elements if element.tag == tag and css_class in (None, element.css_class)
