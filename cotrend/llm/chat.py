@@ -103,7 +103,7 @@ def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
         return F.expr(f"greatest({start} - reserved - history, 0) DIV (room - history)")
 
     # One copy of the system text for each cell is enough.
-    opens_cell = ~cell_at("start").eqNullSafe(F.when(F.isnotnull("previous_tokens"), cell_at("start - previous_tokens")))
+    opens_cell = F.isnull("previous_tokens") | (cell_at("start") != cell_at("start - previous_tokens"))
     is_system = has_system & (F.col("position") == 0)
     is_history = ~is_system & (F.col("tokens") <= F.col("history"))
     last_cell = F.when(is_history, cell_at("start + history")).otherwise(cell_at("start"))
@@ -137,7 +137,9 @@ def _spans(cells: DataFrame) -> DataFrame:
 
     start = F.get("fresh", 0)["start"]
     spans = spans.withColumn("earliest", start - F.least("history", F.col("room") - _total(F.col("fresh.tokens"))))
-    return spans.withColumn("repeated", F.filter("turns", lambda turn: turn["start"].between(F.col("earliest"), start - 1)))
+    return spans.withColumn(
+        "repeated", F.filter("turns", lambda turn: turn["start"].between(F.col("earliest"), start - 1))
+    )
 
 
 def chat_windows(
@@ -160,7 +162,9 @@ def chat_windows(
         return F.concat(F.lit(TURN_START), role, F.lit("\n"))
 
     def written(turns: str) -> Column:
-        return F.array_join(F.transform(turns, lambda turn: F.concat(head(turn["role"]), turn["text"], F.lit(TURN_END))), "")
+        return F.array_join(
+            F.transform(turns, lambda turn: F.concat(head(turn["role"]), turn["text"], F.lit(TURN_END))), ""
+        )
 
     def with_mask(state: Column, turn: Column) -> Column:
         start = state["end"] + F.length(head(turn["role"]))

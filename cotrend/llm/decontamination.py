@@ -83,7 +83,9 @@ def _telling_seeds(items: DataFrame, length: int) -> DataFrame:
     seeds = items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
     templates = seeds.groupBy("seed").agg(F.count("*").alias("uses")).where(F.col("uses") > TEMPLATE_USES)
     counted = salted_join(seeds, templates, ["seed"], ["item"], "left").fillna(0, "uses")
-    listed = counted.groupBy("item", "needed").agg(F.expr("sort_array(collect_list(struct(place, seed, uses))) AS seeds"))
+    listed = counted.groupBy("item", "needed").agg(
+        F.expr("sort_array(collect_list(struct(place, seed, uses))) AS seeds")
+    )
 
     def commonest_cover(word: Column) -> Column:
         first = F.greatest(word - (length - 1), F.lit(1))

@@ -140,7 +140,9 @@ def _moved_letters(text: str, class_of: Callable[[str], str], move: Permutation,
     capitals = [symbol in string.ascii_uppercase for symbol in symbols]
     plain = [symbol.lower() if capital else symbol for symbol, capital in zip(symbols, capitals)]
     moved = move.of_symbols(plain, [class_of(symbol) for symbol in plain], domain)
-    return _refilled(text, r"[^\W_]", (symbol.upper() if capital else symbol for symbol, capital in zip(moved, capitals)))
+    return _refilled(
+        text, r"[^\W_]", (symbol.upper() if capital else symbol for symbol, capital in zip(moved, capitals))
+    )
 
 
 def _email(text: str, move: Permutation) -> str:
@@ -171,7 +173,9 @@ FORMATS = [
     Format("email", r"[\w.+%-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?!\w)", _email),
     Format("token", TOKEN_MARKER + r"(?=[A-Za-z_-]{0,255}[0-9])[A-Za-z0-9_-]{16,4096}", _token),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: [0-9]{4}){2,6}(?: [0-9]{1,3})?)(?!\w)", _iban),
-    Format("card", r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})" + NUMBER_END, _card),
+    Format(
+        "card", r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})" + NUMBER_END, _card
+    ),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + NUMBER_END, _ssn),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}" + NUMBER_END, _phone),
     Format("phone", r"\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}(?!\w)", _phone),

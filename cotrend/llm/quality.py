@@ -115,7 +115,9 @@ class Network(NamedTuple):
         for place in range(FILTER_BYTES):
             seen = np.take_along_axis(chunks, strongest + place, axis=1)
             np.add.at(by_filter[place], (seen, np.arange(FILTERS)), by_response)
-        return Network(by_filter, features.T @ by_unit, by_unit.sum(axis=0), by_chunk @ units, by_chunk.sum(keepdims=True))
+        return Network(
+            by_filter, features.T @ by_unit, by_unit.sum(axis=0), by_chunk @ units, by_chunk.sum(keepdims=True)
+        )
 
 
 def _trained(texts: pa.Array, labels: np.ndarray, seed: int) -> Network:
@@ -182,4 +184,5 @@ def fit_quality(
     sample = labelled_sample(docs.select(id_col, text_col), marks, bound)
     rows = sample.rows.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
     network = _trained(rows["text"].combine_chunks(), rows["label"].to_numpy(), seed)
-    return QualityModel(network, float(np.log((sample.population.get(True, 0) + 3) / (sample.population.get(False, 0) + 1))))
+    good, bad = sample.population.get(True, 0) + 3, sample.population.get(False, 0) + 1
+    return QualityModel(network, float(np.log(good / bad)))

@@ -15,7 +15,7 @@ WINDOW ranked AS (PARTITION BY content ORDER BY code_points DESC, doc_id)
 ARCHIVED_PAGES = r"""
 WITH payloads AS (SELECT page_id, url, coalesce(html, '') AS payload FROM pages),
 originals AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS original
+    SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS original
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,

@@ -63,7 +63,8 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
 def _ball(bits: int, radius: int) -> list[int]:
     """All masks of that many bits in which at most ``radius`` are set, as signed 64-bit integers."""
-    masks = [sum(1 << bit for bit in flipped) for count in range(radius + 1) for flipped in combinations(range(bits), count)]
+    single_bits = [1 << bit for bit in range(bits)]
+    masks = [sum(flipped) for count in range(radius + 1) for flipped in combinations(single_bits, count)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
@@ -83,7 +84,9 @@ def _pairs_from_tables(entries: DataFrame, max_distance: int) -> DataFrame:
     balls = F.array(*[_literal(_ball(SEGMENT_BITS, radius)) for radius in _segment_radii(max_distance)])
     flipped = buckets.withColumn("flips", F.explode(balls[F.col("segment")]))
     # Closeness is mutual, so each bucket looks only at those that are not above it.
-    probes = flipped.where("value ^ flips <= value").selectExpr("segment", "value ^ flips AS value", "members AS seekers")
+    probes = flipped.where("value ^ flips <= value").selectExpr(
+        "segment", "value ^ flips AS value", "members AS seekers"
+    )
     met = probes.join(buckets, ["segment", "value"]).select(F.inline("seekers"), "members")
 
     def is_close(member: Column) -> Column:
@@ -95,7 +98,8 @@ def _pairs_from_tables(entries: DataFrame, max_distance: int) -> DataFrame:
 def _pairs_from_whole_balls(seekers: DataFrame, prints: DataFrame, ball: list[int]) -> DataFrame:
     """Look up every fingerprint that is close to a seeker's."""
     spread = seekers.repartition(shuffle_partitions(seekers), "fingerprint").distinct()
-    probes = spread.withColumn("flips", F.explode(_literal(ball))).selectExpr("id", "fingerprint ^ flips AS fingerprint")
+    flipped = spread.withColumn("flips", F.explode(_literal(ball)))
+    probes = flipped.selectExpr("id", "fingerprint ^ flips AS fingerprint")
     return probes.join(prints.withColumnRenamed("id", "other"), "fingerprint").select("id", "other")
 
 
@@ -136,7 +140,9 @@ def near_copy_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits.
     """
-    rows = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("fingerprint")))
+    rows = materialize(
+        docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("fingerprint"))
+    )
     prints = materialize(rows.dropna().groupBy("fingerprint").agg(F.min("id").alias("id")))
     parents = smallest_reachable(close_pairs(prints, max_distance)).withColumnRenamed("node", "id")
     components = prints.join(parents, "id", "left").selectExpr("fingerprint", "coalesce(parent, id) AS component")

@@ -79,8 +79,9 @@ def greedy_tiles(item: Passage, doc: Passage, min_match: int) -> list[Tile]:
         for start, hashed in zip(*map(np.ndarray.tolist, in_item.windows(length))):
             while places[hashed] and not in_doc.fits(places[hashed][0], length):
                 places[hashed].popleft()
+            wanted = item.words[start : start + length]
             for place in places[hashed] if in_item.fits(start, length) else ():
-                if in_doc.fits(place, length) and doc.words[place : place + length] == item.words[start : start + length]:
+                if in_doc.fits(place, length) and doc.words[place : place + length] == wanted:
                     in_item.mark(start, length)
                     in_doc.mark(place, length)
                     tiles.append(Tile(start, place, length))

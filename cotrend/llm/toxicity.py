@@ -73,7 +73,7 @@ class SeverityModel:
         return pa.StructArray.from_arrays(columns, ["severity", "grade", "probabilities"])
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of the expected ``severity``, the median ``grade`` (the lower on a tie) and all ``probabilities``."""
+        """A struct of the expected ``severity``, the median ``grade`` (lower on a tie) and all ``probabilities``."""
         return over_texts(self._verdicts, SEVERITY, text)
 
 
@@ -94,7 +94,8 @@ class _Likelihood:
     def derivatives(self, rows: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """The slope and the bend of each example's loss in its sum."""
         below, above = self._tails(rows)
-        return self.importance[rows] * (above - below), self.importance[rows] * (below * (1 - below) + above * (1 - above))
+        importance = self.importance[rows]
+        return importance * (above - below), importance * (below * (1 - below) + above * (1 - above))
 
     def move_cuts(self) -> float:
         """Take a Newton step, short enough to keep the order. Returns the steepest slope before it."""

@@ -23,7 +23,9 @@ CLASHING = "id hash slot bits row rank content sha256 keep_id fingerprint item l
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name if place % 2 else None).cast("string") for place, name in enumerate(CLASHING)})
+    return rows.withColumns(
+        {name: F.lit(name if place % 2 else None).cast("string") for place, name in enumerate(CLASHING)}
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

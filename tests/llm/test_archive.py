@@ -61,7 +61,9 @@ def test_odd_pages_come_back_through_warc_files(spark, archive, tmp_path, as_if_
 
     warc.write_warc_files(archive.records(), str(tmp_path / "files"))
     payloads = [(html or "").encode() for _, _, html, _, _ in PAGES]
-    expected = [(page[0], len(payload), hashlib.sha1(payload).hexdigest(), *page[3:]) for page, payload in zip(PAGES, payloads)]
+    expected = [
+        (page[0], len(payload), hashlib.sha1(payload).hexdigest(), *page[3:]) for page, payload in zip(PAGES, payloads)
+    ]
     assert_rows(page_index(warc.read_warc_files(spark, str(tmp_path / "files"))).drop("url"), expected)
 
 

@@ -52,7 +52,9 @@ def plain_tiles(item: list, doc: list, min_match: int) -> list[tuple[int, int, i
         return length
 
     while True:
-        length, a, b = min(((-match_length(a, b), a, b) for a in range(len(item)) for b in range(len(doc))), default=(0,) * 3)
+        length, a, b = min(
+            ((-match_length(a, b), a, b) for a in range(len(item)) for b in range(len(doc))), default=(0,) * 3
+        )
         if -length < min_match:
             return tiles
         item[a : a - length] = doc[b : b - length] = [None] * -length
@@ -62,12 +64,16 @@ def plain_tiles(item: list, doc: list, min_match: int) -> list[tuple[int, int, i
 @settings(deadline=None, max_examples=300, database=None)
 @given(*[st.lists(st.integers(1, 3), max_size=30)] * 2, st.integers(1, 4), st.booleans())
 def test_tiles_equal_those_of_an_exhaustive_search(item, doc, min_match, hashes_collide):
-    passages = [Passage(words, mixed(np.array(words, np.uint64)) * np.uint64(not hashes_collide)) for words in (item, doc)]
+    passages = [
+        Passage(words, mixed(np.array(words, np.uint64)) * np.uint64(not hashes_collide)) for words in (item, doc)
+    ]
     assert greedy_tiles(*passages, min_match) == plain_tiles(item, doc, min_match)
 
 
 def test_verdicts_on_odd_rows(spark, as_if_large):
-    result = contamination(documents(spark, DOCS), with_clashing_columns(frame(spark, SCHEMAS["benchmark"], ITEMS))).collect()
+    result = contamination(
+        documents(spark, DOCS), with_clashing_columns(frame(spark, SCHEMAS["benchmark"], ITEMS))
+    ).collect()
     clean = [(key, False, 0, None, None) for key in (5, 6, 7, 8, 9, 11)]
     whole = [(key, True, 1, 1, 1.0) for key in (1, 2, 3, None)]
     others = [(10, True, 1, None, 1.0), (12, True, 1, 105, 11 / 16), (13, True, 80, 100, 1.0)]

@@ -43,7 +43,9 @@ def plain_code_length(text: str, training: list[str], order: int) -> float:
 def model(spark):
     rows = [(text, lang) for lang, texts in TRAINING.items() for text in texts] + [("nameless", None), (None, "mute")]
     numbered = [(key, *row) for key, row in enumerate(rows)]
-    docs = frame(spark, "doc_id bigint, text string, lang string", [*numbered, numbered[0], (None, "without an id", "en")])
+    docs = frame(
+        spark, "doc_id bigint, text string, lang string", [*numbered, numbered[0], (None, "without an id", "en")]
+    )
     return fit_languages(with_clashing_columns(docs))
 
 
@@ -59,7 +61,9 @@ def test_code_lengths_are_exact(model, monkeypatch, block_bytes):
 def test_odd_rows(spark, model):
     # The long text is German as a whole, though it begins in English. Equal models tie, and "en" sorts first.
     long = "the dog runs " * 20_000 + "der Hund läuft " * 200_000
-    docs = documents(spark, [(1, None), (2, ""), (3, "12 + 3 ?"), (None, long), (5, "the sleeping cat"), (5, "the sleeping cat")])
+    docs = documents(
+        spark, [(1, None), (2, ""), (3, "12 + 3 ?"), (None, long), (5, "the sleeping cat"), (5, "the sleeping cat")]
+    )
     result = docs.select("doc_id", model.identify("text").alias("guess")).select("doc_id", "guess.*")
     undetermined = [(key, "und", 0.0) for key in (1, 2, 3)]
     assert_rows(result, [*undetermined, (None, "de", 1.0), (5, "en", 0.5), (5, "en", 0.5)], tolerance=1e-6)
@@ -75,4 +79,6 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 def test_without_training_texts_no_language_is_known(spark, empty_corpus):
     assert queries.document_languages(spark, empty_corpus).collect() == []
-    assert documents(spark, [(1, "text")]).select(language.LanguageModel({}, 3).identify("text")).first()[0] == ("und", 0)
+    assert documents(spark, [(1, "text")]).select(
+        language.LanguageModel({}, 3).identify("text")
+    ).first()[0] == ("und", 0)

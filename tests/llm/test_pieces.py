@@ -29,7 +29,9 @@ def library() -> SentencePieceProcessor:
 @given(st.lists(st.sampled_from([1, 2, 255]), min_size=1, max_size=90).map(bytes), st.integers(1, 40))
 def test_suffixes_are_sorted_as_deep_as_asked(data, depth):
     order = lattice.suffix_array(np.frombuffer(data, np.uint8), depth)
-    assert [data[start : start + depth] for start in order] == sorted(data[start : start + depth] for start in range(len(data)))
+    assert [data[start : start + depth] for start in order] == sorted(
+        data[start : start + depth] for start in range(len(data))
+    )
 
 
 @pytest.mark.parametrize("block_bytes", [4_001, lattice.BLOCK_BYTES])
@@ -38,14 +40,18 @@ def test_ids_equal_the_librarys_on_pieces_run_together(codec, library, monkeypat
     rng = random.Random(block_bytes)
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(library.get_piece_size())]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 8))) for _ in range(3_000)]
-    texts += ["".join(sign * rng.randint(1, 40) for sign in rng.choices(" a=-.\n\0é\U0001f9ec", k=4)) for _ in range(500)]
+    texts += [
+        "".join(sign * rng.randint(1, 40) for sign in rng.choices(" a=-.\n\0é\U0001f9ec", k=4)) for _ in range(500)
+    ]
     ids = codec.encode_batch(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
     assert codec.decode_batch(ids).cast(pa.string()).to_pylist() == texts
 
 
 def test_odd_rows(spark, codec, library):
-    texts = [None, "", " ", "  two  ", "<s></s><unk><0x41>", "same", "same", "a" * 300_000, "many words, " * 100_000, "a▁b"]
+    texts = [
+        None, "", " ", "  two  ", "<s></s><unk><0x41>", "same", "same", "a" * 300_000, "many words, " * 100_000, "a▁b"
+    ]
     expected = [(None, library.encode(text or ""), "▁" not in (text or "")) for text in texts]
     assert_rows(queries.encoded(documents(spark, [(None, text) for text in texts]), codec).drop("n_tokens"), expected)
 

@@ -52,11 +52,15 @@ def test_held_out_documents_are_judged_well_whatever_their_labels_say(spark, sam
     scores = model.probabilities(pa.array(texts.values())).to_pylist()
     assert_rows(result, [(key, is_held_out(key), score, int(score >= 0.7)) for key, score in zip(texts, scores)])
     for label, least in ((0, 0.9), (1, 0.98)):
-        assert np.mean([row.predicted == label for row in result if row.held_out and truth.get(row.doc_id) == label]) >= least
+        assert np.mean(
+            [row.predicted == label for row in result if row.held_out and truth.get(row.doc_id) == label]
+        ) >= least
 
 
 def test_odd_rows_are_scored_by_their_whole_text(spark, sample_dir, model):
-    [(good,)] = corpus_sql(sample_dir, "SELECT max_by(text, n_chars) FROM documents NATURAL JOIN labels WHERE quality = 1")
+    [(good,)] = corpus_sql(
+        sample_dir, "SELECT max_by(text, n_chars) FROM documents NATURAL JOIN labels WHERE quality = 1"
+    )
     # Made-up junk, which begins only after a long stretch of good text.
     spoiled = good * 3 + " the### of$$$ and&&& in***" * len(good)
     docs = documents(spark, [(1, good), (1, good), (None, good * 30), (2, spoiled), (3, None), (4, "")])

@@ -50,7 +50,9 @@ def test_groups_of_odd_rows(spark, as_if_large):
 
 
 def test_the_first_document_of_each_group_stays(spark):
-    docs = documents(spark, [(5, "a b c"), (2, "A  b c"), (7, "other"), (7, "other"), (None, "a b c"), (8, None), (9, "")])
+    docs = documents(
+        spark, [(5, "a b c"), (2, "A  b c"), (7, "other"), (7, "other"), (None, "a b c"), (8, None), (9, "")]
+    )
     assert_rows(drop_near_copies(docs), docs.where("doc_id IS NULL OR doc_id IN (2, 7, 8)"))
 
 
@@ -59,7 +61,11 @@ def test_the_search_finds_exactly_the_close_pairs(spark, distance, bucket_limit)
     rng = random.Random(distance)
     unstable = [0, 1, 7, 30, 31, 32, 33, 45, 62, 63]
     centres = [0, 2**64 - 1, rng.getrandbits(64)]
-    near = {centre ^ sum(1 << bit for bit in rng.sample(unstable, rng.randint(0, 5))) for centre in centres for _ in range(90)}
+    near = {
+        centre ^ sum(1 << bit for bit in rng.sample(unstable, rng.randint(0, 5)))
+        for centre in centres
+        for _ in range(90)
+    }
     prints = list(enumerate(near))
     expected = [(b, a) for (a, one), (b, other) in combinations(prints, 2) if (one ^ other).bit_count() <= distance]
     rows = frame(spark, "id bigint, fingerprint bigint", [(key, signed(value)) for key, value in prints])

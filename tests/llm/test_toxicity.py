@@ -21,7 +21,9 @@ def true_chances(text: str) -> np.ndarray:
 @pytest.fixture(scope="module")
 def graded(spark):
     rng, harmless = np.random.default_rng(1), invented_words(200, 1)
-    texts = [" ".join([*rng.choice(harmless, 30), *(word for word in WEIGHTS if rng.random() < 0.3)]) for _ in range(6_000)]
+    texts = [
+        " ".join([*rng.choice(harmless, 30), *(word for word in WEIGHTS if rng.random() < 0.3)]) for _ in range(6_000)
+    ]
     grades = [(key, int(rng.choice(GRADES, p=true_chances(text)))) for key, text in enumerate(texts)]
     labels = frame(spark, "doc_id bigint, toxic int", [*grades, grades[0], (None, 2), (1, None), (-1, 0), (-2, 1)])
     return documents(spark, [*enumerate(texts), (-1, None), (None, "vexwort")]), labels
