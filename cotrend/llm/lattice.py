@@ -11,10 +11,13 @@ from itertools import pairwise
 from math import inf
 
 import numpy as np
+import pyarrow.compute as pc
 
-from cotrend.llm.batches import runs, windows
+from cotrend.llm.batches import FILLER, runs, windows
 
 BLOCK_BYTES = 1 << 18
+# So few words are longer than this that their further edges are relaxed one by one.
+LONG_WORD_BYTES = 48
 # The piece that ends where no piece does: at a separator, or in a character outside the vocabulary.
 NO_PIECE = -1
 MAX_REMEMBERED_PAIRS = 1 << 20
@@ -93,24 +96,41 @@ class Lattice:
             edges = np.sort((ends << 32 | pieces)[ends > done])
             yield edges >> 32, edges & 2**32 - 1
 
-    def path(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and the pieces that cover ``data``. A byte that no piece covers stands alone, as ``NO_PIECE``."""
-        lengths, count, apart = [*self._lengths.tolist(), 1], len(self.pieces), self._apart
-        kept = [NO_PIECE] * (len(data) + 1)
+    def _may_follow(self, pair: int) -> bool:
+        """``_stay_apart`` for two pieces in the halves of one number, remembered."""
+        if (verdict := self._apart.get(pair)) is None:
+            if len(self._apart) == MAX_REMEMBERED_PAIRS:
+                self._apart.clear()
+            verdict = self._apart[pair] = self._stay_apart(*divmod(pair, 2**32))
+        return verdict
+
+    def _relaxed(self, data: np.ndarray) -> np.ndarray:
+        """The piece kept at each position. Edges that end equally far into their words are relaxed together."""
+        kept = np.full(len(data) + 1, NO_PIECE)
+        word_starts = np.insert(np.flatnonzero(data == FILLER) + 1, 0, 0)
         for ends, pieces in self.edges(data):
-            if len(apart) > MAX_REMEMBERED_PAIRS:
-                apart.clear()
-            settled = 0
-            for end, piece in zip(ends.data, pieces.data):
-                if end != settled:
-                    before = kept[end - lengths[piece]]
-                    if (allowed := apart.get(before * count + piece)) is None:
-                        allowed = apart[before * count + piece] = self._stay_apart(before, piece)
-                    if allowed:
-                        kept[end], settled = piece, end
-        ends, end = [], len(data)
+            starts, longest = ends - self._lengths[pieces], np.flatnonzero(np.diff(ends, prepend=0))
+            reach = ends[longest] - word_starts[np.searchsorted(word_starts, ends[longest]) - 1]
+            reach = np.minimum(reach, LONG_WORD_BYTES).astype(np.uint8)
+            for offset in range(1, LONG_WORD_BYTES):
+                trying = longest[reach == offset]
+                while len(trying):
+                    kept[ends[trying]] = pieces[trying]
+                    pairs = pc.dictionary_encode(kept[starts[trying]] << 32 | pieces[trying])
+                    allowed = np.fromiter(map(self._may_follow, pairs.dictionary.to_numpy().tolist()), bool)
+                    trying = trying[~allowed[pairs.indices.to_numpy()]] + 1
+            for edge in longest[reach == LONG_WORD_BYTES].tolist():
+                while not self._may_follow(kept.item(starts.item(edge)) << 32 | pieces.item(edge)):
+                    edge += 1
+                kept[ends[edge]] = pieces[edge]
+        return kept
+
+    def path(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ends and the pieces that cover words separated by ``FILLER``. Any other byte is a ``NO_PIECE``."""
+        kept = self._relaxed(data)
+        steps, ends, end = np.append(self._lengths, 1)[kept].data, [], len(data)
         while end:
             ends.append(end)
-            end -= lengths[kept[end]]
-        ends.reverse()
-        return np.array(ends, np.int64), np.fromiter(map(kept.__getitem__, ends), np.int64, len(ends))
+            end -= steps[end]
+        ends = np.array(ends[::-1], np.int64)
+        return ends, kept[ends]

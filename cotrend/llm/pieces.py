@@ -57,7 +57,9 @@ class PieceCodec:
 
         [encoded] = self.encode_batch(pa.array([PROBE])).to_pylist()
         if encoded != model.encode(PROBE) or any(" " in piece.lstrip(" ") for piece in ids):
-            raise ValueError("Only byte-pair models with byte fallback, no normalisation and pieces within words are supported")
+            raise ValueError(
+                "Only byte-pair models with byte fallback, no normalisation and pieces within words are supported"
+            )
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(words)
@@ -75,22 +77,38 @@ class PieceCodec:
         is_border = np.diff((data == ord(" ")).view(np.int8), prepend=np.int8(0), append=np.int8(0)) > 0
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
-        words = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
+        words = pa.Array.from_buffers(
+            pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)]
+        )
         words = words.dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(borders, offsets)), ids.values)
 
-    def decode_batch(self, id_lists: pa.ListArray) -> pa.Array:
+    def _decode_rows(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().fill_null(self._unknown_id).to_numpy()
         ids = np.where((ids < 0) | (ids >= len(self._surfaces)), self._unknown_id, ids)
         data, offsets = flat_bytes(self._surfaces.take(ids))
         ends = offsets[np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())]
         return pa.array([part.tobytes().removeprefix(b" ") for part in np.split(data, ends)[:-1]], pa.binary())
 
+    def decode_batch(self, id_lists: pa.ListArray) -> pa.Array:
+        starts = range(0, max(len(id_lists), 1), ROWS_PER_DECODING)
+        return pa.concat_arrays([self._decode_rows(id_lists.slice(start, ROWS_PER_DECODING)) for start in starts])
+
     def encode(self, text: Column | str) -> Column:
         """A text's token ids, without start or end token. A character outside the vocabulary becomes its bytes."""
         return over_texts(self.encode_batch, "array<int>", text, BATCH_BYTES)
 
+    def encode_verified(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids``, and whether decoding them in the same pass makes a ``round_trip``."""
+
+        def verified(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            round_trip = pc.equal(self.decode_batch(ids), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, round_trip], ["token_ids", "round_trip"])
+
+        return over_texts(verified, "struct<token_ids: array<int>, round_trip: boolean>", text, BATCH_BYTES)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of some token ids, which is the encoded text but for U+2581: the format reads that as a space.
 
@@ -100,7 +118,6 @@ class PieceCodec:
 
         @F.arrow_udf("binary")
         def decoded(id_lists: pa.Array) -> pa.Array:
-            starts = range(0, max(len(id_lists), 1), ROWS_PER_DECODING)
-            return pa.concat_arrays([self.decode_batch(id_lists.slice(start, ROWS_PER_DECODING)) for start in starts])
+            return self.decode_batch(id_lists)
 
         return F.make_valid_utf8(decoded(ids).cast("string"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cotrend.llm import decontamination, exact_dedup, language, pseudonyms, quality, simhash, toxicity
 from cotrend.llm.archive import Archive, page_index
-from cotrend.llm.corpus import Corpus, held_out, or_empty
+from cotrend.llm.corpus import Corpus, held_out
 from cotrend.llm.pieces import PieceCodec
 from cotrend.sources.folders import scratch_folder
 
@@ -77,9 +77,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether decoding makes a ``round_trip``."""
-    rows = docs.select("doc_id", "text", codec.encode("text").alias("token_ids"))
-    round_trip = codec.decode("token_ids") == or_empty("text")
-    return rows.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), round_trip.alias("round_trip"))
+    rows = docs.select("doc_id", codec.encode_verified("text").alias("result"))
+    return rows.selectExpr("doc_id", "result.token_ids", "size(result.token_ids) AS n_tokens", "result.round_trip")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
