@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 
 MIN_SYNONYM_USES = 20
 
-# A synonym needs this cosine on both of its sides.
-MIN_SYNONYM_SIMILARITY = 0.3
+# A synonym needs this cosine on both of its sides. Held-out keywords reach 0.6 and more, and other words 0.45.
+MIN_SYNONYM_SIMILARITY = 0.5
 
 # A misspelling is too rare for a high cosine. On one side, this share of its weight must lie in the keyword's slots.
 MIN_MISSPELLING_FIT = 0.5

@@ -176,7 +176,7 @@ def test_held_out_synonyms_come_back(spark, sample_dir):
     )
     synonyms = suggested.where("kind = 'synonym'").collect()
     hits = [word for row in synonyms for word in hidden.get(row.topic, []) if word in row.suggestion]
-    assert len(set(hits)) / 8 >= 0.85 and len(hits) / len(synonyms) >= 0.7, synonyms
+    assert len(set(hits)) / 8 >= 0.85 and len(hits) / len(synonyms) >= 0.9, synonyms
 
 
 def test_suggestions_are_new_to_their_topic(spark, data_dir):
