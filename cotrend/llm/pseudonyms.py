@@ -166,11 +166,14 @@ class Format(NamedTuple):
     moved: Callable[[str, Permutation], str]
 
 
-TOKEN_MARKER = r"""(?:(?i:[a-z_]{0,32}(?:token|secret|password|key))["']? ?[=:] ?["']?|AKIA|gh[pousr]_|sk-)"""
+# What the access keys of two common services begin with. Any other token must have a name and a digit.
+KEY_PREFIX = "AKIA|gh[pousr]_"
+TOKEN_MARKER = rf"""(?:{KEY_PREFIX}|sk-|(?i:[a-z_]{{0,32}}(?:token|secret|password|key))["']? ?[=:] ?["']?)"""
 NUMBER_END = r"(?!\w|[.-][0-9])"
 MONTH_NAME = f"(?:{'|'.join(MONTHS)})"
 FORMATS = [
     Format("email", r"[\w.+%-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?!\w)", _email),
+    Format("token", f"(?:{KEY_PREFIX})[A-Za-z0-9]{{16,4096}}", _token),
     Format("token", TOKEN_MARKER + r"(?=[A-Za-z_-]{0,255}[0-9])[A-Za-z0-9_-]{16,4096}", _token),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: [0-9]{4}){2,6}(?: [0-9]{1,3})?)(?!\w)", _iban),
     Format(
@@ -188,9 +191,9 @@ FORMATS = [
 ]
 # The group that matched is the number of the format, counted from 1.
 ANY_FORMAT = re.compile(rf"(?<!\w)(?:{'|'.join(f'({each.pattern})' for each in FORMATS)})")
-# Every value has one of these characters and lies within a line, so other lines need no search.
-TELLTALE = "[0-9@]"
-LINE_WITH_TELLTALE = re.compile(r"(?m)^[^0-9@\n]*+[0-9@].*")
+# Every value holds one of these and lies within a line, so other lines need no search.
+TELLTALE = f"[0-9@]|{KEY_PREFIX}"
+LINE_WITH_TELLTALE = re.compile(f"(?m)^.*?(?:{TELLTALE}).*")
 
 
 def _rewritten(text: str, move: Permutation) -> tuple[str, list[tuple[int, int, str]]]:
