@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotrend.llm import decontamination, exact_dedup, language, pseudonyms, quality, simhash, toxicity
+from cotrend.llm import chat, decontamination, exact_dedup, language, pseudonyms, quality, simhash, toxicity
 from cotrend.llm.archive import Archive, page_index
 from cotrend.llm.corpus import Corpus, held_out
 from cotrend.llm.pieces import PieceCodec
@@ -86,6 +86,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded(_documents(spark, data_dir), PieceCodec())
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as training windows, each with its text and its loss mask."""
+    return chat.chat_windows(Corpus(spark, data_dir).read("conversations"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in scratch space, put their WARC records together again, and list what those say."""
     archive = Archive(spark, scratch_folder(spark))
