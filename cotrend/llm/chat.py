@@ -26,6 +26,7 @@ TEMPLATE_TOKENS = 4
 BUDGET = 1_024
 HISTORY = 256
 TURNS_PER_BLOCK = 256
+BLOCK = ("conversation", "block", "only_block")
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -75,10 +76,11 @@ def _placed_turns(conversations: DataFrame, count_tokens: Callable[[Column], Col
         before(F.col("turns"), by_block).alias("turns_before"),
         before(F.col("tokens"), by_block).alias("tokens_before"),
         F.first("opening").over(by_block).alias("opening"),
+        (F.count("*").over(Window.partitionBy("conversation")) == 1).alias("only_block"),
     )
     in_block = Window.partitionBy("conversation", "block").orderBy("turn", "role", "text")
     return turns.join(blocks, ["conversation", "block"]).select(
-        "conversation",
+        *BLOCK,
         "role",
         "text",
         "tokens",
@@ -109,7 +111,7 @@ def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
     last_cell = F.when(is_history, cell_at("start + history")).otherwise(cell_at("start"))
     turn = F.struct("position", "start", "tokens", cell_at("start").alias("cell"), "role", "text")
     dealt = turns.select(
-        "conversation",
+        *BLOCK,
         "reserved",
         "room",
         "history",
@@ -117,9 +119,12 @@ def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
         F.when(~is_system, turn).alias("turn"),
         F.explode(F.sequence(cell_at("start"), last_cell)).alias("cell"),
     )
-    return dealt.groupBy("conversation", "cell", "reserved", "room", "history").agg(
-        F.max("system").alias("system"), F.sort_array(F.collect_list("turn")).alias("turns")
-    )
+    # The turns are already grouped by block, so only conversations of several blocks are shuffled again.
+    cell, system = ["cell", "reserved", "room", "history"], F.max("system").alias("system")
+    parts = dealt.groupBy(*BLOCK, *cell).agg(system, F.collect_list("turn").alias("turns"))
+    scattered = parts.where("NOT only_block").groupBy("conversation", *cell)
+    joined = scattered.agg(system, F.flatten(F.collect_list("turns")).alias("turns"))
+    return joined.union(parts.where("only_block").select(*joined.columns)).withColumn("turns", F.sort_array("turns"))
 
 
 def _total(values: Column) -> Column:
