@@ -23,9 +23,8 @@ def daily_keyword_counts(
 
 def incremental_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counts as they grow load by load, when a counted day is never counted again."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(inputs)
-    count_new_days(warehouse, inputs.read("reviews"))
+    warehouse = Warehouse.scratch(Inputs(spark, data_dir), "reviews")
+    count_new_days(warehouse)
     return warehouse.table("counts_by_load").read()
 
 
