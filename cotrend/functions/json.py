@@ -25,12 +25,15 @@ def parse_history(text: Column) -> Column:
 def history_totals(text: Column, parsed: Column) -> Column:
     """The map at ``All.dates``, with null for every value that is not an unquoted 64-bit integer.
 
-    ``parsed`` is ``parse_history(text)``. The rare text that does not fit it is read again with
-    string values. That drops their quotes, so quoted values that could pass for a number get a
-    ``#`` in front first. The map keeps repeated keys.
+    ``parsed`` is ``parse_history(text)``. The rare text that does not fit it is read again, level by
+    level, with string values. That drops their quotes, so quoted values that could pass for a number
+    or an object get a ``#`` in front first. The map keeps repeated keys.
     """
-    tagged = F.regexp_replace(text, r'(:\s*")(?=[-0-9\\])', "$1#")
-    as_text = F.from_json(tagged, "All struct<dates: map<string, string>>", _STRICT)["All"]["dates"]
+    member = F.regexp_replace(text, r'(:\s*")(?=[-0-9\\{ ])', "$1#")
+    for name in ("All", "dates"):
+        members = F.map_entries(F.from_json(member, "map<string, string>", _STRICT))
+        member = F.try_element_at(F.filter(members, lambda entry: entry["key"] == name), F.lit(-1))["value"]
+    as_text = F.from_json(member, "map<string, string>", _STRICT)
     integers = F.transform_values(as_text, lambda _, value: F.when(value.rlike(r"^-?\d+\z"), value.try_cast("bigint")))
     return F.when(parsed["misfit"].isNull(), parsed["All"]["dates"]).otherwise(integers)
 

@@ -137,6 +137,16 @@ def test_is_json(check):
     check(json.is_json, dict.fromkeys(sound, True) | dict.fromkeys(broken, False))
 
 
+def test_of_repeated_outer_members_the_last_counts(check):
+    cases = {
+        '{"All": {"dates": {"a": 1}, "dates": 7}}': None,
+        '{"All": {"dates": 7, "dates": {"a": 2}}}': {"a": 2},
+        '{"All": {"dates": {"a": 1}}, "All": {"dates": {"a": "3", "b": 4}}}': {"a": None, "b": 4},
+        '{"All": {"dates": "{}"}}': None,
+    }
+    check(lambda text: json.history_totals(text, json.parse_history(text)), cases)
+
+
 def test_coefficients_are_shown_with_halves_to_even(check):
     check(stats.for_display, {0.0625: 0.062, 0.1875: 0.188, -0.0625: -0.062, None: None}, "double")
 
@@ -156,7 +166,7 @@ def test_coefficients_are_shown_with_halves_to_even(check):
     ],
 )
 def test_elements_of_cut_off_and_unusual_markup(page, texts):
-    assert html.find_elements(page, [("p", None)], True) == [(0, found) for found in texts]
+    assert html.find_elements(page, [("p", None)]) == [(0, found) for found in texts]
 
 
 MARKUP = [
