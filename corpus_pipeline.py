@@ -11,6 +11,7 @@ so other columns may hold nulls and have any names.
 from pyspark.sql import DataFrame, SparkSession
 
 from cotrend.llm import decontamination, exact_dedup, queries, simhash
+from cotrend.llm.batches import prefer_small_batches
 from cotrend.llm.corpus import Corpus
 from cotrend.llm.pieces import PieceCodec
 from cotrend.sources.folders import materialize, release, scratch_scope
@@ -18,6 +19,7 @@ from cotrend.sources.folders import materialize, release, scratch_scope
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text the quality model rejects. Repeated rows stay or go together."""
+    prefer_small_batches(spark)
     return queries.quality_model(spark, sf_dir).accepted(docs)
 
 
@@ -28,17 +30,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows with the smallest id of each group of near copies, and those without an id."""
+    prefer_small_batches(spark)
     return simhash.drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that give a benchmark item away. Rows with the same id go together."""
+    prefer_small_batches(spark)
     return decontamination.drop_contaminated(docs, Corpus(spark, sf_dir).read("benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into its ``doc_id`` and ``token_ids``, and check that they decode to its text."""
-    return queries.encoded(docs, PieceCodec())
+    prefer_small_batches(spark)
+    return PieceCodec().encoded(docs)
 
 
 STAGES = [

@@ -6,16 +6,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cotrend.llm.corpus import or_empty
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # No UTF-8 text holds this byte, so it can pad and separate texts.
 FILLER = 0xFF
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python ``BATCH_BYTES`` at a time, unless the session names a size itself.
+
+    A task holds each batch several times over, outside the heap. Spark's default is sixteen times as large.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def valid_text(text: Column | str) -> Column:
     """A text column that Arrow accepts: null is empty, and broken UTF-8 is U+FFFD."""
     return F.make_valid_utf8(or_empty(text))
@@ -35,8 +46,12 @@ def over_texts(
     """A column of type ``returns`` that ``compute`` makes from slices of ``valid_text(text)``."""
 
     @F.arrow_udf(returns)
-    def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(compute, slices(texts, slice_bytes))
+        # The worker outlives the task, and would otherwise keep its peak memory while it is idle.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return by_slice(valid_text(text))
 

@@ -15,12 +15,12 @@ import pyarrow.compute as pc
 
 from cotrend.llm.batches import FILLER, runs, windows
 
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 17
 # So few words are longer than this that their further edges are relaxed one by one.
 LONG_WORD_BYTES = 48
 # The piece that ends where no piece does: at a separator, or in a character outside the vocabulary.
 NO_PIECE = -1
-MAX_REMEMBERED_PAIRS = 1 << 20
+MAX_REMEMBERED_PAIRS = 1 << 19
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -106,7 +106,7 @@ class Lattice:
 
     def _relaxed(self, data: np.ndarray) -> np.ndarray:
         """The piece kept at each position. Edges that end equally far into their words are relaxed together."""
-        kept = np.full(len(data) + 1, NO_PIECE)
+        kept = np.full(len(data) + 1, NO_PIECE, np.int32)
         word_starts = np.insert(np.flatnonzero(data == FILLER) + 1, 0, 0)
         for ends, pieces in self.edges(data):
             starts, longest = ends - self._lengths[pieces], np.flatnonzero(np.diff(ends, prepend=0))
@@ -116,7 +116,7 @@ class Lattice:
                 trying = longest[reach == offset]
                 while len(trying):
                     kept[ends[trying]] = pieces[trying]
-                    pairs = pc.dictionary_encode(kept[starts[trying]] << 32 | pieces[trying])
+                    pairs = pc.dictionary_encode(kept[starts[trying]].astype(np.int64) << 32 | pieces[trying])
                     allowed = np.fromiter(map(self._may_follow, pairs.dictionary.to_numpy().tolist()), bool)
                     trying = trying[~allowed[pairs.indices.to_numpy()]] + 1
             for edge in longest[reach == LONG_WORD_BYTES].tolist():
@@ -128,9 +128,9 @@ class Lattice:
     def path(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ends and the pieces that cover words separated by ``FILLER``. Any other byte is a ``NO_PIECE``."""
         kept = self._relaxed(data)
-        steps, ends, end = np.append(self._lengths, 1)[kept].data, [], len(data)
+        steps, is_end, end = np.append(self._lengths, 1).astype(np.uint16)[kept].data, bytearray(len(kept)), len(data)
         while end:
-            ends.append(end)
+            is_end[end] = True
             end -= steps[end]
-        ends = np.array(ends[::-1], np.int64)
+        ends = np.flatnonzero(is_end)
         return ends, kept[ends]

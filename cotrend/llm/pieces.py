@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -23,9 +23,9 @@ from cotrend.llm.lattice import NO_PIECE, Lattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_SIGN = "\u2581"
-# The larger a batch, the smaller the share of its words that are distinct.
-BATCH_BYTES = 8 << 20
-ROWS_PER_DECODING = 512
+# A larger batch has a smaller share of distinct words, but takes some thirty times its size in memory.
+ENCODING_BYTES = 5 << 20
+ROWS_PER_DECODING = 128
 PROBE = "  The ﬁrst  Ｔhing:\tunderstandably 1984 naïve\r\nпримеры, 漢字 and \U0001f9ec overreactions "
 
 
@@ -97,17 +97,19 @@ class PieceCodec:
 
     def encode(self, text: Column | str) -> Column:
         """A text's token ids, without start or end token. A character outside the vocabulary becomes its bytes."""
-        return over_texts(self.encode_batch, "array<int>", text, BATCH_BYTES)
+        return over_texts(self.encode_batch, "array<int>", text, ENCODING_BYTES)
 
-    def encode_verified(self, text: Column | str) -> Column:
-        """A struct of a text's ``token_ids``, and whether decoding them in the same pass makes a ``round_trip``."""
+    def encoded(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """Each row's id, ``token_ids`` and ``n_tokens``, and whether decoding them at once makes a ``round_trip``."""
 
         def verified(texts: pa.Array) -> pa.Array:
             ids = self.encode_batch(texts)
             round_trip = pc.equal(self.decode_batch(ids), texts.cast(pa.binary()))
             return pa.StructArray.from_arrays([ids, round_trip], ["token_ids", "round_trip"])
 
-        return over_texts(verified, "struct<token_ids: array<int>, round_trip: boolean>", text, BATCH_BYTES)
+        result = over_texts(verified, "struct<token_ids: array<int>, round_trip: boolean>", text_col, ENCODING_BYTES)
+        rows = docs.select(F.col(id_col).alias("id"), result.alias("result")).select("id", "result.*")
+        return rows.select(F.col("id").alias(id_col), "token_ids", F.size("token_ids").alias("n_tokens"), "round_trip")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some token ids, which is the encoded text but for U+2581: the format reads that as a space.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cotrend.llm import chat, decontamination, exact_dedup, language, pseudonyms, quality, simhash, toxicity
 from cotrend.llm.archive import Archive, page_index
+from cotrend.llm.batches import prefer_small_batches
 from cotrend.llm.corpus import Corpus, held_out
 from cotrend.llm.pieces import PieceCodec
 from cotrend.sources.folders import scratch_folder
@@ -17,11 +18,13 @@ TRIAL_KEY = "a public key, for trials only"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return Corpus(spark, data_dir).read_for_parsing("documents")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document gives a benchmark item away, and if so which one, how much of it and where."""
+    prefer_small_batches(spark)
     corpus = Corpus(spark, data_dir)
     return decontamination.contamination(corpus.read("documents"), corpus.read("benchmark"))
 
@@ -75,15 +78,9 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.selectExpr("doc_id", "result.text", "size(result.spans) AS replaced", "result.spans")
 
 
-def encoded(docs: DataFrame, codec: PieceCodec) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether decoding makes a ``round_trip``."""
-    rows = docs.select("doc_id", codec.encode_verified("text").alias("result"))
-    return rows.selectExpr("doc_id", "result.token_ids", "size(result.token_ids) AS n_tokens", "result.round_trip")
-
-
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return encoded(_documents(spark, data_dir), PieceCodec())
+    return PieceCodec().encoded(_documents(spark, data_dir))
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

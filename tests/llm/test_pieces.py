@@ -53,7 +53,9 @@ def test_odd_rows(spark, codec, library):
         None, "", " ", "  two  ", "<s></s><unk><0x41>", "same", "same", "a" * 300_000, "many words, " * 100_000, "a▁b"
     ]
     expected = [(None, library.encode(text or ""), "▁" not in (text or "")) for text in texts]
-    assert_rows(queries.encoded(documents(spark, [(None, text) for text in texts]), codec).drop("n_tokens"), expected)
+    docs = documents(spark, [(None, text) for text in texts])
+    assert_rows(codec.encoded(docs).drop("n_tokens"), expected)
+    assert_rows(docs.select("doc_id", codec.encode("text")), [row[:2] for row in expected])
 
 
 def test_ids_that_no_text_gives_are_decoded_all_the_same(spark, codec, library):
@@ -63,7 +65,8 @@ def test_ids_that_no_text_gives_are_decoded_all_the_same(spark, codec, library):
     assert [row[0] for row in decoded] == ["", "", "word", library.decode([*word, *[library.unk_id()] * 3]), "word�"]
 
 
-def test_the_query_gives_the_librarys_ids(spark, sample_dir, empty_corpus, library):
+def test_the_query_gives_the_librarys_ids(spark, sample_dir, empty_corpus, library, monkeypatch):
+    monkeypatch.setattr("cotrend.llm.pieces.ENCODING_BYTES", 100_000)
     for data_dir in (sample_dir, empty_corpus):
         expected = {key: library.encode(text) for key, text in texts_by_id(data_dir).items()}
         result = queries.document_tokens(spark, data_dir).toArrow().to_pydict()
