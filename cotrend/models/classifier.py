@@ -70,8 +70,9 @@ class ComplaintModel:
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "ComplaintModel":
         """The model that ``to_rows`` gave."""
-        weights = dict(rows.collect())
-        return cls(weights.pop(None), weights)
+        entries = rows.collect()
+        [intercept] = [weight for slot, weight in entries if slot is None]
+        return cls(intercept, {slot: weight for slot, weight in entries if slot is not None})
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """One ``(slot, weight)`` row per slot that has a weight, and one without a slot for the intercept."""
