@@ -8,7 +8,8 @@ Equal fingerprints are merged before the search, and balls are enumerated per bu
 document, so no group of copies makes a hot key. The work for a fingerprint has a fixed upper bound.
 
 A null text is empty, and all texts without a word share the fingerprint zero. Long texts count whole.
-Rows with the same id are one document, and stay or go together. A row without an id joins no group.
+Rows with the same id are one document: they stay or go together, and join the groups of all their
+texts into one. A row without an id joins no group.
 Columns other than the id and the text play no part, whatever their names.
 """
 
@@ -21,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotrend.llm.batches import over_texts
-from cotrend.llm.sieve import rows_outside
 from cotrend.operators.components import smallest_reachable
+from cotrend.operators.sieve import rows_outside
 from cotrend.operators.skew import salted_join, shuffle_partitions
 from cotrend.sources.folders import materialize
 
@@ -129,6 +130,15 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_limi
     return pairs.selectExpr("greatest(id, other) AS node", "least(id, other) AS parent").distinct()
 
 
+def _links_through_ids(rows: DataFrame, prints: DataFrame) -> DataFrame:
+    """Links ``(node, parent)`` from each id that has several fingerprints to the smallest id with any of them."""
+    varies = F.min("fingerprint") != F.max("fingerprint")
+    several = materialize(rows.groupBy("id").agg(varies.alias("varies")).where("varies").select("id"))
+    versions = materialize(salted_join(rows, several, ["id"], ["fingerprint"]).distinct())
+    linked = salted_join(versions, prints.withColumnRenamed("id", "parent"), ["fingerprint"], ["id"])
+    return linked.where("parent < id").selectExpr("id AS node", "parent")
+
+
 def near_copy_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -144,7 +154,8 @@ def near_copy_groups(
         docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("fingerprint"))
     )
     prints = materialize(rows.dropna().groupBy("fingerprint").agg(F.min("id").alias("id")))
-    parents = smallest_reachable(close_pairs(prints, max_distance)).withColumnRenamed("node", "id")
+    links = close_pairs(prints, max_distance).union(_links_through_ids(rows.dropna(), prints))
+    parents = smallest_reachable(links).withColumnRenamed("node", "id")
     components = prints.join(parents, "id", "left").selectExpr("fingerprint", "coalesce(parent, id) AS component")
     return salted_join(rows, components, ["fingerprint"], ["id"], "left").select(
         F.col("id").alias(id_col), "fingerprint", F.expr("if(id IS NULL, NULL, component) AS component_id")

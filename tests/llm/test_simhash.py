@@ -56,6 +56,13 @@ def test_the_first_document_of_each_group_stays(spark):
     assert_rows(drop_near_copies(docs), docs.where("doc_id IS NULL OR doc_id IN (2, 7, 8)"))
 
 
+def test_an_id_with_several_texts_joins_their_groups(spark, as_if_large):
+    rows = [(1, "a b c"), (5, "a b c"), (5, "d e f"), (7, "d e f"), (9, "d e f"), (9, "g h i"), (2, "g h i"), (3, "j")]
+    docs = documents(spark, rows)
+    assert_rows(near_copy_groups(docs).drop("fingerprint"), [(key, 3 if key == 3 else 1) for key, _ in rows])
+    assert_rows(drop_near_copies(docs), docs.where("doc_id IN (1, 3)"))
+
+
 @pytest.mark.parametrize(("distance", "bucket_limit"), [(0, None), (1, None), (2, None), (2, 3), (3, None)])
 def test_the_search_finds_exactly_the_close_pairs(spark, distance, bucket_limit):
     rng = random.Random(distance)
