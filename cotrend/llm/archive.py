@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cotrend.llm import warc
 from cotrend.llm.corpus import or_empty
-from cotrend.llm.sieve import sift
 from cotrend.operators.columns import computed_once
+from cotrend.operators.sieve import sift
 from cotrend.operators.skew import salted_join
 from cotrend.sources.folders import materialize
 
@@ -62,8 +62,8 @@ class Archive:
 
         The payload is the HTML in UTF-8, whatever its length, and empty for null. Of pages with the
         same payload of at least ``min_revisit_bytes``, the one with the largest id is a response and
-        the others revisit it. A null id is the smallest, and the record id breaks ties. Rows that are
-        equal in all three columns are one page. A missing URL is ``about:blank``. Other columns are ignored.
+        the others revisit it. A null id is the smallest, and the record id breaks ties. A repeated row
+        gives the same record again. A missing URL is ``about:blank``. Other columns are ignored.
         """
         payload = F.col("payload")
         pages = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
@@ -79,7 +79,7 @@ class Archive:
 
         identified = described.withColumn("record_id", warc.record_id(F.to_json(F.struct("page_id", "uri", "address"))))
         capture = F.struct("page_id", "record_id", "uri", "payload_sha1", "payload_bytes")
-        captures = identified.select("address", "record_id", capture.alias("capture")).distinct()
+        captures = identified.select("address", "record_id", capture.alias("capture"))
         large = identified.where(F.col("payload_bytes") >= min_revisit_bytes)
         originals = large.groupBy("address").agg(F.max(capture).alias("original"), F.count("*").alias("copies"))
         paired = salted_join(captures, originals.where("copies > 1"), ["address"], ["record_id"], "left")
@@ -102,7 +102,8 @@ def page_index(records: DataFrame) -> DataFrame:
 
     The columns are ``page_id``, the ``payload_bytes`` and the SHA-1 ``payload_digest`` of the full
     payload, ``record_type``, the page that a revisit ``refers_to``, and ``url``. Size and digest are
-    computed from the response's bytes, and are null for a revisit whose response is absent.
+    computed from the response's bytes, and are null for a revisit whose response is absent. Every
+    record gives exactly one row, even if it or its response is repeated.
     """
     header, payload = F.col("header"), F.col("payload")
     entries = warc.split_records(records).select(
@@ -117,6 +118,6 @@ def page_index(records: DataFrame) -> DataFrame:
     responses = entries.where("record_type = 'response'")
     revisits = entries.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     targets = responses.selectExpr("response_id", "page_id AS refers_to", "payload_bytes", "payload_digest")
-    resolved = salted_join(revisits, targets, ["response_id"], ["page_id"], "left")
+    resolved = salted_join(revisits, targets.distinct(), ["response_id"], ["page_id"], "left")
     pages = resolved.unionByName(responses, allowMissingColumns=True)
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

@@ -54,15 +54,16 @@ def archive(spark, tmp_path) -> Archive:
 
 
 def test_odd_pages_come_back_through_warc_files(spark, archive, tmp_path, as_if_large):
-    pages = frame(spark, SCHEMAS["pages"], [page[:3] for page in [*PAGES, PAGES[1]]])
+    landed = [*PAGES, *PAGES[:4]]
+    pages = frame(spark, SCHEMAS["pages"], [page[:3] for page in landed])
     archive.store_pages(with_clashing_columns(pages), datetime(2024, 5, 6, tzinfo=UTC))
     stored = [(html.encode(),) for html in (LARGE, SMALL, HUGE, LOOKS_LIKE_A_RECORD)]
     assert_rows(archive.table("payloads").select("payload"), stored)
 
     warc.write_warc_files(archive.records(), str(tmp_path / "files"))
-    payloads = [(html or "").encode() for _, _, html, _, _ in PAGES]
+    payloads = [(html or "").encode() for _, _, html, _, _ in landed]
     expected = [
-        (page[0], len(payload), hashlib.sha1(payload).hexdigest(), *page[3:]) for page, payload in zip(PAGES, payloads)
+        (page[0], len(payload), hashlib.sha1(payload).hexdigest(), *page[3:]) for page, payload in zip(landed, payloads)
     ]
     assert_rows(page_index(warc.read_warc_files(spark, str(tmp_path / "files"))).drop("url"), expected)
 
