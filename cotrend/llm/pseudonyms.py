@@ -8,13 +8,14 @@ shuffled. Whoever holds the key can restore the originals, so it must be kept li
 
 A result depends on the text and the key alone, so repeated rows agree and other columns play no part.
 A null text stays null and has no spans. Texts of any length are searched whole. Where two formats
-overlap, the match that starts first wins, and then the format listed first.
+overlap, the valid value that starts first wins, and then the format listed first. What only looks
+like a value is left alone, and hides no value that lies within it or overlaps it.
 """
 
 import re
 import string
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from typing import NamedTuple
 
@@ -32,6 +33,8 @@ DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 SSN_PARTS = [[area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)]
 OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 NATIONAL_DIGITS = 10
+CENTURIES = ("19", "20")
+IBAN_ACCOUNT_LENGTHS = range(11, 31)
 
 SPANS = "array<struct<start: int, length: int, kind: string>>"
 ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "kind": pa.string()}))
@@ -66,10 +69,12 @@ def _luhn_digit(digits: str) -> str:
 
 
 def _card(text: str, move: Permutation) -> str:
-    """The first digit, which names the card network, stays."""
+    """The first digit, which names the card network, stays. So does whether the number begins like a year."""
     digits = _digits(text)
     _require(_luhn_digit(digits[:-1]) == digits[-1])
     body = digits[0] + _moved_digits(digits[1:-1], move, f"card {digits[0]}")
+    while body.startswith(CENTURIES) != digits.startswith(CENTURIES):
+        body = digits[0] + _moved_digits(body[1:], move, f"card {digits[0]}")
     return _refilled(text, "[0-9]", body + _luhn_digit(body))
 
 
@@ -79,7 +84,7 @@ def _iban_check(country: str, account: str) -> str:
 
 def _iban(text: str, move: Permutation) -> str:
     country, check, account = text[:2], text[2:4], text[4:].replace(" ", "")
-    _require(_iban_check(country, account) == check)
+    _require(len(account) in IBAN_ACCOUNT_LENGTHS and _iban_check(country, account) == check)
     account = "".join(move.of_symbols(account, [_class_of(symbol) for symbol in account], f"iban {country}"))
     return _refilled(text, r"\w", country + _iban_check(country, account) + account)
 
@@ -169,16 +174,17 @@ class Format(NamedTuple):
 # What the access keys of two common services begin with. Any other token must have a name and a digit.
 KEY_PREFIX = "AKIA|gh[pousr]_"
 TOKEN_MARKER = rf"""(?:{KEY_PREFIX}|sk-|(?i:[a-z_]{{0,32}}(?:token|secret|password|key))["']? ?[=:] ?["']?)"""
+IBAN_GROUPS = r" [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,7}(?: [A-Z0-9]{1,3})?"
+# No card begins like a year, and a list of years would otherwise pass the check one time in ten.
+CARD_GROUPS = f"(?!{'|'.join(CENTURIES)})" + r"[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"
 NUMBER_END = r"(?!\w|[.-][0-9])"
 MONTH_NAME = f"(?:{'|'.join(MONTHS)})"
 FORMATS = [
     Format("email", r"[\w.+%-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?!\w)", _email),
     Format("token", f"(?:{KEY_PREFIX})[A-Za-z0-9]{{16,4096}}", _token),
     Format("token", TOKEN_MARKER + r"(?=[A-Za-z_-]{0,255}[0-9])[A-Za-z0-9_-]{16,4096}", _token),
-    Format("iban", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: [0-9]{4}){2,6}(?: [0-9]{1,3})?)(?!\w)", _iban),
-    Format(
-        "card", r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})" + NUMBER_END, _card
-    ),
+    Format("iban", rf"[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|{IBAN_GROUPS})(?!\w)", _iban),
+    Format("card", f"(?:[0-9]{{13,19}}|{CARD_GROUPS})" + NUMBER_END, _card),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + NUMBER_END, _ssn),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}" + NUMBER_END, _phone),
     Format("phone", r"\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}(?!\w)", _phone),
@@ -196,21 +202,40 @@ TELLTALE = f"[0-9@]|{KEY_PREFIX}"
 LINE_WITH_TELLTALE = re.compile(f"(?m)^.*?(?:{TELLTALE}).*")
 
 
-def _rewritten(text: str, move: Permutation) -> tuple[str, list[tuple[int, int, str]]]:
-    parts, spans, copied, written = [], [], 0, 0
+def _valid_values(text: str, move: Permutation) -> Iterator[tuple[re.Match, str, str]]:
+    """The match, the kind and the pseudonym of each value. A look-alike is tried again shorter, then further on."""
     for line in LINE_WITH_TELLTALE.finditer(text):
-        for match in ANY_FORMAT.finditer(text, *line.span()):
+        match = ANY_FORMAT.search(text, *line.span())
+        while match:
             kind, _, moved = FORMATS[match.lastindex - 1]
             try:
                 pseudonym = moved(match[0], move)
             except NotValid:
-                continue
-            parts += [text[copied : match.start()], pseudonym]
-            spans.append((written + match.start() - copied, len(pseudonym), kind))
-            copied, written = match.end(), sum(spans[-1][:2])
+                shorter = ANY_FORMAT.match(text, match.start(), text.rfind(" ", *match.span()))
+                match = shorter or ANY_FORMAT.search(text, match.start() + 1, line.end())
+            else:
+                yield match, kind, pseudonym
+                match = ANY_FORMAT.search(text, match.end(), line.end())
+
+
+def _rewritten(text: str, move: Permutation) -> tuple[str, list[tuple[int, int, str]]]:
+    parts, spans, copied, written = [], [], 0, 0
+    for match, kind, pseudonym in _valid_values(text, move):
+        parts += [text[copied : match.start()], pseudonym]
+        spans.append((written + match.start() - copied, len(pseudonym), kind))
+        copied, written = match.end(), sum(spans[-1][:2])
     return "".join(parts) + text[copied:], spans
 
 
+def _rewritten_at(text: str, spans: list[dict], move: Permutation) -> str:
+    parts, copied = [], 0
+    for span in spans:
+        start, stop = span["start"], span["start"] + span["length"]
+        parts += [text[copied:start], _rewritten(text[start:stop], move)[0]]
+        copied = stop
+    return "".join(parts) + text[copied:]
+
+
 def _rewrite(text: Column | str, move: Permutation) -> Column:
     @F.arrow_udf(f"struct<text: string, spans: {SPANS}>")
     def rewrite(texts: pa.Array) -> pa.Array:
@@ -229,6 +254,19 @@ def pseudonymise(text: Column | str, key: bytes) -> Column:
     return _rewrite(text, Permutation(key))
 
 
-def restore(text: Column | str, key: bytes) -> Column:
-    """The text that ``pseudonymise`` turned into this one under ``key``."""
-    return _rewrite(text, Permutation(key, -1))["text"]
+def restore(text: Column | str, key: bytes, spans: Column | str | None = None) -> Column:
+    """The text that ``pseudonymise`` turned into this one under ``key``.
+
+    With the ``spans`` that it gave, this is exact. Without them the text is searched again, and a
+    pseudonym is misread if it happens to form another valid value with the digits beside it.
+    """
+    back = Permutation(key, -1)
+    if spans is None:
+        return _rewrite(text, back)["text"]
+
+    @F.arrow_udf("string")
+    def restored(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), span_lists.to_pylist())
+        return pa.array([each and _rewritten_at(each, own or [], back) for each, own in rows], texts.type)
+
+    return restored(text, spans)
