@@ -1,12 +1,15 @@
 """Cutting a batch of text into vocabulary pieces: suffix-array matching, then relaxation of the edges.
 
-Every occurrence of a piece is an edge from its start to its end. A byte-pair vocabulary defines its
-result by the order of its merges, not by a best sum of scores. But a path is that result exactly
-if each two neighbours on it stay apart when merged on their own. So the relaxation keeps, at each
-position, the one edge that may follow the edge kept at its start.
+Every occurrence of a piece is an edge from its start to its end, and the relaxation keeps one edge
+at each position. For a unigram vocabulary that is the edge with the best sum of scores so far.
+
+A byte-pair vocabulary defines its result by the order of its merges, not by a best sum. But a path
+is that result exactly if each two neighbours on it stay apart when merged on their own. So there the
+relaxation keeps the one edge that may follow the edge kept at its start.
 """
 
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from math import inf
 
@@ -35,20 +38,87 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-class Lattice:
+def _reach(data: np.ndarray) -> np.ndarray:
+    """How many bytes into its word each position lies, up to ``LONG_WORD_BYTES``."""
+    positions = np.arange(len(data) + 1, dtype=np.int32)
+    word_starts = np.maximum.accumulate(positions * np.insert(data == FILLER, 0, True))
+    return np.minimum(positions - word_starts, LONG_WORD_BYTES).astype(np.uint8)
+
+
+class Lattice(ABC):
     """Finds and relaxes the edges of one vocabulary. Pieces are numbered as in ``pieces``, longest first."""
 
-    def __init__(self, scores: dict[str, float]):
-        self._scores = scores
-        self.pieces = sorted(
-            (piece for piece in scores if self._merges(piece)[-1][0] == piece),
-            key=lambda piece: (-len(piece.encode()), piece),
-        )
+    def __init__(self, pieces: Iterable[str]):
+        self.pieces = sorted(pieces, key=lambda piece: (-len(piece.encode()), piece))
         encoded = [piece.encode() for piece in self.pieces]
         self._lengths = np.array([len(piece) for piece in encoded])
         self._lowest = np.array(encoded)
         self._highest = np.array([piece.ljust(self._lowest.itemsize, b"\xff") for piece in encoded])
+
+    def edges(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The end and the piece of every occurrence, sorted by end and then longest first, a block at a time."""
+        depth = self._lowest.itemsize
+        for done in range(0, len(data), BLOCK_BYTES):
+            origin = max(0, done - depth)
+            block = data[origin : done + BLOCK_BYTES]
+            order = suffix_array(block, depth)
+            suffixes = windows(block, f"S{depth}")[order]
+            first = np.searchsorted(suffixes, self._lowest, side="left")
+            pieces, places = runs(np.searchsorted(suffixes, self._highest, side="right") - first)
+            ends = origin + order[first[pieces] + places] + self._lengths[pieces]
+            edges = np.sort((ends << 32 | pieces)[ends > done])
+            yield edges >> 32, edges & 2**32 - 1
+
+    @abstractmethod
+    def _relaxed(self, data: np.ndarray) -> np.ndarray:
+        """The piece kept at each position. Edges that end equally far into their words are relaxed together."""
+
+    def path(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ends and the pieces that cover words separated by ``FILLER``. Any other byte is a ``NO_PIECE``."""
+        kept = self._relaxed(data)
+        steps, is_end, end = np.append(self._lengths, 1).astype(np.uint16)[kept].data, bytearray(len(kept)), len(data)
+        while end:
+            is_end[end] = True
+            end -= steps[end]
+        ends = np.flatnonzero(is_end)
+        return ends, kept[ends]
+
+
+class UnigramLattice(Lattice):
+    """The path with the highest sum of scores. Of equally good ones, that with the longest last piece wins."""
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__(scores)
+        self._scores = np.array([scores[piece] for piece in self.pieces])
+
+    def _relaxed(self, data: np.ndarray) -> np.ndarray:
+        kept, reaches = np.full(len(data) + 1, NO_PIECE, np.int32), _reach(data)
+        # Every path passes the end of a separator or of an unknown character, so the sums start again there.
+        best = np.zeros(len(kept))
+        for ends, pieces in self.edges(data):
+            starts, scores, reach = ends - self._lengths[pieces], self._scores[pieces], reaches[ends]
+            best[ends] = -inf
+            for offset in range(1, LONG_WORD_BYTES):
+                edges = np.flatnonzero(reach == offset)
+                sums = best[starts[edges]] + scores[edges]
+                np.maximum.at(best, ends[edges], sums)
+                winners = edges[sums == best[ends[edges]]]
+                longest = winners[np.diff(ends[winners], prepend=0) > 0]
+                kept[ends[longest]] = pieces[longest]
+            far = (column[reach == LONG_WORD_BYTES].tolist() for column in (starts, ends, scores, pieces))
+            for start, end, score, piece in zip(*far):
+                if best.item(start) + score > best.item(end):
+                    best[end], kept[end] = best.item(start) + score, piece
+        return kept
+
+
+class BytePairLattice(Lattice):
+    """The path that merging neighbours, the best score first, would leave."""
+
+    def __init__(self, scores: dict[str, float]):
+        self._scores = scores
         self._histories, self._apart = {}, {}
+        super().__init__(piece for piece in scores if self._merges(piece)[-1][0] == piece)
 
     def _merges(self, piece: str) -> list[tuple[str, str, float]]:
         """How a piece forms from its characters: at each stage the first part, the last, and the next merge's score."""
@@ -82,20 +152,6 @@ class Lattice:
             else:
                 head, _, right_score = next(right_stages)
 
-    def edges(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The end and the piece of every occurrence, sorted by end and then longest first, a block at a time."""
-        depth = self._lowest.itemsize
-        for done in range(0, len(data), BLOCK_BYTES):
-            origin = max(0, done - depth)
-            block = data[origin : done + BLOCK_BYTES]
-            order = suffix_array(block, depth)
-            suffixes = windows(block, f"S{depth}")[order]
-            first = np.searchsorted(suffixes, self._lowest, side="left")
-            pieces, places = runs(np.searchsorted(suffixes, self._highest, side="right") - first)
-            ends = origin + order[first[pieces] + places] + self._lengths[pieces]
-            edges = np.sort((ends << 32 | pieces)[ends > done])
-            yield edges >> 32, edges & 2**32 - 1
-
     def _may_follow(self, pair: int) -> bool:
         """``_stay_apart`` for two pieces in the halves of one number, remembered."""
         if (verdict := self._apart.get(pair)) is None:
@@ -105,13 +161,10 @@ class Lattice:
         return verdict
 
     def _relaxed(self, data: np.ndarray) -> np.ndarray:
-        """The piece kept at each position. Edges that end equally far into their words are relaxed together."""
-        kept = np.full(len(data) + 1, NO_PIECE, np.int32)
-        word_starts = np.insert(np.flatnonzero(data == FILLER) + 1, 0, 0)
+        kept, reaches = np.full(len(data) + 1, NO_PIECE, np.int32), _reach(data)
         for ends, pieces in self.edges(data):
             starts, longest = ends - self._lengths[pieces], np.flatnonzero(np.diff(ends, prepend=0))
-            reach = ends[longest] - word_starts[np.searchsorted(word_starts, ends[longest]) - 1]
-            reach = np.minimum(reach, LONG_WORD_BYTES).astype(np.uint8)
+            reach = reaches[ends[longest]]
             for offset in range(1, LONG_WORD_BYTES):
                 trying = longest[reach == offset]
                 while len(trying):
@@ -124,13 +177,3 @@ class Lattice:
                     edge += 1
                 kept[ends[edge]] = pieces[edge]
         return kept
-
-    def path(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and the pieces that cover words separated by ``FILLER``. Any other byte is a ``NO_PIECE``."""
-        kept = self._relaxed(data)
-        steps, is_end, end = np.append(self._lengths, 1).astype(np.uint16)[kept].data, bytearray(len(kept)), len(data)
-        while end:
-            is_end[end] = True
-            end -= steps[end]
-        ends = np.flatnonzero(is_end)
-        return ends, kept[ends]

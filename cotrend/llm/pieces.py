@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cotrend.llm.batches import FILLER, as_lists, flat_bytes, over_texts
-from cotrend.llm.lattice import NO_PIECE, Lattice
+from cotrend.llm.lattice import NO_PIECE, BytePairLattice, Lattice, UnigramLattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_SIGN = "\u2581"
@@ -29,12 +29,22 @@ ROWS_PER_DECODING = 128
 PROBE = "  The ﬁrst  Ｔhing:\tunderstandably 1984 naïve\r\nпримеры, 漢字 and \U0001f9ec overreactions "
 
 
+def _lattice_of(model: SentencePieceProcessor, scores: dict[str, float]) -> Lattice:
+    """The library does not name a model's kind, but only a unigram model can list several ways to cut a text."""
+    try:
+        model.nbest_encode(PROBE, nbest_size=2)
+    except RuntimeError:
+        return BytePairLattice(scores)
+    return UnigramLattice(scores)
+
+
 class PieceCodec:
-    """The vocabulary of a byte-pair SentencePiece model with byte fallback that leaves texts unnormalised.
+    """The vocabulary of a byte-pair or unigram SentencePiece model with byte fallback and no normalisation.
 
     The file is read where the job is submitted, and the vocabulary travels with the tasks. By
     default it is ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names. Any other kind of
-    model is refused.
+    model is refused. Unigram scores are summed word by word in double precision, so a near tie that
+    the library's rounding decides late in a long text can go the other way.
     """
 
     def __init__(self, model_file: str | Path | None = None):
@@ -52,14 +62,14 @@ class PieceCodec:
                 ids[piece] = number
         self._unknown_id = model.unk_id()
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._lattice = Lattice({piece: model.get_score(number) for piece, number in ids.items()})
+        if any(" " in piece.lstrip(" ") for piece in ids) or not ids.keys() >= set("".join(ids)):
+            raise ValueError("Every piece must lie within a word, and each of its characters must be a piece too")
+        self._lattice = _lattice_of(model, {piece: model.get_score(number) for piece, number in ids.items()})
         self._piece_ids = np.array([ids[piece] for piece in self._lattice.pieces], np.int32)
 
         [encoded] = self.encode_batch(pa.array([PROBE])).to_pylist()
-        if encoded != model.encode(PROBE) or any(" " in piece.lstrip(" ") for piece in ids):
-            raise ValueError(
-                "Only byte-pair models with byte fallback, no normalisation and pieces within words are supported"
-            )
+        if encoded != model.encode(PROBE):
+            raise ValueError("Only byte-pair and unigram models with byte fallback and no normalisation are supported")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(words)

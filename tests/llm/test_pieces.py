@@ -1,5 +1,6 @@
 import os
 import random
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -71,3 +72,44 @@ def test_the_query_gives_the_librarys_ids(spark, sample_dir, empty_corpus, libra
         expected = {key: library.encode(text) for key, text in texts_by_id(data_dir).items()}
         result = queries.document_tokens(spark, data_dir).toArrow().to_pydict()
         assert dict(zip(result["doc_id"], result["token_ids"])) == expected and all(result["round_trip"])
+
+
+def unigram_model(folder: Path, scores: dict[str, float]) -> str:
+    """Write a made-up vocabulary as a unigram model file, with byte fallback and no normalisation."""
+
+    def field(tag: int, content: bytes) -> bytes:
+        return bytes([tag << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(text, score, normal) for text, score in scores.items()]
+    unigram_with_byte_fallback, keep_white_space = field(2, b"\x18\x01\x98\x02\x01"), field(3, b"\x20\x00")
+    (folder / "unigram.model").write_bytes(b"".join(pieces) + unigram_with_byte_fallback + keep_white_space)
+    return str(folder / "unigram.model")
+
+
+def test_a_unigram_model_takes_the_best_sum_and_not_the_longest_piece(spark, tmp_path):
+    model = unigram_model(tmp_path, {"▁": -1, "a": -3, "b": -3, "c": -3, "▁ab": -2, "▁a": -2, "bc": -2.5})
+    ids = SentencePieceProcessor(model_file=model).piece_to_id(["▁a", "bc", "▁ab", "<0x21>"])
+    encoded = PieceCodec(model).encoded(documents(spark, [(1, "abc ab!"), (2, None)]))
+    assert_rows(encoded, [(1, ids, 4, True), (2, [], 0, True)])
+
+
+@pytest.mark.parametrize("block_bytes", [501, lattice.BLOCK_BYTES])
+def test_unigram_ids_equal_the_librarys_ties_included(tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(lattice, "BLOCK_BYTES", block_bytes)
+    rng, letters = random.Random(block_bytes), "abcé漢"
+    longer = [rng.choice(["", "▁"]) + "".join(rng.choices(letters, k=rng.randint(1, 5))) for _ in range(400)]
+    model = unigram_model(tmp_path, {piece: -rng.randint(4, 16) / 4 for piece in ["▁", "▁▁", *letters, *longer]})
+    texts = ["".join(rng.choices(letters * 4 + "  z\n", k=rng.randint(0, 60))) for _ in range(1_000)]
+    texts += ["".join(rng.choices(letters, k=3_000)), "a" * 1_000, " " * 99]
+    assert PieceCodec(model).encode_batch(pa.array(texts)).to_pylist() == SentencePieceProcessor(model).encode(texts)
+
+
+@pytest.mark.parametrize("piece", ["a▁a", "ab"], ids=["across words", "unknown character"])
+def test_a_vocabulary_that_cannot_be_cut_word_by_word_is_refused(tmp_path, piece):
+    with pytest.raises(ValueError, match="Every piece"):
+        PieceCodec(unigram_model(tmp_path, {"▁": -1, "a": -1, piece: -1}))
