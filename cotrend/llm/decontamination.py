@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from cotrend.llm.batches import as_lists, over_texts, valid_text
 from cotrend.llm.corpus import ids_and_texts
-from cotrend.llm.sieve import LocalSieve, rows_outside, sieve_of, sift
 from cotrend.llm.tiling import BASE, Passage, greedy_tiles
 from cotrend.llm.words import Words
+from cotrend.operators.sieve import LocalSieve, rows_outside, sieve_of, sift
 from cotrend.operators.skew import salted_join, shuffle_partitions
 from cotrend.sources.folders import materialize
 

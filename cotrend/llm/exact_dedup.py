@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotrend.llm.corpus import ids_and_texts, or_empty
-from cotrend.llm.sieve import rows_among, rows_outside
+from cotrend.operators.sieve import rows_among, rows_outside
 from cotrend.operators.skew import salted_join
 from cotrend.sources.folders import materialize
 

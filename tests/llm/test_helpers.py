@@ -1,17 +1,13 @@
-"""Words, sieves and the training sample."""
+"""Slices, words and the training sample."""
 
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
-import pytest
-from pyspark.sql import functions as F
 
-from cotrend.llm import sieve
 from cotrend.llm.batches import slices
 from cotrend.llm.sampling import SampleBound, labelled_sample
 from cotrend.llm.words import Words
-from tests.support import assert_rows, frame
+from tests.support import assert_rows
 
 
 def test_slices_hold_every_text_whole_and_in_order():
@@ -30,22 +26,6 @@ def test_words_ignore_case_and_signs_and_stop_at_the_end_of_a_text():
     assert len(pairs) == len(dict(pairs)) == len(set(words.hashes())) == 8
 
 
-@pytest.mark.parametrize("slots", [1, sieve.SLOTS], ids=["overfull", "roomy"])
-def test_sifting_is_exact_however_full_the_sieve_is(spark, monkeypatch, slots):
-    monkeypatch.setattr(sieve, "SLOTS", slots)
-    rows = frame(spark, "slot bigint", zip([*range(600), None, 3]))
-    keys = frame(spark, "bits bigint", zip([*range(0, 900, 3), None]))
-    assert_rows(sieve.rows_among(rows, "slot", keys), zip([*range(0, 600, 3), None, 3]))
-    assert_rows(sieve.rows_outside(rows, "slot", keys), [(key,) for key in range(600) if key % 3])
-
-
-def test_a_local_sieve_passes_its_hashes_and_few_others(spark):
-    hashes = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 20_000)
-    local = sieve.LocalSieve(sieve.sieve_of(frame(spark, "hash bigint", zip(hashes[:5_000].tolist())), F.col("hash")))
-    passing = local.passing(hashes.view(np.uint64))
-    assert passing[:5_000].tolist() == list(range(5_000)) and len(passing) < 5_010
-
-
 def test_the_sample_is_bounded_repeatable_and_fair_to_rare_labels(spark):
     docs = spark.range(3_000).selectExpr("id", "lpad(string(id), if(id = 0, 90000, 100)) AS text")
     labels = spark.range(3_000).selectExpr("id", "if(id % 50 = 1, NULL, id % 100 = 0) AS label")
