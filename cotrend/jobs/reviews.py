@@ -10,7 +10,7 @@ from cotrend.functions.dates import strict_date
 from cotrend.jobs.outcome import Outcome, Tally
 from cotrend.jobs.progress import Backlog, current_marks
 from cotrend.operators.pages import PageLayout, parse_pages
-from cotrend.operators.pairing import missing_reviews, new_review_rows
+from cotrend.operators.pairing import missing_reviews, new_review_rows, pages_worth_parsing
 from cotrend.operators.reviews import COUNTS, daily_counts, new_daily_counts
 from cotrend.sources.folders import materialize, scratch_scope
 from cotrend.sources.warehouse import Warehouse
@@ -22,7 +22,8 @@ def load_reviews(
 ) -> Outcome:
     """Append the cleaned reviews dated after each product's mark, pairing dates and text by position."""
     table, marks = warehouse.table("reviews").create(), current_marks(warehouse, "reviews")
-    return Outcome(table.append(new_review_rows(parse_pages(pages, layout), marks, start), **note))
+    parsed = parse_pages(pages_worth_parsing(pages, marks, start), layout)
+    return Outcome(table.append(new_review_rows(parsed, marks, start), **note))
 
 
 def merge_reviews(

@@ -9,7 +9,8 @@ from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.functions.text import content_lines, fingerprint, mentions, remove_emoji
 from cotrend.operators.columns import computed_once, dated_after
 from cotrend.operators.marks import mark_on_arrival, stored_marks, with_marks
-from cotrend.operators.pages import CRAWL, PAGE, numbered_items
+from cotrend.operators.pages import CRAWL, PAGE, numbered_items, review_lines
+from cotrend.operators.sieve import sift
 from cotrend.operators.skew import salted_join
 from cotrend.sources.folders import materialize
 
@@ -56,6 +57,11 @@ def number_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) -> D
     surplus so far, or 0, which takes windows but no loop. The windows run over chunks of pages, and
     one summary per chunk carries the totals forward, so even a huge crawl is spread over many tasks.
     """
+    return _numbered(_stored_pages(parsed, pages_per_chunk))
+
+
+def _stored_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) -> DataFrame:
+    """Each page's lines and dates beside their counts, stored so that the counts can be read without the text."""
     pages = computed_once(parsed, lines=F.col("lines"), dates=F.col("dates")).selectExpr(
         *PAGE,
         "lines",
@@ -65,11 +71,15 @@ def number_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) -> D
         "size(dates) - size(lines) AS gain",
         "try_element_at(dates, -1) AS last_date",
     )
+    return materialize(pages)
+
+
+def _numbered(pages: DataFrame) -> DataFrame:
     so_far = _in_chunk_so_far()
     oldest_before = F.min("last_date").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     cut_before = F.greatest("carried_cut", F.max("surplus_before").over(so_far))
     return (
-        _with_earlier_chunks(materialize(pages))
+        _with_earlier_chunks(pages)
         .withColumns(
             {
                 "lines_before": F.sum("line_count").over(so_far) + F.expr("carried_lines - line_count"),
@@ -81,6 +91,7 @@ def number_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) -> D
         .selectExpr(
             *PAGE,
             "lines",
+            "line_count",
             "lines_before",
             "slice(dates, 1, int(least(undated_lines + line_count, size(dates)))) AS kept_dates",
             "lines_before - undated_lines AS dates_before",
@@ -151,13 +162,32 @@ def _mark_moves(numbered: DataFrame, marks: DataFrame, start: date) -> DataFrame
     return steps.select("product_id", "mark", F.aggregate("steps", no_moves, take).alias("moves"))
 
 
+def pages_worth_parsing(pages: DataFrame, marks: DataFrame, start: date = START_DATE) -> DataFrame:
+    """The landed pages, less nearly all whose crawl ran on or before its product's mark and so can add nothing.
+
+    The crawls are judged by their keys alone, and a sieve of fixed size picks their pages, so no HTML
+    is shuffled. A crawl passes whole or not at all. ``new_review_rows`` skips those that pass in vain.
+    """
+    crawls = with_marks(pages.select(*CRAWL).distinct(), marks, ["product_id"], CRAWL, start)
+    crawl = F.struct(*CRAWL)
+    due = crawls.where(F.to_date("crawled_at") > F.col("mark")).select(crawl)
+    possible, _ = sift(pages.withColumn("_crawl", crawl), "_crawl", due)
+    return possible.drop("_crawl")
+
+
 def new_review_rows(parsed: DataFrame, marks: DataFrame, start: date = START_DATE) -> DataFrame:
-    """The cleaned reviews that loading each product's crawls in time order appends."""
-    numbered = materialize(number_pages(parsed))
+    """The cleaned reviews that loading each product's crawls in time order appends.
+
+    Lines are numbered and dated by their counts alone. The text is stored once and shuffled once, at the end.
+    """
+    pages = _stored_pages(parsed)
+    numbered = materialize(_numbered(pages).drop("lines"))
     moving = salted_join(numbered, _mark_moves(numbered, marks, start), ["product_id"], PAGE)
     marked = moving.withColumn("mark", mark_on_arrival(F.col("mark"), F.col("moves"), F.col("crawled_at")))
     new_dates = crawl_dates(marked.where("reached > mark"), "mark").where("review_date > mark")
-    return new_dates.join(crawl_lines(numbered), list(PAIR)).select(
+    places = numbered.where("line_count > 0").withColumn("line_no", F.explode(F.sequence(F.lit(1), "line_count")))
+    dated = new_dates.join(places.selectExpr(*PAGE, "line_no", "lines_before + line_no AS pair_no"), list(PAIR))
+    return dated.join(review_lines(pages), [*PAGE, "line_no"]).select(
         "product_id",
         "review_date",
         remove_emoji(F.col("review")).alias("review"),
