@@ -128,6 +128,20 @@ def touched_products(products: DataFrame, own: DataFrame, areas: DataFrame) -> D
     return placed.join(own.select(*PRODUCT).distinct(), list(PRODUCT)).unionByName(by_area).distinct()
 
 
+def _with_places(series: DataFrame) -> DataFrame:
+    """Add ``places``: for each week from ``first_week`` on, the index of the first of ``counts`` that is not earlier.
+
+    A week's counts are then found without a search. The list is never longer than the calendar.
+    """
+
+    def weeks_up_to(week: Column, place: Column) -> Column:
+        previous = F.greatest(F.get("counts", place - 1)["week"], F.date_sub("first_week", 7))
+        return F.array_repeat(place, (F.datediff(F.least(week, "last_week"), previous) / 7).cast("int"))
+
+    spanned = computed_once(series, first_week=F.array_min("weeks.week"), last_week=F.array_max("weeks.week"))
+    return spanned.withColumn("places", F.flatten(F.transform("counts.week", weeks_up_to)))
+
+
 def align(calendar: DataFrame, weekdays: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per series and week of its ``calendar``, summing ``by_weekday`` counts over the reported days.
 
@@ -135,11 +149,13 @@ def align(calendar: DataFrame, weekdays: DataFrame, keys: Sequence[str], measure
     the largest thing here, is thus never shuffled, and later windows per series need no shuffle either.
     """
     keys = list(keys)
-    entries = F.collect_list(F.struct("week", F.struct(*weekday_columns(measures))))
+    entries = F.sort_array(F.collect_list(F.struct("week", *weekday_columns(measures))))
     width = shuffle_partitions(calendar)
-    counts = weekdays.repartition(width, *keys).groupBy(*keys).agg(F.map_from_entries(entries).alias("counts"))
+    counts = weekdays.repartition(width, *keys).groupBy(*keys).agg(entries.alias("counts"))
     series = calendar.select(*keys, "weeks").repartition(width, *keys).join(counts.hint("merge"), keys, "left")
-    weeks = series.select(*keys, "counts", F.inline("weeks")).withColumn("days", F.expr("counts[week]"))
+    weeks = _with_places(series).select(*keys, "counts", "places", "first_week", F.inline("weeks"))
+    nearest = F.expr("get(counts, get(places, int(datediff(week, first_week) DIV 7)))")
+    weeks = weeks.withColumn("days", F.when(nearest["week"] == F.col("week"), nearest))
     return weeks.select(*keys, "week", *[on_reported_days(f"days.{name}").alias(name) for name in measures], CASES)
 
 

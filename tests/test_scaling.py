@@ -1,14 +1,18 @@
 """The paths that only large or skewed data takes, and the shape of the main plans."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from cotrend.operators import topics
+from cotrend.operators import pairing, topics, weekly
 from cotrend.operators.skew import running_overall, salted_join
 from cotrend.plans import correlations, load_steps, pages, reviews, reviews_sql, series_steps
-from tests.support import assert_matches_sql, assert_rows, frame, input_rows
+from cotrend.plans.shared import parsed_pages
+from cotrend.sources.folders import materialize
+from cotrend.sources.inputs import Inputs
+from tests.support import assert_matches_sql, assert_rows, day, frame, input_rows, moment
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +100,37 @@ def test_the_grid_of_products_by_weeks_is_never_shuffled(plan, query):
     assert found and "Exchange" not in after_unfolding
 
 
+def test_weeks_find_their_counts_whatever_lies_outside_the_calendar(large):
+    def week(number: int):
+        return day("2021-01-04") + timedelta(weeks=number)
+
+    counted = {1: [-9, -1, 0, 3, 4, 9, 10, 400_000], 2: [5], 3: [-2], 4: [12], 5: []}
+    rows = [(key, week(number), number + 100) for key, numbers in counted.items() for number in numbers]
+    counts = weekly.by_weekday(frame(large, "key bigint, review_date date, hits bigint", rows), ["key"], ["hits"])
+    grid = [(key, week(number), 0, 1) for key in counted for number in range(10)]
+    weeks = frame(large, f"key bigint, week date, {weekly.CASES} bigint, reported_days int", grid)
+    assert_rows(
+        weekly.align(weekly.calendars(weeks, ["key"]), counts, ["key"], ["hits"]),
+        [(key, week(number), (number + 100) * (number in counted[key]), 0) for key in counted for number in range(10)],
+    )
+
+
+def test_crawls_that_their_mark_rules_out_are_not_parsed(large):
+    crawls = [(1, "2022-03-06T23:59"), (1, "2022-03-07T00:00"), (2, "2020-01-01T05:00"), (2, "2020-01-02T05:00")]
+    rows = [(product, moment(at), page, 200, "<p>") for product, at in crawls for page in (1, 2)]
+    marks = frame(large, "product_id bigint, mark date", [(1, day("2022-03-06"))])
+    assert_rows(pairing.pages_worth_parsing(frame(large, "review_pages", rows), marks), rows[2:4] + rows[6:])
+
+
+def test_a_review_load_stores_and_reads_the_text_once(large, awkward_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(pairing, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    marks = frame(large, "product_id bigint, mark date", [])
+    rows = pairing.new_review_rows(parsed_pages(Inputs(large, awkward_dir)), marks)
+    scans = re.findall("ReadSchema: .*lines:", rows._jdf.queryExecution().executedPlan().toString())
+    assert stored.count("lines") == len(scans) == 1
+
+
 def test_daily_counts_take_one_shuffle_and_no_join(plan):
     text = plan(reviews.negation_aware_counts)
     assert text.count("Exchange") == 1 and "Join" not in text
