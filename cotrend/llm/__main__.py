@@ -17,6 +17,9 @@ COMMANDS = {
     "tokens": queries.document_tokens,
     "chat": queries.formatted_conversations,
     "archive": queries.archived_pages,
+    "resample": queries.resampled_documents,
+    "prefixes": queries.shared_prefixes,
+    "pack": queries.training_sequences,
 }
 
 

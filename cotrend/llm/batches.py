@@ -85,3 +85,8 @@ def windows(data: np.ndarray, dtype: str) -> np.ndarray:
     """The value of type ``dtype`` that begins at each byte. Zeros follow the data's end."""
     padded = np.concatenate([data, np.zeros(np.dtype(dtype).itemsize, np.uint8)])
     return np.ndarray(len(data), dtype, padded, strides=(1,))
+
+
+def cut_at(data: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The byte strings between consecutive 64-bit ``borders`` of ``data``, which is not copied."""
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])

@@ -6,7 +6,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotrend.llm import chat, decontamination, exact_dedup, language, pseudonyms, quality, simhash, toxicity
+from cotrend.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    importance,
+    language,
+    packing,
+    pseudonyms,
+    quality,
+    simhash,
+    toxicity,
+    trie,
+)
 from cotrend.llm.archive import Archive, page_index
 from cotrend.llm.batches import prefer_small_batches
 from cotrend.llm.corpus import Corpus, held_out
@@ -93,3 +105,25 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, scratch_folder(spark))
     archive.store_pages(Corpus(spark, data_dir).read("pages"), captured_at=datetime.now(UTC))
     return page_index(archive.records())
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the quarter drawn by that likeness."""
+    docs = _documents(spark, data_dir)
+    return importance.importance_ranks(docs, importance.fit_importance(docs, Corpus(spark, data_dir).read("benchmark")))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and the tokens that sharing saves."""
+    return trie.prefix_trie(Corpus(spark, data_dir).read("conversations")).nodes
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    pieces = packing.packed_pieces(_documents(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as training sequences of token ids, each with the boundaries of its documents."""
+    return packing.packed_sequences(packing.packed_pieces(_documents(spark, data_dir)))
