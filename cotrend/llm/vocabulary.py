@@ -19,7 +19,7 @@ WORDS_PER_CALL = 512
 SPACE = ord(" ")
 PLAIN_WORD = re.compile(rb" [a-z]+")
 # Every ASCII character after a word and within one, and some characters that normalisers change.
-PROBE = " ".join(f"Word{chr(code)} it{chr(code)}s" for code in range(128)) + " É é\tJ̌  İΣ 中文.\n"
+PROBE = " ".join(f"Word{chr(code)} it{chr(code)}s" for code in range(128)) + " É e\u0301\tJ\u030c  İΣ 中文.\n"
 
 
 def vocabulary_file(name: str) -> Path:
