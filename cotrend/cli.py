@@ -8,19 +8,22 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cotrend import plans
 from cotrend.defaults import SCENT_PATTERN, START_DATE
-from cotrend.jobs import cases, complaints, delivery, nowcast, reviews, upkeep, weekly
+from cotrend.jobs import cases, complaints, crawls, delivery, nowcast, reviews, upkeep, weekly
+from cotrend.jobs.reconciliation import drifted_products
 from cotrend.operators import reports
+from cotrend.operators.pages import PageLayout
 from cotrend.operators.weekly import area_weeks, case_weeks
 from cotrend.session import local_session, submitted_session
 from cotrend.sources.database import Database
-from cotrend.sources.inputs import Inputs, RawFiles
+from cotrend.sources.inputs import Inputs
+from cotrend.sources.landing import RawFiles
 from cotrend.sources.warehouse import CORE_TABLES, LOADED_TABLES, TABLES, Warehouse
 from cotrend.streaming import aggregates, loads
 
@@ -30,7 +33,7 @@ REPORTS = {
     "history": reports.correlation_history,
     "band": reports.correlation_band,
 }
-STREAMS = ("cases", "reviews", "new-cases", "daily-counts", "weekly")
+STREAMS = ("cases", "reviews", "whole-crawls", "new-cases", "daily-counts", "weekly")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -65,12 +68,25 @@ class Commands:
         self.warehouse.create_tables(self.inputs, *names)
         return self.warehouse
 
+    @property
+    def _ended_before(self) -> datetime:
+        """Crawl times are in UTC, without a zone."""
+        return datetime.now(UTC).replace(tzinfo=None) - timedelta(hours=self.args.patience)
+
     def run(self):
         """Load new cases and reviews, count the reviews and update the weekly table."""
         settings = self.spark, self.args.inputs, self.args.warehouse, self.args.start, self.args.pattern
         if self.args.new_files:
+            if self.args.whole_crawls or self.args.infer_dates or self.args.namespace:
+                raise ValueError("--new-files goes with none of --whole-crawls, --infer-dates and --namespace")
             return loads.run_weekly_on_new_files(*settings)
-        return weekly.run_weekly(*settings, raw_files=self.args.raw and RawFiles(self.spark, *self.args.raw))
+        return weekly.run_weekly(
+            *settings,
+            raw_files=self.args.raw and RawFiles(self.spark, *self.args.raw),
+            layout=PageLayout(infer_dates=self.args.infer_dates),
+            crawls_ended_before=self._ended_before if self.args.whole_crawls else None,
+            namespace=self.args.namespace,
+        )
 
     def stream(self):
         """Process the files that landed since this stream last ran, then stop."""
@@ -81,6 +97,9 @@ class Commands:
                 return loads.stream_cases(self._with_history("daily_cases"), source("case_payloads"), start)
             case "reviews":
                 return loads.stream_reviews(self._with_history("reviews"), source("review_pages"), start)
+            case "whole-crawls":
+                pages = source("review_pages")
+                return loads.stream_whole_crawls(self._with_history("reviews"), pages, self._ended_before, start)
             case "new-cases":
                 return loads.stream_new_cases(warehouse, source("daily_cases"), start)
             case "daily-counts":
@@ -92,6 +111,10 @@ class Commands:
         """Give every landed response a verdict, and quarantine the rejected ones."""
         return cases.quarantine_payloads(self.warehouse, self.inputs.read_for_parsing("case_payloads"))
 
+    def refetch(self):
+        """List the pages that held crawls lack."""
+        return crawls.pages_to_fetch(self.warehouse)
+
     def backfill(self):
         """Replace the case table with each area's newest good history."""
         return cases.backfill_cases(self.warehouse, self.inputs.read_for_parsing("case_payloads"), self.args.start)
@@ -151,6 +174,15 @@ class Commands:
             return delivery.send_new_rows(self.warehouse, database, self.args.table)
         return delivery.send_weekly_changes(self.warehouse, database)
 
+    def reconcile(self):
+        """List the products whose weekly rows differ in that database, by checksums that it computes."""
+        stored = self.warehouse.table("weekly_correlation").read()
+        return drifted_products(stored, Database.from_settings(self.spark), "weekly_correlation")
+
+    def name(self):
+        """Let plain SQL name the weekly job's four tables in a namespace of Spark's catalog."""
+        return self.warehouse.name_tables(self.args.namespace, self.args.buckets)
+
     def export(self):
         """Write one table, or all four of the weekly job, as plain Parquet, and list its monthly control totals."""
         paths = delivery.export_tables(self.warehouse, self.args.target, *filter(None, [self.args.table]))
@@ -174,6 +206,7 @@ OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the stored tables"},
     "start": {"type": date.fromisoformat, "default": START_DATE, "help": "history starts after this day (%(default)s)"},
     "pattern": {"default": SCENT_PATTERN, "help": "regular expression that flags a review (%(default)s)"},
+    "patience": {"type": float, "default": 24, "help": "hours after which a crawl counts as ended (%(default)s)"},
     "output": {"help": "write all rows to this new Parquet folder, instead of showing the first ones"},
 }
 
@@ -190,15 +223,20 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **OPTIONS[option])
         return added
 
-    run = command("run", "inputs", "warehouse", "start", "pattern").add_mutually_exclusive_group()
-    run.add_argument("--new-files", action="store_true", help="skip the landed files that earlier such runs have read")
-    run.add_argument(
+    run = command("run", "inputs", "warehouse", "start", "pattern", "patience")
+    run.add_argument("--whole-crawls", action="store_true", help="hold back the crawls that lack a page")
+    run.add_argument("--infer-dates", action="store_true", help="read the dates of labels in any common form")
+    run.add_argument("--namespace", help="let plain SQL name the tables there")
+    landing = run.add_mutually_exclusive_group()
+    landing.add_argument("--new-files", action="store_true", help="read the landed tables as file streams")
+    landing.add_argument(
         "--raw", nargs=2, metavar=("RESPONSES", "PAGES"), help="load these folders of .json and .html files"
     )
-    stream = command("stream", "inputs", "warehouse", "start", "pattern")
+    stream = command("stream", "inputs", "warehouse", "start", "pattern", "patience")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     command("validate", "inputs", "warehouse", "output")
+    command("refetch", "warehouse", "output")
     command("backfill", "inputs", "warehouse", "start")
     command("revise", "inputs", "warehouse", "start", "output")
     command("merge", "inputs", "warehouse", "start", "output")
@@ -212,6 +250,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("publish", "warehouse").add_argument("table", nargs="?", choices=TABLES, default="weekly_correlation")
     send = command("send", "warehouse")
     send.add_argument("table", nargs="?", choices=[*LOADED_TABLES, "weekly_correlation"], default="weekly_correlation")
+    command("reconcile", "warehouse", "output")
+    naming = command("name", "warehouse")
+    naming.add_argument("namespace")
+    naming.add_argument("--buckets", type=int, help="for the daily counts and the weekly table; by default one a core")
     export = command("export", "warehouse", "output")
     export.add_argument("table", nargs="?", choices=CORE_TABLES)
     export.add_argument("--target", required=True, help="folder that gets one subfolder for each table")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
@@ -37,6 +37,12 @@ def week_of(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def month_number(rows: DataFrame, day: str) -> Column:
+    """The month of a column of dates, times or date text as the number yyyyMM; 0 where it has no real day."""
+    days = strict_date(F.col(day)) if dict(rows.dtypes)[day] == "string" else F.col(day)
+    return F.coalesce(100 * F.year(days) + F.month(days), F.lit(0))
+
+
 def dates_in_text(text: Column, forms: Sequence[DateForm] = (MONTH_FIRST,)) -> Column:
     """Every real date that ``text`` writes in one of ``forms``, from left to right."""
     any_form = "|".join(pattern for pattern, _ in forms)

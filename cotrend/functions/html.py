@@ -6,7 +6,7 @@ so this one step runs in Python, on Arrow batches. All further work on the text
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from html import unescape
 
 import pyarrow as pa
@@ -42,6 +42,13 @@ def _class_of(attributes: str) -> str | None:
     return None
 
 
+def attributes_of_tags(page: str, tag: str) -> Iterator[dict[str, str]]:
+    """The attributes of each opening tag of that name, in document order. Of a repeated attribute the first counts."""
+    for _, closing, name, attributes in map(re.Match.groups, _MARKUP.finditer(page)):
+        if name and not closing and name.lower() == tag:
+            yield {key.lower(): "".join(values) for key, *values in reversed(_ATTRIBUTE.findall(attributes))}
+
+
 def find_elements(page: str, selectors: Sequence[Selector]) -> list[tuple[int, str]]:
     """The selector index and text of each matching element of one page, in document order."""
     # Splitting gives a run of text, then the four groups of the markup that follows it, and so on.

@@ -14,7 +14,8 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def _coefficient(covariance: Column, variance_x: Column, variance_y: Column) -> Column:
+def coefficient_of(covariance: Column, variance_x: Column, variance_y: Column) -> Column:
+    """Pearson's coefficient from a covariance and two variances, or from equal multiples of them."""
     scale = F.sqrt(variance_x * variance_y)
     return F.when(scale > 0, F.greatest(F.least(F.try_divide(covariance, scale), F.lit(1.0)), F.lit(-1.0)))
 
@@ -26,12 +27,12 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     leave such a column a tiny positive one, so constancy is decided from the extremes.
     """
     x, y = F.nvl2(y, x, F.lit(None)), F.nvl2(x, y, F.lit(None))
-    return F.when(varies(x) & varies(y), _coefficient(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
+    return F.when(varies(x) & varies(y), coefficient_of(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
 
 
 def pearson_over(x: Column | str, y: Column | str, frame: WindowSpec) -> Column:
     """Pearson's coefficient over a window frame, where a constant column's variance is exactly 0."""
-    return _coefficient(F.regr_sxy(y, x).over(frame), F.regr_sxx(y, x).over(frame), F.regr_syy(y, x).over(frame))
+    return coefficient_of(F.regr_sxy(y, x).over(frame), F.regr_sxx(y, x).over(frame), F.regr_syy(y, x).over(frame))
 
 
 def for_ranking(value: Column | str) -> Column:

@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """How many rows a job wrote, and how many input rows it set aside for each reason."""
+    """How many rows a job wrote, and how many rows, files or crawls it set aside or found at fault, by reason."""
 
     written: int
     set_aside: dict[str, int] = field(default_factory=dict)

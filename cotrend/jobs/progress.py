@@ -1,6 +1,7 @@
 """Keeping summaries of a growing table without reading it all again."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from cotrend.sources.warehouse import MARKED_DAYS, Warehouse
 # The saved marks are brought up to date once this many batches have been added since.
 MARKS_SAVED_EVERY = 8
 
+# The most series that a scan is told by name.
+MAX_STRAGGLERS = 1_024
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -29,12 +33,16 @@ class Backlog:
 
     @classmethod
     def of(cls, summary: Table, source: Table, **settings: str) -> "Backlog":
-        """A summary is void if its source was reset or rewritten, or if it was made with other ``settings``."""
+        """A summary is void if its source was reset or replaced, or if it was made with other ``settings``.
+
+        Compacting the source voids only a summary that was behind.
+        """
         batches, name = source.create().batches(), source.folder.path.rpartition("/")[2]
-        basis, covered = {"first_batch": batches[0]["batch"], **settings}, last_note(summary).get(name, {})
-        resuming = covered.get("basis") == basis
-        new = [batch for batch in batches if not resuming or batch["batch"] > covered["last_batch"]]
-        return cls(source, new, resuming, {name: {"basis": basis, "last_batch": batches[-1]["batch"]}})
+        numbers = [batch.get("through", batch["batch"]) for batch in batches]
+        basis, covered = {"first_batch": source.origin(), **settings}, last_note(summary).get(name, {})
+        resuming = covered.get("basis") == basis and covered["last_batch"] >= numbers[0]
+        new = [batch for batch, number in zip(batches, numbers) if not resuming or number > covered["last_batch"]]
+        return cls(source, new, resuming, {name: {"basis": basis, "last_batch": numbers[-1]}})
 
     def rows(self) -> DataFrame:
         return self.source.read_batches(self.batches)
@@ -63,3 +71,19 @@ def current_marks(warehouse: Warehouse, name: str) -> DataFrame:
         return marks
     saved.replace(marks, **backlog.note)
     return saved.read()
+
+
+def tails(table: Table, starts: DataFrame) -> DataFrame:
+    """The rows and state of each series of ``starts``, a small stored frame, from its own day ``since`` on.
+
+    Months before the earliest start are not read. A few series with very late rows would still make
+    everyone's old months count, so they are named in the scan, which then skips the others' row groups.
+    """
+    series = table.schema.names[0]
+    starts = starts.select(series, "since").dropna()
+    earliest = starts.orderBy("since").take(MAX_STRAGGLERS + 1)
+    horizon = earliest[-1].since if len(earliest) > MAX_STRAGGLERS else None
+    stragglers = ", ".join(f"{key}L" for key, since in earliest if since != horizon)
+    wanted = [horizon and f"{table.day} >= '{horizon}'", stragglers and f"{series} IN ({stragglers})", "false"]
+    rows = table.read(earliest[0].since if earliest else date.max, with_state=True)
+    return rows.where(" OR ".join(filter(None, wanted))).join(starts, series).where(f"{table.day} >= since")

@@ -8,22 +8,38 @@ from pyspark.sql import functions as F
 from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.functions.dates import strict_date
 from cotrend.jobs.outcome import Outcome, Tally
-from cotrend.jobs.progress import Backlog, current_marks
-from cotrend.operators.pages import PageLayout, parse_pages
-from cotrend.operators.pairing import missing_reviews, new_review_rows, pages_worth_parsing
-from cotrend.operators.reviews import COUNTS, daily_counts, new_daily_counts
+from cotrend.jobs.progress import Backlog, current_marks, tails
+from cotrend.operators.cutoff import pages_worth_parsing, parse_to_marks
+from cotrend.operators.date_orders import date_votes, undecided
+from cotrend.operators.pages import CRAWL, PageLayout, label_readings, parse_pages
+from cotrend.operators.pairing import missing_reviews, new_review_rows, stored_pages
+from cotrend.operators.reviews import COUNTS, PRODUCT, daily_counts, new_daily_counts
 from cotrend.sources.folders import materialize, scratch_scope
 from cotrend.sources.warehouse import Warehouse
 
 
+def report_guessed_dates(warehouse: Warehouse, parsed: DataFrame) -> Outcome:
+    """Keep in ``undecided_crawls`` those of the parsed crawls whose labels leave day and month in doubt."""
+    votes = materialize(date_votes(parsed, CRAWL, label_readings(F.col("listed_labels"))))
+    warehouse.table("undecided_crawls").create().sync(undecided(votes), within=votes.select(*CRAWL))
+    count = undecided(votes).count()
+    return Outcome(0, {"undecided_crawl": count} if count else {})
+
+
 @scratch_scope()
 def load_reviews(
-    warehouse: Warehouse, pages: DataFrame, start: date = START_DATE, layout: PageLayout = PageLayout(), **note
+    warehouse: Warehouse, pages: DataFrame, start: date = START_DATE, layout: PageLayout = PageLayout()
 ) -> Outcome:
-    """Append the cleaned reviews dated after each product's mark, pairing dates and text by position."""
+    """Append the cleaned reviews dated after each product's mark, pairing dates and text by position.
+
+    Each crawl is taken as it is, and parsed only as far as its mark needs.
+    """
     table, marks = warehouse.table("reviews").create(), current_marks(warehouse, "reviews")
+    if not layout.infer_dates:
+        return Outcome(table.append(new_review_rows(parse_to_marks(pages, marks, start, layout), marks, start)))
     parsed = parse_pages(pages_worth_parsing(pages, marks, start), layout)
-    return Outcome(table.append(new_review_rows(parsed, marks, start), **note))
+    guesses = report_guessed_dates(warehouse, parsed)
+    return Outcome(table.append(new_review_rows(stored_pages(parsed), marks, start))) + guesses
 
 
 def merge_reviews(
@@ -36,11 +52,13 @@ def merge_reviews(
     return missing.drop("loaded_at")
 
 
+@scratch_scope()
 def count_reviews(warehouse: Warehouse, pattern: str = SCENT_PATTERN, start: date = START_DATE) -> Outcome:
     """Bring ``daily_counts`` in line with the review table, late reviews included.
 
-    The counts note which review batches they cover, so a run reads only the newer ones. Everything
-    is counted afresh if the review table was reset or rewritten, or if the settings changed.
+    The counts note which review batches they cover, so a run reads only the newer ones, and of the
+    stored counts only the months that those reach back to. Everything is counted afresh if the review
+    table was reset or replaced, or if the settings changed.
     """
     reviews, table = warehouse.table("reviews"), warehouse.table("daily_counts").create()
     backlog = Backlog.of(table, reviews, pattern=pattern, start=start.isoformat())
@@ -51,7 +69,9 @@ def count_reviews(warehouse: Warehouse, pattern: str = SCENT_PATTERN, start: dat
     counts = daily_counts(tally.rows, pattern, start)
     if not backlog.resuming:
         return tally.outcome("daily_counts", table.replace(counts, **backlog.note))
-    both = counts.join(table.read().select(*table.key, F.struct(*COUNTS).alias("stored")), table.key, "left")
+    counts = materialize(counts)
+    stored = tails(table, materialize(counts.groupBy(*PRODUCT).agg(F.min("review_date").alias("since"))))
+    both = counts.join(stored.select(*table.key, F.struct(*COUNTS).alias("stored")), table.key, "left")
     sums = both.withColumns({name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in COUNTS})
     return tally.outcome("daily_counts", table.upsert(sums, **backlog.note))
 

@@ -1,9 +1,9 @@
 """The weekly correlation table, and the scheduled job that leads up to it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.functions.dates import strict_date
 from cotrend.jobs.cases import load_cases
+from cotrend.jobs.crawls import end_crawls, load_whole_crawls
+from cotrend.jobs.ledger import LANDED_FOR, load_new_files
 from cotrend.jobs.outcome import Outcome, Tally
-from cotrend.jobs.progress import Backlog, last_note
+from cotrend.jobs.resuming import resume_weekly, summarize_cases
 from cotrend.jobs.reviews import count_reviews, load_reviews
-from cotrend.operators.cases import AREA
+from cotrend.operators.cases import AREA, flaws_of_totals
 from cotrend.operators.correlation import weekly_correlation
 from cotrend.operators.inventory import series_gains
+from cotrend.operators.pages import PageLayout
 from cotrend.operators.restatement import refresh_actions
 from cotrend.operators.reviews import PRODUCT, flag_reviews
-from cotrend.operators.weekly import touched_products
-from cotrend.sources.folders import materialize, scratch_scope
-from cotrend.sources.inputs import Inputs, RawFiles
+from cotrend.sources.folders import materialize
+from cotrend.sources.inputs import Inputs
+from cotrend.sources.landing import RawFiles
 from cotrend.sources.tables import Table
 from cotrend.sources.warehouse import CORE_TABLES, Warehouse
 
-# What each loaded table is loaded from.
-LANDED_FOR = {"daily_cases": "case_payloads", "reviews": "review_pages"}
-
 
 def store_weekly(
     table: Table,
@@ -38,17 +38,15 @@ def store_weekly(
     start: date = START_DATE,
     keys: Sequence[str] = PRODUCT,
     area_keys: Sequence[str] = AREA,
-    **sync_options,
 ) -> Outcome:
     """Make ``table`` hold the weekly rows of the inputs, and report the case rows that were unusable.
 
     Every coefficient depends on all earlier weeks, so the rows are derived from the full daily
     history, and only those that changed are written.
     """
-    invalid_date = strict_date(F.col("obs_date")).isNull()
-    tally = Tally(cases, invalid_date=invalid_date, null_total=F.col("number_of_cases").isNull())
+    tally = Tally(cases, **flaws_of_totals())
     rows = weekly_correlation(counts, tally.rows, products, start, keys, area_keys)
-    return tally.outcome("weekly_correlation", table.create().sync(rows, **sync_options))
+    return tally.outcome("weekly_correlation", table.create().sync(rows))
 
 
 def correlate_reviews(
@@ -76,30 +74,12 @@ def refresh_weekly(
     return refreshed
 
 
-@scratch_scope()
 def update_weekly(warehouse: Warehouse, products: DataFrame, start: date = START_DATE) -> Outcome:
     """Bring the warehouse's weekly table in line with its daily counts, its case table and ``products``.
 
-    The table notes which batches of these it covers. Only the products that newer batches touch are
-    derived again, and if there are no newer batches, nothing is.
+    Each product is resumed at its first changed week. The new case rows that were unusable are reported.
     """
-    table = warehouse.table("weekly_correlation").create()
-    warehouse.table("product_areas").create().sync(products)
-    sources = [warehouse.table(name) for name in ("daily_counts", "daily_cases", "product_areas")]
-    backlogs = [Backlog.of(table, source, start=start.isoformat()) for source in sources]
-    if not any(backlog.batches for backlog in backlogs):
-        return Outcome(0)
-
-    counts, cases, products = (source.read() for source in sources)
-    within, note = None, {name: entry for backlog in backlogs for name, entry in backlog.note.items()}
-    if all(backlog.resuming for backlog in backlogs):
-        new_counts, new_cases, moved = (backlog.rows() for backlog in backlogs)
-        own = new_counts.select(*PRODUCT).union(moved.select(*PRODUCT))
-        products = materialize(touched_products(products, own, new_cases))
-        within = products.select(*PRODUCT)
-        counts = counts.join(within, list(PRODUCT), "left_semi")
-        cases = cases.join(products.select(*AREA).distinct(), list(AREA), "left_semi")
-    return store_weekly(table, counts, cases, products, start, within=within, **note)
+    return summarize_cases(warehouse, start) + resume_weekly(warehouse, products, start)
 
 
 def derive_tables(
@@ -117,40 +97,54 @@ def run_weekly(
     start: date = START_DATE,
     pattern: str = SCENT_PATTERN,
     raw_files: RawFiles | None = None,
+    layout: PageLayout = PageLayout(),
+    crawls_ended_before: datetime | None = None,
+    namespace: str | None = None,
 ) -> dict[str, Outcome]:
     """Load new cases and reviews, count the reviews and update the weekly table. Returns each table's outcome.
 
-    Responses and pages come from ``raw_files``, or else from the input tables. They are not parsed
-    if their files are those of the last load. Each step is one all-or-nothing write and starts from
-    what is stored, so a run that was stopped is simply started again. Cases and reviews do not
-    depend on each other and load side by side.
+    Responses and pages come from ``raw_files``, or else from the input tables, and only files that no
+    earlier run has loaded are opened. Each step is one all-or-nothing write and starts from what is
+    stored, so a run that was stopped is simply started again. Cases and reviews do not depend on each
+    other and load side by side.
+
+    With ``crawls_ended_before``, only whole crawls are loaded, and those that began since then may
+    still be landing; see ``load_whole_crawls``. With a ``namespace``, plain SQL can name the tables there.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    landed = raw_files or inputs
     # Opening the inputs first keeps a wrong folder from creating tables without their history.
-    rows = {name: landed.read_for_parsing(name) for name in LANDED_FOR.values()}
     products = inputs.read("products")
+    if namespace:
+        warehouse.name_tables(namespace)
     warehouse.create_tables(inputs, *CORE_TABLES)
+    load = partial(load_new_files, warehouse, landed=raw_files or inputs, start=start.isoformat())
+
+    def take_cases() -> tuple[Outcome, Outcome]:
+        return load("daily_cases", load=partial(load_cases, warehouse, start=start)), summarize_cases(warehouse, start)
 
-    def load(job: Callable[..., Outcome], name: str) -> Outcome:
-        version = f"{landed.version(LANDED_FOR[name])}, after {start}"
-        if last_note(warehouse.table(name)).get("landed") == version:
-            return Outcome(0)
-        return job(warehouse, rows[LANDED_FOR[name]], start, landed=version)
+    def take_reviews() -> Outcome:
+        options = {"start": start, "layout": layout}
+        if not crawls_ended_before:
+            return load("reviews", load=partial(load_reviews, warehouse, **options), pages=repr(layout))
+        options["ended_before"] = crawls_ended_before
+        loaded = load("reviews", load=partial(load_whole_crawls, warehouse, **options), whole_crawls=repr(layout))
+        return loaded + end_crawls(warehouse, **options)
 
     with ThreadPoolExecutor(1) as beside:
-        loading = beside.submit(inheritable_thread_target(spark)(load), load_cases, "daily_cases")
-        new_reviews = load(load_reviews, "reviews")
+        taking = beside.submit(inheritable_thread_target(spark)(take_cases))
+        new_reviews = take_reviews()
         new_counts = count_reviews(warehouse, pattern, start)
-        new_cases = loading.result()
-    return dict(zip(CORE_TABLES, (new_cases, new_reviews, new_counts, update_weekly(warehouse, products, start))))
+        new_cases, unusable_totals = taking.result()
+    new_weeks = unusable_totals + resume_weekly(warehouse, products, start)
+    return dict(zip(CORE_TABLES, (new_cases, new_reviews, new_counts, new_weeks)))
+
+
+def landing_report(warehouse: Warehouse) -> DataFrame:
+    """For each of the four tables and each series, its loaded raw files and its rows beyond the table's history."""
 
+    def files(name: str) -> DataFrame:
+        return warehouse.table(f"{name}_files").read().select("series_id", "path").dropna().distinct()
 
-def landing_report(warehouse: Warehouse, raw_files: RawFiles) -> DataFrame:
-    """For each of the four tables and each series, its landed files and its rows beyond the table's history."""
-    loaded = [
-        series_gains(name, warehouse.table(name).read_added(), raw_files.read_for_parsing(source))
-        for name, source in LANDED_FOR.items()
-    ]
+    loaded = [series_gains(name, warehouse.table(name).read_added(), files(name)) for name in LANDED_FOR]
     derived = [series_gains(name, warehouse.table(name).read()) for name in CORE_TABLES if name not in LANDED_FOR]
     return reduce(DataFrame.union, loaded + derived)

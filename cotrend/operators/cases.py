@@ -8,16 +8,22 @@ from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotrend.defaults import START_DATE
+from cotrend.functions.dates import strict_date
 from cotrend.operators.columns import dated_after
 from cotrend.operators.marks import admit_in_order
 
 AREA = ("area_id",)
 
 
+def flaws_of_totals() -> dict[str, Column]:
+    """What makes a stored row unusable, by name."""
+    return {"invalid_date": strict_date(F.col("obs_date")).isNull(), "null_total": F.col("number_of_cases").isNull()}
+
+
 def valid_totals(cases: DataFrame, start: date = START_DATE) -> DataFrame:
     """The stored rows that have a total and a strict date after ``start``."""
     return dated_after(cases.where("number_of_cases IS NOT NULL"), "obs_date", start)

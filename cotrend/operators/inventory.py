@@ -53,10 +53,9 @@ def monthly_totals(name: str, rows: DataFrame) -> DataFrame:
 
 def series_gains(name: str, gained: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """For each series of the named table, its landed ``files`` and the number and date range of its ``gained`` rows."""
-    label, series, _, _ = LAYOUTS[name]
     entries = _uniform(name, gained).select("table_name", "series_id", "day", F.lit(False).alias("is_file"))
     if files is not None:
-        entries = entries.union(files.select(F.lit(label), series, F.lit(None), F.lit(True)))
+        entries = entries.union(files.select(F.lit(LAYOUTS[name].label), "series_id", F.lit(None), F.lit(True)))
     return entries.groupBy("table_name", "series_id").agg(
         F.count_if("is_file").alias("files_landed"),
         F.count_if(~F.col("is_file")).alias("rows_written"),

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotrend.defaults import DATE_LABEL, FEATURED_LABELS, REVIEW_BLOCK
+from cotrend.functions.date_readings import chosen_dates, date_readings
 from cotrend.functions.dates import MONTH_FIRST, DateForm, dates_in_text
 from cotrend.functions.html import Selector, element_texts
 from cotrend.functions.text import content_lines
 from cotrend.operators.columns import computed_once
+from cotrend.operators.date_orders import with_date_order
+from cotrend.sources.folders import materialize
 
 CRAWL = ("product_id", "crawled_at")
 PAGE = (*CRAWL, "page_no")
@@ -18,12 +21,17 @@ PAGE = (*CRAWL, "page_no")
 
 @dataclass(frozen=True)
 class PageLayout:
-    """Where a site's pages keep their reviews, and how they write dates."""
+    """Where a site's pages keep their reviews, and how they write dates.
+
+    With ``infer_dates``, any common form is read instead of ``date_forms``, and each crawl's labels
+    vote on whether the day or the month comes first.
+    """
 
     block: Selector = REVIEW_BLOCK
     label: Selector = DATE_LABEL
     featured_labels: int = FEATURED_LABELS
     date_forms: Sequence[DateForm] = (MONTH_FIRST,)
+    infer_dates: bool = False
 
 
 def _of_selector(elements: Column, index: int) -> Column:
@@ -47,7 +55,38 @@ def selected_texts(pages: DataFrame, keys: Sequence[str], selectors: Mapping[str
     return numbered_items(texts, [*keys, "selector"], "texts", "element_no", "text")
 
 
+def has_failed() -> Column:
+    """True for a landed page whose request brought no HTML or an error."""
+    return F.col("html").isNull() | F.col("http_status").isNull() | (F.col("http_status") >= 400)
+
+
+def extract_elements(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
+    """Each landed page's blocks and labels as ``elements``, and whether it ``failed``. No HTML is shuffled."""
+    elements = element_texts(F.make_valid_utf8("html"), [layout.block, layout.label])
+    return pages.select(*PAGE, has_failed().alias("failed"), elements.alias("elements"))
+
+
+def _listed_labels(elements: Column, layout: PageLayout) -> Column:
+    return F.slice(_of_selector(elements, 1)["text"], layout.featured_labels + 1, F.size(elements))
+
+
+def listed_dates(elements: Column, layout: PageLayout) -> Column:
+    """The dates that a page's labels, but for the featured ones, write in the layout's ``date_forms``."""
+    labels = _listed_labels(elements, layout)
+    return F.flatten(F.transform(labels, lambda label: dates_in_text(label, layout.date_forms)))
+
+
+def label_readings(labels: Column) -> Column:
+    """The ``date_readings`` of some labels in one list."""
+    return F.flatten(F.transform(labels, date_readings))
+
+
 def parse_pages(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
+    """``read_elements`` of landed pages."""
+    return read_elements(extract_elements(pages, layout), layout)
+
+
+def read_elements(extracted: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
     """One row per distinct page, with what it shows. Spark computes only the columns that are used.
 
     - ``copies``, ``failed``: how often the page landed, and whether the request failed.
@@ -55,34 +94,41 @@ def parse_pages(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFram
     - ``labels``, ``listed_labels``: the text of all date labels, and of those after the featured ones.
     - ``text``, ``lines``: all blocks run together, and the lines of that text that have content.
     - ``label_dates``, ``dates``: the dates in the listed labels, label by label and in one list.
-
-    Pages are parsed where they are read, so only the extracted text is shuffled to drop the copies.
     """
-    failed = F.col("html").isNull() | F.col("http_status").isNull() | (F.col("http_status") >= 400)
-    extracted = element_texts(F.col("html"), [layout.block, layout.label])
-    distinct = (
-        pages.select(*PAGE, failed.alias("failed"), extracted.alias("elements"))
-        .groupBy(*PAGE)
-        .agg(F.count("*").alias("copies"), F.first("failed").alias("failed"), F.first("elements").alias("elements"))
+    distinct = extracted.groupBy(*PAGE).agg(
+        F.count("*").alias("copies"), F.first("failed").alias("failed"), F.first("elements").alias("elements")
     )
     elements = F.col("elements")
+    if layout.infer_dates:
+        distinct = with_date_order(materialize(distinct), CRAWL, label_readings(_listed_labels(elements, layout)), PAGE)
+
+    def dates_of(label: Column) -> Column:
+        if layout.infer_dates:
+            return chosen_dates(date_readings(label), F.col("day_first"))
+        return dates_in_text(label, layout.date_forms)
 
     def with_label_date(element: Column, place: Column) -> Column:
         before = F.get(elements, place - 1)
         label = F.when((element["selector"] == 0) & (before["selector"] == 1), before["text"])
-        return element.withField("review_date", F.get(dates_in_text(label, layout.date_forms), 0))
+        return element.withField("review_date", F.get(dates_of(label), 0))
 
     return (
         distinct.withColumn("blocks", _of_selector(F.transform(elements, with_label_date), 0))
         .withColumn("text", F.array_join(_of_selector(elements, 0)["text"], ""))
         .withColumn("labels", _of_selector(elements, 1)["text"])
-        .withColumn("listed_labels", F.slice("labels", layout.featured_labels + 1, F.size(elements)))
-        .withColumn("label_dates", F.transform("listed_labels", lambda label: dates_in_text(label, layout.date_forms)))
+        .withColumn("listed_labels", _listed_labels(elements, layout))
+        .withColumn("label_dates", F.transform("listed_labels", dates_of))
         .withColumns({"lines": content_lines(F.col("text")), "dates": F.flatten("label_dates")})
-        .drop("elements")
+        .drop("elements", "day_first")
     )
 
 
+def with_line_count(pages: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
+    """Add ``num_lines``, the number of review lines in each row's ``html``."""
+    text = F.array_join(element_texts(F.col("html"), [layout.block])["text"], "")
+    return pages.withColumn("num_lines", F.size(content_lines(text)))
+
+
 def review_lines(parsed: DataFrame) -> DataFrame:
     """One row per review line of each page."""
     return numbered_items(parsed, PAGE, "lines", "line_no", "review")

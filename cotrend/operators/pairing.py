@@ -10,7 +10,6 @@ from cotrend.functions.text import content_lines, fingerprint, mentions, remove_
 from cotrend.operators.columns import computed_once, dated_after
 from cotrend.operators.marks import mark_on_arrival, stored_marks, with_marks
 from cotrend.operators.pages import CRAWL, PAGE, numbered_items, review_lines
-from cotrend.operators.sieve import sift
 from cotrend.operators.skew import salted_join
 from cotrend.sources.folders import materialize
 
@@ -57,10 +56,10 @@ def number_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) -> D
     surplus so far, or 0, which takes windows but no loop. The windows run over chunks of pages, and
     one summary per chunk carries the totals forward, so even a huge crawl is spread over many tasks.
     """
-    return _numbered(_stored_pages(parsed, pages_per_chunk))
+    return number_stored_pages(stored_pages(parsed, pages_per_chunk))
 
 
-def _stored_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) -> DataFrame:
+def stored_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) -> DataFrame:
     """Each page's lines and dates beside their counts, stored so that the counts can be read without the text."""
     pages = computed_once(parsed, lines=F.col("lines"), dates=F.col("dates")).selectExpr(
         *PAGE,
@@ -74,7 +73,8 @@ def _stored_pages(parsed: DataFrame, pages_per_chunk: int = PAGES_PER_CHUNK) ->
     return materialize(pages)
 
 
-def _numbered(pages: DataFrame) -> DataFrame:
+def number_stored_pages(pages: DataFrame) -> DataFrame:
+    """``number_pages`` of ``stored_pages``."""
     so_far = _in_chunk_so_far()
     oldest_before = F.min("last_date").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     cut_before = F.greatest("carried_cut", F.max("surplus_before").over(so_far))
@@ -135,55 +135,41 @@ def page_cutoff(numbered: DataFrame, marks: DataFrame, start: date = START_DATE)
     return marked.selectExpr(*PAGE, "mark", "last_date", "reached > mark AS needed")
 
 
-def _mark_moves(numbered: DataFrame, marks: DataFrame, start: date) -> DataFrame:
+def mark_moves(numbered: DataFrame, marks: DataFrame, start: date) -> DataFrame:
     """Each product's initial ``mark`` and the ``moves`` that loading its crawls in order makes.
 
     The mark decides which pages of a crawl are read, and those decide the next mark, so this is a
     fold. A page acts only through two days, ``reached`` and its newest kept date, and of pages that
     agree in both only the first can move the mark. The calendar therefore bounds the folded list,
     however many pages and crawls a product has.
+
+    A column ``needs`` may give the earliest mark at which a page's crawl is loaded. Such crawls are listed apart.
     """
+    needs = F.col("needs") if "needs" in numbered.columns else F.lit(None).cast("date")
+    apart = needs.alias("needs"), F.when(needs.isNotNull(), F.col("crawled_at"))
+    step = F.struct("arrival", F.col("newest").alias("mark"), "reached", "needs")
     steps = (
-        numbered.groupBy("product_id", "reached", F.array_max("kept_dates").alias("newest"))
+        numbered.groupBy("product_id", "reached", F.array_max("kept_dates").alias("newest"), *apart)
         .agg(F.min("crawled_at").alias("arrival"))
         .join(marks, "product_id", "left")
         .withColumn("mark", F.greatest("mark", F.lit(start)))
         .where("reached > mark AND newest > mark")
         .groupBy("product_id", "mark")
-        .agg(F.sort_array(F.collect_list(F.struct("arrival", F.col("newest").alias("mark"), "reached"))).alias("steps"))
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
     )
 
     def take(moves: Column, step: Column) -> Column:
-        is_read = step["reached"] > mark_on_arrival(F.col("mark"), moves, step["arrival"])
+        mark = mark_on_arrival(F.col("mark"), moves, step["arrival"])
+        is_read = (step["reached"] > mark) & (step["needs"].isNull() | (step["needs"] <= mark))
         is_newer = step["mark"] > F.greatest("mark", F.array_max(moves["mark"]))
         return F.when(is_read & is_newer, F.concat(moves, F.array(step))).otherwise(moves)
 
-    no_moves = F.array().cast("array<struct<arrival: timestamp_ntz, mark: date, reached: date>>")
+    no_moves = F.array().cast("array<struct<arrival: timestamp_ntz, mark: date, reached: date, needs: date>>")
     return steps.select("product_id", "mark", F.aggregate("steps", no_moves, take).alias("moves"))
 
 
-def pages_worth_parsing(pages: DataFrame, marks: DataFrame, start: date = START_DATE) -> DataFrame:
-    """The landed pages, less nearly all whose crawl ran on or before its product's mark and so can add nothing.
-
-    The crawls are judged by their keys alone, and a sieve of fixed size picks their pages, so no HTML
-    is shuffled. A crawl passes whole or not at all. ``new_review_rows`` skips those that pass in vain.
-    """
-    crawls = with_marks(pages.select(*CRAWL).distinct(), marks, ["product_id"], CRAWL, start)
-    crawl = F.struct(*CRAWL)
-    due = crawls.where(F.to_date("crawled_at") > F.col("mark")).select(crawl)
-    possible, _ = sift(pages.withColumn("_crawl", crawl), "_crawl", due)
-    return possible.drop("_crawl")
-
-
-def new_review_rows(parsed: DataFrame, marks: DataFrame, start: date = START_DATE) -> DataFrame:
-    """The cleaned reviews that loading each product's crawls in time order appends.
-
-    Lines are numbered and dated by their counts alone. The text is stored once and shuffled once, at the end.
-    """
-    pages = _stored_pages(parsed)
-    numbered = materialize(_numbered(pages).drop("lines"))
-    moving = salted_join(numbered, _mark_moves(numbered, marks, start), ["product_id"], PAGE)
-    marked = moving.withColumn("mark", mark_on_arrival(F.col("mark"), F.col("moves"), F.col("crawled_at")))
+def reviews_after_marks(pages: DataFrame, numbered: DataFrame, marked: DataFrame) -> DataFrame:
+    """The cleaned reviews dated after the ``mark`` of their crawl, which the ``marked`` ones of the pages carry."""
     new_dates = crawl_dates(marked.where("reached > mark"), "mark").where("review_date > mark")
     places = numbered.where("line_count > 0").withColumn("line_no", F.explode(F.sequence(F.lit(1), "line_count")))
     dated = new_dates.join(places.selectExpr(*PAGE, "line_no", "lines_before + line_no AS pair_no"), list(PAIR))
@@ -195,6 +181,17 @@ def new_review_rows(parsed: DataFrame, marks: DataFrame, start: date = START_DAT
     )
 
 
+def new_review_rows(pages: DataFrame, marks: DataFrame, start: date = START_DATE) -> DataFrame:
+    """The cleaned reviews that loading each product's crawls of ``stored_pages`` in time order appends.
+
+    Lines are numbered and dated by their counts alone. The text is stored once and shuffled once, at the end.
+    """
+    numbered = materialize(number_stored_pages(pages).drop("lines"))
+    moving = salted_join(numbered, mark_moves(numbered, marks, start), ["product_id"], PAGE)
+    marked = moving.withColumn("mark", mark_on_arrival(F.col("mark"), F.col("moves"), F.col("crawled_at")))
+    return reviews_after_marks(pages, numbered, marked)
+
+
 def pairing_drift(parsed: DataFrame, pattern: str = SCENT_PATTERN) -> DataFrame:
     """Each crawl's daily counts under both ways of pairing, and whether they differ."""
     parsed = materialize(parsed.select(*PAGE, "lines", "dates", "blocks"))

@@ -27,6 +27,11 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
+    """True if Spark expects the rows to stay within this share of its limit for broadcasts."""
+    return _estimated_bytes(rows) <= share * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -41,8 +46,7 @@ def salted_join(
     The key columns of ``many`` are read twice, so it should be a scan or a materialized frame.
     """
     keys = list(keys)
-    broadcast_limit = many.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _estimated_bytes(many) <= broadcast_limit / 4 or _estimated_bytes(few) <= broadcast_limit:
+    if fits_broadcast(many, 1 / 4) or fits_broadcast(few):
         return many.join(few, keys, how)
     slots = F.least(F.ceil(F.count("*") / ROWS_PER_SLOT), F.lit(4 * shuffle_partitions(many)))
     hot = many.groupBy(*keys).agg(slots.alias("_slots")).where("_slots > 1")

@@ -121,13 +121,6 @@ def product_calendars(
     return salted_join(members, calendars(weeks, area_keys), area_keys, keys)
 
 
-def touched_products(products: DataFrame, own: DataFrame, areas: DataFrame) -> DataFrame:
-    """The id and area of the products that are among ``own``, or whose area is among ``areas``."""
-    placed = products.select(*PRODUCT, *AREA)
-    by_area = salted_join(placed, areas.select(*AREA).distinct(), AREA, PRODUCT)
-    return placed.join(own.select(*PRODUCT).distinct(), list(PRODUCT)).unionByName(by_area).distinct()
-
-
 def align(calendar: DataFrame, weekdays: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per series and week of its ``calendar``, summing ``by_weekday`` counts over the reported days.
 

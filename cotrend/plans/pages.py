@@ -1,10 +1,13 @@
 """Queries on landed HTML pages."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotrend.jobs.crawls import load_whole_crawls, pages_to_fetch
 from cotrend.jobs.reviews import load_reviews, merge_reviews
-from cotrend.operators import pages, pairing
+from cotrend.operators import cutoff, pages, pairing
 from cotrend.operators.marks import stored_marks
 from cotrend.operators.reviews import PRODUCT
 from cotrend.plans.shared import parsed_pages
@@ -44,6 +47,21 @@ def crawl_page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.page_cutoff(pairing.number_pages(parsed_pages(Inputs(spark, data_dir))), marks)
 
 
+def crawl_parsing_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages of each crawl landed, were parsed by the load and were needed: where the crawler overshoots."""
+    inputs = Inputs(spark, data_dir)
+    marks = stored_marks(inputs.read("reviews"), PRODUCT, "review_date")
+    return cutoff.parsing_effort(inputs.read_for_parsing("review_pages"), marks)
+
+
+def pages_to_fetch_again(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only whole crawls, and list for the crawler the ranges of pages that the others lack."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(inputs, "reviews")
+    load_whole_crawls(warehouse, inputs.read_for_parsing("review_pages"), ended_before=datetime.max)
+    return pages_to_fetch(warehouse)
+
+
 def pair_reviews_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's n-th date with its n-th review line, as the incremental load pairs them."""
     return pairing.pair_by_position(pairing.number_pages(parsed_pages(Inputs(spark, data_dir))))

@@ -1,5 +1,7 @@
 """Queries that read their input as a stream, run until it is used up, and return the resulting table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("reviews").read().withColumn("review_date", F.to_date("review_date"))
 
 
+def stream_load_whole_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the crawls that have every page down to their mark, as pages land, and say what became of each."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse.scratch(inputs, "reviews")
+    loads.stream_whole_crawls(warehouse, inputs.stream_for_parsing("review_pages"), ended_before=datetime.max)
+    return warehouse.table("crawl_log").read().drop("pages_to_fetch", "is_open")
+
+
 def stream_daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases per day from a stream of running totals, with each day emitted once."""
     inputs, warehouse = _open(spark, data_dir)

@@ -1,11 +1,13 @@
 """Queries on the state of the stored tables."""
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotrend.defaults import START_DATE
+from cotrend.jobs.reviews import count_reviews
 from cotrend.jobs.upkeep import quarantine_rows
 from cotrend.operators.marks import mark_report
 from cotrend.operators.quality import load_delays
@@ -15,6 +17,8 @@ from cotrend.sources.warehouse import LOADED_TABLES, Warehouse
 # The input table that lists the series of each loaded table.
 SERIES_LISTS = {"daily_cases": "areas", "reviews": "products"}
 
+RECENT_MARK = date(2021, 12, 15)
+
 
 def by_table(parts: dict[str, DataFrame]) -> DataFrame:
     """Stack frames of one shape, each under its ``table_name``."""
@@ -51,6 +55,13 @@ def reviews_after_mark_sql(spark: SparkSession, data_dir: str, mark: str = START
     return warehouse.sql(query, {"mark": mark})
 
 
+def counts_after_mark(spark: SparkSession, data_dir: str, mark: date = RECENT_MARK) -> DataFrame:
+    """Store all daily counts, and fetch those after ``mark`` from only the monthly partitions that can hold any."""
+    warehouse = Warehouse.scratch(Inputs(spark, data_dir), "reviews")
+    count_reviews(warehouse)
+    return warehouse.table("daily_counts").read(since=mark + timedelta(1))
+
+
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many weeks rows take to be loaded, which says for how long a weekly figure is provisional."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``plans.tables``."""
 
-from cotrend.plans.shared_sql import START, monday, strict_date
+from cotrend.plans.shared_sql import DAILY_KEYWORD_COUNTS, START, monday, strict_date
+from cotrend.plans.tables import RECENT_MARK
 
 STORED_ROWS = """
 SELECT 'daily_cases' AS table_name, area_id AS series_id, obs_date AS raw_date, loaded_at,
@@ -38,3 +39,5 @@ WITH delays AS (
 SELECT *, sum(stored_rows) OVER (whole ORDER BY delay_weeks) / sum(stored_rows) OVER whole AS share_loaded
 FROM delays WINDOW whole AS (PARTITION BY table_name, quarter)
 """
+
+COUNTS_AFTER_MARK = f"SELECT * FROM ({DAILY_KEYWORD_COUNTS}) WHERE review_date > DATE '{RECENT_MARK}'"

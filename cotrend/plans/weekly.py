@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotrend.defaults import START_DATE
 from cotrend.jobs.delivery import export_manifest, export_tables, send_weekly_changes
+from cotrend.jobs.reconciliation import drifted_products
 from cotrend.jobs.upkeep import undo_reloads
 from cotrend.jobs.weekly import correlate_reviews, derive_tables, refresh_weekly, run_weekly, store_weekly
 from cotrend.operators import correlation, reports, restatement
@@ -15,11 +16,30 @@ from cotrend.plans.shared import product_weeks
 from cotrend.sources.database import Database
 from cotrend.sources.folders import scratch_folder
 from cotrend.sources.inputs import Inputs
-from cotrend.sources.warehouse import CORE_TABLES, Warehouse
+from cotrend.sources.tables import Table
+from cotrend.sources.warehouse import CORE_TABLES, LOADED_TABLES, Warehouse
 
 LAST_REFRESH = date(2022, 2, 1)
 QUARTER_STARTS = tuple(date(2020 + quarter // 4, 1 + 3 * (quarter % 4), 1) for quarter in range(1, 9))
 
+# What an analyst might ask of the named tables to check a run.
+RUN_CHECK = """
+SELECT product_id, coalesce(stored_reviews, 0) AS stored_reviews, coalesce(stored_totals, 0) AS stored_totals,
+       coalesce(flagged_daily, 0) AS flagged_daily, coalesce(flagged_weekly, 0) AS flagged_weekly,
+       week, correlation_coeff
+FROM {products}
+LEFT JOIN (SELECT area_id, count(*) AS stored_totals FROM {namespace}.daily_cases GROUP BY area_id) USING (area_id)
+LEFT JOIN (SELECT product_id, count(*) AS stored_reviews FROM {namespace}.reviews GROUP BY ALL) USING (product_id)
+LEFT JOIN (
+    SELECT product_id, sum(num_no_scent_reviews) AS flagged_daily FROM {namespace}.daily_counts GROUP BY product_id
+) USING (product_id)
+LEFT JOIN (
+    SELECT product_id, sum(num_no_scent_reviews) AS flagged_weekly, max(week) AS week,
+           max_by(correlation_coeff, week) AS correlation_coeff
+    FROM {namespace}.weekly GROUP BY product_id
+) USING (product_id)
+"""
+
 
 def weekly_correlation(spark: SparkSession, data_dir: str, start: date = START_DATE) -> DataFrame:
     """Store and return each product's weekly flagged reviews, new cases, and their correlation so far."""
@@ -46,6 +66,35 @@ def refresh_weekly_correlation(spark: SparkSession, data_dir: str, last_refresh:
     return refresh_weekly(table, flag_reviews(reviews), cases, products)
 
 
+def _resumed(inputs: Inputs, last_run: date) -> Table:
+    """The weekly table of the rows loaded before ``last_run``, once it has been resumed with all later ones."""
+    warehouse, known = Warehouse.scratch(inputs), restatement.loaded_before(last_run)
+    for part in (known, ~known):
+        for name in LOADED_TABLES:
+            warehouse.table(name).create().append(inputs.read(name).where(part))
+        derive_tables(warehouse, inputs.read("products"))
+    return warehouse.table("weekly_correlation")
+
+
+def resumed_weekly_rows(spark: SparkSession, data_dir: str, last_run: date = LAST_REFRESH) -> DataFrame:
+    """The only weekly rows that a run writes for the loads since ``last_run``, continued from stored moments."""
+    return _resumed(Inputs(spark, data_dir), last_run).read_added()
+
+
+def weekly_running_moments(spark: SparkSession, data_dir: str, last_run: date = LAST_REFRESH) -> DataFrame:
+    """Each product's means and deviations of both series up to every week, from the moments of a resumed table."""
+    rows = _resumed(Inputs(spark, data_dir), last_run).read(with_state=True).select("product_id", "week", "moments.*")
+    return rows.selectExpr(
+        "product_id",
+        "week",
+        "pairs AS weeks",
+        "mean_x AS mean_reviews",
+        "mean_y AS mean_cases",
+        "sqrt(sxx / pairs) AS deviation_of_reviews",
+        "sqrt(syy / pairs) AS deviation_of_cases",
+    )
+
+
 def correlation_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline coefficient as it stood at the start of each quarter, beside its value today."""
     inputs = Inputs(spark, data_dir)
@@ -60,9 +109,11 @@ def weekly_table_via_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read("weekly_correlation", split_by="product_id")
 
 
-def _before_the_landings(inputs: Inputs) -> Warehouse:
+def _before_the_landings(inputs: Inputs, namespace: str | None = None) -> Warehouse:
     """The weekly job's four tables, as they stand without the landed responses and pages."""
     warehouse = Warehouse.scratch(inputs, *CORE_TABLES)
+    if namespace:
+        warehouse.name_tables(namespace)
     derive_tables(warehouse, inputs.read("products"))
     return warehouse
 
@@ -77,6 +128,22 @@ def send_changes_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(table, split_by="product_id")
 
 
+def database_drift(spark: SparkSession, data_dir: str, last_delivery: date = LAST_REFRESH) -> DataFrame:
+    """The products whose weekly rows have changed since the database got those of ``last_delivery``, by checksums."""
+    inputs, known = Inputs(spark, data_dir), restatement.loaded_before(last_delivery)
+    counts, cases, products = flag_reviews(inputs.read("reviews")), inputs.read("daily_cases"), inputs.read("products")
+    database, table = Database.from_settings(spark), f"weekly_{uuid.uuid4().hex[:16]}"
+    database.publish(correlation.weekly_correlation(counts.where(known), cases.where(known), products), table)
+    return drifted_products(weekly_correlation(spark, data_dir), database, table)
+
+
+def plain_sql_over_tables(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Keep the four tables under names in a namespace, by default a new one, and check two runs by plain SQL."""
+    inputs, namespace = Inputs(spark, data_dir), namespace or f"cotrend_{uuid.uuid4().hex[:16]}"
+    run_weekly(spark, data_dir, _before_the_landings(inputs, namespace).root)
+    return spark.sql(RUN_CHECK.replace("{namespace}", namespace), products=inputs.read("products"))
+
+
 def export_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four tables after a second run as plain Parquet, and return the monthly totals of those files."""
     warehouse = _before_the_landings(Inputs(spark, data_dir))

@@ -57,3 +57,13 @@ QUALIFY (review IS NOT NULL AND review_date > '2020-01-01' AND length(review_dat
          AND review_date = strftime(try_cast(review_date AS DATE), '%Y-%m-%d')
          AND loaded_at > min(loaded_at) OVER (PARTITION BY product_id, review_date, review)) IS NOT TRUE
 """
+
+RESUMED_WEEKLY_ROWS = f"SELECT * EXCLUDE (action) FROM ({REFRESH_WEEKLY_CORRELATION}) WHERE action <> 'keep'"
+
+WEEKLY_RUNNING_MOMENTS = f"""
+SELECT product_id, week, count(*) OVER so_far AS weeks,
+       avg(num_no_scent_reviews) OVER so_far AS mean_reviews, avg(number_of_cases_weekly) OVER so_far AS mean_cases,
+       stddev_pop(num_no_scent_reviews) OVER so_far AS deviation_of_reviews,
+       stddev_pop(number_of_cases_weekly) OVER so_far AS deviation_of_cases
+FROM ({WEEKLY_CORRELATION}) WINDOW so_far AS (PARTITION BY product_id ORDER BY week)
+"""

@@ -6,7 +6,8 @@ table, so its readers see all of a delivery or none of it, and a stopped one is
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,41 +53,55 @@ class Database:
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
 
-    def _quoted(self, column: str) -> str:
+    def quoted(self, column: str) -> str:
         return self._dialect().quoteIdentifier(column)
 
     def bounds(self, table: str, column: str) -> tuple:
         """The lowest and the highest value of a column; both null if it has none."""
-        quoted = self._quoted(column)
+        quoted = self.quoted(column)
         return self.query(f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}").first()
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """A whole table, read over several connections that each take a range of the column ``split_by``."""
+    def read(self, table: str, split_by: str, query: str | None = None) -> DataFrame:
+        """A whole table or a ``query`` on it, over several connections that each take a range of ``split_by``."""
         low, high = self.bounds(table, split_by)
-        reader = self.spark.read.format("jdbc").options(**{"fetchsize": 10_000, **self.options}, dbtable=table)
+        source = f"({query}) results" if query else table
+        reader = self.spark.read.format("jdbc").options(**{"fetchsize": 10_000, **self.options}, dbtable=source)
         if low is not None:
             reader = reader.options(
                 partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
             )
         return reader.load()
 
+    def tails(self, table: str, starts: DataFrame, day: str) -> DataFrame:
+        """A stored copy of the rows of each series in ``starts`` (series, since) from that ``day`` on.
+
+        The starts are sent to the database, which picks the rows itself.
+        """
+        series, since = map(self.quoted, starts.columns)
+        with self._staged(starts) as (staging, _):
+            wanted = f"t.{series} = s.{series} AND t.{self.quoted(day)} >= s.{since}"
+            query = f"SELECT t.* FROM {staging} s JOIN {table} t ON {wanted}"
+            return materialize(self.read(staging, starts.columns[0], query))
+
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"batchsize": 10_000, **self.options, "numPartitions": self.connections}
         rows.write.format("jdbc").options(**options, dbtable=table).mode(mode).save()
 
-    def _transaction(self, *statements: str) -> None:
+    def _connection(self):
         jvm = self.spark._jvm
         options = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
-        connection = self._dialect().createConnectionFactory(options).apply(-1)
-        try:
+        return closing(self._dialect().createConnectionFactory(options).apply(-1))
+
+    def _transaction(self, *statements: str) -> None:
+        with self._connection() as connection:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
-        finally:
-            connection.rollback()
-            connection.close()
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _stage(self, rows: DataFrame, expected: int, staging: str) -> None:
         """Each task commits its own rows, so one that is retried would store them twice. The count shows that."""
@@ -98,20 +113,27 @@ class Database:
             log.warning("%s holds %d rows instead of %d", staging, stored, expected)
         raise RuntimeError(f"Could not stage exactly {expected} rows in {staging}")
 
-    @scratch_scope()
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """The name and size of a new table that holds ``rows`` for as long as the block runs."""
+        staging = f"staging_{uuid.uuid4().hex[:16]}"
+        self.create(staging, rows)
+        try:
+            with scratch_scope():
+                rows = materialize(rows)
+                count = rows.count()
+                self._stage(rows, count, staging)
+            yield staging, count
+        finally:
+            self._transaction(f"DROP TABLE {staging}")
+
     def _deliver(self, rows: DataFrame, table: str, *first: str) -> int:
         """Run the statements ``first``, in which ``{staging}`` is the table of the new rows, and insert those."""
-        rows = materialize(rows)
-        count, staging = rows.count(), f"staging_{uuid.uuid4().hex[:16]}"
-        columns = ", ".join(map(self._quoted, rows.columns))
+        columns = ", ".join(map(self.quoted, rows.columns))
         self.create(table, rows)
-        self.create(staging, rows)
-        try:
-            self._stage(rows, count, staging)
+        with self._staged(rows) as (staging, count):
             insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
             self._transaction(*[statement.format(staging=staging) for statement in first], insert)
-        finally:
-            self._transaction(f"DROP TABLE {staging}")
         log.info("%s: sent %d rows", table, count)
         return count
 
@@ -119,13 +141,30 @@ class Database:
         """Create a table with the columns of ``like``, unless it exists."""
         self._save(like.limit(0), table, "ignore")
 
+    def indexed_columns(self, table: str) -> set[str]:
+        """The columns with which any index of the table begins."""
+        with self._connection() as connection:
+            about = connection.getMetaData()
+            if about.storesUpperCaseIdentifiers() or about.storesLowerCaseIdentifiers():
+                table = table.upper() if about.storesUpperCaseIdentifiers() else table.lower()
+            schema, _, name = table.rpartition(".")
+            entries = about.getIndexInfo(None, schema or connection.getSchema(), name, False, True)
+            leading = (entries.getInt("ORDINAL_POSITION") == 1 for _ in iter(entries.next, False))
+            return {entries.getString("COLUMN_NAME") for is_first in leading if is_first}
+
+    def index(self, table: str, key: Sequence[str]) -> None:
+        """Give the table a unique index on ``key``, unless some index begins with the key's first column."""
+        if key[0] not in self.indexed_columns(table):
+            name, columns = f"{table.rpartition('.')[2]}_key", ", ".join(map(self.quoted, key))
+            self._transaction(f"CREATE UNIQUE INDEX {name} ON {table} ({columns})")
+
     def append(self, rows: DataFrame, table: str) -> int:
         """Add ``rows`` to ``table`` by column name, and return their number. The table is created if absent."""
         return self._deliver(rows, table)
 
     def upsert(self, rows: DataFrame, table: str, key: Sequence[str]) -> int:
         """``append`` in place of the rows that have the same ``key``."""
-        key = [self._quoted(column) for column in key]
+        key = [self.quoted(column) for column in key]
         same_key = " AND ".join(f"{{staging}}.{column} = {table}.{column}" for column in key)
         index = f"CREATE UNIQUE INDEX {{staging}}_key ON {{staging}} ({', '.join(key)})"
         delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {{staging}} WHERE {same_key})"

@@ -34,6 +34,10 @@ class Folder:
         """What lies directly in the folder; nothing if the folder does not exist."""
         return [item.getPath().getName() for item in self._files.listStatus(self._at(""))] if self.has("") else []
 
+    def matching(self, pattern: str) -> list[str]:
+        """Those ``names`` that match a glob."""
+        return [item.getPath().getName() for item in self._files.globStatus(self._at(pattern)) or []]
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder; 0 if it is absent."""
         return self._files.getContentSummary(self._at(name)).getLength() if self.has(name) else 0
@@ -133,7 +137,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return _Scratch(spark).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the scratch space, and read them from there.
 
     This cuts the lineage and survives the loss of executors. Unlike a cache or an RDD checkpoint,
@@ -143,7 +147,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = _Scratch(rows.sparkSession)
     if scope := _SCOPE.get():
         scope.folders.add(folder)
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _FOLDER_OF[stored] = folder
     return stored

@@ -1,9 +1,6 @@
-"""The input tables and landed files, always read with an explicit schema."""
+"""The input tables, always read with an explicit schema."""
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cotrend.sources.folders import Folder
 
@@ -22,33 +19,6 @@ SCHEMAS = {
 # A table with fewer bytes than this for each core is scanned by fewer tasks than there are cores.
 SMALL_BYTES_PER_CORE = 4 << 20
 
-MOMENT_IN_PATH = "yyyyMMdd'T'HHmmss[.SSSSSS]"
-
-
-class RawLayout(NamedTuple):
-    """A raw file is ``<series>=7/<moment>=20220307T050100/<number>.<suffix>``, and holds the column ``text``."""
-
-    series: str
-    moment: str
-    number: str
-    text: str
-    suffix: str
-
-
-RAW_LAYOUTS = {
-    "case_payloads": RawLayout("area_id", "fetched_at", "payload_id", "body", "json"),
-    "review_pages": RawLayout("product_id", "crawled_at", "page_no", "html", "html"),
-}
-
-
-def _files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-
-
-def _version(files: DataFrame) -> str:
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count} files, {digest}"
-
 
 class Inputs:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
@@ -66,11 +36,8 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def version(self, name: str) -> str:
-        """A text that changes when a file of the table is added, removed or written again. No file is opened."""
-        return _version(_files(self.spark, self.path(name)))
-
-    def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
+    def on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows of the named table, dealt to all cores if the table is too small to occupy them."""
         cores = self.spark.sparkContext.defaultParallelism
         small = Folder(self.spark, self.folder).size(f"{name}.parquet") < cores * SMALL_BYTES_PER_CORE
         return rows.repartition(cores) if small else rows
@@ -80,7 +47,7 @@ class Inputs:
 
         A large table is not shuffled: its scan has enough tasks already.
         """
-        return self._on_all_cores(name, self.read(name))
+        return self.on_all_cores(name, self.read(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first. The table need not exist yet."""
@@ -92,36 +59,4 @@ class Inputs:
 
     def stream_for_parsing(self, name: str) -> DataFrame:
         """``read_for_parsing`` as a stream."""
-        return self._on_all_cores(name, self.stream(name))
-
-
-class RawFiles:
-    """Folders of raw responses and pages, one UTF-8 file each, that read like the tables of those names.
-
-    Ids and times come from the paths, as in ``RAW_LAYOUTS``; a path without them is an error. The
-    folders are listed once, when this object is made.
-    """
-
-    def __init__(self, spark: SparkSession, responses: str, pages: str):
-        folders = {"case_payloads": responses, "review_pages": pages}
-        self._files = {name: _files(spark, folder, f"*.{RAW_LAYOUTS[name].suffix}") for name, folder in folders.items()}
-
-    def version(self, name: str) -> str:
-        return _version(self._files[name])
-
-    def read_for_parsing(self, name: str) -> DataFrame:
-        series, moment, number, text, suffix = RAW_LAYOUTS[name]
-
-        def in_path(pattern: str) -> Column:
-            complaint = F.raise_error(F.concat(F.lit(f"No match for {pattern} in "), "path"))
-            return F.when(F.col("path").rlike(pattern), F.regexp_extract("path", pattern, 1)).otherwise(complaint)
-
-        columns = {
-            series: in_path(rf"/{series}=(-?\d+)/"),
-            moment: F.to_timestamp_ntz(in_path(f"/{moment}=([^/]+)/"), F.lit(MOMENT_IN_PATH)),
-            number: in_path(rf"/(-?\d+)\.{suffix}$"),
-            text: F.col("content"),
-            "http_status": F.lit(200),
-        }
-        fields = map(str.split, SCHEMAS[name].split(","))
-        return self._files[name].select(*[columns[column].cast(kind).alias(column) for column, kind in fields])
+        return self.on_all_cores(name, self.stream(name))

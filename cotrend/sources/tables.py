@@ -5,34 +5,51 @@ and a plain overwrite destroys the rows that it may still be reading. So each wr
 folder, ``<table>/batch=<n>``, and counts only once Spark has put ``_SUCCESS`` there. A note in the
 folder says whether the batch adds to the earlier ones or supersedes them. Superseded folders are
 listed but never removed here. A table takes one writer at a time.
+
+Within a batch, dated rows are partitioned by ``month=<yyyyMM>``, so a read of recent days skips the rest.
 """
 
 import json
 import logging
 from collections.abc import Iterator, Sequence
+from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotrend.sources.folders import Folder, materialize, scratch_scope
+from cotrend.functions.dates import month_number
+from cotrend.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 NOTE = "_note.json"
+OWN_NOTES = ("batch", "mode", "layout", "history", "extent", "origin", "through")
 
 # Every upsert makes reads a little dearer, so a table with this many batches is compacted before the next.
 MAX_BATCHES = 32
 
+_parsed = cache(StructType.fromDDL)
+
 
 class Table:
-    """A folder of Parquet batches with a fixed schema. ``key`` identifies a row for upserts."""
+    """A folder of Parquet batches with a fixed schema.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    ``key`` identifies a row for upserts, and the column ``day`` partitions the rows. The columns of
+    ``state`` are stored with each row for the jobs' own use, and are shown only on request.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), day: str = "", state: str = ""
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema)
+        self.schema = _parsed(schema)
         self.key = list(key)
+        self.day = day
+        self.layout = "by month" if day else None
+        self._extras = _parsed(", ".join(filter(None, [state, "removed boolean"]))).fields if key else []
 
     def _numbers(self) -> list[int]:
         return sorted(int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
@@ -62,9 +79,8 @@ class Table:
         """True if the table was never given rows since it was created."""
         return all(note["mode"] == "create" and not note["history"] for note in self.batches())
 
-    def read_batches(self, notes: Sequence[dict]) -> DataFrame:
-        """The rows that the given batches wrote, with the number of each row's ``batch``."""
-        schema = StructType(self.schema.fields[:]).add("batch", "integer")
+    def _scan(self, notes: Sequence[dict]) -> DataFrame:
+        schema = StructType([*self.schema, *self._extras]).add("batch", "integer").add("month", "integer")
         paths = [f"{self.folder.path}/batch={note['batch']}" for note in notes if note["mode"] != "create"]
         if paths:
             rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
@@ -73,37 +89,57 @@ class Table:
         if notes and notes[0].get("history"):
             if (extent := Folder(self.spark, notes[0]["history"]).extent()) != notes[0].get("extent", extent):
                 raise RuntimeError(f"The history {notes[0]['history']} had {notes[0]['extent']} and now has {extent}")
-            history = self.spark.read.schema(self.schema).parquet(notes[0]["history"])
-            rows = rows.unionByName(history.withColumn("batch", F.lit(notes[0]["batch"])))
+            history = self._with_month(self.spark.read.schema(self.schema).parquet(notes[0]["history"]))
+            rows = rows.unionByName(history.withColumn("batch", F.lit(notes[0]["batch"])), allowMissingColumns=True)
         return rows
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later writes do not change the frame."""
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", month_number(rows, self.day)) if self.day else rows
+
+    def _current(self, notes: Sequence[dict], wanted: Column) -> DataFrame:
+        rows = self._scan(notes).where(wanted)
+        if upserts := [note for note in notes if note["mode"] == "upsert"]:
+            key = F.struct(*self.key)
+            newer = self._scan(upserts).where(wanted).select(key.alias("key"), F.col("batch").alias("newer"))
+            rows = rows.join(newer, (key == F.col("key")) & F.expr("batch < newer"), "left_anti")
+            return rows.where("removed IS NOT TRUE")
+        return rows
+
+    def read_batches(self, notes: Sequence[dict]) -> DataFrame:
+        """The rows that the given batches wrote, with the number of each row's ``batch``."""
+        return self._scan(notes).select(*self.schema.names, "batch")
+
+    def read(self, since: date | None = None, with_state: bool = False) -> DataFrame:
+        """The rows as they stand now, or those with a real day from ``since`` on. Later writes change nothing in it."""
         notes = self.batches()
         if not notes:
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        rows = self.read_batches(notes)
-        upserts = [note for note in notes if note["mode"] == "upsert"]
-        if upserts:
-            newer = self.read_batches(upserts).select(F.struct(*self.key).alias("key"), F.col("batch").alias("newer"))
-            rows = rows.join(newer, (F.struct(*self.key) == F.col("key")) & F.expr("batch < newer"), "left_anti")
-        return rows.drop("batch")
+        wanted = f"month >= {100 * since.year + since.month} AND {self.day} >= '{since}'" if since else "true"
+        rows = self._current(notes, F.expr(wanted))
+        return rows.drop("removed", "batch", "month") if with_state else rows.select(*self.schema.names)
 
     def read_added(self) -> DataFrame:
         """The rows written since the table was created or last replaced."""
         return self.read_batches(self.batches()[1:]).drop("batch")
 
+    def _save(self, rows: DataFrame, number: int, written: Observation) -> None:
+        rows = self._with_month(rows).hint("rebalance", "month") if self.day else rows
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        # In order of series, the files' statistics let a read of a few series skip the others.
+        writer = rows.sortWithinPartitions("month", rows[0]).write.partitionBy("month") if self.day else rows.write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.folder.path}/batch={number}", mode="append")
+
     def _write(self, mode: str, rows: DataFrame | None, **note) -> int:
-        batch = f"batch={max(self._numbers(), default=0) + 1}"
+        number = max(self._numbers(), default=0) + 1
+        batch = f"batch={number}"
         self.folder.make(batch)
-        self.folder.write_text(f"{batch}/{NOTE}", json.dumps({"mode": mode, **note}))
+        self.folder.write_text(f"{batch}/{NOTE}", json.dumps({"mode": mode, "layout": self.layout, **note}))
         if rows is None:
             self.folder.write_text(f"{batch}/_SUCCESS", "")
             return 0
         written = Observation()
-        counted = self._conformed(rows).observe(written, F.count("*").alias("rows"))
-        writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder.path}/{batch}", mode="append")
+        self._save(self._conformed(rows), number, written)
         count = written.get["rows"]
         if not count and not note and mode != "replace":
             self.folder.undo(batch)
@@ -111,13 +147,22 @@ class Table:
         return count
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = rows.withColumns({field.name: F.lit(None) for field in self._extras if field.name not in rows.columns})
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in [*self.schema, *self._extras]])
+
+    def _is_laid_out(self, note: dict) -> bool:
+        return note["mode"] == "create" or note.get("layout") == self.layout
 
     def create(self, history: str | None = None) -> "Table":
-        """Create the table if it is absent. It starts with the Parquet data at ``history``, which must not change."""
+        """Create the table if it is absent. It starts with the Parquet data at ``history``, which must not change.
+
+        A table that was written in another layout is rewritten once.
+        """
         if not self.exists():
             files = history and Folder(self.spark, history)
             self._write("create", None, history=files and files.absolute(), extent=files and files.extent())
+        if not all(map(self._is_laid_out, self.batches())):
+            self.compact()
         return self
 
     def drop(self) -> None:
@@ -138,35 +183,42 @@ class Table:
         return self._write("replace", rows, **note)
 
     def upsert(self, rows: DataFrame, **note) -> int:
-        """Add ``rows``, one per key, in place of any stored rows with their keys. Only they are written."""
+        """Add ``rows``, one per key, in place of any stored rows with their keys. Only they are written.
+
+        A row with a true column ``removed`` takes its key out of the table.
+        """
         if len(self.batches()) >= MAX_BATCHES:
             self.compact()
         return self._write("append" if self.is_blank() else "upsert", rows, **note)
 
-    @scratch_scope()
+    def changes(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The upserts that turn ``stored``, some of this table's rows, into ``rows``."""
+        key, whole_row = F.struct(*self.key).alias("key"), F.struct(*self.schema.names)
+        fresh = self._conformed(rows).select(key, whole_row.alias("fresh"))
+        both = fresh.join(stored.select(key, whole_row.alias("stored")), "key", "full")
+        differing = both.where("fresh IS DISTINCT FROM stored").withColumn("row", F.coalesce("fresh", "stored"))
+        return differing.selectExpr("row.*", "fresh IS NULL AS removed")
+
     def sync(self, rows: DataFrame, within: DataFrame | None = None, **note) -> int:
-        """Make the table equal ``rows``, writing only what changed unless some key has to go.
+        """Make the table equal ``rows``, writing only what changed.
 
         ``within`` confines this to the stored rows that match it in all its columns.
         """
         if self.is_blank():
             return self.append(rows, **note)
-        key, whole_row = F.struct(*self.key).alias("key"), F.struct(*self.schema.names)
         stored = self.read() if within is None else self.read().join(within, within.columns, "left_semi")
-        fresh = self._conformed(rows).select(key, whole_row.alias("fresh"))
-        both = fresh.join(stored.select(key, whole_row.alias("stored")), "key", "full")
-        differences = materialize(both.where("fresh IS DISTINCT FROM stored").drop("stored"))
-        changed = differences.where("fresh IS NOT NULL").select("fresh.*")
-        if differences.where("fresh IS NULL").isEmpty():
-            return self.upsert(changed, **note)
-        untouched = self.read().select("*", key).join(differences, "key", "left_anti").drop("key")
-        return self.replace(untouched.unionByName(changed), **note)
+        return self.upsert(self.changes(rows, stored), **note)
+
+    def origin(self) -> int:
+        """The batch from which the rows descend. It changes when they are replaced, but not when they are compacted."""
+        first = self.batches()[0]
+        return first.get("origin", first["batch"])
 
     def compact(self) -> int:
         """Rewrite the table as one batch, which speeds up reads and ends its reliance on ``history``."""
-        rows, newest = self.read(), self.batches()[-1]
-        kept = {name: value for name, value in newest.items() if name not in ("batch", "mode", "history", "extent")}
-        return self.replace(rows, **kept)
+        rows, newest = self.read(with_state=True), self.batches()[-1]
+        kept = {name: value for name, value in newest.items() if name not in OWN_NOTES}
+        return self.replace(rows, origin=self.origin(), through=newest.get("through", newest["batch"]), **kept)
 
     def superseded(self) -> list[str]:
         """The folders of rows that no longer count, which may be removed once no reader uses them."""

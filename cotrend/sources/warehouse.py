@@ -1,20 +1,33 @@
 """The tables that the jobs keep, and SQL over them."""
 
+import json
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotrend.functions.moments import MOMENTS
+from cotrend.sources.catalog import CatalogTable
 from cotrend.sources.folders import Folder, scratch_folder
 from cotrend.sources.inputs import SCHEMAS, Inputs
 from cotrend.sources.tables import Table
 
 _COUNTS = "product_id bigint, review_date date, num_negative_reviews bigint, num_no_scent_reviews bigint"
 _PRODUCT_DAY = ("product_id", "review_date")
+_CRAWL = "product_id bigint, crawled_at timestamp_ntz"
+_FILES = (
+    "path string, bytes bigint, modified_at timestamp, landed_on date, series_id bigint, encoding string,"
+    " damaged boolean"
+)
+_TOTAL = "loaded_at: timestamp_ntz, number_of_cases: bigint"
 
 # The tables of the weekly job, in the order in which it fills them.
 CORE_TABLES = ("daily_cases", "reviews", "daily_counts", "weekly_correlation")
 
+# The names under which plain SQL finds them.
+SQL_NAMES = dict(zip(CORE_TABLES, ("daily_cases", "reviews", "daily_counts", "weekly")))
+NAMING_FILE = "_naming.json"
+
 # The series key, date and value column of the tables that keep their dates as text.
 LOADED_TABLES = {
     "daily_cases": ("area_id", "obs_date", "number_of_cases"),
@@ -25,23 +38,49 @@ LOADED_TABLES = {
 MARKED_DAYS = {
     "daily_cases": "obs_date",
     "reviews": "review_date",
+    "case_weeks": "week",
     "counts_by_load": "review_date",
     "live_new_cases": "obs_date",
 }
 
-# Each table's schema and, if it has one, its key.
+# Each table's schema and, as far as it has them, its key, the day that partitions it, and its rows' state.
 TABLES = {
-    "daily_cases": (SCHEMAS["daily_cases"], ()),
-    "reviews": (SCHEMAS["reviews"], ()),
-    "daily_counts": (_COUNTS, _PRODUCT_DAY),
+    "daily_cases": (SCHEMAS["daily_cases"], (), "obs_date"),
+    "reviews": (SCHEMAS["reviews"], (), "review_date"),
+    "daily_counts": (_COUNTS, _PRODUCT_DAY, "review_date"),
     "weekly_correlation": (
         "product_id bigint, week date, num_no_scent_reviews bigint, number_of_cases_weekly bigint,"
         " correlation_coeff double",
         ("product_id", "week"),
+        "week",
+        f"moments {MOMENTS}",
+    ),
+    "case_weeks": (
+        f"area_id bigint, week date, opening struct<earliness: int, {_TOTAL}>, closing struct<lateness: int, {_TOTAL}>,"
+        " reported_days int, total bigint, number_of_cases_weekly bigint",
+        ("area_id", "week"),
+        "week",
     ),
+    "flagged_days": ("product_id bigint, review_date date, num_no_scent_reviews bigint", _PRODUCT_DAY, "review_date"),
     "product_areas": ("product_id bigint, area_id bigint", ("product_id",)),
+    "daily_cases_files": (_FILES,),
+    "reviews_files": (_FILES,),
+    "open_pages": (
+        f"{_CRAWL}, page_no int, elements array<struct<selector: int, text: string>>, mark date, ended boolean",
+    ),
+    "crawl_log": (
+        f"{_CRAWL}, status string, missing_pages bigint, rows_appended bigint, mark_after date,"
+        " pages_to_fetch array<struct<first_page: int, last_page: int>>, is_open boolean",
+        ("product_id", "crawled_at"),
+        "crawled_at",
+    ),
+    "undecided_crawls": (
+        f"{_CRAWL}, month_first_votes bigint, day_first_votes bigint, ambiguous_dates bigint",
+        ("product_id", "crawled_at"),
+    ),
     "daily_cases_marks": ("area_id bigint, mark date", ("area_id",)),
     "reviews_marks": ("product_id bigint, mark date", ("product_id",)),
+    "case_weeks_marks": ("area_id bigint, mark date", ("area_id",)),
     "counts_by_load_marks": ("product_id bigint, mark date", ("product_id",)),
     "live_new_cases_marks": ("area_id bigint, mark date, number_of_cases bigint", ("area_id",)),
     "counts_by_load": (f"{_COUNTS}, loaded_at timestamp_ntz", _PRODUCT_DAY),
@@ -89,8 +128,36 @@ class Warehouse:
         return warehouse
 
     def table(self, name: str) -> Table:
+        folder = Folder(self.spark, self.root)
+        if name in SQL_NAMES and folder.has(NAMING_FILE):
+            return self._named_table(name, **json.loads(folder.read_text(NAMING_FILE)))
         return Table(self.spark, f"{self.root}/{name}", *TABLES[name])
 
+    def _named_table(self, name: str, namespace: str, buckets: int) -> CatalogTable:
+        return CatalogTable(namespace, SQL_NAMES[name], buckets, self.spark, f"{self.root}/{name}", *TABLES[name])
+
+    def name_tables(self, namespace: str, buckets: int | None = None) -> list[str]:
+        """Let plain SQL name the weekly job's four tables in ``namespace``, and return those names.
+
+        The warehouse remembers this, so every later write keeps the names current. A session with an
+        empty catalog gets them back from this call or from any job, and no row is read for that.
+        The daily counts and the weekly table are bucketed by product; rows that they had before are
+        rewritten once. By default there is one bucket for each core of the cluster.
+        """
+        folder = Folder(self.spark, self.root)
+        naming = {"namespace": namespace, "buckets": buckets or self.spark.sparkContext.defaultParallelism}
+        if not folder.has(NAMING_FILE):
+            for name in CORE_TABLES:
+                self._named_table(name, **naming).claim_names()
+            folder.write_text(NAMING_FILE, json.dumps(naming))
+        saved = json.loads(folder.read_text(NAMING_FILE))
+        if saved["namespace"] != namespace or buckets not in (None, saved["buckets"]):
+            raise ValueError(f"The tables in {self.root} already have the naming {saved}")
+        for table in map(self.table, CORE_TABLES):
+            if table.exists():
+                table.create()
+        return [f"{namespace}.{name}" for name in SQL_NAMES.values()]
+
     def create_tables(self, inputs: Inputs, *names: str) -> None:
         """Create the absent ones among the named tables, each from the input table of its name, if any."""
         if not Folder(self.spark, inputs.folder).has(""):

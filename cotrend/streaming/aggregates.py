@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotrend.defaults import SCENT_PATTERN, START_DATE
-from cotrend.functions.dates import week_of
 from cotrend.jobs.outcome import Outcome
+from cotrend.jobs.resuming import merge_case_weeks, resume_weekly
 from cotrend.operators import weekly
-from cotrend.operators.correlation import expanding
+from cotrend.operators.cases import AREA
 from cotrend.operators.reviews import COUNTS, FLAGGED, PRODUCT, flag_reviews
 from cotrend.sources.folders import materialize, scratch_scope
-from cotrend.sources.tables import Table
 from cotrend.sources.warehouse import Warehouse
 from cotrend.streaming.runs import run_available
 
@@ -36,12 +35,12 @@ def stream_daily_counts(
     return run_available(counts, warehouse, "live_daily_counts", store, "update")
 
 
-def _week_summaries(reviews: DataFrame, cases: DataFrame, pattern: str, start: date) -> DataFrame:
-    """One aggregate for both inputs: a row has either a product's weekday counts or an area's week edges."""
-    flagged = flag_reviews(reviews, pattern, start).where(F.col(FLAGGED) > 0)
-    rows = flagged.select(*PRODUCT, week_of("review_date").alias("week"), "review_date", FLAGGED)
-    rows = rows.unionByName(weekly.edge_rows(cases, start), allowMissingColumns=True)
-    return rows.groupBy("product_id", "area_id", "week").agg(*weekly.weekday_sums([FLAGGED]), *weekly.edge_aggregates())
+def _summaries(reviews: DataFrame, cases: DataFrame, pattern: str, start: date) -> DataFrame:
+    """One aggregate for both inputs: a row has either a product's flagged reviews of a day or an area's week edges."""
+    flagged = flag_reviews(reviews, pattern, start).where(F.col(FLAGGED) > 0).select(*PRODUCT, "review_date", FLAGGED)
+    rows = flagged.unionByName(weekly.edge_rows(cases, start), allowMissingColumns=True)
+    by_day_or_week = rows.groupBy(*PRODUCT, "review_date", *AREA, "week")
+    return by_day_or_week.agg(F.sum(FLAGGED).alias(FLAGGED), *weekly.edge_aggregates())
 
 
 def stream_weekly(
@@ -54,27 +53,17 @@ def stream_weekly(
 ) -> list[Outcome]:
     """Keep the weekly table current from a stream of reviews and a stream of case totals.
 
-    Both are summarized by week and stored unjoined, so it does not matter which arrives first. Each
-    batch derives the weekly rows of the products that it touches, and writes those that changed.
+    Both are summarized and stored unjoined, so it does not matter which arrives first. Each batch
+    resumes the products that it touches at their first changed week.
     """
-    summaries = _week_summaries(reviews, cases, pattern, start)
     table = warehouse.table("weekly_correlation").create()
-    path = f"{warehouse.root}/_streams/week_summaries-{table.generation()}"
-    stored = Table(warehouse.spark, path, summaries.schema.simpleString(), ["product_id", "area_id", "week"]).create()
+    summaries = Warehouse(warehouse.spark, f"{warehouse.root}/_streams/summaries-{table.generation()}")
 
     @scratch_scope()
     def store(_: Warehouse, changed: DataFrame) -> Outcome:
-        if not stored.upsert(changed):
-            return Outcome(0)
-        edges, counts = (stored.read().where(F.col(key).isNotNull()) for key in ("area_id", "product_id"))
-        touched = products
-        if not table.is_blank():
-            written = stored.read_batches(stored.batches()[-1:])
-            touched = materialize(weekly.touched_products(products, written, written))
-            edges = edges.join(touched.select("area_id").distinct(), "area_id", "left_semi")
-            counts = counts.join(touched, "product_id", "left_semi")
-        calendar = weekly.product_calendars(weekly.weeks_from_edges(edges, start), touched)
-        rows = expanding(weekly.align(calendar, counts, PRODUCT, [FLAGGED]))
-        return Outcome(table.sync(rows, within=touched.select(*PRODUCT)))
+        changed = materialize(changed)
+        summaries.table("flagged_days").create().upsert(changed.where("review_date IS NOT NULL"))
+        merge_case_weeks(summaries, changed.where("week IS NOT NULL"))
+        return resume_weekly(summaries, products, start, counts_name="flagged_days", table=table)
 
-    return run_available(summaries, warehouse, "weekly_correlation", store, "update")
+    return run_available(_summaries(reviews, cases, pattern, start), warehouse, "weekly_correlation", store, "update")

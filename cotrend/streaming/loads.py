@@ -1,21 +1,23 @@
 """Streams that append after marks.
 
-Their only state is the target table: marks follow from its rows, so a batch that arrives twice adds
+Their state is in the stored tables: marks follow from the rows, so a batch that arrives twice adds
 nothing, and Spark reduces a hot series' rows before any of them is shuffled.
 """
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.jobs.cases import load_cases
+from cotrend.jobs.crawls import end_crawls, load_whole_crawls
 from cotrend.jobs.outcome import Outcome
 from cotrend.jobs.progress import current_marks
 from cotrend.jobs.reviews import count_reviews, load_reviews
 from cotrend.jobs.weekly import update_weekly
 from cotrend.operators.cases import continue_new_cases
+from cotrend.operators.pages import PageLayout
 from cotrend.sources.inputs import Inputs
 from cotrend.sources.warehouse import CORE_TABLES, Warehouse
 from cotrend.streaming.runs import run_available
@@ -34,6 +36,21 @@ def stream_reviews(warehouse: Warehouse, pages: DataFrame, start: date = START_D
     return run_available(pages, warehouse, "reviews", partial(load_reviews, start=start))
 
 
+def stream_whole_crawls(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    ended_before: datetime | None = None,
+    start: date = START_DATE,
+    layout: PageLayout = PageLayout(),
+) -> list[Outcome]:
+    """``load_whole_crawls`` for pages that land in any order and any batches.
+
+    A batch may end inside any crawl, so ``ended_before`` applies only once all landed pages are in.
+    """
+    outcomes = run_available(pages, warehouse, "reviews", partial(load_whole_crawls, start=start, layout=layout))
+    return [*outcomes, end_crawls(warehouse, ended_before, start, layout)] if ended_before else outcomes
+
+
 def stream_new_cases(warehouse: Warehouse, cases: DataFrame, start: date = START_DATE) -> list[Outcome]:
     """Append each newly reported day, with its increase, to ``live_new_cases`` exactly once."""
 

@@ -144,3 +144,19 @@ def loaded_reviews(crawls: dict[tuple[int, datetime], list[Page]], marks: dict[i
         pairs = positional_pairs(needed_pages(pages, crawled_at, mark))
         rows += [(product, day, without_emoji(line), crawled_at) for day, line, *_ in pairs if day > mark]
     return rows
+
+
+def whole_crawls(crawls: dict[tuple[int, datetime], list[Page]], marks: dict[int, date]) -> tuple[list, list, list]:
+    """The verdicts on all crawls once they have ended, the reviews that are loaded, and the pages that are missing."""
+    verdicts, reviews, missing = [], [], []
+    for (product, crawled_at), pages in crawls.items():
+        mark, present = marks[product], [page for page in pages if not page.failed]
+        stop = min((page.number for page in present if page.dates and page.dates[-1] <= mark), default=pages[-1].number)
+        absent = set(range(1, stop + 1)) - {page.number for page in present} if crawled_at.date() > mark else set()
+        status = "skipped" if crawled_at.date() <= mark else "held" if absent else "loaded"
+        rows = loaded_reviews({(product, crawled_at): present}, marks) if status == "loaded" and present else []
+        marks[product] = max([mark, *(day for _, day, *_ in rows)])
+        verdicts.append((product, crawled_at, status, len(absent), len(rows), marks[product]))
+        reviews += [(product, day.isoformat(), *rest) for product, day, *rest in rows]
+        missing += [(product, crawled_at, number) for number in absent]
+    return verdicts, reviews, missing

@@ -99,3 +99,21 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, tolerance: fl
 def files_under(folder: str) -> dict[Path, int]:
     """Every file below ``folder`` with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with every filter in full."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffles_above(rows: DataFrame, scan: str) -> int:
+    """How many shuffles lie between the result and the first operator whose description holds ``scan``."""
+    lines = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    place = next(number for number, line in enumerate(lines) if scan in line)
+    shuffles, depth = 0, math.inf
+    for line in lines[place::-1]:
+        operator = line.lstrip(" :+-")
+        if len(line) - len(operator) < depth:
+            depth = len(line) - len(operator)
+            shuffles += operator.startswith("Exchange")
+    return shuffles

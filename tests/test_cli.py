@@ -33,6 +33,7 @@ def test_run_then_report_query_publish_and_reset(cotrend, tmp_path):
     assert f" {written}|" in cotrend(*count)
     assert json.loads(cotrend("compact weekly_correlation {warehouse}"))["written"] == written
     assert json.loads(cotrend("publish {warehouse}")) == {"written": written}
+    assert "since" in cotrend("reconcile {warehouse}")
     assert json.loads(cotrend("send daily_cases {warehouse}"))["written"]
     assert "control_total" in cotrend("export reviews {warehouse} --target", str(tmp_path / "export"))
     assert "nowcast_error" in cotrend("backtest {inputs} {warehouse}")
@@ -57,6 +58,13 @@ def test_streams(cotrend, name):
     assert json.loads(cotrend("stream {inputs} {warehouse}", name))[0]["written"]
 
 
+def test_a_careful_run_into_named_tables(spark, cotrend):
+    outcomes = json.loads(cotrend("run {inputs} {warehouse} --whole-crawls --infer-dates --namespace by_command"))
+    assert outcomes["reviews"]["set_aside"]["held_crawl"] and "first_page" in cotrend("refetch {warehouse}")
+    assert spark.table("by_command.weekly").count() == outcomes["weekly_correlation"]["written"] > 0
+    assert "by_command.reviews" in json.loads(cotrend("name by_command {warehouse}"))
+
+
 @pytest.mark.parametrize("line", ["report current", "publish", "compact reviews", "quarantine"])
 def test_a_wrong_warehouse_is_an_error_rather_than_an_empty_table(cotrend, line):
     with pytest.raises(FileNotFoundError, match="no table"):

@@ -1,5 +1,7 @@
 """Exports as plain files, and deliveries to a database."""
 
+from datetime import timedelta
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
@@ -7,8 +9,9 @@ from py4j.protocol import Py4JJavaError
 
 from cotrend.jobs import delivery
 from cotrend.jobs.outcome import Outcome
+from cotrend.jobs.reconciliation import drifted_products
 from cotrend.jobs.weekly import run_weekly
-from cotrend.plans import shared_sql, weekly
+from cotrend.plans import shared_sql, weekly, weekly_sql
 from cotrend.sources.database import Database
 from cotrend.sources.warehouse import TABLES, Warehouse
 from tests.plain_pages import strict_day
@@ -19,6 +22,7 @@ REVIEWS = [(1, "2020-02-01", "déjà \U0001f9ec", LOADED)] * 2 + [
     (2, "2020-02-29", None, LOADED), (2, "2020-02-30", "x", LOADED)
 ]
 WEEKS = [day("2020-01-06"), day("2020-01-13"), day("2020-01-20")]
+WEEKLY_COLUMNS = TABLES["weekly_correlation"][0]
 
 
 @pytest.fixture(scope="module")
@@ -64,13 +68,69 @@ def test_a_delivery_starts_at_each_products_first_changed_week(spark, warehouse)
     second = [first[0], (1, WEEKS[1], 2, 5, None), (1, WEEKS[2], 1, 5, 0.5), *first[3:], (3, WEEKS[0], 0, 0, None)]
     sent = []
     for rows in (first, second, second):
-        table.replace(frame(spark, TABLES["weekly_correlation"][0], rows))
+        table.replace(frame(spark, WEEKLY_COLUMNS, rows))
         sent.append(delivery.send_weekly_changes(warehouse, database, "delivered_weeks").written)
     assert sent == [6, 3, 0]
     expected = [(*row, number) for row, number in zip(second, [1, 2, 2, 1, 1, 1, 2])]
     assert_rows(database.read("delivered_weeks", "product_id"), expected)
 
 
+def long_series(products: int, weeks: int) -> list[tuple]:
+    return [
+        (product, WEEKS[0] + timedelta(weeks=week), week % 3, (-1) ** week * 2**62 + product, None)
+        for product in range(products)
+        for week in range(weeks)
+    ]
+
+
+@pytest.fixture
+def rows_read(monkeypatch) -> list[int]:
+    """The number of rows in every result that is read from the database in parallel."""
+    counts, read = [], Database.read
+
+    def counted(*args):
+        rows = read(*args)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Database, "read", counted)
+    return counts
+
+
+def test_a_delivery_reads_one_row_per_product_and_only_the_suspect_weeks(spark, warehouse, rows_read):
+    database, table, schema = Database.from_settings(spark), warehouse.table("weekly_correlation"), WEEKLY_COLUMNS
+    table.replace(frame(spark, schema, long_series(20, 100)))
+    assert [delivery.send_weekly_changes(warehouse, database, "long_weeks").written for _ in range(2)] == [2_000, 0]
+    assert rows_read == [0, 0, 20] and database.indexed_columns("long_weeks") == {"product_id"}
+
+    new_week, corrected = long_series(20, 101)[100::101], (3, WEEKS[0] + timedelta(weeks=90), 9, 9, None)
+    table.upsert(frame(spark, schema, [*new_week, corrected]))
+    assert delivery.send_weekly_changes(warehouse, database, "long_weeks").written == 30
+    assert rows_read[3] == 20 and rows_read[4] < 100
+    assert_rows(database.read("long_weeks", "product_id").drop("delivery"), table.read())
+
+
+def test_checksums_notice_what_was_done_to_the_database(spark):
+    database, stored = Database.from_settings(spark), long_series(6, 40)
+    copy = {row[:2]: row for row in stored}
+    copy[1, WEEKS[1]], copy[1, WEEKS[2]] = (1, WEEKS[1], *copy[1, WEEKS[2]][2:]), (1, WEEKS[2], *copy[1, WEEKS[1]][2:])
+    copy[2, WEEKS[0]] = (2, WEEKS[0], 0, copy[2, WEEKS[0]][3] + 2**31 - 1, None)
+    copy[3, stored[-1][1]] = (3, stored[-1][1], None, None, None)
+    del copy[4, WEEKS[0]]
+    database.publish(frame(spark, WEEKLY_COLUMNS, copy.values()), "meddled_with")
+    assert_rows(
+        drifted_products(frame(spark, WEEKLY_COLUMNS, stored), database, "meddled_with"),
+        [(1, WEEKS[0], 40, 40), (2, WEEKS[0], 40, 40), (3, stored[-3][1], 40, 40), (4, WEEKS[0], 40, 39)],
+    )
+
+
+def test_the_drift_query_finds_every_changed_product_in_time(spark, awkward_dir):
+    changes = f"SELECT product_id, min(week) FROM ({weekly_sql.RESUMED_WEEKLY_ROWS}) GROUP BY ALL"
+    first_changed = dict(sql_rows(awkward_dir, changes))
+    found = {row.product_id: row.since for row in weekly.database_drift(spark, awkward_dir).collect()}
+    assert found and found.keys() == first_changed.keys() and all(found[key] <= first_changed[key] for key in found)
+
+
 def test_two_deliveries_give_the_weekly_table(spark, awkward_dir, finished):
     before = {row[:4] for row in sql_rows(awkward_dir, shared_sql.WEEKLY_CORRELATION)}
     expected, changed = [], set()

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from cotrend.jobs import cases, reviews, upkeep, weekly
 from cotrend.jobs.outcome import Outcome
+from cotrend.operators import resuming
 from cotrend.operators.correlation import weekly_correlation
 from cotrend.operators.restatement import loaded_before
 from cotrend.operators.reviews import flag_reviews
@@ -194,8 +195,8 @@ def copy(finished, warehouse) -> Warehouse:
 
 
 def test_a_rerun_without_new_input_parses_and_derives_nothing(spark, finished, inputs, monkeypatch):
-    for step in ("load_cases", "load_reviews", "store_weekly"):
-        monkeypatch.setattr(weekly, step, lambda *_, **__: pytest.fail("Nothing is new"))
+    for module, step in ((weekly, "load_cases"), (weekly, "load_reviews"), (resuming, "running_correlation")):
+        monkeypatch.setattr(module, step, lambda *_, **__: pytest.fail("Nothing is new"))
     assert list(weekly.run_weekly(spark, inputs.folder, finished[0].root).values()) == [Outcome(0)] * 4
 
 
@@ -204,13 +205,13 @@ def test_only_touched_products_are_derived_again(spark, copy, inputs, monkeypatc
     area_of = dict(products.select("product_id", "area_id").collect())
     product, week = table.read().select("product_id", "week").orderBy("product_id", "week").collect()[30]
     area, later = area_of[product], moment("2023-01-09")
-    derived, store = [], weekly.store_weekly
+    derived, derive = [], resuming.weeks_since
 
-    def record(table, counts, totals, touched, *more, **options):
+    def record(touched, *more):
         derived.append({row.product_id for row in touched.collect()})
-        return store(table, counts, totals, touched, *more, **options)
+        return derive(touched, *more)
 
-    monkeypatch.setattr(weekly, "store_weekly", record)
+    monkeypatch.setattr(resuming, "weeks_since", record)
     copy.table("reviews").append(frame(spark, "reviews", [(product, str(week), "no scent", later)]))
     weekly.derive_tables(copy, products)
     copy.table("daily_cases").append(frame(spark, "daily_cases", [(area, "2023-01-02", 10**6, later)]))

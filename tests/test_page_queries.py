@@ -116,6 +116,26 @@ def test_stream_ingest_reviews(spark, data_dir, crawls):
     assert_rows(streams.stream_ingest_reviews(spark, data_dir), plain.loaded_reviews(crawls, plain.read_marks(None)))
 
 
+def test_stream_load_whole_crawls(spark, data_dir, crawls):
+    verdicts, _, _ = plain.whole_crawls(crawls, plain.read_marks(data_dir))
+    assert_rows(streams.stream_load_whole_crawls(spark, data_dir), verdicts)
+
+
+def test_pages_to_fetch_again(spark, awkward_dir):
+    _, _, missing = plain.whole_crawls(plain.read_crawls(awkward_dir), plain.read_marks(awkward_dir))
+    ranges = pages.pages_to_fetch_again(spark, awkward_dir).collect()
+    assert_rows([(*row[:2], number) for row in ranges for number in range(row.first_page, row.last_page + 1)], missing)
+
+
+def test_no_crawl_has_more_than_twice_its_needed_pages_parsed(spark, data_dir, crawls):
+    marks, effort = plain.read_marks(data_dir), pages.crawl_parsing_effort(spark, data_dir).collect()
+    assert_rows(
+        [(*row[:3], row.needed_pages) for row in effort],
+        [(*key, len(crawl), len(plain.needed_pages(crawl, key[1], marks[key[0]]))) for key, crawl in crawls.items()],
+    )
+    assert all(row.needed_pages <= row.parsed_pages <= 2 * row.needed_pages for row in effort)
+
+
 def test_merge_crawled_reviews(spark, data_dir, crawls):
     seen, marks = Counter(), plain.read_marks(data_dir)
     for (product, _), crawl in crawls.items():

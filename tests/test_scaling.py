@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cotrend.operators import pairing, topics, weekly
+from cotrend.operators import cutoff, pairing, topics, weekly
 from cotrend.operators.skew import running_overall, salted_join
 from cotrend.plans import correlations, load_steps, pages, reviews, reviews_sql, series_steps
 from cotrend.plans.shared import parsed_pages
@@ -119,14 +119,14 @@ def test_crawls_that_their_mark_rules_out_are_not_parsed(large):
     crawls = [(1, "2022-03-06T23:59"), (1, "2022-03-07T00:00"), (2, "2020-01-01T05:00"), (2, "2020-01-02T05:00")]
     rows = [(product, moment(at), page, 200, "<p>") for product, at in crawls for page in (1, 2)]
     marks = frame(large, "product_id bigint, mark date", [(1, day("2022-03-06"))])
-    assert_rows(pairing.pages_worth_parsing(frame(large, "review_pages", rows), marks), rows[2:4] + rows[6:])
+    assert_rows(cutoff.pages_worth_parsing(frame(large, "review_pages", rows), marks), rows[2:4] + rows[6:])
 
 
 def test_a_review_load_stores_and_reads_the_text_once(large, awkward_dir, monkeypatch):
     stored = []
     monkeypatch.setattr(pairing, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
     marks = frame(large, "product_id bigint, mark date", [])
-    rows = pairing.new_review_rows(parsed_pages(Inputs(large, awkward_dir)), marks)
+    rows = pairing.new_review_rows(pairing.stored_pages(parsed_pages(Inputs(large, awkward_dir))), marks)
     scans = re.findall("ReadSchema: .*lines:", rows._jdf.queryExecution().executedPlan().toString())
     assert stored.count("lines") == len(scans) == 1
 

@@ -155,7 +155,8 @@ def test_weekly_table_from_two_interleaved_streams(spark, landing, warehouse, cr
     stream()
     landing.land("reviews", reviews[1] + [row for row in reviews[2] if row[0] != 3])
     landing.land("daily_cases", cases[1] + [row for row in cases[2] if row[0] != 1])
-    crash_after_writing("week_summaries", stream)
+    crash_after_writing("flagged_days", stream)
+    crash_after_writing("case_weeks", stream)
     landing.land("reviews", [row for row in reviews[2] if row[0] == 3])
     landing.land("daily_cases", [row for row in cases[2] if row[0] == 1])
     assert len(stream()) == 2
