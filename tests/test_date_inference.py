@@ -52,7 +52,8 @@ def test_the_forms_that_are_read(spark):
 
 
 def test_each_source_votes_on_its_own(spark):
-    rng, rows, expected = random.Random(2), [(0, None), (0, "no date")], [(0, None, None, False), (0, "no date", None, False)]
+    rng, rows = random.Random(2), [(0, None), (0, "no date")]
+    expected = [(*row, None, False) for row in rows]
     for source in range(300):
         days = [day("2021-01-01") + timedelta(rng.randrange(365)) for _ in range(rng.randint(1, 4))]
         labels = [each.strftime(rng.choice(["%d.%m.%Y", "%m/%d/%Y"])) for each in days]
@@ -67,7 +68,7 @@ def test_the_review_load_infers_dates_on_request_and_reports_undecided_crawls(sp
     crawled = moment("2021-06-07T05:01")
     labels = {(1, 1): "05/03/2021", (1, 9): "25/02/2021", (2, 1): "05/03/2021", (3, 1): "5 March 2021"}
     html = {key: f"{review_page([])}{LABEL}Reviewed on {text}</span>{BLOCK}text</div>" for key, text in labels.items()}
-    pages = frame(spark, "review_pages", [(product, crawled, number, 200, html[product, number]) for product, number in html])
+    pages = frame(spark, "review_pages", [(key[0], crawled, key[1], 200, page) for key, page in html.items()])
     assert load_reviews(warehouse, pages) == Outcome(0)
     assert load_reviews(warehouse, pages, layout=PageLayout(infer_dates=True)) == Outcome(4, {"undecided_crawl": 1})
     assert_rows(

@@ -67,7 +67,7 @@ def test_a_constant_series_stays_constant_when_it_is_resumed(spark):
     assert_rows(resuming.running_correlation(later).select("moments.syy", "correlation_coeff"), [(0.0, None)] * 19)
 
 
-def test_late_rows_in_any_order_and_moving_products_give_the_table_of_a_full_run(spark, warehouse, awkward_dir, tmp_path):
+def test_late_rows_and_moving_products_give_the_table_of_a_full_run(spark, warehouse, awkward_dir, tmp_path):
     rng, listed = random.Random(3), input_rows(awkward_dir, "products")
     pending = {name: input_rows(awkward_dir, name) for name in ("reviews", "daily_cases")}
     stored = {name: [] for name in pending}
