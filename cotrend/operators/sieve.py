@@ -15,8 +15,8 @@ SLOTS = 1 << 19
 BIT_SHIFTS = (46, 52, 58)
 
 
-def _slot(hashed: Column) -> Column:
-    return hashed.bitwiseAND(SLOTS - 1)
+def _slot(hashed: Column, slots: int | None = None) -> Column:
+    return hashed.bitwiseAND((slots or SLOTS) - 1)
 
 
 def _bits(hashed: Column) -> Column:
@@ -27,17 +27,17 @@ def _bits(hashed: Column) -> Column:
     return bits
 
 
-def sieve_of(rows: DataFrame, hashed: Column) -> DataFrame:
-    """The sieve of a column of 64-bit hashes."""
-    return rows.groupBy(_slot(hashed).alias("slot")).agg(F.bit_or(_bits(hashed)).alias("bits"))
+def sieve_of(rows: DataFrame, hashed: Column, slots: int | None = None) -> DataFrame:
+    """The sieve of a column of 64-bit hashes, with ``SLOTS`` or another power of two of ``slots``."""
+    return rows.groupBy(_slot(hashed, slots).alias("slot")).agg(F.bit_or(_bits(hashed)).alias("bits"))
 
 
 class LocalSieve:
     """A sieve as an array, for hashes that are made inside Python tasks."""
 
-    def __init__(self, sieve: DataFrame):
+    def __init__(self, sieve: DataFrame, slots: int | None = None):
         table = sieve.toArrow()
-        self._bits = np.zeros(SLOTS, np.uint64)
+        self._bits = np.zeros(slots or SLOTS, np.uint64)
         self._bits[table["slot"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
 
     def passing(self, hashes: np.ndarray) -> np.ndarray:
