@@ -23,7 +23,7 @@ from cotrend.sources.folders import materialize, scratch_scope
 CLAUSE_ENDS = ".!?,;:()\n"
 LABEL_WORDS = 8
 
-# A theme has several words and recurs, unlike a fixed phrase or the rare words of a single review.
+# A theme has several words, each of which recurs, unlike a fixed phrase or the rare words of a single review.
 MIN_THEME_WORDS = 3
 MIN_PAIRS_PER_WORD = 8
 
@@ -48,9 +48,8 @@ def discover_themes(reviews: DataFrame, resolution: float = 2.0) -> DataFrame:
     No word is in two themes. A higher ``resolution`` gives smaller themes.
     """
     with scratch_scope() as scope:
-        members = communities(_close_pairs(reviews), resolution)
-        recurs = (F.count("*") >= MIN_THEME_WORDS) & (F.avg("degree") >= MIN_PAIRS_PER_WORD)
-        themes = members.groupBy("community").agg(recurs.alias("recurs")).where("recurs")
+        members = communities(_close_pairs(reviews), resolution).where(F.col("degree") >= MIN_PAIRS_PER_WORD)
+        themes = members.groupBy("community").count().where(F.col("count") >= MIN_THEME_WORDS)
         leading = top_per_group(members, ["community"], [F.desc("degree"), "node"], LABEL_WORDS).groupBy("community")
         labels = leading.agg(F.sort_array(F.collect_list(F.struct("position", "node")))["node"].alias("label"))
         labelled = salted_join(members, labels.join(themes, "community", "left_semi"), ["community"], ["node"])

@@ -2,7 +2,10 @@
 
 In each pass, every community picks the neighbour with which it gains most for that neighbour's
 size, and joins it if that one is the heavier. Moves thus only lead uphill, and can all be made at
-once without a cycle. Then the graph is contracted.
+once without a cycle. Then the graph is contracted. A community that holds together more strongly
+than it is tied to a neighbour stays on its own, so a few shared nodes do not chain unrelated ones.
+
+At the end, single nodes move to the community that they fit best, which undoes early mistakes.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 from cotrend.operators.skew import salted_join
 from cotrend.sources.folders import materialize, release
 
+REFINEMENTS = 2
+
 
 def _followed(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by its target, if it has one."""
@@ -25,7 +30,9 @@ def _degrees(edges: DataFrame) -> DataFrame:
 def _best_moves(edges: DataFrame, resolution: float) -> DataFrame:
     """For each ``node`` that gains by moving, the ``target`` at which its chain of moves ends."""
     degrees = _degrees(edges)
-    weighed = salted_join(edges, degrees, ["node"], ["other"])
+    inner = edges.where("node = other").selectExpr("node", "weight AS inner_weight")
+    weighed = salted_join(edges, degrees.join(inner, "node", "left"), ["node"], ["other"])
+    weighed = weighed.where("inner_weight IS NULL OR weight >= inner_weight")
     weighed = salted_join(weighed, degrees.toDF("other", "other_degree"), ["other"], ["node"])
     by_chance = F.col("degree") / edges.select(F.sum("weight")).scalar() * F.col("other_degree")
     offers = weighed.withColumn("gain", F.col("weight") - resolution * by_chance)
@@ -43,18 +50,45 @@ def _summed(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
 
 
+def _fits(edges: DataFrame, members: DataFrame, resolution: float) -> DataFrame:
+    """Each member with its ``fit`` in its own community, its links there beyond chance, and its ``best`` community."""
+    targets = members.selectExpr("node AS other", "community AS target")
+    ties = salted_join(edges, targets, ["other"], ["node"]).select("node", "target", "weight")
+    ties = ties.union(members.selectExpr("node", "community", "0")).groupBy("node", "target").sum("weight")
+    totals = members.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("total"))
+    ties = salted_join(ties.toDF("node", "target", "weight"), members, ["node"], ["target"])
+    others = F.expr("total - if(target = community, degree, 0)")
+    fit = F.col("weight") - resolution * F.col("degree") / members.select(F.sum("degree")).scalar() * others
+    offers = salted_join(ties, totals, ["target"], ["node"]).withColumn("fit", fit)
+    own, best = "max(if(target = community, fit, NULL))", "max(struct(fit, target = community, target)).target"
+    return materialize(offers.groupBy(*members.columns).agg(F.expr(f"{own} AS fit"), F.expr(f"{best} AS best")))
+
+
+def _refined(edges: DataFrame, members: DataFrame, resolution: float) -> DataFrame:
+    """Move all nodes to their best communities at once, as long as that raises the total fit and so the modularity."""
+    fits = _fits(edges, members, resolution)
+    for _ in range(REFINEMENTS):
+        total, movers = fits.agg(F.sum("fit"), F.count_if(F.expr("best != community"))).first()
+        if not movers:
+            break
+        moved = _fits(edges, fits.selectExpr("node", "degree", "best AS community"), resolution)
+        if moved.agg(F.sum("fit")).first()[0] <= total:
+            break
+        fits = moved
+    return fits.select(*members.columns)
+
+
 def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each ``node`` of the links ``(node, other, weight)`` with its ``degree`` and its ``community``.
 
     A community is named after one of its nodes. A higher ``resolution`` gives smaller ones.
     """
     links = links.toDF("a", "b", "weight")
-    edges = _summed(links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight"))
+    edges = whole_graph = _summed(links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight"))
     members = materialize(_degrees(edges).withColumn("community", F.col("node")))
     while not (moves := _best_moves(edges, resolution)).isEmpty():
         spent = edges, members, moves
         members = materialize(_followed(members, "community", moves))
         edges = _summed(_followed(_followed(edges, "node", moves), "other", moves))
-        release(*spent)
-    release(edges, moves)
-    return members
+        release(*[rows for rows in spent if rows is not whole_graph])
+    return _refined(whole_graph, members, resolution)

@@ -117,6 +117,15 @@ def test_hundreds_of_themes_are_recovered_however_rare(spark):
     assert theme_words(frame(spark, "review string", zip(texts))) == planted
 
 
+def test_the_keywords_of_unrelated_topics_fall_into_different_themes(spark, sample_dir):
+    keywords = {(topic, keyword.lower()) for topic, keyword in input_rows(sample_dir, "topic_keywords")}
+    themes = theme_words(Inputs(spark, sample_dir).read("reviews"))
+    topics = [found for words in themes if (found := Counter(topic for topic, word in keywords if word in words))]
+    placed = sum(found.total() for found in topics)
+    assert placed >= 30 and sum(max(found.values()) for found in topics) >= 0.85 * placed
+    assert max(map(len, themes)) < 250
+
+
 def test_theme_shares_add_up_and_are_correlated_with_earlier_weeks(spark, data_dir):
     series, totals = defaultdict(list), defaultdict(float)
     for row in sorted(models.review_theme_model(spark, data_dir).collect()):
