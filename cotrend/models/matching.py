@@ -5,15 +5,20 @@ well any of its members can correlate with a query. Each query starts from its b
 searches only the cells whose bound beats that by more than the tolerance. So the tolerance holds
 for every query, and no query's answer depends on the others.
 
+Noisy queries are far from all pivots, and the bound then rules out little. If some queries may miss
+the tolerance, each probes only its best few cells. How many is measured on a sample of the queries,
+which are compared with every candidate.
+
 Neighbouring cells are packed into blocks, and a query travels once to each block that it needs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,12 @@ from cotrend.operators.skew import shuffle_partitions
 from cotrend.sources.folders import materialize
 
 CURVES_PER_BLOCK = 2_048
+SAMPLE_QUERIES = 200
+
+
+def _places(flags: np.ndarray) -> pa.Array:
+    """For each row of a matrix, the list of the columns that are true."""
+    return pa.ListArray.from_arrays(pa.array([0, *np.cumsum(flags.sum(axis=1))], pa.int32()), np.nonzero(flags)[1])
 
 
 @dataclass(frozen=True)
@@ -39,8 +50,34 @@ class CellIndex:
     sizes: np.ndarray
     block_size: int
 
-    def plan(self, queries: DataFrame, tolerance: float) -> DataFrame:
-        """Add each query's best pivot as ``match``, their ``score``, and the ``blocks`` that could beat it."""
+    def probes_needed(self, queries: DataFrame, seated: DataFrame, tolerance: float, recall: float) -> int:
+        """How many cells, best first, hold a match within ``tolerance`` for that share of a sample of the queries."""
+        drawn = queries.orderBy(F.xxhash64("id")).limit(SAMPLE_QUERIES).toArrow()
+        if not len(drawn):
+            return 1
+        sample = as_matrix(drawn["curve"])
+
+        def highest(values: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+            """For each sampled query, the maximum over all candidates of ``values`` of their scores and pivots."""
+
+            def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in in_blocks(batches, max(sample.shape)):
+                    found = values(as_matrix(batch["curve"]) @ sample.T, self.pivots[batch["cell"]])
+                    yield pa.record_batch({"query": np.arange(len(sample)), "value": found.max(axis=0)})
+
+            maxima = seated.mapInArrow(scan, "query bigint, value double").groupBy("query").max("value")
+            return maxima.toArrow().sort_by("query")[1].to_numpy()
+
+        enough = highest(lambda scores, _: scores) - tolerance
+        first_hits = highest(lambda scores, pivots: np.where(scores >= enough, pivots @ sample.T, -1))
+        ranks = [np.sum(self.pivots @ query >= score - 1e-12) for query, score in zip(sample, first_hits)]
+        return int(np.quantile(ranks, recall, method="higher"))
+
+    def plan(self, queries: DataFrame, tolerance: float, probes: int | None = None) -> DataFrame:
+        """Add each query's best pivot as ``match``, their ``score``, and the ``cells`` that could beat it.
+
+        Only its best ``probes`` cells are considered. They lie in ``blocks``, and hold ``pairs`` candidates.
+        """
         first_blocks = self.first_seats // self.block_size
         last_blocks = (self.first_seats + self.sizes - 1) // self.block_size
         block_count = last_blocks.max() + 1
@@ -50,21 +87,21 @@ class CellIndex:
                 scores = (as_matrix(batch["curve"]) @ self.pivots.T).clip(-1, 1)
                 bounds = np.cos(np.maximum(np.arccos(scores) - self.radii, 0))
                 promising = bounds > scores.max(axis=1, keepdims=True) + tolerance
+                if probes:
+                    promising &= scores >= np.partition(scores, -probes, axis=1)[:, [-probes]]
                 needed = np.zeros((block_count, batch.num_rows), bool)
                 for first, last, by_query in zip(first_blocks, last_blocks, promising.T):
                     needed[first : last + 1] |= by_query
-                offsets = pa.array([0, *np.cumsum(needed.sum(axis=0))], pa.int32())
-                blocks = pa.ListArray.from_arrays(offsets, np.nonzero(needed.T)[1])
-                added = self.pivot_ids[scores.argmax(axis=1)], scores.max(axis=1), blocks
-                yield pa.record_batch([*batch.columns, *added], ["id", "curve", "match", "score", "blocks"])
+                start = {"match": self.pivot_ids[scores.argmax(axis=1)], "score": scores.max(axis=1)}
+                work = {"cells": _places(promising), "blocks": _places(needed.T), "pairs": promising @ self.sizes}
+                yield pa.record_batch({"id": batch["id"], "curve": batch["curve"], **start, **work})
 
-        return queries.mapInArrow(
-            choose, "id bigint, curve array<double>, match bigint, score double, blocks array<bigint>"
-        )
+        added = "match bigint, score double, cells array<bigint>, blocks array<bigint>, pairs bigint"
+        return queries.mapInArrow(choose, f"id bigint, curve array<double>, {added}")
 
 
 def index_curves(candidates: DataFrame, curves_per_block: int = CURVES_PER_BLOCK) -> tuple[CellIndex, DataFrame]:
-    """The index of a materialized, non-empty set of unit curves, and every curve with its ``block``."""
+    """The index of a materialized, non-empty set of unit curves, and every curve with its ``cell`` and ``block``."""
     total, length = candidates.agg(F.count("*"), F.max(F.size("curve"))).first()
     drawn = candidates.orderBy(F.xxhash64("id")).limit(min(2 * math.isqrt(total), rows_per_matrix(length))).toArrow()
     pivots = as_matrix(drawn["curve"])
@@ -84,39 +121,52 @@ def index_curves(candidates: DataFrame, curves_per_block: int = CURVES_PER_BLOCK
     index = CellIndex(drawn["id"].to_numpy()[cells], pivots[cells], radii, first_seats, sizes, block_size)
 
     seating = candidates.sparkSession.createDataFrame(
-        pa.table({"cell": cells, "first_seat": first_seats, "size": sizes})
+        pa.table({"cell": cells, "place": np.arange(len(cells)), "first_seat": first_seats, "size": sizes})
     )
     block = F.expr(f"(first_seat + pmod(xxhash64(id), size)) DIV {block_size}")
-    return index, placed.join(F.broadcast(seating), "cell").select("id", "curve", block.alias("block"))
+    seated = placed.join(F.broadcast(seating), "cell")
+    return index, seated.select("id", "curve", F.col("place").alias("cell"), block.alias("block"))
 
 
 def _best_in_tile(tile: pa.Table) -> pa.Table:
+    """Each query's best match in each of its cells."""
     tile = tile.sort_by("id")
     ids, curves, is_query = tile["id"].to_numpy(), as_matrix(tile["curve"]), tile["is_query"].to_numpy()
-    if is_query.all():
-        return pa.table({"id": ids[:0], "match": ids[:0], "score": np.zeros(0)})
-    scores = curves[is_query] @ curves[~is_query].T
-    matches = ids[~is_query][scores.argmax(axis=1)]
-    return pa.table({"id": ids[is_query], "match": matches, "score": scores.max(axis=1).clip(-1, 1)})
+    rows, cells = pc.list_parent_indices(tile["cells"]).to_numpy(), pc.list_flatten(tile["cells"]).to_numpy()
+    found = [pa.table({"id": ids[:0], "match": ids[:0], "score": np.zeros(0)})]
+    for cell in np.unique(cells[~is_query[rows]]):
+        inside = rows[cells == cell]
+        asking, members = inside[is_query[inside]], inside[~is_query[inside]]
+        scores = curves[asking] @ curves[members].T
+        best = {"match": ids[members[scores.argmax(axis=1)]], "score": scores.max(axis=1).clip(-1, 1)}
+        found.append(pa.table({"id": ids[asking], **best}))
+    return pa.concat_tables(found)
 
 
 def best_matches(
-    queries: DataFrame, candidates: DataFrame, tolerance: float = 0.05, curves_per_block: int = CURVES_PER_BLOCK
+    queries: DataFrame,
+    candidates: DataFrame,
+    tolerance: float = 0.05,
+    curves_per_block: int = CURVES_PER_BLOCK,
+    recall: float = 1.0,
 ) -> DataFrame:
     """For each of the unit curves ``queries``, a ``match`` among ``candidates`` and their true ``correlation_coeff``.
 
-    The coefficient is within ``tolerance`` of the best that any candidate gives.
+    The coefficient is within ``tolerance`` of the best that any candidate gives: for every query, or
+    with a lower ``recall`` for that share of a sample of ``SAMPLE_QUERIES`` of them.
     """
     candidates = materialize(candidates)
     if candidates.isEmpty():
         return candidates.selectExpr("id", "id AS match", "0d AS correlation_coeff")
     index, seated = index_curves(candidates, curves_per_block)
-    planned = materialize(index.plan(queries, tolerance))
+    probes = index.probes_needed(queries, seated, tolerance, recall) if recall < 1 else None
+    planned = materialize(index.plan(queries, tolerance, probes))
 
     # A block with many visitors meets them in several tiles.
-    visits = planned.select("id", "curve", F.explode("blocks").alias("block"))
+    visits = planned.select("id", "curve", "cells", F.explode("blocks").alias("block"))
     crowds = visits.groupBy("block").agg(F.ceil(F.count("*") / index.block_size).alias("tiles"))
-    members = visits.withColumn("is_query", F.lit(True)).union(seated.withColumn("is_query", F.lit(False)))
+    residents = seated.select("id", "curve", F.array("cell"), "block", F.lit(False))
+    members = visits.withColumn("is_query", F.lit(True)).union(residents)
     tile = F.explode(F.expr("if(is_query, array(pmod(xxhash64(id), tiles)), sequence(0, tiles - 1))"))
     tiles = members.join(crowds, "block").withColumn("tile", tile)
     tiles = tiles.repartition(shuffle_partitions(members), "block", "tile")

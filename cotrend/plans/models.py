@@ -16,6 +16,9 @@ from cotrend.sources.warehouse import Warehouse
 # A product needs this many flagged reviews for its curve to be worth matching.
 MIN_FLAGGED_REVIEWS = 20
 
+# Nine in ten products must get a nearly best area. This share of a sample leaves a margin for chance.
+SAMPLE_RECALL = 0.97
+
 
 def complaint_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier verdicts which reviews really complain of no scent, and score the held-out ones."""
@@ -78,5 +81,6 @@ def approx_best_matching_area(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flagged_reviews(inputs).where(F.col(FLAGGED) > 0)
     complaints = sum_by(flagged, ["product_id", week_of("review_date").alias("week")], [FLAGGED])
     products = grid.series(complaints, "product_id", FLAGGED).where(F.col("total") >= MIN_FLAGGED_REVIEWS)
-    matches = matching.best_matches(*grid.unit_curves(products, grid.series(case_weeks(inputs), "area_id", CASES)))
+    curves = grid.unit_curves(products, grid.series(case_weeks(inputs), "area_id", CASES))
+    matches = matching.best_matches(*curves, recall=SAMPLE_RECALL)
     return matches.withColumnsRenamed({"id": "product_id", "match": "area_id"})

@@ -136,18 +136,28 @@ def test_scaled_copies_of_a_curve_share_a_cluster(spark):
     assert_rows(cluster_curves(unit_frame(spark, curves)), [(key, key % 2, 0.0) for key in range(9)])
 
 
-def assert_good_matches(result: list, queries: dict, candidates: dict) -> None:
+def assert_good_matches(result: list, queries: dict, candidates: dict, share: float = 1) -> None:
     assert sorted(row[0] for row in result) == sorted(queries if candidates else [])
     all_candidates, close = np.array(list(candidates.values())), 0
     for query, match, coefficient in result:
         assert coefficient == pytest.approx(np.mean(queries[query] * candidates[match]), abs=1e-9)
         close += coefficient >= (all_candidates * queries[query]).mean(axis=1).max() - 0.05
-    assert close == len(result)
+    assert close >= share * len(result)
 
 
 def test_best_matching_areas(spark, data_dir):
     areas, products = grid_curves(data_dir)
-    assert_good_matches(models.approx_best_matching_area(spark, data_dir).collect(), products, areas)
+    assert_good_matches(models.approx_best_matching_area(spark, data_dir).collect(), products, areas, share=0.9)
+
+
+def test_measured_probes_compare_under_a_third_of_the_pairs(spark, data_root):
+    areas, products = grid_curves(str(data_root / "sf0.1"))
+    queries, candidates = unit_frame(spark, products), unit_frame(spark, areas)
+    index, seated = index_curves(candidates)
+    planned = index.plan(queries, 0.05, index.probes_needed(queries, seated, 0.05, models.SAMPLE_RECALL))
+    assert len(index.pivots) + planned.selectExpr("avg(pairs)").first()[0] < len(areas) / 3
+    assert_good_matches(best_matches(queries, candidates, recall=models.SAMPLE_RECALL).collect(), products, areas, 0.9)
+    assert_good_matches(best_matches(queries, candidates).collect(), products, areas)
 
 
 @pytest.mark.parametrize("smooth", [True, False], ids=["waves", "noise"])
