@@ -1,8 +1,8 @@
 """The bounded sample of labelled documents on which a classifier is fitted."""
 
 from dataclasses import dataclass
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +10,6 @@ from cotrend.llm.batches import valid_text
 from cotrend.sources.folders import materialize
 
 MAX_LABELS = 1_024
-# A text is too long to be drawn if fewer than this many of its kind would fill the sample.
-MIN_TEXTS = 16
 
 
 @dataclass(frozen=True)
@@ -35,7 +33,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> S
 
     Each label gets an equal share, or all its rows if it has fewer, so rare labels are not crowded
     out. Labels without an id, a value or a document are ignored, and copies of a text count once for
-    each label that they have.
+    each label that they have. Any text that fits into what is left of the ``bound`` is taken. So that a
+    long one crowds out no others, its turn comes later, in proportion to its share of the bytes.
     """
     docs, labels = docs.toDF("id", "text"), labels.toDF("id", "label").dropna()
     counts = labels.groupBy("label").count().limit(MAX_LABELS + 1).toArrow()
@@ -48,12 +47,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> S
     draws = counted.select("id", "label", (uniform * F.col("count")).alias("draw"))
     drawn = draws.where(F.col("draw") < 2 * bound.rows).orderBy("draw").limit(bound.rows)
     copies = docs.join(F.broadcast(drawn), "id").groupBy("label", valid_text("text").alias("text"))
-    texts = copies.agg(F.min("draw").alias("draw")).select("draw", "label", "text")
-    texts = materialize(texts).where(F.octet_length("text") <= bound.text_bytes // MIN_TEXTS)
-
-    sizes = texts.select("draw", F.octet_length("text")).orderBy("draw").take(bound.rows + 1)
-    for number, ((draw, _), total) in enumerate(zip(sizes, accumulate(size for _, size in sizes))):
-        if number == bound.rows or total > bound.text_bytes:
-            texts = texts.where(F.col("draw") < draw)
-            break
-    return Sample(texts, dict(zip(*counts.to_pydict().values())))
+    texts = materialize(copies.agg(F.min("draw").alias("draw")).withColumn("key", F.xxhash64("label", "text")))
+
+    turn = F.greatest(F.col("draw") / (2 * bound.rows), F.col("size") / bound.text_bytes)
+    sizes = texts.select("key", "draw", F.octet_length("text").alias("size")).orderBy(turn, "draw", "key")
+    chosen, room = [], bound.text_bytes
+    for key, _, size in sizes.take(bound.rows):
+        if size <= room:
+            chosen.append(key)
+            room -= size
+    keys = docs.sparkSession.createDataFrame(pa.table({"key": pa.array(chosen, pa.int64())}))
+    rows = texts.join(F.broadcast(keys), "key").select("draw", "label", "text")
+    return Sample(rows, dict(zip(*counts.to_pydict().values())))

@@ -34,3 +34,9 @@ def test_the_sample_is_bounded_repeatable_and_fair_to_rare_labels(spark):
     assert Counter(row.label for row in sample.rows.collect()) == {True: 29, False: 170}
     smaller = labelled_sample(docs.repartition(3), labels, SampleBound(rows=200, text_bytes=5_050))
     assert_rows(smaller.rows, sorted(sample.rows.collect())[:50])
+
+
+def test_only_the_bound_keeps_a_long_text_out_of_the_sample(spark):
+    docs = spark.range(3).selectExpr("id", "repeat('a', int(1 + 900 * id)) AS text")
+    sample = labelled_sample(docs, spark.range(3).selectExpr("id", "id AS label"), SampleBound(10, text_bytes=1_000))
+    assert_rows(sample.rows.selectExpr("length(text)"), [(1,), (901,)])

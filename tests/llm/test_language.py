@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -6,8 +7,8 @@ import pytest
 
 from cotrend.llm import language, queries
 from cotrend.llm.language import fit_languages
-from tests.llm.support import corpus_sql, documents, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.llm.support import corpus_sql, documents, with_clashing_columns, write_corpus
+from tests.support import assert_rows, frame, input_rows
 
 TRAINING = {
     "de": ["Der Hund läuft über die Straße.", "Die Katze und der Hund schlafen."],
@@ -69,9 +70,18 @@ def test_odd_rows(spark, model):
     assert_rows(result, [*undetermined, (None, "de", 1.0), (5, "en", 0.5), (5, "en", 0.5)], tolerance=1e-6)
 
 
-def test_held_out_documents_get_their_language(spark, sample_dir):
+def test_a_text_of_over_a_megabyte_teaches_its_language(spark):
+    rows = [(1, TRAINING["en"][0], "en"), (2, TRAINING["de"][0] * 40_000, "de")]
+    assert list(fit_languages(frame(spark, "doc_id bigint, text string, lang string", rows)).trees) == ["de", "en"]
+
+
+def test_held_out_documents_get_their_language_whatever_their_labels_say(spark, sample_dir, tmp_path):
+    misleading = [
+        (key, text, "wrong" if zlib.crc32(str(key).encode()) % 4 == 2 else lang, *rest)
+        for key, text, lang, *rest in input_rows(sample_dir, "documents")
+    ]
     truth = dict(corpus_sql(sample_dir, "SELECT doc_id, lang FROM documents"))
-    result = queries.document_languages(spark, sample_dir).collect()
+    result = queries.document_languages(spark, write_corpus(tmp_path, documents=misleading)).collect()
     assert sorted(row.doc_id for row in result) == sorted(truth) and all(0 <= row.score <= 1 for row in result)
     hits = [row.lang_pred == truth[row.doc_id] for row in result if row.held_out]
     assert sum(hits) >= 0.98 * len(hits) > 0
