@@ -7,9 +7,12 @@ reaches the threshold are tiled. No pair that would reach it is missed.
 Case, punctuation and spacing are ignored. A null text is empty and matches nothing, and long texts
 are searched whole. Rows with the same id, null included, are one document: each text is tiled on
 its own, and the rows share one verdict. Repeated items count once. Other columns play no part.
+Without documents there are no rows, and without items every document is clean.
 """
 
+import warnings
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,13 +24,16 @@ from cotrend.llm.batches import as_lists, over_texts, valid_text
 from cotrend.llm.corpus import ids_and_texts
 from cotrend.llm.tiling import BASE, Passage, greedy_tiles
 from cotrend.llm.words import Words
-from cotrend.operators.sieve import LocalSieve, rows_outside, sieve_of, sift
+from cotrend.operators.sieve import SLOTS, LocalSieve, rows_outside, sieve_of, sift
 from cotrend.operators.skew import salted_join, shuffle_partitions
 from cotrend.sources.folders import materialize
 
 # A seed that stands in the benchmark more often than this is part of a template.
 TEMPLATE_USES = 16
 ITEMS_PER_ROW = 64
+# The sieve of the benchmark's seeds grows with them, up to 32 MB. More seeds are dealt to several sieves.
+SEEDS_PER_SLOT = 2
+MAX_SIEVE_SLOTS = 1 << 22
 TILES = "array<struct<item_start: bigint, doc_start: bigint, words: bigint>>"
 ARROW_TILES = pa.list_(pa.struct({"item_start": pa.int64(), "doc_start": pa.int64(), "words": pa.int64()}))
 
@@ -36,17 +42,22 @@ ARROW_TILES = pa.list_(pa.struct({"item_start": pa.int64(), "doc_start": pa.int6
 class LeakRule:
     """When a document gives an item away.
 
-    Tiles have at least ``min_match`` words. Together they must cover the share ``min_coverage`` of
-    the item, and at least ``min_words`` words, so that an item of a few common words condemns nothing.
+    Tiles have at least ``min_match`` words, and together at least ``min_words``; a shorter item must
+    appear whole. They must cover the share ``min_coverage`` of the item's own words. Those of a template,
+    such as an instruction that many items share, count only if the item has too few others for a tile.
+
+    An item of fewer than ``min_match`` words cannot be searched. Such items are counted in a warning.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     min_words: int = 8
 
-    def words_needed(self, item_words: Column) -> Column:
-        share = F.ceil(item_words * F.lit(self.min_coverage).cast("decimal(10, 9)")).cast("int")
-        return F.greatest(share, F.lit(max(self.min_words, self.min_match)))
+    def words_needed(self, counted_words: Column, item_words: Column) -> Column:
+        """How many of an item's counted words the tiles must cover, even if they cover all its others."""
+        share = F.ceil(counted_words * F.lit(self.min_coverage).cast("decimal(10, 9)")).cast("int")
+        for_min_words = F.least(item_words, F.lit(self.min_words)) - (item_words - counted_words)
+        return F.greatest(share, for_min_words, F.lit(self.min_match))
 
 
 def _seeds(text: str, length: int, sieve: LocalSieve | None = None) -> Column:
@@ -65,45 +76,64 @@ def _seeds(text: str, length: int, sieve: LocalSieve | None = None) -> Column:
 
 
 def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The distinct items that are long enough to leak, each under a key ``item`` that is never null."""
+    """The distinct items that can be searched, each under a key ``item`` that is never null.
+
+    ``seeds`` has each seed with its ``place`` and, if it is a template's, its ``uses``. ``words`` has
+    the ``place`` of each word that counts towards the coverage, and the ``uses`` of its commonest seed.
+    """
     items = benchmark.select("item_id", valid_text("text").alias("item_text")).distinct()
     key = F.unhex(F.md5(F.to_json(F.struct("item_id", "item_text"))))
     items = materialize(items.withColumns({"item": key, "seeds": _seeds("item_text", rule.min_match)}))
-    items = items.withColumn("item_words", F.size("seeds") + (rule.min_match - 1))
-    return items.withColumn("needed", rule.words_needed(F.col("item_words"))).where("needed <= item_words")
+    if too_short := items.where("size(seeds) = 0").count():
+        warnings.warn(f"{too_short} items have under {rule.min_match} words and cannot be searched", stacklevel=3)
 
+    seeds = items.select("item", F.posexplode("seeds").alias("place", "seed"))
+    templates = seeds.groupBy("seed").agg(F.count("*").alias("uses")).where(F.col("uses") > TEMPLATE_USES)
+    used = salted_join(seeds, templates, ["seed"], ["item"], "left").fillna(0, "uses")
+    listed = used.groupBy("item").agg(F.expr("sort_array(collect_list(struct(place, seed, uses))) AS seeds"))
+    items = items.drop("seeds").join(listed, "item").withColumn("item_words", F.size("seeds") + (rule.min_match - 1))
 
-def _telling_seeds(items: DataFrame, length: int) -> DataFrame:
-    """The seeds worth joining, with their ``item``, their ``place`` in it and the words that they must cover.
+    def word_at(place: Column) -> Column:
+        first = F.greatest(place - (rule.min_match - 1), F.lit(0))
+        uses = F.array_max(F.slice("seeds", first + 1, place - first + 1)["uses"])
+        return F.struct(place.cast("bigint").alias("place"), uses.alias("uses"))
+
+    items = items.withColumn("words", F.transform(F.sequence(F.lit(0), F.col("item_words") - 1), word_at))
+    own = F.filter("words", lambda word: word["uses"] == 0)
+    items = items.withColumn("words", F.when(F.size(own) >= rule.min_match, own).otherwise(F.col("words")))
+    return materialize(items.withColumn("needed", rule.words_needed(F.size("words"), F.col("item_words"))))
 
-    A template's seeds would pair every document that has them with every item. They are left out,
-    commonest first, for as long as they cannot reach the threshold alone. Their words then count
-    as found, so the bound stays an upper one.
-    """
-    seeds = items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
-    templates = seeds.groupBy("seed").agg(F.count("*").alias("uses")).where(F.col("uses") > TEMPLATE_USES)
-    counted = salted_join(seeds, templates, ["seed"], ["item"], "left").fillna(0, "uses")
-    listed = counted.groupBy("item", "needed").agg(
-        F.expr("sort_array(collect_list(struct(place, seed, uses))) AS seeds")
-    )
 
-    def commonest_cover(word: Column) -> Column:
-        first = F.greatest(word - (length - 1), F.lit(1))
-        return F.array_max(F.slice("seeds", first, word - first + 1)["uses"])
+def _telling_seeds(items: DataFrame) -> DataFrame:
+    """The seeds worth joining, with their ``item``, their ``place`` in it and the words that they must cover.
 
-    covers = F.transform(F.sequence(F.lit(1), F.size("seeds") + (length - 1)), commonest_cover)
-    listed = listed.withColumn("covers", F.sort_array(covers, asc=False))
-    listed = listed.withColumn("most_uses", F.element_at("covers", F.col("needed")))
+    A template's seeds would pair every document that has them with every item, and cover none of an
+    item's own words. Where they do count, they are left out, commonest first, for as long as they
+    cannot reach the threshold alone. Their words then count as found, so the bound stays an upper one.
+    """
+    ranked = items.withColumn("covers", F.sort_array("words.uses", asc=False))
+    ranked = ranked.withColumn("most_uses", F.element_at("covers", F.col("needed")))
     granted = F.array_position("covers", F.col("most_uses")) - 1
     telling = F.filter("seeds", lambda seed: seed["uses"] <= F.col("most_uses"))
-    return listed.select("item", (F.col("needed") - granted).alias("to_find"), F.inline(telling)).drop("uses")
+    return ranked.select("item", (F.col("needed") - granted).alias("to_find"), F.inline(telling)).drop("uses")
+
+
+def _sieved_seeds(texts: DataFrame, item_seeds: DataFrame, length: int) -> DataFrame:
+    """Each text's distinct seeds that may be among ``item_seeds``. At most about one in 500 others comes along."""
+    wanted = max(item_seeds.count() // SEEDS_PER_SLOT, 1)
+    slots = min(max(1 << wanted.bit_length(), SLOTS), MAX_SIEVE_SLOTS)
+    shards, parts = -(-wanted // slots), []
+    for shard in range(shards):
+        own = item_seeds.where(F.pmod(F.xxhash64("seed"), F.lit(shards)) == shard)
+        passing = _seeds("text", length, LocalSieve(sieve_of(own, F.col("seed"), slots), slots))
+        parts.append(materialize(texts.select("id", F.explode(F.array_distinct(passing)).alias("seed"))))
+    return reduce(DataFrame.union, parts)
 
 
 def candidate_pairs(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """The pairs ``(id, item)`` that share enough seeds to reach the threshold."""
-    item_seeds = materialize(_telling_seeds(items, length))
-    passing = _seeds("text", length, LocalSieve(sieve_of(item_seeds, F.col("seed"))))
-    doc_seeds = materialize(texts.select("id", F.explode(F.array_distinct(passing)).alias("seed")))
+    item_seeds = materialize(_telling_seeds(items))
+    doc_seeds = _sieved_seeds(texts, item_seeds, length)
     shared = salted_join(doc_seeds, item_seeds, ["seed"], ["id"])
     pairs = shared.groupBy("id", "item", "to_find").agg(F.collect_set("place").alias("places"))
     covered = F.array_distinct(F.flatten(F.transform("places", lambda place: F.sequence(place, place + (length - 1)))))
@@ -132,11 +162,12 @@ def leaks(
 ) -> DataFrame:
     """One row for each row of ``docs`` and item of ``benchmark`` (item_id, text) that it gives away.
 
-    The columns are the document's id, ``item_id``, ``coverage`` of the item, and ``tiles``, longest first.
+    The columns are the document's id, ``item_id``, the ``coverage`` of its counted words, and ``tiles``, longest first.
     """
     texts, items = ids_and_texts(docs, id_col, text_col), _items(benchmark, rule)
     candidates = materialize(candidate_pairs(texts, items, rule.min_match))
-    details = items.select("item", F.struct("item_id", "item_words", "needed", "item_text").alias("details"))
+    counted = F.col("words.place").alias("counted")
+    details = items.select("item", F.struct("item_id", "item_words", "needed", "item_text", counted).alias("details"))
     block = F.floor((F.row_number().over(Window.partitionBy("id").orderBy("item")) - 1) / ITEMS_PER_ROW)
     blocks = salted_join(candidates, details, ["item"], ["id"]).withColumn("block", block)
     blocks = blocks.groupBy(F.col("id").alias("suspect"), "block").agg(F.collect_list("details").alias("items"))
@@ -146,9 +177,11 @@ def leaks(
     met = met.repartition(shuffle_partitions(met), "id", "block")
     tiled = met.select("id", "items", _tilings("text", "items.item_text", rule.min_match).alias("tiles"))
     pairs = tiled.select("id", F.inline(F.arrays_zip("items", "tiles")))
-    covered = F.aggregate("tiles.words", F.lit(0).cast("bigint"), lambda total, words: total + words)
-    return pairs.where(covered >= F.col("items.needed")).select(
-        F.col("id").alias(id_col), "items.item_id", (covered / F.col("items.item_words")).alias("coverage"), "tiles"
+    places = "flatten(transform(tiles, tile -> sequence(tile.item_start, tile.item_start + tile.words - 1))) AS places"
+    pairs = pairs.selectExpr("*", places).withColumn("covered", F.size(F.array_intersect("places", "items.counted")))
+    is_enough = F.size("places") >= F.least("items.item_words", F.lit(rule.min_words))
+    return pairs.where(is_enough & F.expr("covered >= items.needed")).select(
+        F.col("id").alias(id_col), "items.item_id", F.expr("covered / size(items.counted) AS coverage"), "tiles"
     )
 
 

@@ -1,6 +1,9 @@
+import random
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -8,7 +11,15 @@ from cotrend.llm import decontamination, queries
 from cotrend.llm.decontamination import LeakRule, contamination, drop_contaminated, leaks
 from cotrend.llm.tiling import Passage, greedy_tiles
 from cotrend.llm.words import mixed
-from tests.llm.support import SCHEMAS, corpus_sql, documents, invented_words, texts_by_id, with_clashing_columns
+from tests.llm.support import (
+    SCHEMAS,
+    corpus_sql,
+    documents,
+    invented_words,
+    texts_by_id,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_rows, frame
 
 ITEM = invented_words(24, 1)
@@ -18,7 +29,8 @@ TEMPLATED = [(100 + number, " ".join(TEMPLATE + invented_words(9, 100 + number))
 ITEMS = [
     (1, " ".join(ITEM)),
     (1, " ".join(ITEM)),
-    (2, "far too short to count"),
+    (2, "Who painted the Garden of Earthly Delights"),
+    (4, "far too short"),
     (3, None),
     (None, " ".join(invented_words(10, 4))),
     *TEMPLATED,
@@ -33,10 +45,11 @@ DOCS = [
     (6, " ".join(reversed(ITEM))),
     (7, None),
     (8, ""),
-    (9, "far too short to count"),
+    (9, "far too short: who painted the Garden of Earthly Worries"),
+    (14, "Quiz: who painted the Garden of Earthly Delights?"),
     (10, " ".join(FILLER * 5_000 + invented_words(10, 4))),
     (11, " ".join(FILLER + TEMPLATE)),
-    (12, " ".join(TEMPLATED[5][1].split()[-4:] + FILLER + TEMPLATE)),
+    (12, " ".join(TEMPLATED[5][1].split()[-5:] + FILLER + TEMPLATE)),
     (13, ". ".join(text for _, text in TEMPLATED)),
     (None, " ".join(ITEM)),
 ]
@@ -71,12 +84,12 @@ def test_tiles_equal_those_of_an_exhaustive_search(item, doc, min_match, hashes_
 
 
 def test_verdicts_on_odd_rows(spark, as_if_large):
-    result = contamination(
-        documents(spark, DOCS), with_clashing_columns(frame(spark, SCHEMAS["benchmark"], ITEMS))
-    ).collect()
+    benchmark = with_clashing_columns(frame(spark, SCHEMAS["benchmark"], ITEMS))
+    with pytest.warns(UserWarning, match="2 items have under 4 words"):
+        result = contamination(documents(spark, DOCS), benchmark).collect()
     clean = [(key, False, 0, None, None) for key in (5, 6, 7, 8, 9, 11)]
     whole = [(key, True, 1, 1, 1.0) for key in (1, 2, 3, None)]
-    others = [(10, True, 1, None, 1.0), (12, True, 1, 105, 11 / 16), (13, True, 80, 100, 1.0)]
+    others = [(10, True, 1, None, 1.0), (12, True, 1, 105, 5 / 9), (13, True, 80, 100, 1.0), (14, True, 1, 2, 1.0)]
     assert_rows([row[:5] for row in result], [*clean, *whole, *others, *[(4, True, 1, 1, 0.5)] * 2])
     [reordered] = [row.tiles for row in result if row.doc_id == 2]
     assert reordered == [(0, 22, 6), (6, 15, 6), (12, 9, 6), (18, 0, 6)]
@@ -88,6 +101,43 @@ def test_a_shared_template_pairs_no_document_with_all_items(spark):
     assert [row.id for row in decontamination.candidate_pairs(texts, items, 4).collect()] == [12]
 
 
+def test_a_long_instruction_alone_condemns_nothing_and_is_never_tiled(spark):
+    own = [invented_words(15, 1_000 + number) for number in range(300)]
+    benchmark = frame(spark, SCHEMAS["benchmark"], enumerate(" ".join(ITEM[:20] + words) for words in own))
+    rows = [*((number, " ".join(FILLER + ITEM[:20])) for number in range(300)), (-1, " ".join(own[7]))]
+    items, texts = decontamination._items(benchmark, LeakRule()), frame(spark, "id bigint, text string", rows)
+    assert [row.id for row in decontamination.candidate_pairs(texts, items, 4).collect()] == [-1]
+    assert_rows(leaks(documents(spark, rows), benchmark).drop("tiles"), [(-1, 7, 1.0)])
+
+
+def test_the_query_equals_tiling_every_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_SIEVE_SLOTS", 64)
+    rng = random.Random(4)
+    items = [rng.choices(FILLER[:5], k=rng.randint(4, 16)) for _ in range(20)]
+    items += [TEMPLATE + rng.choices(FILLER[:5], k=rng.randint(1, 16)) for _ in range(20)]
+    docs = []
+    for item in items * 2:
+        cut, skip = rng.randrange(len(item)), rng.randrange(6)
+        docs.append(item[cut + skip :] + rng.choices(FILLER[:5], k=rng.randrange(4)) + item[:cut])
+
+    uses = Counter(tuple(item[start : start + 4]) for item in items for start in range(len(item) - 3))
+    found = [[] for _ in docs]
+    for item_id, item in enumerate(items):
+        shared = [start for start in range(len(item) - 3) if uses[tuple(item[start : start + 4])] > 16]
+        own = set(range(len(item))) - {start + step for start in shared for step in range(4)}
+        counted = own if len(own) >= 4 else set(range(len(item)))
+        for doc, leaked in zip(docs, found):
+            places = {start + step for start, _, words in plain_tiles(item, doc, 4) for step in range(words)}
+            if len(places) >= min(8, len(item)) and len(places & counted) >= max(4, len(counted) / 2):
+                leaked.append((-len(places & counted) / len(counted), item_id))
+    expected = [(key, bool(own), len(own), min(own)[1] if own else None) for key, own in enumerate(found)]
+    assert 10 < sum(map(bool, found)) < 70
+
+    rows = [(key, " ".join(doc), None, None, None) for key, doc in enumerate(docs)]
+    data_dir = write_corpus(tmp_path, documents=rows, benchmark=enumerate(map(" ".join, items)))
+    assert_rows(queries.benchmark_contamination(spark, data_dir).drop("coverage", "tiles"), expected)
+
+
 def test_items_that_are_mostly_template_are_still_found(spark):
     items = [(number, " ".join(ITEM + [word])) for number, word in enumerate(FILLER)]
     found = leaks(documents(spark, [(1, " ".join(ITEM))]), frame(spark, SCHEMAS["benchmark"], items))
@@ -96,7 +146,9 @@ def test_items_that_are_mostly_template_are_still_found(spark):
 
 def test_clean_rows_stay_unchanged(spark):
     docs = documents(spark, [row for row in DOCS if row[0] != 10])
-    staying = drop_contaminated(docs, frame(spark, SCHEMAS["benchmark"], ITEMS))
+    with pytest.warns(UserWarning, match="cannot be searched"):
+        staying = drop_contaminated(docs, frame(spark, SCHEMAS["benchmark"], ITEMS))
+    assert_rows(drop_contaminated(docs, frame(spark, SCHEMAS["benchmark"], [])), docs)
     assert_rows(staying, docs.where("doc_id IN (5, 6, 7, 8, 9, 11)"))
 
 
