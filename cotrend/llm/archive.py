@@ -1,12 +1,15 @@
 """A content-addressed web archive: each payload is stored once, and every record can be had back exactly.
 
 An archive is a folder with two Parquet tables. ``payloads`` holds the bytes under their SHA-256,
-their ``address``. ``headers`` holds each record's exact header and its payload's address. Payloads
-that share an address are compared byte by byte when they are stored, and every payload is checked
-against its address when it is read. An archive is written once, headers last, so it is complete if
-it can be read at all.
+their ``address``. ``headers`` holds each record's exact header and its payload's address. Payloads of
+one crawl that share an address are compared byte by byte, and every payload is checked against its
+address when it is read.
+
+Any number of crawls can be added, one at a time, and each stores only the payloads that are new. Its
+headers are written last, so a crawl counts wholly or not at all. An empty table adds no records.
 """
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +18,9 @@ from pyspark.sql import functions as F
 from cotrend.llm import warc
 from cotrend.llm.corpus import or_empty
 from cotrend.operators.columns import computed_once
-from cotrend.operators.sieve import sift
+from cotrend.operators.sieve import rows_outside, sift
 from cotrend.operators.skew import salted_join
-from cotrend.sources.folders import materialize
+from cotrend.sources.folders import Folder, materialize
 
 # Below this size, a revisit record saves too little to be worth the indirection.
 MIN_REVISIT_BYTES = 1_000
@@ -34,31 +37,43 @@ class Archive:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def _parts(self, name: str) -> list[str]:
+        folder = Folder(self.spark, f"{self.folder}/{name}")
+        return [f"{folder.path}/{part}" for part in folder.names() if folder.has(f"{part}/_SUCCESS")]
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*self._parts(name))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{name}", compression="zstd")
+        """Add a part to a table. Payloads count only once no two of them are found to share an address."""
+        part = Folder(self.spark, f"{self.folder}/{name}/{uuid.uuid4().hex}")
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.parquet(part.path, compression="zstd")
+        written = self.spark.read.schema(SCHEMAS[name]).parquet(part.path)
+        if name == "payloads" and not written.groupBy("address").count().where("count > 1").isEmpty():
+            raise ValueError("Different payloads have the same address")
+        part.write_text("_SUCCESS", "")
 
     def _store_payloads(self, payloads: DataFrame, addresses: DataFrame) -> None:
-        """Only the payloads whose address comes up more than once in ``addresses`` are shuffled."""
+        """Only the payloads whose address may be stored already, or comes up again in ``addresses``, are shuffled."""
         repeated = materialize(addresses.groupBy("address").count().where("count > 1").select("address"))
         payloads = payloads.select("payload").where(F.length("payload") > 0)
         addressed = computed_once(payloads, address=address_of(F.col("payload")))
+        if self._parts("payloads"):
+            known = addresses.select("address").distinct().join(self.table("payloads"), "address", "left_semi")
+            addressed = rows_outside(addressed, "address", materialize(known))
         possibly_repeated, single = sift(addressed, "address", repeated)
         self._write("payloads", single.union(possibly_repeated.distinct()))
-        if not self.table("payloads").groupBy("address").count().where("count > 1").isEmpty():
-            raise ValueError("Different payloads have the same address")
 
     def store_records(self, records: DataFrame) -> None:
-        """Fill a new archive with the WARC records in the column ``record``. Repeated ones stay repeated."""
+        """Add the WARC records in the column ``record``. Repeated ones stay repeated."""
         parts = warc.split_records(records)
         headers = materialize(parts.select("header", address_of(F.col("payload")).alias("address")))
         self._store_payloads(parts, headers)
         self._write("headers", headers)
 
     def store_pages(self, pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
-        """Fill a new archive with a record for each of ``pages`` (page_id, url, html).
+        """Add a record for each of ``pages`` (page_id, url, html).
 
         The payload is the HTML in UTF-8, whatever its length, and empty for null. Of pages with the
         same payload of at least ``min_revisit_bytes``, the one with the largest id is a response and
@@ -90,6 +105,8 @@ class Archive:
 
     def records(self) -> DataFrame:
         """Every stored ``record``, byte for byte. A missing or damaged payload is an error."""
+        if not self._parts("headers"):
+            raise FileNotFoundError(f"There is no archive at {self.folder}")
         payloads = self.table("payloads").withColumn("is_intact", address_of(F.col("payload")) == F.col("address"))
         joined = salted_join(self.table("headers"), payloads, ["address"], ["header"], "left")
         damage = F.raise_error(F.concat(F.lit("Missing or damaged payload "), F.hex("address")))

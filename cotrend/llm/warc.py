@@ -1,26 +1,18 @@
-"""The WARC 1.1 record format: writing records for crawled pages, taking records apart, and WARC files.
+"""The WARC 1.1 record format: writing records for crawled pages, and taking records apart.
 
 A record is its header, its payload and two line ends. The header is all that stands before the
 payload, so it includes the HTTP headers.
 """
 
-import gzip
-import io
-import re
-from collections.abc import Iterator
 from datetime import UTC, datetime
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotrend.llm.batches import SLICE_BYTES
-
 CRLF = "\r\n"
 BLANK_LINE = 2 * CRLF
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
-GZIP_MAGIC = b"\x1f\x8b"
 
 
 def record_id(identity: Column) -> Column:
@@ -97,40 +89,3 @@ def split_records(records: DataFrame) -> DataFrame:
         F.substr(record, F.lit(1), "cut").alias("header"),
         F.substr(record, F.col("cut") + 1, end - F.col("cut")).alias("payload"),
     )
-
-
-def write_warc_files(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write the column ``record`` to a new folder, as one WARC file for each task."""
-    without_end = F.expr(f"substr(record, 1, length(record) - {len(BLANK_LINE)})").cast("string")
-    records.where("record IS NOT NULL").select(without_end).write.text(folder, compression, lineSep=BLANK_LINE)
-
-
-def _records_in(content: bytes) -> Iterator[bytes]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(GZIP_MAGIC) else io.BytesIO(content)
-    while head := stream.readline():
-        while not head.endswith(BLANK_LINE.encode()) and (line := stream.readline()):
-            head += line
-        length = re.search(rb"(?i)\r\nContent-Length:[ \t]*([0-9]+)", head)
-        if not head.startswith(b"WARC/") or not length:
-            raise ValueError(f"Not the start of a WARC record: {head[:80]!r}")
-        rest = stream.read(int(length[1]) + len(BLANK_LINE))
-        if rest[int(length[1]) :] != BLANK_LINE.encode():
-            raise ValueError(f"A WARC record does not end where its Content-Length says: {head[:80]!r}")
-        yield head + rest
-
-
-def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``record`` of some plain or gzipped WARC files, byte for byte. A task holds one file, as stored."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, size = [], 0
-        for content in (file.as_py() for batch in batches for file in batch["content"]):
-            for record in _records_in(content):
-                records.append(record)
-                size += len(record)
-                if size >= SLICE_BYTES:
-                    yield pa.record_batch({"record": records})
-                    records, size = [], 0
-        yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(unpack, "record binary")

@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cotrend.llm import archive as archiving
-from cotrend.llm import queries, queries_sql, warc
+from cotrend.llm import queries, queries_sql, warc, warc_files
 from cotrend.llm.archive import Archive, page_index
-from tests.llm.support import SCHEMAS, corpus_sql, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.llm.support import SCHEMAS, corpus_sql, with_clashing_columns, write_corpus
+from tests.support import assert_rows, frame, input_rows
 
 LARGE, SMALL, HUGE = "é" * 500, "x" * 999, "<p>long</p>" * 300_000
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 0\r\n\r\n"
@@ -60,26 +60,48 @@ def test_odd_pages_come_back_through_warc_files(spark, archive, tmp_path, as_if_
     stored = [(html.encode(),) for html in (LARGE, SMALL, HUGE, LOOKS_LIKE_A_RECORD)]
     assert_rows(archive.table("payloads").select("payload"), stored)
 
-    warc.write_warc_files(archive.records(), str(tmp_path / "files"))
+    warc_files.write_warc_files(archive.records(), str(tmp_path / "files"))
     payloads = [(html or "").encode() for _, _, html, _, _ in landed]
     expected = [
         (page[0], len(payload), hashlib.sha1(payload).hexdigest(), *page[3:]) for page, payload in zip(landed, payloads)
     ]
-    assert_rows(page_index(warc.read_warc_files(spark, str(tmp_path / "files"))).drop("url"), expected)
+    assert_rows(page_index(warc_files.read_warc_files(spark, str(tmp_path / "files"))).drop("url"), expected)
 
 
 def test_foreign_records_come_back_byte_for_byte(spark, archive, tmp_path):
     (tmp_path / "one.warc").write_bytes(b"".join(RECORDS[:3]))
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, RECORDS[3:])))
-    archive.store_records(warc.read_warc_files(spark, f"{tmp_path}/*.warc*").union(spark.sql("SELECT binary(NULL)")))
+    records = warc_files.read_warc_files(spark, f"{tmp_path}/*.warc*")
+    archive.store_records(records.union(spark.sql("SELECT binary(NULL)")))
     assert_rows(archive.records(), zip(RECORDS))
     assert_rows(archive.table("payloads").select("payload"), [(BINARY,), (b"software: none\r\n",)])
 
 
+def test_a_record_is_fetched_by_its_offset(spark, tmp_path):
+    folder = tmp_path / "warc files"
+    index = warc_files.write_warc_files(spark.createDataFrame(zip(RECORDS), "record binary").coalesce(2), str(folder))
+    members = [(folder / row.file).read_bytes()[row.offset : row.offset + row.length] for row in index.collect()]
+    assert sorted(map(gzip.decompress, members)) == sorted(RECORDS) and len(list(folder.glob("*.warc.gz"))) == 2
+    last = warc_files.warc_index(spark, str(folder)).orderBy(F.desc("file"), F.desc("offset")).limit(1)
+    assert_rows(warc_files.fetch_records(last, str(folder)), [(RECORDS[-1],)])
+    assert_rows(warc_files.read_warc_files(spark, str(folder)), zip(RECORDS))
+
+
+def test_a_second_crawl_adds_no_payload_twice(spark, archive):
+    crawls = [[(1, None, LARGE), (2, None, SMALL)], [(3, None, LARGE), (4, None, "new"), (5, None, "new")]]
+    for pages in crawls:
+        archive.store_pages(frame(spark, SCHEMAS["pages"], pages), datetime.now(UTC))
+    assert_rows(archive.table("payloads").select("payload"), [(html.encode(),) for html in (LARGE, SMALL, "new")])
+    assert_rows(
+        page_index(archive.records()).select("page_id", "payload_digest"),
+        [(page_id, hashlib.sha1(html.encode()).hexdigest()) for pages in crawls for page_id, _, html in pages],
+    )
+
+
 def test_a_cut_off_record_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(RECORDS[4][:-9])
     with pytest.raises(PySparkException, match="Content-Length"):
-        warc.read_warc_files(spark, str(tmp_path)).collect()
+        warc_files.read_warc_files(spark, str(tmp_path)).collect()
     with pytest.raises(PySparkException, match="Content-Length"):
         warc.split_records(spark.createDataFrame([(RECORDS[4][:-9],)], "record binary")).collect()
 
@@ -93,11 +115,23 @@ def test_payloads_that_share_an_address_are_refused(spark, archive, monkeypatch)
 def test_a_damaged_payload_is_an_error(spark, archive):
     address = hashlib.sha256(b"as stored").digest()
     for name, row in {"payloads": (address, b"as damaged"), "headers": (b"header", address)}.items():
-        spark.createDataFrame([row], archiving.SCHEMAS[name]).write.parquet(f"{archive.folder}/{name}")
+        spark.createDataFrame([row], archiving.SCHEMAS[name]).write.parquet(f"{archive.folder}/{name}/part")
     with pytest.raises(PySparkException, match="damaged payload"):
         archive.records().collect()
 
 
+def test_the_query_equals_a_plain_comparison_of_all_pages(spark, sample_dir, tmp_path):
+    pages = input_rows(sample_dir, "pages")
+    pages += [(-1 - number, url, html) for number, (_, url, html) in enumerate(pages[::7] * 2)]
+    expected = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        response = max(other for other, _, same in pages if same == html) if len(payload) >= 1_000 else page_id
+        kind = ("response", None) if response == page_id else ("revisit", response)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert_rows(queries.archived_pages(spark, write_corpus(tmp_path, pages=pages)).drop("url"), expected)
+
+
 def test_the_query_matches_its_sql(spark, sample_dir, empty_corpus):
     for data_dir in (sample_dir, empty_corpus):
         assert_rows(queries.archived_pages(spark, data_dir), corpus_sql(data_dir, queries_sql.ARCHIVED_PAGES))
