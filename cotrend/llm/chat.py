@@ -7,8 +7,11 @@ block of turn numbers or one window.
 
 Turns are ordered by ``turn``, nulls last, and then by role and text. A repeated row is a turn of
 its own. A null role or text is empty, and the rows without a ``conv_id`` form one conversation. A
-turn is never cut: one that cannot fit gets a window to itself, marked ``over_budget``. Other columns
-are ignored.
+turn is never cut: one that cannot fit gets a window to itself, marked ``over_budget``. An empty table
+gives no windows. Other columns are ignored.
+
+By default every byte counts as a token. No vocabulary that works on bytes or falls back to them needs
+more, so no unmarked window overflows. True counts, from a column, fill the windows better.
 """
 
 from collections.abc import Callable
@@ -21,19 +24,14 @@ from cotrend.operators.columns import computed_once
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
-# The two markers and the two line breaks of a turn.
-TEMPLATE_TOKENS = 4
+# The most that a turn's markers and line breaks can cost, with the space that some tokenizers put first.
+TEMPLATE_TOKENS = len(f" {TURN_START}\n{TURN_END}")
 BUDGET = 1_024
 HISTORY = 256
 TURNS_PER_BLOCK = 256
 BLOCK = ("conversation", "block", "only_block")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A count near that of common subword vocabularies: one token for up to four letters, or for any other sign."""
-    return F.regexp_count(text, F.lit(r"\p{L}{1,4}|[^ ]"))
-
-
 def escaped(text: Column) -> Column:
     """A text that cannot spell a marker: every ``<|``, ``<\\|`` and so on gets one more backslash."""
     return F.regexp_replace(text, r"<(?=\\*+\|)", r"<\\")
@@ -43,7 +41,9 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
-def _placed_turns(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+def _placed_turns(
+    conversations: DataFrame, count_tokens: Callable[[Column], Column], counts_col: str | None, template_tokens: int
+) -> DataFrame:
     """Each turn with its ``position``, the ``start`` of its tokens, and its conversation's ``opening`` turn.
 
     The sums run within blocks of turn numbers, and then over the totals of the blocks.
@@ -56,8 +56,10 @@ def _placed_turns(conversations: DataFrame, count_tokens: Callable[[Column], Col
         "turn",
         role.alias("role"),
         text.alias("text"),
+        # Escaping changes a text's tokens, so a given count holds only for a text that needs none.
+        (F.when(text == or_empty("text"), F.col(counts_col)) if counts_col else F.lit(None)).alias("counted"),
     )
-    tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + TEMPLATE_TOKENS
+    tokens = count_tokens(F.col("role")) + F.coalesce("counted", count_tokens(F.col("text"))) + template_tokens
     turns = turns.withColumn("tokens", tokens.cast("bigint"))
 
     def before(amount: Column, order: Window) -> Column:
@@ -151,7 +153,9 @@ def chat_windows(
     conversations: DataFrame,
     budget: int = BUDGET,
     history: int = HISTORY,
-    count_tokens: Callable[[Column], Column] = estimated_tokens,
+    count_tokens: Callable[[Column], Column] = F.octet_length,
+    counts_col: str | None = None,
+    template_tokens: int = TEMPLATE_TOKENS,
 ) -> DataFrame:
     """Format the rows ``(conv_id, turn, role, text)`` as windows of at most ``budget`` tokens.
 
@@ -159,6 +163,9 @@ def chat_windows(
     tokens of earlier turns follow, as far as they fit whole. A window has its ``conv_id``, the
     position of its ``first_turn`` that is new, its ``text``, its ``tokens``, the number of leading
     ``repeated_turns``, ``over_budget``, and its loss mask as ``loss_spans`` in code points from 0.
+
+    A turn costs ``template_tokens``, plus ``count_tokens`` of its role and of its text. The column
+    ``counts_col`` may hold the true number of tokens of each text instead.
     """
     if budget < 1 or history < 0:
         raise ValueError("The budget must be positive, and the history not negative")
@@ -177,7 +184,7 @@ def chat_windows(
         masked = F.when(turn["role"] == "assistant", F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct((start + span["length"] + len(TURN_END)).alias("end"), masked.alias("spans"))
 
-    spans = _spans(_cells(_placed_turns(conversations, count_tokens), budget, history))
+    spans = _spans(_cells(_placed_turns(conversations, count_tokens, counts_col, template_tokens), budget, history))
     system = F.concat(head(F.lit("system")), "system", F.lit(TURN_END))
     spans = computed_once(
         spans,
@@ -211,3 +218,32 @@ def parsed_turns(text: Column) -> Column:
 def loss_texts(text: Column, loss_spans: Column) -> Column:
     """The original texts under a window's loss mask."""
     return F.transform(loss_spans, lambda span: unescaped(F.substr(text, span["start"] + 1, span["length"])))
+
+
+def read_back_digests(windows: DataFrame) -> DataFrame:
+    """For each conversation, the count and SHA-256 of the turns and of the loss text that its windows hold.
+
+    All is parsed from the windows' texts and masks. A turn is digested as its role and its text, each on a line.
+    """
+
+    def plain(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    text = F.col("text")
+    new_turns = F.filter(parsed_turns(text), lambda _, place: place >= F.col("repeated_turns"))
+    under_mask = loss_texts(text, F.col("loss_spans"))
+    read_back = F.struct("first_turn", F.transform(new_turns, plain).alias("turns"), under_mask.alias("loss"))
+    # One SHA-256 over a whole conversation needs that conversation in one row; formatting it does not.
+    gathered = windows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read_back)).alias("windows"), F.sum(F.length(text)).alias("formatted_chars")
+    )
+    turns, loss = F.flatten("windows.turns"), F.array_join(F.flatten("windows.loss"), "")
+    return gathered.select(
+        "conv_id",
+        F.size(turns).cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("windows").alias("n_windows"),
+    )

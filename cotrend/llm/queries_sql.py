@@ -24,3 +24,15 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
            chr(13), '%0D'), chr(10), '%0A'), chr(9), '%09'), ' ', '%20') AS url
 FROM originals
 """
+
+CONVERSATION_DIGESTS = """
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS whole,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256
+FROM joined
+"""
