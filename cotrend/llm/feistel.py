@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from math import isqrt, prod
 
 FEISTEL_STEPS = 10
+SYMBOLS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,18 @@ class Permutation:
         return walk(backward, (walk(forward, number) + self.direction) % size)
 
     def of_symbols(self, symbols: Sequence, alphabets: Sequence[Sequence], domain: str) -> list:
-        """Move a sequence, as a whole, among all that take each of their symbols from the same alphabet."""
+        """Move a sequence among all that take each of their symbols from the same alphabet.
+
+        A long one moves block by block, in linear time. Each block's permutation depends on the one before it.
+        """
+        moved, tweak = [], ""
+        for start in range(0, len(symbols), SYMBOLS_PER_BLOCK):
+            block = slice(start, start + SYMBOLS_PER_BLOCK)
+            moved += self._of_block(symbols[block], alphabets[block], domain + tweak)
+            tweak = repr(list((moved if self.direction > 0 else symbols)[block]))
+        return moved
+
+    def _of_block(self, symbols: Sequence, alphabets: Sequence[Sequence], domain: str) -> list:
         number = 0
         for symbol, alphabet in zip(symbols, alphabets):
             number = number * len(alphabet) + alphabet.index(symbol)

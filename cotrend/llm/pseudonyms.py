@@ -7,16 +7,18 @@ get equal pseudonyms in every document, however they are spaced, and no table of
 shuffled. Whoever holds the key can restore the originals, so it must be kept like the data itself.
 
 A result depends on the text and the key alone, so repeated rows agree and other columns play no part.
-A null text stays null and has no spans. Texts of any length are searched whole. Where two formats
-overlap, the valid value that starts first wins, and then the format listed first. What only looks
-like a value is left alone, and hides no value that lies within it or overlaps it.
+A null text stays null and has no spans, and an empty table gives no rows. Texts and values may have any
+length. Only a format's own alphabet can continue a value, so one that touches an underscore or an
+ideograph is found. Where two formats overlap, the valid value that starts first wins, and then the format
+listed first. What only looks like a value is left alone, and hides no value within it or across it.
 """
 
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,7 +35,19 @@ DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 SSN_PARTS = [[area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)]
 OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 NATIONAL_DIGITS = 10
-CENTURIES = ("19", "20")
+# In North America, neither an area code nor an exchange begins with 0 or 1.
+DIALLABLE = re.compile("[2-9][0-9]{2}[2-9][0-9]{6}")
+# The prefixes and lengths of the card networks' numbers.
+CARD_NETWORKS = {
+    "Visa": "4(?:.{12}|.{15}|.{18})",
+    "Mastercard and Mir": "(?:5[1-5]|2[2-7]).{14}",
+    "American Express": "3[47].{13}",
+    "Diners Club": "3[0689].{12,17}",
+    "JCB": "35.{14,17}",
+    "Discover, UnionPay and RuPay": "(?:6[0245]|8[12]).{14,17}",
+    "Maestro": "(?:5[0678]|6[37]).{11,17}",
+    "store, fuel and national cards": "[3-9].{15}",
+}
 IBAN_ACCOUNT_LENGTHS = range(11, 31)
 
 SPANS = "array<struct<start: int, length: int, kind: string>>"
@@ -63,19 +77,33 @@ def _moved_digits(digits: str, move: Permutation, domain: str) -> str:
     return f"{move.of_number(int(digits), 10 ** len(digits), domain):0{len(digits)}}"
 
 
+def _moved_among_alike(value, step: Callable, traits: Callable[..., Hashable]):
+    """Repeat a permutation until the value has its ``traits`` again, which permutes the values that share them."""
+    moved = step(value)
+    while traits(moved) != traits(value):
+        moved = step(moved)
+    return moved
+
+
 def _luhn_digit(digits: str) -> str:
     weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
     return str(-sum(value // 10 + value % 10 for value in weighted) % 10)
 
 
+def _network(digits: str) -> str | None:
+    return next((name for name, pattern in CARD_NETWORKS.items() if re.fullmatch(pattern, digits)), None)
+
+
 def _card(text: str, move: Permutation) -> str:
-    """The first digit, which names the card network, stays. So does whether the number begins like a year."""
+    """The first digit and the card's network stay."""
+
+    def step(number: str) -> str:
+        body = number[0] + _moved_digits(number[1:-1], move, f"card {number[0]}")
+        return body + _luhn_digit(body)
+
     digits = _digits(text)
-    _require(_luhn_digit(digits[:-1]) == digits[-1])
-    body = digits[0] + _moved_digits(digits[1:-1], move, f"card {digits[0]}")
-    while body.startswith(CENTURIES) != digits.startswith(CENTURIES):
-        body = digits[0] + _moved_digits(body[1:], move, f"card {digits[0]}")
-    return _refilled(text, "[0-9]", body + _luhn_digit(body))
+    _require(_luhn_digit(digits[:-1]) == digits[-1] and _network(digits) is not None)
+    return _refilled(text, "[0-9]", _moved_among_alike(digits, step, _network))
 
 
 def _iban_check(country: str, account: str) -> str:
@@ -83,7 +111,7 @@ def _iban_check(country: str, account: str) -> str:
 
 
 def _iban(text: str, move: Permutation) -> str:
-    country, check, account = text[:2], text[2:4], text[4:].replace(" ", "")
+    country, check, account = text[:2], text[2:4], re.sub(SPACE, "", text[4:])
     _require(len(account) in IBAN_ACCOUNT_LENGTHS and _iban_check(country, account) == check)
     account = "".join(move.of_symbols(account, [_class_of(symbol) for symbol in account], f"iban {country}"))
     return _refilled(text, r"\w", country + _iban_check(country, account) + account)
@@ -108,24 +136,39 @@ def _phone(text: str, move: Permutation) -> str:
     """Only the national digits move, so a number is linked with and without its country code."""
     digits = _digits(text)
     national = min(NATIONAL_DIGITS, len(digits) - text.startswith("+"))
-    return _refilled(text, "[0-9]", digits[:-national] + _moved_digits(digits[-national:], move, "phone"))
+    step = partial(_moved_digits, move=move, domain="phone")
+    moved = _moved_among_alike(digits[-national:], step, lambda number: bool(DIALLABLE.fullmatch(number)))
+    return _refilled(text, "[0-9]", digits[:-national] + moved)
 
 
-def _date_as(layout: str) -> Callable[[str, Permutation], str]:
-    """All layouts share one permutation of the days from 1900 to 2099."""
+def _written_alike(day: date) -> tuple:
+    """What decides a date's layout: the widths of its parts, if the day could be a month, and if the month shortens."""
+    return day.day < 10, day.day > 12, day.month < 10, len(MONTHS[day.month - 1]) > 3
 
-    def written(day: date) -> str:
-        return layout.format(year=day.year, month=day.month, name=MONTHS[day.month - 1], day=day.day)
+
+def _date_as(*order: str) -> Callable[[str, Permutation], str]:
+    """All layouts share one permutation of the days from 1900 to 2099, among those that are ``_written_alike``."""
 
     def moved(text: str, move: Permutation) -> str:
-        parts = dict(zip(re.findall(r"\{(\w+)", layout), re.findall(r"\w+", text)))
-        month = int(parts["month"]) if "month" in parts else MONTHS.index(parts["name"]) + 1
+        def step(day: date) -> date:
+            return date.fromordinal(move.of_symbols([day.toordinal()], [DAYS], "date")[0])
+
+        parts = dict(zip(order, re.findall(r"\w+", text)))
+        if order[0] == "month" and parts["month"].isdigit() and int(parts["month"]) > 12:
+            parts = dict(zip(("day", "month", "year"), parts.values()))
+        name = parts["month"] if parts["month"].isalpha() else None
+        month = [each[:3] for each in MONTHS].index(name[:3]) + 1 if name else int(parts["month"])
         try:
-            day = date(int(parts["year"]), month, int(parts["day"])).toordinal()
+            day = date(int(parts["year"]), month, int(parts["day"]))
         except ValueError as impossible:
             raise NotValid from impossible
-        _require(day in DAYS)
-        return written(date.fromordinal(move.of_symbols([day], [DAYS], "date")[0]))
+        _require(day.toordinal() in DAYS)
+
+        day = _moved_among_alike(day, step, _written_alike)
+        written = {part: f"{getattr(day, part):0{len(old)}}" for part, old in parts.items()}
+        if name:
+            written["month"] = MONTHS[day.month - 1][: None if name in MONTHS else 3]
+        return _refilled(text, r"\w+", written.values())
 
     return moved
 
@@ -161,7 +204,7 @@ def _token(text: str, move: Permutation) -> str:
     def class_of(symbol: str) -> str:
         return next(each for each in (string.digits, "abcdef", string.ascii_lowercase[6:]) if symbol in each)
 
-    marker = re.match(TOKEN_MARKER, text)
+    marker = re.match(f"{KEY_PREFIX}|{TOKEN_MARKER}", text)
     return marker[0] + _moved_letters(text[marker.end() :], class_of, move, "token")
 
 
@@ -173,30 +216,44 @@ class Format(NamedTuple):
 
 # What the access keys of two common services begin with. Any other token must have a name and a digit.
 KEY_PREFIX = "AKIA|gh[pousr]_"
-TOKEN_MARKER = rf"""(?:{KEY_PREFIX}|sk-|(?i:[a-z_]{{0,32}}(?:token|secret|password|key))["']? ?[=:] ?["']?)"""
-IBAN_GROUPS = r" [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,7}(?: [A-Z0-9]{1,3})?"
-# No card begins like a year, and a list of years would otherwise pass the check one time in ten.
-CARD_GROUPS = f"(?!{'|'.join(CENTURIES)})" + r"[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"
-NUMBER_END = r"(?!\w|[.-][0-9])"
-MONTH_NAME = f"(?:{'|'.join(MONTHS)})"
+TOKEN_MARKER = r"""(?:(?<![_-])sk-|(?<!_)(?i:[a-z0-9_]*(?:token|secret|password|key))["']? ?[=:] ?["']?)"""
+# The plain space, and those that keep the groups of a number on one line.
+SPACES = " \u00a0\u2007\u2009\u202f"
+SPACE, DASH, BREAK = f"[{SPACES}]", f"[{SPACES}-]", f"[{SPACES}.-]"
+# Scripts without spaces between words: Thai and Lao, and those of East Asia. Their letters end a Latin name.
+UNSPACED = r"\u0e00-\u0eff\u2e80-\U0010ffff"
+NAME_LETTER, UNSPACED_LETTER = rf"(?:[^\W{UNSPACED}]|[.+%-])", rf"(?:(?=\w)[{UNSPACED}])"
+MAILBOX = rf"(?:(?<!{NAME_LETTER}){NAME_LETTER}++|(?<!{UNSPACED_LETTER}){UNSPACED_LETTER}++)"
+IBAN_GROUPS = rf"{SPACE}[A-Z0-9]{{4}}(?:{SPACE}(?![A-Z]{{4}})[A-Z0-9]{{4}}){{1,7}}(?:{SPACE}[A-Z0-9]{{1,3}})?"
+CARD_GROUPS = rf"[0-9]{{4}}(?:(?:{DASH}[0-9]{{4}}){{3}}|{DASH}[0-9]{{6}}{DASH}[0-9]{{4,5}})"
+PHONE_GROUPS = (
+    rf"\([0-9]{{3}}\){SPACE}?[0-9]{{3}}{BREAK}",
+    rf"[0-9]{{3}}{BREAK}[0-9]{{3}}[.-]",
+    rf"[2-9][0-9]{{2}}{BREAK}[2-9][0-9]{{2}}{SPACE}",
+)
+WORD_END = "(?![A-Za-z0-9])"
+NUMBER_END = WORD_END + "(?![.-][0-9])"
+DAY, YEAR = "[0-9]{1,2}", "[0-9]{4}"
+MONTH_NAME = rf"(?:{'|'.join(MONTHS)}|(?:{'|'.join(name[:3] for name in MONTHS)})\.?)"
 FORMATS = [
-    Format("email", r"[\w.+%-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?!\w)", _email),
-    Format("token", f"(?:{KEY_PREFIX})[A-Za-z0-9]{{16,4096}}", _token),
-    Format("token", TOKEN_MARKER + r"(?=[A-Za-z_-]{0,255}[0-9])[A-Za-z0-9_-]{16,4096}", _token),
-    Format("iban", rf"[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|{IBAN_GROUPS})(?!\w)", _iban),
+    Format("email", MAILBOX + r"@(?:[\w-]++\.)+[A-Za-z]{2,}+" + WORD_END, _email),
+    Format("token", f"(?:{KEY_PREFIX})[A-Za-z0-9]{{16,}}", _token),
+    Format("token", TOKEN_MARKER + "(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}", _token),
+    Format("iban", rf"[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|{IBAN_GROUPS})" + WORD_END, _iban),
     Format("card", f"(?:[0-9]{{13,19}}|{CARD_GROUPS})" + NUMBER_END, _card),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + NUMBER_END, _ssn),
-    Format("phone", r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}" + NUMBER_END, _phone),
-    Format("phone", r"\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}(?!\w)", _phone),
-    Format("ip", r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])", _ip_address),
-    Format("date", r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])", _date_as("{year}-{month:02}-{day:02}")),
-    Format("date", r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}" + NUMBER_END, _date_as("{day:02}.{month:02}.{year}")),
-    Format("date", r"[0-9]{2}/[0-9]{2}/[0-9]{4}(?!\w)", _date_as("{month:02}/{day:02}/{year}")),
-    Format("date", MONTH_NAME + r" [1-9][0-9]?, [0-9]{4}(?!\w)", _date_as("{name} {day}, {year}")),
-    Format("date", rf"[1-9][0-9]? {MONTH_NAME} [0-9]{{4}}(?!\w)", _date_as("{day} {name} {year}")),
+    Format("phone", rf"(?:\+?1{BREAK}?)?(?:{'|'.join(PHONE_GROUPS)})[0-9]{{4}}" + NUMBER_END, _phone),
+    Format("phone", rf"\+[1-9](?:[{SPACES}.()-]{{0,2}}[0-9]){{7,14}}" + WORD_END, _phone),
+    Format("ip", r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])" + WORD_END, _ip_address),
+    Format("date", YEAR + "-[0-9]{2}-[0-9]{2}(?![0-9])", _date_as("year", "month", "day")),
+    Format("date", f"{YEAR}/{DAY}/{DAY}" + WORD_END, _date_as("year", "month", "day")),
+    Format("date", rf"{DAY}\.{DAY}\.{YEAR}" + NUMBER_END, _date_as("day", "month", "year")),
+    Format("date", f"{DAY}(?:/{DAY}/|-{DAY}-){YEAR}" + WORD_END, _date_as("month", "day", "year")),
+    Format("date", f"{MONTH_NAME}{SPACE}{DAY},?{SPACE}{YEAR}" + WORD_END, _date_as("month", "day", "year")),
+    Format("date", f"{DAY}{DASH}{MONTH_NAME}{DASH}{YEAR}" + WORD_END, _date_as("day", "month", "year")),
 ]
 # The group that matched is the number of the format, counted from 1.
-ANY_FORMAT = re.compile(rf"(?<!\w)(?:{'|'.join(f'({each.pattern})' for each in FORMATS)})")
+ANY_FORMAT = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(f'({each.pattern})' for each in FORMATS)})")
 # Every value holds one of these and lies within a line, so other lines need no search.
 TELLTALE = f"[0-9@]|{KEY_PREFIX}"
 LINE_WITH_TELLTALE = re.compile(f"(?m)^.*?(?:{TELLTALE}).*")
@@ -211,7 +268,8 @@ def _valid_values(text: str, move: Permutation) -> Iterator[tuple[re.Match, str,
             try:
                 pseudonym = moved(match[0], move)
             except NotValid:
-                shorter = ANY_FORMAT.match(text, match.start(), text.rfind(" ", *match.span()))
+                last_space = max(text.rfind(space, *match.span()) for space in SPACES)
+                shorter = ANY_FORMAT.match(text, match.start(), last_space)
                 match = shorter or ANY_FORMAT.search(text, match.start() + 1, line.end())
             else:
                 yield match, kind, pseudonym
@@ -251,6 +309,8 @@ def _rewrite(text: Column | str, move: Permutation) -> Column:
 
 def pseudonymise(text: Column | str, key: bytes) -> Column:
     """A struct of the ``text`` with pseudonyms, and their ``spans`` in it, in code points from 0."""
+    if not key:
+        raise ValueError("Pseudonyms need a secret key")
     return _rewrite(text, Permutation(key))
 
 

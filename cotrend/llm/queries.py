@@ -1,6 +1,5 @@
 """Each operator applied, with its production settings, to the whole tables of a corpus folder."""
 
-import warnings
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,6 @@ from cotrend.llm.pieces import PieceCodec
 from cotrend.sources.folders import scratch_folder
 
 PSEUDONYM_KEY_SETTING = "spark.cotrend.pseudonyms.secret"
-TRIAL_KEY = "a public key, for trials only"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +78,12 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", "verdict.grade > 0 AS toxic", "verdict.severity", "verdict.grade", "held_out")
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with pseudonyms for its personal data, under the key in ``PSEUDONYM_KEY_SETTING``."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
-    if not key:
-        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
-    result = pseudonyms.pseudonymise("text", (key or TRIAL_KEY).encode())
+def pseudonymised_documents(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Each document with pseudonyms for its personal data, under the given secret or else the session's."""
+    secret = secret or spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not secret:
+        raise ValueError(f"Set {PSEUDONYM_KEY_SETTING} to a secret. Whoever knows it can undo the pseudonyms")
+    result = pseudonyms.pseudonymise("text", secret.encode())
     rewritten = _documents(spark, data_dir).select("doc_id", result.alias("result"))
     return rewritten.selectExpr("doc_id", "result.text", "size(result.spans) AS replaced", "result.spans")
 
@@ -100,6 +98,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.chat_windows(Corpus(spark, data_dir).read("conversations"))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations, and digest what reads back, to check that no turn or target was lost or doubled."""
+    return chat.read_back_digests(formatted_conversations(spark, data_dir))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in scratch space, put their WARC records together again, and list what those say."""
     archive = Archive(spark, scratch_folder(spark))
