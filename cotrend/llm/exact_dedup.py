@@ -4,7 +4,7 @@ Only ids and hashes are shuffled for the whole corpus. Texts move only for the d
 their hash, and equal ones are merged in each task first, so a text with millions of copies does no harm.
 
 A null text is empty, and a text of any length is compared whole. A null id ranks after all others.
-Columns other than the id and the text play no part, whatever their names.
+Columns other than the id and the text play no part, whatever their names. An empty table gives no rows.
 """
 
 from dataclasses import dataclass

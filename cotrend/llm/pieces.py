@@ -5,10 +5,9 @@ concatenation is cut into pieces (see ``lattice``), and each text is put togethe
 
 A result depends on one value alone, so repeated rows agree and other columns play no part. A null
 text is empty, and an empty text has no ids. Texts and words of any length are encoded whole. A text
-that spells a control token, such as ``<s>``, is ordinary text.
+that spells a control token, such as ``<s>``, is ordinary text. An empty table gives no rows.
 """
 
-import os
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cotrend.llm.batches import FILLER, as_lists, flat_bytes, over_texts
+from cotrend.llm.corpus import vocabulary_file
 from cotrend.llm.lattice import NO_PIECE, BytePairLattice, Lattice, UnigramLattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -48,7 +48,7 @@ class PieceCodec:
     """
 
     def __init__(self, model_file: str | Path | None = None):
-        model = SentencePieceProcessor(model_file=str(model_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
+        model = SentencePieceProcessor(model_file=str(model_file or vocabulary_file(DEFAULT_MODEL)))
         ids, self._byte_ids, surfaces = {}, np.full(256, model.unk_id(), np.int32), []
         for number in range(model.get_piece_size()):
             piece = model.id_to_piece(number).replace(SPACE_SIGN, " ")

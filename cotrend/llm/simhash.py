@@ -9,7 +9,7 @@ document, so no group of copies makes a hot key. The work for a fingerprint has
 
 A null text is empty, and all texts without a word share the fingerprint zero. Long texts count whole.
 Rows with the same id are one document: they stay or go together, and join the groups of all their
-texts into one. A row without an id joins no group.
+texts into one. A row without an id joins no group, and an empty table gives no rows.
 Columns other than the id and the text play no part, whatever their names.
 """
 

@@ -1,9 +1,7 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library, which is asked about each word only once."""
 
-import os
 import re
 import string
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +20,6 @@ PLAIN_WORD = re.compile(rb" [a-z]+")
 PROBE = " ".join(f"Word{chr(code)} it{chr(code)}s" for code in range(128)) + " É e\u0301\tJ\u030c  İΣ 中文.\n"
 
 
-def vocabulary_file(name: str) -> Path:
-    """The file of this name in the folder that ``TOKENIZER_DIR`` names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise FileNotFoundError(f"Pass the path of a vocabulary, or set TOKENIZER_DIR to the folder that holds {name}")
-    return Path(os.environ["TOKENIZER_DIR"], name)
-
-
 def _among(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))
 

@@ -4,7 +4,7 @@ import pytest
 
 from cotrend.llm import exact_dedup, queries, queries_sql
 from cotrend.llm.exact_dedup import IGNORING_LAYOUT, copy_groups, drop_copies
-from tests.llm.support import corpus_sql, documents
+from tests.llm.support import corpus_sql, documents, texts_by_id
 from tests.support import assert_rows
 
 LONG = "word " * 400_000
@@ -14,7 +14,7 @@ GROUPS = [
     (2, "ab", 3, 4),
     (3, "a\r\nb", 3, 4),
     (4, "\x0ba\x0cb", 3, 4),
-    (5, "a b", 5, 1),
+    (5, "a\u00a0b", 5, 1),
     (6, "A b", 6, 1),
     (7, None, 9, 3),
     (8, "", 9, 3),
@@ -55,6 +55,16 @@ def test_by_default_bytes_must_be_equal_and_the_smallest_id_stays(spark):
     assert_rows(copy_groups(docs, id_col="key", text_col="body").select("key", "keep_id"), [(9, 2), (2, 2), (1, 1)])
 
 
+def test_the_query_equals_comparing_all_pairs(spark, sample_dir):
+    texts = texts_by_id(sample_dir)
+    bare, expected = {key: b"".join(text.encode().split()) for key, text in texts.items()}, []
+    for key, content in bare.items():
+        group = [other for other, same in bare.items() if same == content]
+        keeper = min(group, key=lambda other: (-len(texts[other]), other))
+        expected.append((key, keeper, len(group), key == keeper, hashlib.sha256(content).hexdigest()))
+    assert_rows(queries.exact_copies(spark, sample_dir), expected)
+
+
 def test_the_query_matches_its_sql(spark, sample_dir, empty_corpus):
     for data_dir in (sample_dir, empty_corpus):
         assert_rows(queries.exact_copies(spark, data_dir), corpus_sql(data_dir, queries_sql.EXACT_COPIES))

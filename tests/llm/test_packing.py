@@ -11,11 +11,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cotrend.llm import packing, queries
-from cotrend.llm.vocabulary import TextEncoder, vocabulary_file
+from cotrend.llm.corpus import vocabulary_file
+from cotrend.llm.vocabulary import TextEncoder
 from tests.llm.support import documents, invented_words, plan_of, texts_by_id
 from tests.support import assert_rows
 
-TRICKY = [*" \t\n\x0b\x1c\x85\xa0.,'=<1_aAJsSİΣéß中\u0301\u030c\u0338\x00", "'re", "'LL", "<|endoftext|>", "<|EndOfText|>"]
+TRICKY = [*" \t\n\x0b\x1c\x85\xa0.,'=<1_aAJsSİΣéß中\u0301\u030c\u0338\x00"]
+TRICKY += ["'re", "'LL", "<|endoftext|>", "<|EndOfText|>"]
 
 
 @pytest.fixture(scope="module")

@@ -1,10 +1,13 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.support import corpus_sql, with_clashing_columns, write_corpus
-from tests.support import input_rows
+from cotrend.llm.corpus import vocabulary_file
+from cotrend.llm.pieces import DEFAULT_MODEL
+from tests.llm.support import corpus_sql, documents, with_clashing_columns, write_corpus
+from tests.support import assert_rows, input_rows
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, sample_dir, tmp_path):
@@ -18,7 +21,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, sample_dir,
         -3: f"{second} " * 20 + "with one more clause",
         -4: f"{first} {item}",
     }
-    staying = [(-12, first + "\n"), (-13, f"{second} " * 20), (None, third)]
+    staying = [(-12, first + "\n"), (-13, f"{second} " * 20), (None, third), (-16, " ".join(prose[800:1_000] * 1_500))]
     odd = [staying[0], (-14, None), (-15, "")]
     added = [(key, text, None, None, None) for key, text in [*planted.items(), *staying, *odd]]
     tables = {"documents": input_rows(sample_dir, "documents") + added, "labels": input_rows(sample_dir, "labels")}
@@ -31,8 +34,20 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, sample_dir,
         docs = spark.read.parquet(str(tmp_path / name))
         ids = pq.read_table(tmp_path / name)["doc_id"].to_pylist()
         assert set(ids) & planted.keys() == set(list(planted)[number:]), name
+        # A null and an empty text get the same score, and are then copies of each other.
+        assert (-14 in ids) == (-15 in ids and number == 1)
     assert len(ids) == len(set(ids)) > 0.7 * len(tables["documents"]) and {key for key, _ in staying} <= set(ids)
-    assert docs.where("NOT round_trip").isEmpty()
+    model = SentencePieceProcessor(model_file=str(vocabulary_file(DEFAULT_MODEL)))
+    tokens = {key: model.encode(text or "") for key, text, *_ in tables["documents"]}
+    expected = [(key, tokens[key], len(tokens[key]), True) for key in ids]
+    assert_rows(docs, expected)
+    assert_rows(corpus_pipeline.run(spark, data_dir), expected)
+
+
+def test_the_later_stages_take_null_and_empty_texts(spark, sample_dir):
+    docs = documents(spark, [(2, None), (1, "")])
+    kept = [{row.doc_id for row in stage(spark, docs, sample_dir).collect()} for _, stage in corpus_pipeline.STAGES[1:]]
+    assert kept == [{1}, {1}, {1, 2}, {1, 2}]
 
 
 def test_a_run_leaves_only_its_result_in_the_scratch_space(spark, empty_corpus, tmp_path: Path):

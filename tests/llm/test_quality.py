@@ -1,3 +1,4 @@
+import math
 import zlib
 
 import numpy as np
@@ -24,6 +25,21 @@ def test_chunks_hold_every_stretch_of_a_text_and_nothing_of_its_neighbours(lengt
     assert all(any(text[start : start + OVERLAP_BYTES] in chunk for chunk in own) for start in range(length))
 
 
+def test_the_forward_pass_equals_plain_loops():
+    rng = np.random.default_rng(2)
+    network = Network(*(rng.normal(0, 0.3, part.shape) for part in Network.untrained(rng)))
+    chunks, fill, expected = rng.integers(0, 256, (9, CHUNK_BYTES), np.uint8), rng.normal(size=9), []
+    for chunk, own_fill in zip(chunks.tolist(), fill):
+        windows = [chunk[start : start + 4] for start in range(CHUNK_BYTES - 3)]
+        pooled = [
+            max(sum(weights[place][byte] for place, byte in enumerate(window)) for window in windows)
+            for weights in network.filters.transpose(2, 0, 1).tolist()
+        ]
+        inputs = [math.sumprod([*pooled, own_fill], weights) for weights in network.hidden.T] + network.hidden_bias
+        expected.append(math.sumprod(map(math.tanh, inputs), network.output) + network.output_bias[0])
+    assert network.log_odds(chunks, fill).tolist() == pytest.approx(expected)
+
+
 def test_the_gradient_is_that_of_the_loss():
     rng = np.random.default_rng(1)
     network = Network(*(rng.normal(0, 0.3, part.shape) for part in Network.untrained(rng)))

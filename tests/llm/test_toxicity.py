@@ -1,11 +1,17 @@
+import math
+import re
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cotrend.llm import queries, toxicity
-from cotrend.llm.toxicity import fit_severity
-from tests.llm.support import corpus_sql, documents, invented_words
-from tests.support import frame
+from cotrend.llm.corpus import Corpus
+from cotrend.llm.toxicity import SeverityModel, fit_severity
+from cotrend.llm.words import Words
+from tests.llm.support import corpus_sql, documents, invented_words, write_corpus
+from tests.support import assert_rows, frame, input_rows
 
 # Made-up insults, with the weight by which each raises the severity.
 WEIGHTS = {"grumph": 2.0, "snarlog": 4.0, "vexwort": 7.0}
@@ -50,6 +56,27 @@ def test_odd_rows(spark, model):
         assert verdict.severity == pytest.approx(GRADES @ verdict.probabilities)
 
 
+def test_a_tie_goes_to_the_lower_grade(spark):
+    even = SeverityModel(np.array([0, 1]), np.zeros(1), np.empty(0, np.int64), np.empty(0))
+    assert documents(spark, [(1, "text")]).select(even.predict("text")).first()[0] == (0.5, 0, [0.5, 0.5])
+
+
+def test_the_query_equals_a_plain_sum_of_weights_whatever_the_held_out_labels_say(spark, sample_dir, tmp_path):
+    def is_held_out(key: int) -> bool:
+        return zlib.crc32(str(key).encode()) % 4 == 2
+
+    corpus, rows = Corpus(spark, sample_dir), input_rows(sample_dir, "documents")
+    fitted = fit_severity(corpus.read("documents"), corpus.to_learn_from("labels"))
+    weights, expected = dict(zip(fitted.slots.tolist(), fitted.weights)), []
+    for key, text, *_ in rows:
+        hashes = Words(pa.array(re.findall(r"[^\W_]+", text.lower()), pa.string())).hashes().tolist()
+        total = sum(weights.get(slot, 0) for slot in {hashed >> 64 - toxicity.FEATURE_BITS for hashed in hashes})
+        chance = 1 / (1 + math.exp(fitted.thresholds[0] - total))
+        expected.append((key, chance > 0.5, chance, int(chance > 0.5), is_held_out(key)))
+    misleading = [(key, None, toxic ^ is_held_out(key)) for key, _, toxic in input_rows(sample_dir, "labels")]
+    assert_rows(queries.toxicity_severity(spark, write_corpus(tmp_path, documents=rows, labels=misleading)), expected)
+
+
 def test_a_fit_that_stops_early_says_so(graded, monkeypatch):
     monkeypatch.setattr(toxicity, "MAX_PASSES", 1)
     with pytest.warns(RuntimeWarning, match="not converged"):
