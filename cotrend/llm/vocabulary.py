@@ -2,6 +2,7 @@
 
 import re
 import string
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from cotrend.llm.batches import cut_at, flat_bytes, offsets_of
 ID_TYPE = np.dtype("<u4")
 # A task forgets its words once they and their ids take this many bytes, counting this many more for each.
 MEMORY_BYTES, BYTES_PER_ENTRY = 128 << 20, 128
-WORDS_PER_CALL = 512
 SPACE = ord(" ")
-PLAIN_WORD = re.compile(rb" [a-z]+")
+# Latin, Greek and Cyrillic lie below this code point. No two of their letters fuse when they are normalised.
+END_OF_ALPHABETS = 0x500
 # Every ASCII character after a word and within one, and some characters that normalisers change.
 PROBE = " ".join(f"Word{chr(code)} it{chr(code)}s" for code in range(128)) + " É e\u0301\tJ\u030c  İΣ 中文.\n"
 
@@ -27,6 +28,19 @@ def _among(characters: str) -> np.ndarray:
 IS_LETTER, IS_CAPITAL, IS_SPACE = map(_among, (string.ascii_letters, string.ascii_uppercase, string.whitespace))
 
 
+def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model is given each small letter that is spelled the same within a word as on its own."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        splitter = tokenizer.pre_tokenizer
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
+
+    letters = [each for each in map(chr, range(END_OF_ALPHABETS)) if each.isalpha() and each.islower()]
+    spelled = {letter: "".join(pieces(letter)) for letter in letters}
+    return {ord(letter): alone for letter, alone in spelled.items() if pieces(f"a{letter}a") == [f"a{alone}a"]}
+
+
 class TextEncoder:
     """Gives the library's ids, without any added at the ends, as little-endian 32-bit numbers.
 
@@ -39,7 +53,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._model, self._spellings = self._tokenizer.model, _plain_spellings(self._tokenizer)
+        self._plain_letters = frozenset(map(chr, self._spellings))
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = "|".join(re.escape(token.content) for token in added)
         self._known, self._known_bytes = {}, 0
@@ -48,27 +63,21 @@ class TextEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _learn(self, words: list[bytes], tokenizer: Tokenizer) -> None:
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            bare = [word.lstrip(b" ").decode() for word in some]
-            encoding = tokenizer.encode(bare, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            borders = (ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-            self._known.update(zip(some, map(ids.__getitem__, map(slice, borders, borders[1:]))))
-            self._known_bytes += len(ids) + sum(map(len, some)) + BYTES_PER_ENTRY * len(some)
+    def _learn(self, word: bytes) -> bytes:
+        text = word.lstrip(b" ").decode()
+        # A word of small letters needs neither normalising nor splitting, which is most of the library's work.
+        if self._plain_letters.issuperset(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._known_bytes += len(word) + ID_TYPE.itemsize * len(ids) + BYTES_PER_ENTRY
+        return self._known.setdefault(word, struct.pack(f"<{len(ids)}I", *ids))
 
     def _ids_of_words(self, words: list[bytes]) -> pa.Array:
         if self._known_bytes > MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        plain, others = [], []
-        for word in words:
-            if word not in self._known:
-                (plain if PLAIN_WORD.fullmatch(word) else others).append(word)
-        # A word of small letters needs neither normalising nor splitting, which is half the library's work.
-        self._learn(plain, self._model_alone)
-        self._learn(others, self._tokenizer)
-        return pa.array(list(map(self._known.__getitem__, words)), pa.large_binary())
+        found = zip(words, map(self._known.get, words))
+        return pa.array([self._learn(word) if ids is None else ids for word, ids in found], pa.large_binary())
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)

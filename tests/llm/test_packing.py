@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from cotrend.llm import packing, queries
 from cotrend.llm.corpus import vocabulary_file
-from cotrend.llm.vocabulary import TextEncoder
+from cotrend.llm.vocabulary import END_OF_ALPHABETS, TextEncoder
 from tests.llm.support import documents, invented_words, plan_of, texts_by_id
 from tests.support import assert_rows
 
@@ -45,6 +45,11 @@ def test_remembered_words_give_the_librarys_ids(library, encoder, texts):
     assert encoded(encoder, texts) == [plain_ids(library, text) for text in texts]
 
 
+def test_every_letter_of_the_alphabets_gives_the_librarys_ids(library, encoder):
+    texts = [f"{letter} {letter * 2} s{letter}é" for letter in map(chr, range(END_OF_ALPHABETS))]
+    assert encoded(encoder, texts) == [plain_ids(library, text) for text in texts]
+
+
 def test_forgetting_words_changes_no_id(library, encoder, monkeypatch):
     monkeypatch.setattr("cotrend.llm.vocabulary.MEMORY_BYTES", 0)
     for text in ("One word, two words.", "Two words, three words."):
