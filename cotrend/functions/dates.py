@@ -1,12 +1,16 @@
 """Dates: strict ISO text, dates inside prose, and weeks."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
+# Earlier and later months count as the first and the last, so a mistyped year cannot make endless partitions.
+MONTH_RANGE = (1999_12, 2050_01)
+
 # A way of writing a date: the regular expression that finds it and the Spark format that reads it.
 DateForm = tuple[str, str]
 MONTH_FIRST: DateForm = (rf"(?:{MONTHS}) \d{{1,2}}, \d{{4}}", "MMMM d, yyyy")
@@ -38,9 +42,16 @@ def week_of(day: Column | str) -> Column:
 
 
 def month_number(rows: DataFrame, day: str) -> Column:
-    """The month of a column of dates, times or date text as the number yyyyMM; 0 where it has no real day."""
+    """The month of a column of dates, times or date text as yyyyMM within ``MONTH_RANGE``; 0 without a real day."""
     days = strict_date(F.col(day)) if dict(rows.dtypes)[day] == "string" else F.col(day)
-    return F.coalesce(100 * F.year(days) + F.month(days), F.lit(0))
+    first, last = map(F.lit, MONTH_RANGE)
+    return F.when(days.isNull(), 0).otherwise(F.greatest(first, F.least(100 * F.year(days) + F.month(days), last)))
+
+
+def month_of(day: date) -> int:
+    """The ``month_number`` of one day."""
+    first, last = MONTH_RANGE
+    return max(first, min(100 * day.year + day.month, last))
 
 
 def dates_in_text(text: Column, forms: Sequence[DateForm] = (MONTH_FIRST,)) -> Column:

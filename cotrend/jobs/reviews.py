@@ -47,7 +47,7 @@ def merge_reviews(
 ) -> DataFrame:
     """Append every crawled review that the table lacks, whatever its date, and return what was added."""
     table = warehouse.table("reviews").create()
-    missing = materialize(missing_reviews(parse_pages(pages, layout), table.read(), start))
+    missing = materialize(missing_reviews(parse_pages(pages, layout), table.read, start))
     table.append(missing.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies_added"))))
     return missing.drop("loaded_at")
 

@@ -1,5 +1,6 @@
 """Giving the reviews on parsed pages their dates, by position or by page structure."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -212,11 +213,12 @@ def pairing_drift(parsed: DataFrame, pattern: str = SCENT_PATTERN) -> DataFrame:
     )
 
 
-def missing_reviews(parsed: DataFrame, stored: DataFrame, start: date = START_DATE) -> DataFrame:
+def missing_reviews(parsed: DataFrame, stored: Callable[[date], DataFrame], start: date = START_DATE) -> DataFrame:
     """The crawled reviews that the stored table holds fewer times than some single crawl shows them.
 
     Reviews have no id, so product, day and text identify one. ``copies_added`` is the shortfall, and
-    ``late`` marks reviews that a load by marks would miss. Stored text is shuffled as a fingerprint.
+    ``late`` marks reviews that a load by marks would miss. ``stored`` reads the table from a given day on,
+    and its text is shuffled as a fingerprint.
     """
     review = ["product_id", "review_date", "review"]
     per_crawl = pair_by_block(parsed).where(F.col("review_date") > start).groupBy(*review, "crawled_at").count()
@@ -225,7 +227,7 @@ def missing_reviews(parsed: DataFrame, stored: DataFrame, start: date = START_DA
     )
     oldest = seen.agg(F.min("review_date")).first()[0] or date.max
     # Older stored rows can neither equal a crawled review nor make one late, so the scan skips them.
-    recent = dated_after(stored, "review_date", oldest - timedelta(1))
+    recent = dated_after(stored(oldest), "review_date", oldest - timedelta(1))
     digest = fingerprint(F.col("review")).alias("digest")
     held = recent.groupBy("product_id", "review_date", digest).count()
     return (

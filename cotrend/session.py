@@ -1,5 +1,7 @@
 """Spark sessions for the command line, tests and local work."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,10 +16,13 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# Without its native library, Hadoop starts a process for each local file that it creates. This makes that cheap.
+FAST_LAUNCH = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 # One machine sees small files and small shuffles; these keep its cores busy all the same.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:NewSize=1g",
+    "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:NewSize=1g {FAST_LAUNCH}",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }

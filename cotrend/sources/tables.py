@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotrend.functions.dates import month_number
+from cotrend.functions.dates import month_number, month_of
 from cotrend.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -114,7 +114,7 @@ class Table:
         notes = self.batches()
         if not notes:
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        wanted = f"month >= {100 * since.year + since.month} AND {self.day} >= '{since}'" if since else "true"
+        wanted = f"month >= {month_of(since)} AND {self.day} >= '{since}'" if since else "true"
         rows = self._current(notes, F.expr(wanted))
         return rows.drop("removed", "batch", "month") if with_state else rows.select(*self.schema.names)
 

@@ -83,7 +83,7 @@ TABLES = {
     "case_weeks_marks": ("area_id bigint, mark date", ("area_id",)),
     "counts_by_load_marks": ("product_id bigint, mark date", ("product_id",)),
     "live_new_cases_marks": ("area_id bigint, mark date, number_of_cases bigint", ("area_id",)),
-    "counts_by_load": (f"{_COUNTS}, loaded_at timestamp_ntz", _PRODUCT_DAY),
+    "counts_by_load": (f"{_COUNTS}, loaded_at timestamp_ntz", _PRODUCT_DAY, "review_date"),
     "case_revisions": (
         "area_id bigint, obs_date date, version int, number_of_cases bigint,"
         " valid_from timestamp_ntz, valid_to timestamp_ntz, revision bigint",

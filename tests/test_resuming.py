@@ -144,11 +144,13 @@ def test_a_summary_that_was_behind_a_compaction_starts_over(spark, warehouse):
 
 def test_a_read_from_a_day_on_prunes_partitions(spark, warehouse, awkward_dir):
     texts = ["2021-02-28", "2021-03-01", "2021-03-02", "2021-04-31", "2022-1-1", "2022-01-01", None]
+    texts += ["0221-03-02", "2220-03-02", "9021-03-02"]
     table = warehouse.table("reviews").create()
     table.append(frame(spark, "reviews", [(1, text, "a", LOADED) for text in texts]))
-    months = sorted(path.name for path in Path(table.folder.path).glob("batch=2/month=*"))
-    assert months == ["month=0", "month=202102", "month=202103", "month=202201"] and table.read().count() == 7
-    assert_rows(table.read(day("2021-03-02")).select("review_date"), [("2021-03-02",), ("2022-01-01",)])
+    months = sorted(int(path.name.removeprefix("month=")) for path in Path(table.folder.path).glob("batch=2/month=*"))
+    assert months == [0, 1999_12, 2021_02, 2021_03, 2022_01, 2050_01] and table.read().count() == 10
+    assert_rows(table.read(day("2021-03-02")).select("review_date"), zip(["2021-03-02", "2022-01-01", *texts[-2:]]))
+    assert_rows(table.read(day("3000-01-01")).select("review_date"), zip(texts[-1:]))
     assert re.search(r"PartitionFilters: .*month#\d+ >= 202112", plan_of(tables.counts_after_mark(spark, awkward_dir)))
 
 
