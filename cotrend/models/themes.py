@@ -42,13 +42,16 @@ def _close_pairs(reviews: DataFrame) -> DataFrame:
     return pairs.where(~F.col("other").isin(*CLAUSE_ENDS) & F.expr("word != other")).groupBy("word", "other").count()
 
 
-def discover_themes(reviews: DataFrame, resolution: float = 2.0) -> DataFrame:
+def discover_themes(reviews: DataFrame, resolution: float = 2.0, narrow: bool = False) -> DataFrame:
     """Each ``word`` of a theme, with the theme's commonest word as ``theme_id`` and its ``top_words``.
 
-    No word is in two themes. A higher ``resolution`` gives smaller themes.
+    No word is in two themes. A higher ``resolution`` gives smaller themes. Words that suit any
+    complaint can chain unrelated ones into a theme. ``narrow`` themes avoid that, but the ways of
+    wording one complaint may then be several themes.
     """
     with scratch_scope() as scope:
-        members = communities(_close_pairs(reviews), resolution).where(F.col("degree") >= MIN_PAIRS_PER_WORD)
+        members = communities(_close_pairs(reviews), resolution, cohesive=narrow)
+        members = members.where(F.col("degree") >= MIN_PAIRS_PER_WORD)
         themes = members.groupBy("community").count().where(F.col("count") >= MIN_THEME_WORDS)
         leading = top_per_group(members, ["community"], [F.desc("degree"), "node"], LABEL_WORDS).groupBy("community")
         labels = leading.agg(F.sort_array(F.collect_list(F.struct("position", "node")))["node"].alias("label"))

@@ -2,8 +2,7 @@
 
 In each pass, every community picks the neighbour with which it gains most for that neighbour's
 size, and joins it if that one is the heavier. Moves thus only lead uphill, and can all be made at
-once without a cycle. Then the graph is contracted. A community that holds together more strongly
-than it is tied to a neighbour stays on its own, so a few shared nodes do not chain unrelated ones.
+once without a cycle. Then the graph is contracted.
 
 At the end, single nodes move to the community that they fit best, which undoes early mistakes.
 """
@@ -27,12 +26,13 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.sum("weight").alias("degree"))
 
 
-def _best_moves(edges: DataFrame, resolution: float) -> DataFrame:
+def _best_moves(edges: DataFrame, resolution: float, cohesive: bool) -> DataFrame:
     """For each ``node`` that gains by moving, the ``target`` at which its chain of moves ends."""
     degrees = _degrees(edges)
-    inner = edges.where("node = other").selectExpr("node", "weight AS inner_weight")
-    weighed = salted_join(edges, degrees.join(inner, "node", "left"), ["node"], ["other"])
-    weighed = weighed.where("inner_weight IS NULL OR weight >= inner_weight")
+    weighed = salted_join(edges, degrees, ["node"], ["other"])
+    if cohesive:
+        inner = edges.where("node = other").selectExpr("node", "weight AS inner_weight")
+        weighed = salted_join(weighed, inner, ["node"], ["other"], "left").where("weight >= coalesce(inner_weight, 0)")
     weighed = salted_join(weighed, degrees.toDF("other", "other_degree"), ["other"], ["node"])
     by_chance = F.col("degree") / edges.select(F.sum("weight")).scalar() * F.col("other_degree")
     offers = weighed.withColumn("gain", F.col("weight") - resolution * by_chance)
@@ -78,15 +78,16 @@ def _refined(edges: DataFrame, members: DataFrame, resolution: float) -> DataFra
     return fits.select(*members.columns)
 
 
-def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
+def communities(links: DataFrame, resolution: float = 1.0, cohesive: bool = False) -> DataFrame:
     """Each ``node`` of the links ``(node, other, weight)`` with its ``degree`` and its ``community``.
 
-    A community is named after one of its nodes. A higher ``resolution`` gives smaller ones.
+    A community is named after one of its nodes. A higher ``resolution`` gives smaller ones. If
+    ``cohesive``, one that holds together more strongly than it is tied to a neighbour stays on its own.
     """
     links = links.toDF("a", "b", "weight")
     edges = whole_graph = _summed(links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight"))
     members = materialize(_degrees(edges).withColumn("community", F.col("node")))
-    while not (moves := _best_moves(edges, resolution)).isEmpty():
+    while not (moves := _best_moves(edges, resolution, cohesive)).isEmpty():
         spent = edges, members, moves
         members = materialize(_followed(members, "community", moves))
         edges = _summed(_followed(_followed(edges, "node", moves), "other", moves))

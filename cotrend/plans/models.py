@@ -46,6 +46,11 @@ def review_theme_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.track_themes(themes.discover_themes(reviews), reviews, case_weeks(inputs), inputs.read("products"))
 
 
+def narrow_review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of narrow complaint themes, each about one matter, from which to draw up keyword topics."""
+    return themes.discover_themes(Inputs(spark, data_dir).read_for_parsing("reviews"), narrow=True)
+
+
 def learned_keyword_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synonyms and misspellings that should join each topic's keywords, judged by how they are used."""
     inputs = Inputs(spark, data_dir)

@@ -117,9 +117,10 @@ def test_hundreds_of_themes_are_recovered_however_rare(spark):
     assert theme_words(frame(spark, "review string", zip(texts))) == planted
 
 
-def test_the_keywords_of_unrelated_topics_fall_into_different_themes(spark, sample_dir):
+def test_the_keywords_of_unrelated_topics_fall_into_different_narrow_themes(spark, sample_dir):
     keywords = {(topic, keyword.lower()) for topic, keyword in input_rows(sample_dir, "topic_keywords")}
-    themes = theme_words(Inputs(spark, sample_dir).read("reviews"))
+    by_theme = models.narrow_review_themes(spark, sample_dir).groupBy("theme_id").agg({"word": "collect_list"})
+    themes = [words for _, words in by_theme.collect()]
     topics = [found for words in themes if (found := Counter(topic for topic, word in keywords if word in words))]
     placed = sum(found.total() for found in topics)
     assert placed >= 30 and sum(max(found.values()) for found in topics) >= 0.85 * placed
