@@ -14,7 +14,7 @@ By default every byte counts as a token. No vocabulary that works on bytes or fa
 more, so no unmarked window overflows. True counts, from a column, fill the windows better.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ TEMPLATE_TOKENS = len(f" {TURN_START}\n{TURN_END}")
 BUDGET = 1_024
 HISTORY = 256
 TURNS_PER_BLOCK = 256
-BLOCK = ("conversation", "block", "only_block")
+SHUFFLE_KEY = ("conversation", "block")
+BLOCK = (*SHUFFLE_KEY, "only_block")
 
 
 def escaped(text: Column) -> Column:
@@ -93,11 +94,14 @@ def _placed_turns(
     )
 
 
-def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
+def _cells(turns: DataFrame, budget: int, history: int) -> tuple[DataFrame, DataFrame]:
     """Gather the turns that start in the same cell of a grid over the prefix sums, and the history before them.
 
     A cell is as wide as the ``room`` beside the system turn, less the history. The first needs no history.
+    The cells of the conversations of one block come first, still partitioned by ``SHUFFLE_KEY``, then all others.
     """
+    if budget < 1 or history < 0:
+        raise ValueError("The budget must be positive, and the history not negative")
     has_system = F.col("opening.role") == "system"
     turns = turns.withColumn("reserved", F.when(has_system, F.col("opening.tokens")).otherwise(0))
     turns = turns.withColumn("room", F.greatest(budget - F.col("reserved"), F.lit(1)))
@@ -126,7 +130,7 @@ def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
     parts = dealt.groupBy(*BLOCK, *cell).agg(system, F.collect_list("turn").alias("turns"))
     scattered = parts.where("NOT only_block").groupBy("conversation", *cell)
     joined = scattered.agg(system, F.flatten(F.collect_list("turns")).alias("turns"))
-    return joined.union(parts.where("only_block").select(*joined.columns)).withColumn("turns", F.sort_array("turns"))
+    return parts.where("only_block"), joined
 
 
 def _total(values: Column) -> Column:
@@ -135,6 +139,7 @@ def _total(values: Column) -> Column:
 
 def _spans(cells: DataFrame) -> DataFrame:
     """The ``fresh`` and the ``repeated`` turns of each window. A cell's last turn goes apart if it overhangs."""
+    cells = cells.withColumn("turns", F.sort_array("turns"))
     cells = cells.withColumn("own", F.filter("turns", lambda turn: turn["cell"] == F.col("cell")))
     fitting = F.size("own") - ((_total(F.col("own.tokens")) > F.col("room")) & (F.size("own") > 1)).cast("int")
     parts = F.array(F.slice("own", 1, fitting), F.slice("own", fitting + 1, 1))
@@ -149,26 +154,8 @@ def _spans(cells: DataFrame) -> DataFrame:
     )
 
 
-def chat_windows(
-    conversations: DataFrame,
-    budget: int = BUDGET,
-    history: int = HISTORY,
-    count_tokens: Callable[[Column], Column] = F.octet_length,
-    counts_col: str | None = None,
-    template_tokens: int = TEMPLATE_TOKENS,
-) -> DataFrame:
-    """Format the rows ``(conv_id, turn, role, text)`` as windows of at most ``budget`` tokens.
-
-    A conversation's first turn opens every window if its role is ``system``. Up to ``history``
-    tokens of earlier turns follow, as far as they fit whole. A window has its ``conv_id``, the
-    position of its ``first_turn`` that is new, its ``text``, its ``tokens``, the number of leading
-    ``repeated_turns``, ``over_budget``, and its loss mask as ``loss_spans`` in code points from 0.
-
-    A turn costs ``template_tokens``, plus ``count_tokens`` of its role and of its text. The column
-    ``counts_col`` may hold the true number of tokens of each text instead.
-    """
-    if budget < 1 or history < 0:
-        raise ValueError("The budget must be positive, and the history not negative")
+def _windows(cells: DataFrame, budget: int, carried: Sequence[str] = ()) -> DataFrame:
+    """Write out the windows of some cells, with the ``carried`` columns after their own."""
 
     def head(role: Column) -> Column:
         return F.concat(F.lit(TURN_START), role, F.lit("\n"))
@@ -184,10 +171,9 @@ def chat_windows(
         masked = F.when(turn["role"] == "assistant", F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct((start + span["length"] + len(TURN_END)).alias("end"), masked.alias("spans"))
 
-    spans = _spans(_cells(_placed_turns(conversations, count_tokens, counts_col, template_tokens), budget, history))
     system = F.concat(head(F.lit("system")), "system", F.lit(TURN_END))
     spans = computed_once(
-        spans,
+        _spans(cells),
         lead=F.concat_ws("", system, written("repeated")),
         tokens=F.col("reserved") + _total(F.concat("repeated.tokens", "fresh.tokens")),
     )
@@ -202,9 +188,32 @@ def chat_windows(
         (F.size("repeated") + (continues & F.isnotnull("system")).cast("int")).alias("repeated_turns"),
         (F.col("tokens") > budget).alias("over_budget"),
         mask["spans"].alias("loss_spans"),
+        *carried,
     )
 
 
+def chat_windows(
+    conversations: DataFrame,
+    budget: int = BUDGET,
+    history: int = HISTORY,
+    count_tokens: Callable[[Column], Column] = F.octet_length,
+    counts_col: str | None = None,
+    template_tokens: int = TEMPLATE_TOKENS,
+) -> DataFrame:
+    """Format the rows ``(conv_id, turn, role, text)`` as windows of at most ``budget`` tokens.
+
+    A conversation's first turn opens every window if its role is ``system``. Up to ``history``
+    tokens of earlier turns follow, as far as they fit whole. A window has its ``conv_id``, the
+    position of its ``first_turn`` that is new, its ``text``, its ``tokens``, the number of leading
+    ``repeated_turns``, ``over_budget``, and its loss mask as ``loss_spans`` in code points from 0.
+
+    A turn costs ``template_tokens``, plus ``count_tokens`` of its role and of its text. The column
+    ``counts_col`` may hold the true number of tokens of each text instead.
+    """
+    short, long = _cells(_placed_turns(conversations, count_tokens, counts_col, template_tokens), budget, history)
+    return _windows(long.union(short.select(*long.columns)), budget)
+
+
 def parsed_turns(text: Column) -> Column:
     """The original ``role`` and ``text`` of each turn of a window's text."""
 
@@ -220,10 +229,11 @@ def loss_texts(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescaped(F.substr(text, span["start"] + 1, span["length"])))
 
 
-def read_back_digests(windows: DataFrame) -> DataFrame:
+def read_back_digests(windows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """For each conversation, the count and SHA-256 of the turns and of the loss text that its windows hold.
 
     All is parsed from the windows' texts and masks. A turn is digested as its role and its text, each on a line.
+    Windows that are ``partitioned_by`` columns on which all of a conversation agrees are not shuffled.
     """
 
     def plain(turn: Column) -> Column:
@@ -234,7 +244,7 @@ def read_back_digests(windows: DataFrame) -> DataFrame:
     under_mask = loss_texts(text, F.col("loss_spans"))
     read_back = F.struct("first_turn", F.transform(new_turns, plain).alias("turns"), under_mask.alias("loss"))
     # One SHA-256 over a whole conversation needs that conversation in one row; formatting it does not.
-    gathered = windows.groupBy("conv_id").agg(
+    gathered = windows.groupBy("conv_id", *partitioned_by).agg(
         F.sort_array(F.collect_list(read_back)).alias("windows"), F.sum(F.length(text)).alias("formatted_chars")
     )
     turns, loss = F.flatten("windows.turns"), F.array_join(F.flatten("windows.loss"), "")
@@ -247,3 +257,14 @@ def read_back_digests(windows: DataFrame) -> DataFrame:
         "formatted_chars",
         F.size("windows").alias("n_windows"),
     )
+
+
+def formatted_digests(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+    """The ``read_back_digests`` of the conversations' ``chat_windows``.
+
+    Windows are read back in the task that wrote them. Only those of a conversation with several
+    blocks of turn numbers lie in several tasks, and are shuffled once more.
+    """
+    short, long = _cells(_placed_turns(conversations, F.octet_length, None, TEMPLATE_TOKENS), budget, history)
+    in_place = read_back_digests(_windows(short, budget, SHUFFLE_KEY), SHUFFLE_KEY)
+    return in_place.union(read_back_digests(_windows(long, budget)))

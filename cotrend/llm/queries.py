@@ -100,7 +100,7 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format all conversations, and digest what reads back, to check that no turn or target was lost or doubled."""
-    return chat.read_back_digests(formatted_conversations(spark, data_dir))
+    return chat.formatted_digests(Corpus(spark, data_dir).read("conversations"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
