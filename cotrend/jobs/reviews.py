@@ -12,7 +12,7 @@ from cotrend.jobs.progress import Backlog, current_marks, tails
 from cotrend.operators.cutoff import pages_worth_parsing, parse_to_marks
 from cotrend.operators.date_orders import date_votes, undecided
 from cotrend.operators.pages import CRAWL, PageLayout, label_readings, parse_pages
-from cotrend.operators.pairing import missing_reviews, new_review_rows, stored_pages
+from cotrend.operators.pairing import lacking_review_rows, missing_reviews, new_review_rows, stored_pages
 from cotrend.operators.reviews import COUNTS, PRODUCT, daily_counts, new_daily_counts
 from cotrend.sources.folders import materialize, scratch_scope
 from cotrend.sources.warehouse import Warehouse
@@ -42,6 +42,24 @@ def load_reviews(
     return Outcome(table.append(new_review_rows(stored_pages(parsed), marks, start))) + guesses
 
 
+@scratch_scope()
+def complete_crawls(
+    warehouse: Warehouse, pages: DataFrame, start: date = START_DATE, layout: PageLayout = PageLayout()
+) -> Outcome:
+    """Append the reviews that ``load_reviews`` missed because it had only some of these ``pages``.
+
+    Pages run newest first, so loading the first ones moved the mark past the rest. ``pages`` must hold
+    all that has landed of such a crawl and of its product's later ones. Of the review table only the
+    months that they reach back to are read. Completing them again adds nothing.
+    """
+    table, parsed = warehouse.table("reviews").create(), parse_pages(pages, layout)
+    guesses = report_guessed_dates(warehouse, parsed) if layout.infer_dates else Outcome(0)
+    parsed = stored_pages(parsed)
+    oldest = F.min(F.least(F.array_min("dates"), F.to_date("crawled_at")))
+    stored = tails(table, materialize(parsed.groupBy(*PRODUCT).agg(oldest.alias("since"))))
+    return Outcome(table.append(lacking_review_rows(parsed, stored, start))) + guesses
+
+
 def merge_reviews(
     warehouse: Warehouse, pages: DataFrame, start: date = START_DATE, layout: PageLayout = PageLayout()
 ) -> DataFrame:

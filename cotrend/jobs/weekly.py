@@ -16,7 +16,7 @@ from cotrend.jobs.crawls import end_crawls, load_whole_crawls
 from cotrend.jobs.ledger import LANDED_FOR, load_new_files
 from cotrend.jobs.outcome import Outcome, Tally
 from cotrend.jobs.resuming import resume_weekly, summarize_cases
-from cotrend.jobs.reviews import count_reviews, load_reviews
+from cotrend.jobs.reviews import complete_crawls, count_reviews, load_reviews
 from cotrend.operators.cases import AREA, flaws_of_totals
 from cotrend.operators.correlation import weekly_correlation
 from cotrend.operators.inventory import series_gains
@@ -106,7 +106,7 @@ def run_weekly(
     Responses and pages come from ``raw_files``, or else from the input tables, and only files that no
     earlier run has loaded are opened. Each step is one all-or-nothing write and starts from what is
     stored, so a run that was stopped is simply started again. Cases and reviews do not depend on each
-    other and load side by side.
+    other and load side by side. A crawl whose raw pages land over several runs is completed as they come.
 
     With ``crawls_ended_before``, only whole crawls are loaded, and those that began since then may
     still be landing; see ``load_whole_crawls``. With a ``namespace``, plain SQL can name the tables there.
@@ -125,7 +125,8 @@ def run_weekly(
     def take_reviews() -> Outcome:
         options = {"start": start, "layout": layout}
         if not crawls_ended_before:
-            return load("reviews", load=partial(load_reviews, warehouse, **options), pages=repr(layout))
+            by_marks, complete = (partial(job, warehouse, **options) for job in (load_reviews, complete_crawls))
+            return load("reviews", load=by_marks, complete=complete, pages=repr(layout))
         options["ended_before"] = crawls_ended_before
         loaded = load("reviews", load=partial(load_whole_crawls, warehouse, **options), whole_crawls=repr(layout))
         return loaded + end_crawls(warehouse, **options)

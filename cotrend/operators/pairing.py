@@ -193,6 +193,26 @@ def new_review_rows(pages: DataFrame, marks: DataFrame, start: date = START_DATE
     return reviews_after_marks(pages, numbered, marked)
 
 
+def lacking_review_rows(pages: DataFrame, stored: DataFrame, start: date = START_DATE) -> DataFrame:
+    """The ``new_review_rows`` of crawls that were loaded in part, less those that the part left in ``stored``.
+
+    The crawls start again from the marks that all other stored rows set, so ``stored`` must reach back as
+    far as they do. A page that fills a hole can shift the dates of the lines after it. A line that is
+    stored under its former date still counts as stored, so none is doubled.
+    """
+    review, load = ["product_id", "review_date", "review"], ["product_id", "loaded_at"]
+    crawls = pages.select(*CRAWL).toDF(*load).distinct().withColumn("copies", F.lit(-1))
+    stored = salted_join(dated_after(stored, "review_date", start), crawls, load, ["review_date"], "left")
+    marks = materialize(stored_marks(stored.where("copies IS NULL"), ["product_id"], "review_date"))
+    whole = new_review_rows(pages, marks, start).withColumn("copies", F.lit(1))
+    both = whole.unionByName(stored.where("copies < 0").select(*review, "copies"), allowMissingColumns=True)
+    days = both.groupBy(*review).agg(F.sum("copies").alias("copies"), F.max("loaded_at").alias("loaded_at"))
+    # The days that hold a text too often come first, and make up for as many copies that other days lack.
+    by_text = Window.partitionBy("product_id", "review").orderBy(F.col("copies") > 0, "review_date")
+    lacking = days.withColumn("lacking", F.least("copies", F.sum("copies").over(by_text))).where("lacking > 0")
+    return lacking.withColumn("copy", F.explode(F.sequence(F.lit(1), "lacking"))).select(*review, "loaded_at")
+
+
 def pairing_drift(parsed: DataFrame, pattern: str = SCENT_PATTERN) -> DataFrame:
     """Each crawl's daily counts under both ways of pairing, and whether they differ."""
     parsed = materialize(parsed.select(*PAGE, "lines", "dates", "blocks"))
