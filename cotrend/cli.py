@@ -82,7 +82,7 @@ class Commands:
             return loads.run_weekly_on_new_files(*settings)
         return weekly.run_weekly(
             *settings,
-            raw_files=self.args.raw and RawFiles(self.spark, *self.args.raw),
+            raw_files=self.args.raw and RawFiles(self.spark, *self.args.raw, self.args.list_from),
             layout=PageLayout(infer_dates=self.args.infer_dates),
             crawls_ended_before=self._ended_before if self.args.whole_crawls else None,
             namespace=self.args.namespace,
@@ -232,6 +232,9 @@ def build_parser() -> argparse.ArgumentParser:
     landing.add_argument(
         "--raw", nargs=2, metavar=("RESPONSES", "PAGES"), help="load these folders of .json and .html files"
     )
+    run.add_argument(
+        "--list-from", type=date.fromisoformat, default=date.max, metavar="DAY", help="list closed landing days again"
+    )
     stream = command("stream", "inputs", "warehouse", "start", "pattern", "patience")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
