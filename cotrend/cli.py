@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotrend import plans
 from cotrend.defaults import SCENT_PATTERN, START_DATE
-from cotrend.jobs import cases, complaints, crawls, delivery, nowcast, reviews, upkeep, weekly
+from cotrend.jobs import cases, complaints, crawls, delivery, headlines, nowcast, reviews, upkeep, weekly
+from cotrend.jobs.outcome import Outcome
 from cotrend.jobs.reconciliation import drifted_products
 from cotrend.operators import reports
 from cotrend.operators.pages import PageLayout
@@ -75,6 +76,11 @@ class Commands:
 
     def run(self):
         """Load new cases and reviews, count the reviews and update the weekly table."""
+        outcomes = self._update_tables()
+        headlines.save_latest_weeks(self.warehouse)
+        return outcomes
+
+    def _update_tables(self) -> dict[str, Outcome]:
         settings = self.spark, self.args.inputs, self.args.warehouse, self.args.start, self.args.pattern
         if self.args.new_files:
             if self.args.whole_crawls or self.args.infer_dates or self.args.namespace:
@@ -190,8 +196,14 @@ class Commands:
 
     def report(self):
         """Read one of the dashboard's views of the weekly table."""
+        if self.args.name == "current":
+            return reports.current_correlation(headlines.latest_weeks(self.warehouse))
         return REPORTS[self.args.name](self.warehouse.table("weekly_correlation").read())
 
+    def periods(self):
+        """Read each product's correlation before, between and after some days, from the stored moments."""
+        return headlines.period_correlations(self.warehouse, self.args.borders)
+
     def sql(self):
         """Run SQL over the stored tables."""
         return self.warehouse.sql(self.args.text, dict(self.args.parameter))
@@ -261,6 +273,8 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("table", nargs="?", choices=CORE_TABLES)
     export.add_argument("--target", required=True, help="folder that gets one subfolder for each table")
     command("report", "warehouse", "output").add_argument("name", choices=REPORTS)
+    periods = command("periods", "warehouse", "output")
+    periods.add_argument("borders", nargs="*", type=date.fromisoformat, metavar="DAY", help="a period begins then")
     sql = command("sql", "warehouse", "output")
     sql.add_argument("text", help="the statement, with markers such as :mark")
     sql.add_argument("--parameter", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])

@@ -11,6 +11,16 @@ from cotrend.functions.stats import coefficient_of
 
 MOMENTS = "struct<pairs: bigint, mean_x: double, mean_y: double, sxx: double, syy: double, sxy: double>"
 
+# As shares of a series' raw sum of squares: a generous bound on the rounding error of its spread,
+# and the least spread that must be left after a subtraction for a coefficient to keep nine places.
+ROUNDING, LEAST_REMAINDER = 1e-12, 1e-5
+
+
+def moments_of(x: str, y: str) -> Column:
+    """The moments of a group's two columns without nulls."""
+    spreads = [spread(y, x) for spread in (F.regr_sxx, F.regr_syy, F.regr_sxy)]
+    return F.struct(F.count("*"), F.avg(x), F.avg(y), *spreads).cast(MOMENTS)
+
 
 def moments_over(x: str, y: str, frame: WindowSpec) -> Column:
     """The moments of two columns without nulls, over a window frame that includes the current row."""
@@ -33,6 +43,33 @@ def merged(earlier: Column, later: Column) -> Column:
     return F.when(earlier.isNull(), later).otherwise(F.struct(pairs, *means, *spreads).cast(MOMENTS))
 
 
+def remainder(whole: Column, earlier: Column) -> Column:
+    """The moments that ``merged`` must add to ``earlier`` to give ``whole``, for series of whole numbers.
+
+    The result is null if rounding could spoil it. Whole numbers that are not all equal have a spread
+    of at least a half, so a constant stretch is recognised, and gets a spread of exactly 0.
+    """
+    pairs = whole["pairs"] - earlier["pairs"]
+    means, steps = {}, {}
+    for axis in "xy":
+        total = whole[f"mean_{axis}"] * whole["pairs"] - earlier[f"mean_{axis}"] * earlier["pairs"]
+        means[axis] = F.round(total) / pairs
+        steps[axis] = means[axis] - earlier[f"mean_{axis}"]
+    weight = earlier["pairs"] * pairs / whole["pairs"]
+    *spreads, sxy = (
+        whole[f"s{one}{other}"] - earlier[f"s{one}{other}"] - steps[one] * steps[other] * weight
+        for one, other in ("xx", "yy", "xy")
+    )
+
+    def trusted(axis: str, spread: Column) -> Column:
+        squares = whole[f"s{axis}{axis}"] + whole["pairs"] * whole[f"mean_{axis}"] ** 2
+        is_constant = F.abs(spread) + ROUNDING * squares < 0.5
+        return F.when(is_constant, 0.0).when(spread >= LEAST_REMAINDER * squares, spread)
+
+    sxx, syy = map(trusted, "xy", spreads)
+    return F.when(sxx.isNotNull() & syy.isNotNull(), F.struct(pairs, *means.values(), sxx, syy, sxy).cast(MOMENTS))
+
+
 def correlation_of(moments: Column) -> Column:
     """Pearson's coefficient; null without moments, or if either series is constant."""
     return coefficient_of(moments["sxy"], moments["sxx"], moments["syy"])

@@ -1,12 +1,14 @@
 """Queries that build, publish and report on the weekly correlation table."""
 
 import uuid
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cotrend.defaults import START_DATE
 from cotrend.jobs.delivery import export_manifest, export_tables, send_weekly_changes
+from cotrend.jobs.headlines import latest_weeks, period_correlations, save_latest_weeks
 from cotrend.jobs.reconciliation import drifted_products
 from cotrend.jobs.upkeep import undo_reloads
 from cotrend.jobs.weekly import correlate_reviews, derive_tables, refresh_weekly, run_weekly, store_weekly
@@ -21,6 +23,7 @@ from cotrend.sources.warehouse import CORE_TABLES, LOADED_TABLES, Warehouse
 
 LAST_REFRESH = date(2022, 2, 1)
 QUARTER_STARTS = tuple(date(2020 + quarter // 4, 1 + 3 * (quarter % 4), 1) for quarter in range(1, 9))
+HALF_YEAR_STARTS = QUARTER_STARTS[1::2]
 
 # What an analyst might ask of the named tables to check a run.
 RUN_CHECK = """
@@ -66,16 +69,28 @@ def refresh_weekly_correlation(spark: SparkSession, data_dir: str, last_refresh:
     return refresh_weekly(table, flag_reviews(reviews), cases, products)
 
 
-def _resumed(inputs: Inputs, last_run: date) -> Table:
-    """The weekly table of the rows loaded before ``last_run``, once it has been resumed with all later ones."""
+def _after_each_run(inputs: Inputs, last_run: date) -> Iterator[Warehouse]:
+    """One warehouse, after a run on the rows loaded before ``last_run`` and again after a run on all later ones."""
     warehouse, known = Warehouse.scratch(inputs), restatement.loaded_before(last_run)
     for part in (known, ~known):
         for name in LOADED_TABLES:
             warehouse.table(name).create().append(inputs.read(name).where(part))
         derive_tables(warehouse, inputs.read("products"))
+        yield warehouse
+
+
+def _resumed(inputs: Inputs, last_run: date) -> Table:
+    """The weekly table of the rows loaded before ``last_run``, once it has been resumed with all later ones."""
+    *_, warehouse = _after_each_run(inputs, last_run)
     return warehouse.table("weekly_correlation")
 
 
+def _with_latest_weeks(inputs: Inputs, last_run: date) -> Warehouse:
+    for warehouse in _after_each_run(inputs, last_run):
+        save_latest_weeks(warehouse)
+    return warehouse
+
+
 def resumed_weekly_rows(spark: SparkSession, data_dir: str, last_run: date = LAST_REFRESH) -> DataFrame:
     """The only weekly rows that a run writes for the loads since ``last_run``, continued from stored moments."""
     return _resumed(Inputs(spark, data_dir), last_run).read_added()
@@ -95,6 +110,16 @@ def weekly_running_moments(spark: SparkSession, data_dir: str, last_run: date =
     )
 
 
+def latest_weekly_rows(spark: SparkSession, data_dir: str, last_run: date = LAST_REFRESH) -> DataFrame:
+    """Each product's last weekly row, kept current from run to run so that the dashboard scans no history."""
+    return latest_weeks(_with_latest_weeks(Inputs(spark, data_dir), last_run)).drop("moments")
+
+
+def correlation_by_period(spark: SparkSession, data_dir: str, borders: Sequence[date] = HALF_YEAR_STARTS) -> DataFrame:
+    """Each product's correlation within every half year, from the stored moments at the half years' ends."""
+    return period_correlations(_with_latest_weeks(Inputs(spark, data_dir), LAST_REFRESH), borders)
+
+
 def correlation_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline coefficient as it stood at the start of each quarter, beside its value today."""
     inputs = Inputs(spark, data_dir)

@@ -3,7 +3,7 @@
 from datetime import date
 
 from cotrend.plans.shared_sql import EARLIER_WEEKS, WEEKLY_CORRELATION
-from cotrend.plans.weekly import LAST_REFRESH, QUARTER_STARTS
+from cotrend.plans.weekly import HALF_YEAR_STARTS, LAST_REFRESH, QUARTER_STARTS
 
 
 def weekly_correlation_before(cutoff: date) -> str:
@@ -67,3 +67,14 @@ SELECT product_id, week, count(*) OVER so_far AS weeks,
        stddev_pop(number_of_cases_weekly) OVER so_far AS deviation_of_cases
 FROM ({WEEKLY_CORRELATION}) WINDOW so_far AS (PARTITION BY product_id ORDER BY week)
 """
+
+LATEST_WEEKLY_ROWS = f"SELECT * FROM ({WEEKLY_CORRELATION}) QUALIFY week = max(week) OVER (PARTITION BY product_id)"
+
+CORRELATION_BY_PERIOD = f"""
+SELECT product_id, {" + ".join(f"(week >= DATE '{border}')::INT" for border in HALF_YEAR_STARTS)} AS period,
+       min(week) AS first_week, max(week) AS last_week, count(*) AS weeks,
+       avg(num_no_scent_reviews) AS mean_reviews, avg(number_of_cases_weekly) AS mean_cases,
+       CASE WHEN count(DISTINCT num_no_scent_reviews) > 1 AND count(DISTINCT number_of_cases_weekly) > 1
+            THEN corr(num_no_scent_reviews, number_of_cases_weekly) END AS correlation_coeff
+FROM ({WEEKLY_CORRELATION}) GROUP BY product_id, period
+"""

@@ -118,6 +118,12 @@ class Table:
         rows = self._current(notes, F.expr(wanted))
         return rows.drop("removed", "batch", "month") if with_state else rows.select(*self.schema.names)
 
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The rows and state of just these days. No other month is read."""
+        typed = [F.lit(day).cast(self.schema[self.day].dataType) for day in days]
+        wanted = F.col("month").isin([month_of(day) for day in days]) & F.col(self.day).isin(typed)
+        return self._current(self.batches(), wanted).drop("removed", "batch", "month")
+
     def read_added(self) -> DataFrame:
         """The rows written since the table was created or last replaced."""
         return self.read_batches(self.batches()[1:]).drop("batch")

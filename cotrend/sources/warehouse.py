@@ -13,6 +13,9 @@ from cotrend.sources.inputs import SCHEMAS, Inputs
 from cotrend.sources.tables import Table
 
 _COUNTS = "product_id bigint, review_date date, num_negative_reviews bigint, num_no_scent_reviews bigint"
+_WEEKLY = (
+    "product_id bigint, week date, num_no_scent_reviews bigint, number_of_cases_weekly bigint, correlation_coeff double"
+)
 _PRODUCT_DAY = ("product_id", "review_date")
 _CRAWL = "product_id bigint, crawled_at timestamp_ntz"
 _FILES = (
@@ -48,13 +51,8 @@ TABLES = {
     "daily_cases": (SCHEMAS["daily_cases"], (), "obs_date"),
     "reviews": (SCHEMAS["reviews"], (), "review_date"),
     "daily_counts": (_COUNTS, _PRODUCT_DAY, "review_date"),
-    "weekly_correlation": (
-        "product_id bigint, week date, num_no_scent_reviews bigint, number_of_cases_weekly bigint,"
-        " correlation_coeff double",
-        ("product_id", "week"),
-        "week",
-        f"moments {MOMENTS}",
-    ),
+    "weekly_correlation": (_WEEKLY, ("product_id", "week"), "week", f"moments {MOMENTS}"),
+    "latest_weeks": (f"{_WEEKLY}, moments {MOMENTS}",),
     "case_weeks": (
         f"area_id bigint, week date, opening struct<earliness: int, {_TOTAL}>, closing struct<lateness: int, {_TOTAL}>,"
         " reported_days int, total bigint, number_of_cases_weekly bigint",

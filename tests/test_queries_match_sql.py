@@ -26,6 +26,8 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     weekly.resumed_weekly_rows: weekly_sql.RESUMED_WEEKLY_ROWS,
     weekly.weekly_running_moments: weekly_sql.WEEKLY_RUNNING_MOMENTS,
+    weekly.latest_weekly_rows: weekly_sql.LATEST_WEEKLY_ROWS,
+    weekly.correlation_by_period: weekly_sql.CORRELATION_BY_PERIOD,
     tables.counts_after_mark: tables_sql.COUNTS_AFTER_MARK,
     cases.ingest_case_series: cases_sql.INGEST_CASE_SERIES,
     cases.reset_and_backfill: cases_sql.RESET_AND_BACKFILL,
