@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cotrend.llm.batches import cut_at, flat_bytes, offsets_of
+from cotrend.llm.batches import cut_at, flat_bytes, offsets_of, windows
 
 ID_TYPE = np.dtype("<u4")
 # A task forgets its words once they and their ids take this many bytes, counting this many more for each.
@@ -17,8 +17,11 @@ MEMORY_BYTES, BYTES_PER_ENTRY = 128 << 20, 128
 SPACE = ord(" ")
 # Latin, Greek and Cyrillic lie below this code point. No two of their letters fuse when they are normalised.
 END_OF_ALPHABETS = 0x500
+# Chinese and Japanese have no spaces, but these marks. All of U+5000 to U+8FFF, with these first bytes, are letters.
+CLAUSE_MARKS, IDEOGRAPH_LEADS = "。、，！？", range(0xE5, 0xE9)
 # Every ASCII character after a word and within one, and some characters that normalisers change.
 PROBE = " ".join(f"Word{chr(code)} it{chr(code)}s" for code in range(128)) + " É e\u0301\tJ\u030c  İΣ 中文.\n"
+PROBE += "".join(f"文字{mark}" for mark in CLAUSE_MARKS)
 
 
 def _among(characters: str) -> np.ndarray:
@@ -28,6 +31,12 @@ def _among(characters: str) -> np.ndarray:
 IS_LETTER, IS_CAPITAL, IS_SPACE = map(_among, (string.ascii_letters, string.ascii_uppercase, string.whitespace))
 
 
+def _clause_ends(data: np.ndarray) -> np.ndarray:
+    """The places in UTF-8 text at which one of ``CLAUSE_MARKS`` follows an ideograph."""
+    after = np.flatnonzero((data[:-3] >= IDEOGRAPH_LEADS.start) & (data[:-3] < IDEOGRAPH_LEADS.stop)) + 3
+    return after[np.isin(windows(data, "S3")[after], [mark.encode() for mark in CLAUSE_MARKS])]
+
+
 def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
     """How the model is given each small letter that is spelled the same within a word as on its own."""
 
@@ -46,7 +55,8 @@ class TextEncoder:
 
     Many vocabularies ignore case and white space, and let no token run from a letter into a sign. If a
     probe shows that, texts are cut into words whose ids are remembered, which is several times faster.
-    With any other vocabulary, and where a text spells an added token, the library gets the text whole.
+    It also bounds memory, since the library needs some 200 bytes for each byte that it is given. With
+    any other vocabulary the library gets each text whole.
     """
 
     def __init__(self, definition: str):
@@ -57,6 +67,7 @@ class TextEncoder:
         self._plain_letters = frozenset(map(chr, self._spellings))
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = "|".join(re.escape(token.content) for token in added)
+        self._added_have_spaces = any(set(token.content) & set(string.whitespace) for token in added)
         self._known, self._known_bytes = {}, 0
         self.by_words = self._by_words(pa.array([PROBE])).to_pylist() == [self._whole(PROBE)]
 
@@ -79,16 +90,23 @@ class TextEncoder:
         found = zip(words, map(self._known.get, words))
         return pa.array([self._learn(word) if ids is None else ids for word, ids in found], pa.large_binary())
 
+    def _spell_added(self, texts: pa.Array) -> np.ndarray:
+        return pc.match_substring_regex(texts, self._added, ignore_case=True).to_numpy(zero_copy_only=False)
+
     def _by_words(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         is_ascii, is_space = data < 0x80, IS_SPACE.take(data)
         # A capital stays before any other script, since a combining mark may fuse with only one of its cases.
         to_lower = IS_CAPITAL.take(data) & np.roll(is_ascii, -1)
         starts_word = is_space | (np.diff(IS_LETTER.take(data).view(np.int8), prepend=np.int8(0)) < 0) & is_ascii
-        if self._added:
-            spells_added = pc.match_substring_regex(texts, self._added, ignore_case=True)
-            ordinary = np.repeat(~spells_added.to_numpy(zero_copy_only=False), np.diff(offsets))
-            is_space, to_lower, starts_word = (mask & ordinary for mask in (is_space, to_lower, starts_word))
+        starts_word[_clause_ends(data)] = True
+        if self._added and self._spell_added(texts).any():
+            # An added token goes to the library as it is written, with all that touches it.
+            starts_run = is_space & (not self._added_have_spaces)
+            runs = np.union1d(np.flatnonzero(starts_run), offsets)
+            ordinary = np.repeat(~self._spell_added(cut_at(data, runs).cast(pa.large_string())), np.diff(runs))
+            is_space, to_lower = is_space & ordinary, to_lower & ordinary
+            starts_word = starts_word & ordinary | starts_run
         is_border = np.append(starts_word, True)
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)

@@ -17,7 +17,7 @@ from tests.llm.support import documents, invented_words, plan_of, texts_by_id
 from tests.support import assert_rows
 
 TRICKY = [*" \t\n\x0b\x1c\x85\xa0.,'=<1_aAJsSİΣéß中\u0301\u030c\u0338\x00"]
-TRICKY += ["'re", "'LL", "<|endoftext|>", "<|EndOfText|>"]
+TRICKY += ["'re", "'LL", "<|endoftext|>", "<|EndOfText|>", *"字語。、，！"]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,22 @@ def test_forgetting_words_changes_no_id(library, encoder, monkeypatch):
         assert encoded(encoder, [text]) == [plain_ids(library, text)]
 
 
+@pytest.mark.parametrize("part", ["Some words, no.{}<|endoftext|>More\t<|EndOfText|> ", "第{}章的文字。」另一句，"])
+def test_the_library_is_never_given_much_of_a_long_text(library, monkeypatch, part):
+    own, text, asked = TextEncoder(library.to_str()), "".join(map(part.format, range(500))), []
+    learn = own._learn
+    monkeypatch.setattr(own, "_learn", lambda word: asked.append(word) or learn(word))
+    assert encoded(own, [text]) == [plain_ids(library, text)]
+    assert max(map(len, asked)) < 40
+
+
+def test_an_added_token_may_hold_a_space(library):
+    extended = Tokenizer.from_str(library.to_str())
+    extended.add_tokens(["ice cream"])
+    texts = ["Some Ice Cream, and more ice cream.", "", "No ice, only cream."]
+    assert encoded(TextEncoder(extended.to_str()), texts) == [plain_ids(extended, text) for text in texts]
+
+
 def test_a_vocabulary_that_keeps_case_and_spaces_gets_whole_texts():
     cased = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json")))
     texts = ["Two  Spaces\n\nand lines", ""]
