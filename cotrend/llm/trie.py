@@ -8,6 +8,7 @@ plus those of the lower trees that are grafted on at the cuts whose upper half i
 
 Texts are hashed where they are read, and never shuffled. Names are 128 bits of a SHA-256. No row holds
 more than ``SYMBOLS_PER_ROW`` turns of a conversation, and no step gathers the members of a node.
+A huge conversation is sorted in parts, even if all its rows have the same turn number.
 
 Turns are ordered by ``turn``, nulls first, and then by their hash, so equal sets of tied turns make
 equal paths. A repeated row is a turn of its own. A null role or text is empty, and long texts count

@@ -3,16 +3,39 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cotrend.operators.skew import shuffle_partitions
+from cotrend.sources.folders import materialize, release
+
 TURNS_PER_BLOCK = 4_096
+MOST_ROWS_PER_BLOCK = 65_536
 
 
-def numbered_turns(turns: DataFrame, *tie_breakers: str) -> DataFrame:
-    """Add each row's ``position`` from 0 among those of its ``conv_id``, by ``turn`` with nulls first.
+def _in_ranges(turns: DataFrame, *order: str) -> DataFrame:
+    """Blocks from a range partitioning, which parts even equal rows. Storing each step makes retries agree."""
+    told_apart = materialize(turns.withColumn("_copy", F.monotonically_increasing_id()))
+    ranged = told_apart.repartitionByRange(shuffle_partitions(turns), "conv_id", *order, "_copy").drop("_copy")
+    blocked = materialize(ranged.withColumn("_block", F.struct("conv_id", F.spark_partition_id().alias("number"))))
+    release(told_apart)
+    return blocked
 
-    Rows are numbered within blocks of turn numbers, and only the sizes of a conversation's blocks meet in one task.
+
+def in_blocks(turns: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Add a ``_block`` that cuts each conversation into consecutive stretches, and sorts as they do.
+
+    Turn numbers give the blocks without a shuffle, unless so many rows share them that one would be crowded.
     """
     # Structs are equal even where their fields are null, so this joins like any other key.
     blocked = turns.withColumn("_block", F.struct("conv_id", F.floor(F.col("turn") / TURNS_PER_BLOCK)))
+    crowded = blocked.groupBy("_block").count().where(F.col("count") > MOST_ROWS_PER_BLOCK)
+    return blocked if crowded.isEmpty() else _in_ranges(turns, "turn", *tie_breakers)
+
+
+def numbered_turns(turns: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Add each row's ``position`` from 0 among those of its ``conv_id``, by ``turn`` with nulls first.
+
+    Rows are numbered within blocks, and only the sizes of a conversation's blocks meet in one task.
+    """
+    blocked = in_blocks(turns, *tie_breakers)
     so_far = F.sum("count").over(Window.partitionBy("_block.conv_id").orderBy("_block"))
     blocks = blocked.groupBy("_block").count().select("_block", (so_far - F.col("count")).alias("_earlier"))
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy("turn", *tie_breakers)) - 1

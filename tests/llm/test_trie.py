@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cotrend.llm import queries
 from cotrend.llm.trie import prefix_trie
+from cotrend.llm.turns import in_blocks, numbered_turns
 from tests.llm.support import SCHEMAS, corpus_sql, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -102,6 +103,17 @@ def test_nulls_ties_and_repeats(spark):
     assert_rows(nodes, [(1, 0, 5), *[(1, depth, 2) for depth in range(1, 6)], (3, 1, 1), (4, 1, 2), (None, 2, 1)])
 
 
+def test_a_crowd_of_tied_and_repeated_turns_is_numbered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("cotrend.llm.turns.MOST_ROWS_PER_BLOCK", 100)
+    crowd = [(None, "user", "again")] * 300 + [(number // 150, "user", f"{number:03}") for number in range(300)]
+    in_order = {None: crowd, 7: crowd[:300], 8: crowd[-2:]}
+    expected = [(conv_id, *turn, place) for conv_id, own in in_order.items() for place, turn in enumerate(own)]
+    turns = frame(spark, SCHEMAS["conversations"], [row[:-1] for row in random.Random(1).sample(expected, 902)])
+    assert_rows(numbered_turns(turns, "text"), expected)
+    assert in_blocks(turns, "text").groupBy("_block").count().agg(F.max("count")).first()[0] < 200
+    assert_rows(described(prefix_trie(turns.where("conv_id = 7"))), plain_trie({7: [("user", "again")] * 300}))
+
+
 def test_a_prefix_has_the_same_name_in_tries_of_any_height(spark):
     turns = [("user", str(number)) for number in range(40)]
     low, high = (trie_of(spark, {1: turns[:size]}).nodes.where("depth <= 5").select("node") for size in (5, 40))
