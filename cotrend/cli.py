@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cotrend import plans
 from cotrend.defaults import SCENT_PATTERN, START_DATE
 from cotrend.jobs import cases, complaints, crawls, delivery, headlines, nowcast, reviews, upkeep, weekly
-from cotrend.jobs.outcome import Outcome
 from cotrend.jobs.reconciliation import drifted_products
 from cotrend.operators import reports
 from cotrend.operators.pages import PageLayout
@@ -74,26 +73,20 @@ class Commands:
         """Crawl times are in UTC, without a zone."""
         return datetime.now(UTC).replace(tzinfo=None) - timedelta(hours=self.args.patience)
 
+    @property
+    def _layout(self) -> PageLayout:
+        return PageLayout(infer_dates=self.args.infer_dates)
+
     def run(self):
         """Load new cases and reviews, count the reviews and update the weekly table."""
-        outcomes = self._update_tables()
+        settings = self.spark, self.args.inputs, self.args.warehouse, self.args.start, self.args.pattern
+        raw_files = self.args.raw and RawFiles(self.spark, *self.args.raw, self.args.list_from)
+        job = loads.run_weekly_on_new_files if self.args.new_files else partial(weekly.run_weekly, raw_files=raw_files)
+        ended_before = self._ended_before if self.args.whole_crawls else None
+        outcomes = job(*settings, layout=self._layout, crawls_ended_before=ended_before, namespace=self.args.namespace)
         headlines.save_latest_weeks(self.warehouse)
         return outcomes
 
-    def _update_tables(self) -> dict[str, Outcome]:
-        settings = self.spark, self.args.inputs, self.args.warehouse, self.args.start, self.args.pattern
-        if self.args.new_files:
-            if self.args.whole_crawls or self.args.infer_dates or self.args.namespace:
-                raise ValueError("--new-files goes with none of --whole-crawls, --infer-dates and --namespace")
-            return loads.run_weekly_on_new_files(*settings)
-        return weekly.run_weekly(
-            *settings,
-            raw_files=self.args.raw and RawFiles(self.spark, *self.args.raw, self.args.list_from),
-            layout=PageLayout(infer_dates=self.args.infer_dates),
-            crawls_ended_before=self._ended_before if self.args.whole_crawls else None,
-            namespace=self.args.namespace,
-        )
-
     def stream(self):
         """Process the files that landed since this stream last ran, then stop."""
         warehouse, start, pattern = self.warehouse, self.args.start, self.args.pattern
@@ -102,16 +95,18 @@ class Commands:
             case "cases":
                 return loads.stream_cases(self._with_history("daily_cases"), source("case_payloads"), start)
             case "reviews":
-                return loads.stream_reviews(self._with_history("reviews"), source("review_pages"), start)
+                return loads.stream_reviews(self._with_history("reviews"), source("review_pages"), start, self._layout)
             case "whole-crawls":
-                pages = source("review_pages")
-                return loads.stream_whole_crawls(self._with_history("reviews"), pages, self._ended_before, start)
+                pages, warehouse = source("review_pages"), self._with_history("reviews")
+                return loads.stream_whole_crawls(warehouse, pages, self._ended_before, start, self._layout)
             case "new-cases":
                 return loads.stream_new_cases(warehouse, source("daily_cases"), start)
             case "daily-counts":
                 return aggregates.stream_daily_counts(warehouse, source("reviews"), pattern, start)
-        products = self.inputs.read("products")
-        return aggregates.stream_weekly(warehouse, source("reviews"), source("daily_cases"), products, pattern, start)
+        sources = source("reviews"), source("daily_cases"), self.inputs.read("products")
+        outcomes = aggregates.stream_weekly(warehouse, *sources, pattern, start)
+        headlines.save_latest_weeks(warehouse)
+        return outcomes
 
     def validate(self):
         """Give every landed response a verdict, and quarantine the rejected ones."""
@@ -219,6 +214,7 @@ OPTIONS = {
     "start": {"type": date.fromisoformat, "default": START_DATE, "help": "history starts after this day (%(default)s)"},
     "pattern": {"default": SCENT_PATTERN, "help": "regular expression that flags a review (%(default)s)"},
     "patience": {"type": float, "default": 24, "help": "hours after which a crawl counts as ended (%(default)s)"},
+    "infer-dates": {"action": "store_true", "help": "read the dates of labels in any common form"},
     "output": {"help": "write all rows to this new Parquet folder, instead of showing the first ones"},
 }
 
@@ -235,9 +231,8 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **OPTIONS[option])
         return added
 
-    run = command("run", "inputs", "warehouse", "start", "pattern", "patience")
+    run = command("run", "inputs", "warehouse", "start", "pattern", "patience", "infer-dates")
     run.add_argument("--whole-crawls", action="store_true", help="hold back the crawls that lack a page")
-    run.add_argument("--infer-dates", action="store_true", help="read the dates of labels in any common form")
     run.add_argument("--namespace", help="let plain SQL name the tables there")
     landing = run.add_mutually_exclusive_group()
     landing.add_argument("--new-files", action="store_true", help="read the landed tables as file streams")
@@ -247,7 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--list-from", type=date.fromisoformat, default=date.max, metavar="DAY", help="list closed landing days again"
     )
-    stream = command("stream", "inputs", "warehouse", "start", "pattern", "patience")
+    stream = command("stream", "inputs", "warehouse", "start", "pattern", "patience", "infer-dates")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     command("validate", "inputs", "warehouse", "output")

@@ -28,12 +28,14 @@ def stream_cases(warehouse: Warehouse, payloads: DataFrame, start: date = START_
     return run_available(payloads, warehouse, "daily_cases", partial(load_cases, start=start))
 
 
-def stream_reviews(warehouse: Warehouse, pages: DataFrame, start: date = START_DATE) -> list[Outcome]:
+def stream_reviews(
+    warehouse: Warehouse, pages: DataFrame, start: date = START_DATE, layout: PageLayout = PageLayout()
+) -> list[Outcome]:
     """Append the new reviews of the crawls that landed since the last run to the review table.
 
     A crawl must land whole. Its pages run newest first, so a part of it would move the mark past the rest.
     """
-    return run_available(pages, warehouse, "reviews", partial(load_reviews, start=start))
+    return run_available(pages, warehouse, "reviews", partial(load_reviews, start=start, layout=layout))
 
 
 def stream_whole_crawls(
@@ -62,15 +64,26 @@ def stream_new_cases(warehouse: Warehouse, cases: DataFrame, start: date = START
 
 
 def run_weekly_on_new_files(
-    spark: SparkSession, input_dir: str, output_dir: str, start: date = START_DATE, pattern: str = SCENT_PATTERN
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    start: date = START_DATE,
+    pattern: str = SCENT_PATTERN,
+    layout: PageLayout = PageLayout(),
+    crawls_ended_before: datetime | None = None,
+    namespace: str | None = None,
 ) -> dict[str, Outcome]:
     """``run_weekly`` for an input folder that keeps its old responses and pages, which are not read again."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, output_dir)
     products = inputs.read("products")
+    if namespace:
+        warehouse.name_tables(namespace)
     warehouse.create_tables(inputs, *CORE_TABLES)
+    load = partial(stream_whole_crawls, ended_before=crawls_ended_before) if crawls_ended_before else stream_reviews
+    pages = inputs.stream_for_parsing("review_pages")
     return {
         "daily_cases": sum(stream_cases(warehouse, inputs.stream_for_parsing("case_payloads"), start), Outcome(0)),
-        "reviews": sum(stream_reviews(warehouse, inputs.stream_for_parsing("review_pages"), start), Outcome(0)),
+        "reviews": sum(load(warehouse, pages, start=start, layout=layout), Outcome(0)),
         "daily_counts": count_reviews(warehouse, pattern, start),
         "weekly_correlation": update_weekly(warehouse, products, start),
     }

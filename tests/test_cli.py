@@ -26,6 +26,7 @@ def cotrend(spark, capsys, awkward_dir, tmp_path):
 def test_run_then_report_query_publish_and_reset(cotrend, tmp_path):
     written = json.loads(cotrend("run {inputs} {warehouse} --start 2021-01-01"))["weekly_correlation"]["written"]
     assert "correlation_coeff" in cotrend("report current {warehouse}")
+    assert "2021-03-01" in cotrend("periods 2021-03-01 {warehouse}")
     count = (
         "sql {warehouse} --parameter mark 2021-01-01",
         "SELECT count(*) FROM weekly_correlation WHERE week > :mark",
@@ -58,11 +59,13 @@ def test_streams(cotrend, name):
     assert json.loads(cotrend("stream {inputs} {warehouse}", name))[0]["written"]
 
 
-def test_a_careful_run_into_named_tables(spark, cotrend):
-    outcomes = json.loads(cotrend("run {inputs} {warehouse} --whole-crawls --infer-dates --namespace by_command"))
+@pytest.mark.parametrize(("namespace", "more"), [("by_command", []), ("by_streams", ["--new-files"])])
+def test_a_careful_run_into_named_tables(spark, cotrend, namespace, more):
+    line = "run {inputs} {warehouse} --whole-crawls --infer-dates --namespace"
+    outcomes = json.loads(cotrend(line, namespace, *more))
     assert outcomes["reviews"]["set_aside"]["held_crawl"] and "first_page" in cotrend("refetch {warehouse}")
-    assert spark.table("by_command.weekly").count() == outcomes["weekly_correlation"]["written"] > 0
-    assert "by_command.reviews" in json.loads(cotrend("name by_command {warehouse}"))
+    assert spark.table(f"{namespace}.weekly").count() == outcomes["weekly_correlation"]["written"] > 0
+    assert f"{namespace}.reviews" in json.loads(cotrend("name {warehouse}", namespace))
 
 
 @pytest.mark.parametrize("line", ["report current", "publish", "compact reviews", "quarantine"])
