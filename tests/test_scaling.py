@@ -131,6 +131,13 @@ def test_a_review_load_stores_and_reads_the_text_once(large, awkward_dir, monkey
     assert stored.count("lines") == len(scans) == 1
 
 
+def test_a_review_load_broadcasts_no_lines_however_small_their_files(spark, awkward_dir):
+    marks = frame(spark, "product_id bigint, mark date", [])
+    rows = pairing.new_review_rows(pairing.stored_pages(parsed_pages(Inputs(spark, awkward_dir))), marks)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+Join) .*(?:line|pair)_no", plan) == ["SortMergeJoin"] * 2
+
+
 def test_daily_counts_take_one_shuffle_and_no_join(plan):
     text = plan(reviews.negation_aware_counts)
     assert text.count("Exchange") == 1 and "Join" not in text
