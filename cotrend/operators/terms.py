@@ -11,6 +11,7 @@ from cotrend.functions.text import mentions, words
 from cotrend.operators.columns import computed_once, dated_after
 from cotrend.operators.skew import top_per_group
 from cotrend.operators.weekly import CASES, reviews_in_weeks
+from cotrend.sources.folders import materialize
 
 
 def keyword_forms(reviews: DataFrame, pattern: str = SCENT_PATTERN) -> DataFrame:
@@ -63,12 +64,12 @@ def standardized_weeks(weeks: DataFrame) -> DataFrame:
     )
 
 
-def correlate_uses(weekly: DataFrame, key: str) -> DataFrame:
-    """Per area and ``key``, the sum of the ``uses`` in some of its ``standardized_weeks``, and their coefficient.
+def correlate_uses(weekly: DataFrame, *keys: str) -> DataFrame:
+    """Per area and ``keys``, the sum of the ``uses`` in some of its ``standardized_weeks``, and their coefficient.
 
     Weeks without a use add nothing to the sums that the coefficient is built from, so they need no row.
     """
-    sums = weekly.groupBy("area_id", key, "weeks").agg(
+    sums = weekly.groupBy("area_id", *keys, "weeks").agg(
         F.sum("uses").alias("num_reviews"),
         F.expr("sum(uses * z_score) AS products"),
         F.expr("sum(double(uses) * uses) AS squares"),
@@ -76,7 +77,7 @@ def correlate_uses(weekly: DataFrame, key: str) -> DataFrame:
     )
     coefficient = F.expr("greatest(-1, least(1, products / sqrt(weeks * squares - double(num_reviews) * num_reviews)))")
     both_vary = F.expr("products IS NOT NULL AND most * weeks > num_reviews")
-    return sums.select("area_id", key, "num_reviews", F.when(both_vary, coefficient).alias("correlation_coeff"))
+    return sums.select("area_id", *keys, "num_reviews", F.when(both_vary, coefficient).alias("correlation_coeff"))
 
 
 def best_tracking_terms(
@@ -87,13 +88,20 @@ def best_tracking_terms(
     min_reviews: int = 20,
     start: date = START_DATE,
 ) -> DataFrame:
-    """Per area, the words whose weekly number of reviews correlates best with its ``case_weeks``."""
-    uses = (
-        reviews_in_weeks(reviews, standardized_weeks(weeks).where("z_score IS NOT NULL"), products, start)
-        .withColumn("term", F.explode(F.array_distinct(words(F.col("review")))))
-        .groupBy("area_id", "term", "weeks", "week", "z_score")
-        .agg(F.count("*").alias("uses"))
-    )
-    scored = correlate_uses(uses, "term").where(F.col("num_reviews") >= min_reviews).dropna()
+    """Per area, the words whose weekly number of reviews correlates best with its ``case_weeks``.
+
+    Counts by word and week far outnumber the reviews, so they are made and used up in the task that has the
+    area's reviews. Only those of areas that span several tasks are shuffled, and each stands for many reviews.
+    """
+    varying = materialize(standardized_weeks(weeks).where("z_score IS NOT NULL"))
+    placed = reviews_in_weeks(reviews, varying, products, start).where("counted")
+
+    def correlate(some: DataFrame, *within: str) -> DataFrame:
+        used = some.withColumn("term", F.explode(F.array_distinct(words(F.col("review")))))
+        uses = used.groupBy("area_id", *within, "term", "weeks", "week", "z_score").agg(F.count("*").alias("uses"))
+        return correlate_uses(uses, *within, "term").drop(*within)
+
+    scored = correlate(placed.where("slots = 1"), "slot").union(correlate(placed.where("slots > 1")))
+    scored = scored.where(F.col("num_reviews") >= min_reviews).dropna()
     top = top_per_group(scored, ["area_id"], [for_ranking("correlation_coeff").desc(), "term"], count)
     return top.select("area_id", "position", "term", "num_reviews", "correlation_coeff")

@@ -18,10 +18,14 @@ from cotrend.operators.cases import AREA, valid_totals
 from cotrend.operators.columns import computed_once, dated_after
 from cotrend.operators.reviews import COUNTS, FLAGGED, PRODUCT, sum_by
 from cotrend.operators.skew import salted_join, shuffle_partitions
+from cotrend.sources.folders import materialize
 
 CASES = "number_of_cases_weekly"
 WEEKDAYS = range(7)
 
+# A task can count the words of this many reviews by week without spilling.
+REVIEWS_PER_TASK = 100_000
+
 
 def fill_weeks(weekly: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Add a row of zeros for each missing week between a series' first and last."""
@@ -158,18 +162,40 @@ def product_weeks(
     return align(calendar, by_weekday(counts.where(F.col(FLAGGED) > 0), keys, [FLAGGED]), keys, [FLAGGED])
 
 
+def _area_slots(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Each area's number of ``reviews``, and the number of ``slots`` of ``REVIEWS_PER_TASK`` that they fill."""
+    counted = reviews.groupBy(*PRODUCT).count().join(products, list(PRODUCT)).dropna(subset=AREA)
+    sizes = counted.groupBy(*AREA).agg(F.sum("count").alias("reviews"))
+    return materialize(sizes.withColumn("slots", F.ceil(F.col("reviews") / REVIEWS_PER_TASK)))
+
+
 def reviews_in_weeks(reviews: DataFrame, weeks: DataFrame, products: DataFrame, start: date = START_DATE) -> DataFrame:
-    """Each ``review`` text that counts towards a week of its product's area, with that row of ``weeks``.
+    """Each dated ``review`` text of an area that has ``weeks``, with the row of its week, if any.
 
-    This suits work that multiplies rows, such as splitting text into words: it can follow the join.
+    ``counted`` says whether it counts towards that week. The rows are partitioned by area and ``slot``, and
+    only an area that is too large for one task has several ``slots``. This suits work that multiplies rows,
+    such as splitting text into words: grouping its result by area, slot and more needs no shuffle.
     """
-    # An area's weeks are unbroken, so a week's place among them follows from its date.
-    by_week = F.sort_array(F.collect_list(F.struct("week", *weeks.drop("week").columns))).alias("by_week")
-    lookups = salted_join(products.select(*PRODUCT, *AREA), weeks.groupBy(*AREA).agg(by_week), AREA, PRODUCT)
+    products = products.select(*PRODUCT, *AREA)
+    sizes, place = _area_slots(reviews, products), [*AREA, "slot"]
+    width = max(shuffle_partitions(reviews), (sizes.agg(F.sum("reviews")).first()[0] or 0) // REVIEWS_PER_TASK)
+    slots = sizes.drop("reviews")
+
     dated = dated_after(reviews.select(*PRODUCT, "review_date", "review"), "review_date", start)
-    placed = salted_join(dated, lookups, PRODUCT, ["review_date"]).where("review IS NOT NULL")
-    found = computed_once(placed, found=F.expr("get(by_week, int(floor(datediff(review_date, by_week[0].week) / 7)))"))
-    return found.where("getbit(found.reported_days, weekday(review_date)) = 1").select("review", "found.*")
+    homes = materialize(salted_join(products, slots, AREA, PRODUCT))
+    placed = salted_join(dated, homes, PRODUCT, ["review_date"]).where("review IS NOT NULL")
+    # The partition number spreads even identical rows.
+    slot = F.pmod(F.xxhash64(*PRODUCT, "review_date", F.spark_partition_id()), "slots").alias("slot")
+    dealt = placed.select(*AREA, slot, "review_date", "review").repartition(width, *place)
+
+    # An area's weeks are unbroken, so a week's place among them follows from its date.
+    by_week = F.sort_array(F.collect_list(F.struct("week", *weeks.drop("week", *AREA).columns))).alias("by_week")
+    lookups = weeks.groupBy(*AREA).agg(by_week).join(slots, list(AREA))
+    lookups = lookups.withColumn("slot", F.explode(F.expr("sequence(0, slots - 1)"))).repartition(width, *place)
+    found = F.expr("get(by_week, int(floor(datediff(review_date, by_week[0].week) / 7)))")
+    counted = F.expr("getbit(found.reported_days, weekday(review_date)) <=> 1 AS counted")
+    joined = computed_once(dealt.join(lookups.hint("merge"), place), found=found)
+    return joined.select(*place, "slots", "review", "found.*", counted)
 
 
 def area_calendars(weeks: DataFrame, products: DataFrame) -> DataFrame:
