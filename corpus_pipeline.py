@@ -11,9 +11,9 @@ so other columns may hold nulls and have any names.
 from pyspark.sql import DataFrame, SparkSession
 
 from cotrend.llm import decontamination, exact_dedup, queries, simhash
-from cotrend.llm.batches import prefer_small_batches
 from cotrend.llm.corpus import Corpus
 from cotrend.llm.pieces import PieceCodec
+from cotrend.session import prefer_small_batches
 from cotrend.sources.folders import materialize, release, scratch_scope
 
 

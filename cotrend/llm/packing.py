@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotrend.llm.batches import BATCH_BYTES, as_lists, flat_bytes, slices, valid_text
+from cotrend.llm.batches import as_lists, flat_bytes, slices, valid_text
 from cotrend.llm.corpus import vocabulary_file
 from cotrend.llm.vocabulary import ID_TYPE, TextEncoder
+from cotrend.session import BATCH_BYTES
 from cotrend.sources.folders import materialize
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
