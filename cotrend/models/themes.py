@@ -16,8 +16,8 @@ from cotrend.functions.text import words
 from cotrend.operators.columns import computed_once, dated_after
 from cotrend.operators.communities import communities
 from cotrend.operators.correlation import expanding
-from cotrend.operators.skew import salted_join, top_per_group
-from cotrend.operators.weekly import CASES, align, pool_by_area, product_calendars
+from cotrend.operators.skew import salted_join, shuffle_partitions, top_per_group
+from cotrend.operators.weekly import CASES, reviews_in_weeks
 from cotrend.sources.folders import materialize, scratch_scope
 
 CLAUSE_ENDS = ".!?,;:()\n"
@@ -27,6 +27,9 @@ LABEL_WORDS = 8
 MIN_THEME_WORDS = 3
 MIN_PAIRS_PER_WORD = 8
 
+# Up to this many theme words are sent to every task, which saves shuffling each word of each review.
+MAX_BROADCAST_WORDS = 1 << 19
+
 
 def _close_pairs(reviews: DataFrame) -> DataFrame:
     """How often two different content words of one clause have at most one other between them."""
@@ -60,6 +63,18 @@ def discover_themes(reviews: DataFrame, resolution: float = 2.0, narrow: bool =
         return scope.keep(materialize(named))
 
 
+def _weekly_mentions(themes: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ``mentions`` of each theme by area and week in ``reviews_in_weeks``. Those that do not count have no week."""
+    week = F.when(F.col("counted"), F.col("week")).alias("week")
+    used = placed.select("area_id", week, F.explode(words(F.col("review"))).alias("word"))
+    members = themes.select("word", "theme_id")
+    if members.count() <= MAX_BROADCAST_WORDS:
+        found = used.join(F.broadcast(members), "word")
+    else:
+        found = salted_join(used, members, ["word"], ["area_id", "week"])
+    return found.groupBy("area_id", "theme_id", "week").agg(F.count("*").alias("mentions"))
+
+
 def track_themes(
     themes: DataFrame, reviews: DataFrame, weeks: DataFrame, products: DataFrame, start: date = START_DATE
 ) -> DataFrame:
@@ -68,15 +83,22 @@ def track_themes(
     An area has rows for the themes that its reviews ever use. Weeks in which they use no theme word
     have no share and are left out of the coefficient.
     """
-    theme = ["theme_id", "top_words"]
-    dated = dated_after(reviews.where("review IS NOT NULL"), "review_date", start)
-    used = dated.select("product_id", "review_date", F.explode(words(F.col("review"))).alias("word"))
-    days = salted_join(used, themes, ["word"], ["product_id"]).groupBy("product_id", "review_date", *theme)
-    mentions = materialize(pool_by_area(days.agg(F.count("*").alias("mentions")), products, ["mentions"], theme))
-
-    series = ["area_id", *theme]
-    calendar = product_calendars(weeks, mentions.select(*series).distinct(), series)
-    share = F.try_divide("mentions", F.sum("mentions").over(Window.partitionBy("area_id", "week")))
-    shares = align(calendar, mentions, series, ["mentions"]).withColumn("theme_share", share)
+    weeks, width = materialize(weeks), shuffle_partitions(weeks)
+    mentions = materialize(_weekly_mentions(themes, reviews_in_weeks(reviews, weeks, products, start)))
+    totals = mentions.groupBy("area_id", "week").agg(F.sum("mentions").alias("total"))
+    calendar = weeks.join(totals, ["area_id", "week"], "left").repartition(width, "area_id").groupBy("area_id")
+    calendar = calendar.agg(F.sort_array(F.collect_list(F.struct("week", CASES, "total"))).alias("weeks"))
+
+    # Each theme meets its area's weeks as one row, so the grid of themes by weeks is never shuffled.
+    entries = F.collect_list(F.when(F.col("week").isNotNull(), F.struct("week", "mentions")))
+    by_theme = mentions.groupBy("area_id", "theme_id").agg(F.map_from_entries(entries).alias("counts"))
+    labelled = salted_join(by_theme, themes.select("theme_id", "top_words").distinct(), ["theme_id"], ["area_id"])
+    grid = labelled.repartition(width, "area_id").join(calendar.hint("merge"), "area_id")
+    series = ["area_id", "theme_id", "top_words"]
+    shares = (
+        grid.select(*series, "counts", F.inline("weeks"))
+        .withColumn("mentions", F.expr("coalesce(counts[week], 0)"))
+        .withColumn("theme_share", F.try_divide("mentions", "total"))
+    )
     columns = *series, "week", "mentions", "theme_share", CASES, "correlation_coeff"
     return expanding(shares, series, x="theme_share").select(*columns)
