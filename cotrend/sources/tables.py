@@ -25,6 +25,7 @@ from cotrend.sources.folders import Folder
 log = logging.getLogger(__name__)
 
 NOTE = "_note.json"
+NEW_DAYS_MARKER = "_NEW_DAYS"
 OWN_NOTES = ("batch", "mode", "layout", "history", "extent", "origin", "through")
 
 # Every upsert makes reads a little dearer, so a table with this many batches is compacted before the next.
@@ -184,6 +185,16 @@ class Table:
         """Add ``rows`` by column name, and return their number."""
         return self._write("append", rows, **note)
 
+    def append_new_days(self, rows: DataFrame) -> int:
+        """``append`` rows that are all dated after their series' last stored day, and mark the batch as such."""
+        if count := self.append(rows):
+            self.folder.write_text(f"batch={self._numbers()[-1]}/{NEW_DAYS_MARKER}", "")
+        return count
+
+    def are_new_days(self, notes: Sequence[dict]) -> bool:
+        """True if these batches are known to hold no day that an earlier batch has for the same series."""
+        return all(self.folder.has(f"batch={note['batch']}/{NEW_DAYS_MARKER}") for note in notes)
+
     def replace(self, rows: DataFrame, **note) -> int:
         """Make ``rows`` the whole table. They may be derived from its current rows."""
         return self._write("replace", rows, **note)
